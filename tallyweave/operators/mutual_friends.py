@@ -1,0 +1,113 @@
+"""The friends that each listed pair of people has in common.
+
+A list *names* the pair of its person and each of its entries, and a pair's mutual friends are the
+intersection of all lists that name it. So a pair listed from one side only gets that whole list, a person
+who lists themselves gives the pair ``(a, a)``, and several lists of one person are never united.
+
+The direct way sends a copy of a list to every pair it names, which is quadratic for a hub. Only *light*
+lists travel like that. *Heavy* ones, which are very long or come from a person with very many, are looked
+up instead: a pair then costs the length of its shortest list.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.operators.friend_lists import ordered_pair
+from tallyweave.operators.grouping import count_by, lookup, spread_join
+from tallyweave.sources.scratch import materialize, materialize_measured
+
+# Together these bound what one pair collects: two people's light lists.
+MAX_LIGHT_LENGTH = 1_024
+MAX_LIGHT_LISTS = 32
+
+
+def mutual_friends(
+    lists: DataFrame, *, named: str | None = None, max_length: int = MAX_LIGHT_LENGTH, max_lists: int = MAX_LIGHT_LISTS
+) -> DataFrame:
+    """``(a, b, n_lines, mutual)`` from ``(person, friends)``, with ``mutual`` ascending and maybe empty.
+
+    ``named`` may name an array column with some of each list's entries; only their pairs are computed.
+    """
+    light, heavy = split_lists(lists, named=named, max_length=max_length, max_lists=max_lists)
+    pairs = intersect_light_lists(light)
+    return pairs if heavy is None else apply_heavy_lists(pairs, heavy)
+
+
+def split_lists(
+    lists: DataFrame, *, named: str | None = None, max_length: int = MAX_LIGHT_LENGTH, max_lists: int = MAX_LIGHT_LISTS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The light and the heavy lists as ``(person, friends, named, n_lines)``, with equal lists merged.
+
+    ``named`` is null where all entries count. The second frame is None if no list is heavy.
+    """
+    as_sets = lists.where("person is not null and friends is not null").select(
+        "person",
+        F.sort_array(F.array_distinct(F.array_compact("friends"))).alias("friends"),
+        (F.array_distinct(named) if named else F.lit(None).cast("array<string>")).alias("named"),
+    )
+    prolific = count_by(lists, ["person"], "n_lists").where(F.col("n_lists") > max_lists)
+    distinct = lookup(count_by(as_sets, as_sets.columns, "n_lines"), prolific, ["person"], "left")
+    flagged = distinct.withColumn("heavy", F.expr(f"size(friends) > {max_length} or n_lists is not null"))
+    stored, found = materialize_measured(flagged.drop("n_lists"), heavy=F.count_if("heavy"))
+    light, heavy = stored.where("not heavy").drop("heavy"), stored.where("heavy").drop("heavy")
+    return light, heavy if found["heavy"] else None
+
+
+def intersect_light_lists(light: DataFrame) -> DataFrame:
+    """``(a, b, n_lines, mutual)`` as far as the light lists tell."""
+    copies = light.withColumn("friend", _named_friend())
+    return intersect_pairs(copies.select(*ordered_pair(), "n_lines", F.col("friends").alias("mutual")))
+
+
+def intersect_pairs(pairs: DataFrame) -> DataFrame:
+    """Merge a few ``(a, b, n_lines, mutual)`` rows per pair into one. Intersecting keeps the order."""
+    grouped = pairs.groupBy("a", "b").agg(F.sum("n_lines").alias("n_lines"), F.collect_list("mutual").alias("sets"))
+    mutual = "aggregate(slice(sets, 2, size(sets)), sets[0], (common, other) -> array_intersect(common, other))"
+    return grouped.select("a", "b", "n_lines", F.expr(mutual).alias("mutual"))
+
+
+def apply_heavy_lists(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Narrow the pairs from light lists by the heavy lists, and add the pairs that only those name."""
+    heavy = materialize(heavy.withColumn("list_id", F.monotonically_increasing_id()))
+    sized = heavy.withColumn("length", F.size("friends")).withColumn("friend", _named_friend())
+    namings = sized.select(*ordered_pair(), "list_id", "length", "n_lines")
+    per_pair = namings.groupBy("a", "b").agg(
+        F.count("*").alias("n_heavy"),
+        F.sum("n_lines").alias("heavy_lines"),
+        F.min(F.struct("length", "list_id"))["list_id"].alias("shortest_id"),
+    )
+    pairs = materialize(
+        pairs.join(per_pair, ["a", "b"], "full").selectExpr(
+            "a",
+            "b",
+            "coalesce(n_lines, 0) + coalesce(heavy_lines, 0) as n_lines",
+            "mutual",
+            "if(mutual is null, shortest_id, null) as start_id",
+            "coalesce(n_heavy, 0) - if(mutual is null, 1, 0) as n_unchecked",
+        )
+    )
+    pairs = pairs.where("start_id is null").unionByName(_start_from_shortest(pairs, heavy))
+    unchecked = pairs.where("n_unchecked > 0")
+    checked = unchecked.select("a", "b", "n_lines").join(_on_all_lists(unchecked, namings, heavy), ["a", "b"], "left")
+    settled = pairs.where("n_unchecked = 0").select("a", "b", "n_lines", "mutual")
+    return settled.unionByName(checked.withColumn("mutual", F.coalesce("mutual", F.array())))
+
+
+def _start_from_shortest(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """The pairs that no light list names, with their shortest heavy list as ``mutual``."""
+    starts = heavy.selectExpr("list_id as start_id", "friends as mutual")
+    return spread_join(pairs.where("start_id is not null").drop("mutual"), starts, ["start_id"], ["a", "b"])
+
+
+def _on_all_lists(pairs: DataFrame, namings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """``(a, b, mutual)`` with the candidates that every unchecked list holds, if there are any."""
+    entries = heavy.select("list_id", F.explode("friends").alias("name"))
+    to_check = lookup(namings.select("a", "b", "list_id"), pairs, ["a", "b"]).where("not list_id <=> start_id")
+    probes = to_check.select("a", "b", "n_unchecked", "list_id", F.explode("mutual").alias("name"))
+    found = count_by(probes.join(entries, ["list_id", "name"], "left_semi"), ["a", "b", "n_unchecked", "name"])
+    everywhere = found.where("n = n_unchecked")
+    return everywhere.groupBy("a", "b").agg(F.sort_array(F.collect_list("name")).alias("mutual"))
+
+
+def _named_friend() -> Column:
+    return F.explode(F.coalesce("named", "friends"))
