@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.friend_lists import as_sets, friend_edges, latest_lists, parse_adjacency
-from tallyweave.operators.mutual_friends import mutual_friends
+from tallyweave.operators.intersections import mutual_friends
 from tallyweave.sources.scratch import materialize, materialize_counted
 from tallyweave.sources.store import Store, Table
 

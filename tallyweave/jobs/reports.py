@@ -12,7 +12,7 @@ from tallyweave.operators.access_log import parse_access_log, rejected_log_lines
 from tallyweave.operators.followers import pair_counts, parse_sequences, relative_frequencies
 from tallyweave.operators.friend_lists import parse_adjacency
 from tallyweave.operators.hosts import avg_bytes_by_host, merge_avg_states, size_states
-from tallyweave.operators.mutual_friends import mutual_friends
+from tallyweave.operators.intersections import mutual_friends
 from tallyweave.operators.reports import Layout, require_shards, shard_by_key, with_report_line
 from tallyweave.operators.stripes import count_stripes, pairs_to_stripes, with_shares
 from tallyweave.operators.words import merge_word_counts, word_count

@@ -1,13 +1,13 @@
 """Topics of a text corpus, by latent Dirichlet allocation over the word counts of its files."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.operators.grouping import count_by, lookup, sum_by, top_per_group, with_group_total
+from tallyweave.operators.grouping import count_by, lookup, sum_by, tasks_for, top_per_group, with_group_total
 from tallyweave.sources.scratch import materialize_counted
 from tallyweave.sources.store import Table
 
@@ -22,6 +22,9 @@ MAX_FILE_SHARE = 0.1
 # Online learning updates the model this many times, each from about this many random files.
 UPDATES = 25
 FILES_PER_UPDATE = 2_000
+MIN_FILES_PER_TASK = 400
+MAX_STARTS = 3
+MIN_BALANCE = 0.02
 
 
 def topical_words(counts: DataFrame) -> DataFrame:
@@ -37,9 +40,9 @@ def file_mixtures(files: DataFrame, counts: DataFrame, topics: int = TOPICS, see
     vectors, n_vectors = materialize_counted(_term_vectors(counts))
     mixture = F.array_repeat(F.lit(1 / topics), topics)
     if n_vectors:
-        rate = min(1.0, FILES_PER_UPDATE / n_vectors)
-        lda = LDA(k=topics, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-        learned = lda.fit(vectors).transform(vectors).select("file_id", vector_to_array("topicDistribution").alias("learned"))
+        vectors = vectors.repartition(tasks_for(vectors, n_vectors // MIN_FILES_PER_TASK), "file_id")
+        inferred = _fit(vectors, n_vectors, topics, seed).transform(vectors)
+        learned = inferred.select("file_id", vector_to_array("topicDistribution").alias("learned"))
         files, mixture = files.join(learned, "file_id", "left"), F.coalesce("learned", mixture)
     return files.select("file_id", F.posexplode(mixture).alias("topic", "share"))
 
@@ -53,6 +56,24 @@ def describe_topics(mixtures: DataFrame, counts: DataFrame, k: int = 10) -> Data
     return top_per_group(typical, ["topic"], [F.expr("expected_n * expected_n / total").desc(), "word"], k)
 
 
+def _fit(vectors: DataFrame, n_vectors: int, topics: int, seed: int) -> LDAModel:
+    """A bad random start merges two topics and leaves another one empty. Then start again."""
+    rate = min(1.0, FILES_PER_UPDATE / n_vectors)
+    lda = LDA(k=topics, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
+    models = []
+    for attempt in range(MAX_STARTS):
+        models.append(lda.setSeed(seed + attempt).fit(vectors))
+        if _balance(models[-1]) >= MIN_BALANCE:
+            return models[-1]
+    return max(models, key=_balance)
+
+
+def _balance(model: LDAModel) -> float:
+    """The words of the smallest topic, without those that the prior gives it, relative to the mean."""
+    words = model.topicsMatrix().toArray().sum(axis=0) - TERMS / model.getK()
+    return float(words.min() / words.mean())
+
+
 def _term_vectors(counts: DataFrame) -> DataFrame:
     """``(file_id, features)``. Going through JSON builds the sparse vectors without leaving the JVM."""
     terms = sum_by(counts.withColumn("term", F.pmod(F.hash("word"), F.lit(TERMS))), ["file_id", "term"])

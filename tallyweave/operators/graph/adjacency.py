@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.grouping import lookup
+from tallyweave.operators.grouping import lookup, tasks_for
 from tallyweave.sources.scratch import materialize_measured
 
 # A node's arcs are packed into lanes of about this many, so a hub's lanes spread over the cluster.
 ARCS_PER_LANE = 2_048
-MIN_ARCS_PER_TASK = 100_000
+MIN_ARCS_PER_TASK = 50_000
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -22,11 +22,10 @@ def cached_adjacency(nodes: DataFrame, arcs: DataFrame, n_arcs: int) -> Iterator
     ``nodes`` is ``(node, degree)``. No arc may lead from a node to itself. Both frames should be
     materialized: the cache of a lost executor is then rebuilt from shared storage.
     """
-    shuffle_width = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = (
         lookup(arcs, nodes, ["node"])
         .withColumn("lane", F.expr(f"pmod(xxhash64(target), degree div {ARCS_PER_LANE} + 1)"))
-        .repartition(min(shuffle_width, n_arcs // MIN_ARCS_PER_TASK + 1), "node", "lane")
+        .repartition(tasks_for(arcs, n_arcs // MIN_ARCS_PER_TASK), "node", "lane")
         .groupBy("node", "lane")
         .agg(F.collect_list(F.struct("target", "weight")).alias("arcs"))
         .sortWithinPartitions("node", "lane")

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 256
 
 
+def tasks_for(rows: DataFrame, wanted: int | None = None) -> int:
+    """The session's shuffle width, or ``wanted`` if that is less. Spark reuses no partitioning of just 1."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return width if wanted is None else min(width, max(wanted, 2))
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a frame with one row per key. Null is a key like any other.
 
@@ -27,7 +33,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by:
     rows are dealt out by ``salt_by`` over as many salts as their number calls for, its right rows are
     copied to each salt, and the number of tasks is fixed.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for(left)
     salts = left.groupBy(*keys).agg(F.expr(f"least(count(*) div {ROWS_PER_SALT} + 1, {4 * tasks}) as _salts"))
     dealt = lookup(left, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_salts"))
     copied = lookup(right, salts, keys).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))

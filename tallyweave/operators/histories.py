@@ -81,4 +81,4 @@ def _pairs_across_chunks(chunks: DataFrame, history: Sequence[str]) -> DataFrame
     after_era = from_era_on.selectExpr(*history, "v", "n", "explode(sequence(previous_era, era - 1)) as era")
     debuts = chunks.where("debuts is not null").select(*history, "era", "debuts")
     pairs = spread_join(materialize(after_era), debuts, [*history, "era"], salt_by=["v"])
-    return pairs.select(*history, F.explode("debuts").alias("u"), "v", "n")
+    return pairs.select(*history, F.explode("debuts").alias("u"), "v", "n").where("u <> v")

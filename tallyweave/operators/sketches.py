@@ -14,8 +14,8 @@ DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch that tracks m items overcounts by less than 2.7 / m of all that it has seen.
 # Tracking nine times as many as can reach a threshold keeps the error under 30% of that threshold.
 TRACKING_FACTOR = 9
-# The tasks' word sketches are merged in this many groups first, so that the last task gets only as many.
-MERGE_GROUPS = 256
+# Words are dealt out by hash to this many sketches, so that merging them is not left to one task.
+WORD_SKETCHES = 64
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1_000
 
@@ -54,16 +54,17 @@ def daily_and_weekly_hosts(summaries: DataFrame) -> DataFrame:
 def frequent_words(lines: DataFrame, one_in: int = 1_000) -> DataFrame:
     """``(word, approx_n, total_words)`` for every word that makes up one in ``one_in`` words of the text.
 
-    Counts are never too low, so no such word is missed; one that falls just short may be included.
+    Counts are never too low, so no such word is missed; one that falls just short may be included. Each
+    sketch tracks twice its even share of the words, as the hash does not deal them out exactly evenly.
     """
-    tracked = TRACKING_FACTOR * one_in
-    per_group = (
-        tokenize(lines.select("line", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked}) as sketch"))
+    tracked = max(2 * TRACKING_FACTOR * one_in // WORD_SKETCHES, WORD_SKETCHES)
+    per_sketch = (
+        tokenize(lines)
+        .groupBy(F.pmod(F.xxhash64("word"), F.lit(WORD_SKETCHES)))
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {tracked}, {tracked}) as top"))
     )
-    merged = per_group.selectExpr("sum(n) as total_words", f"approx_top_k_combine(sketch, {tracked}) as sketch")
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) as (word, approx_n)", "total_words")
+    with_total = per_sketch.selectExpr("top", "sum(n) over () as total_words")
+    top = with_total.selectExpr("inline(top) as (word, approx_n)", "total_words")
     return top.where(F.col("approx_n") * one_in >= F.col("total_words"))
 
 

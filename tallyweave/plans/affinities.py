@@ -6,7 +6,8 @@ from tallyweave.functions.days import utc_week
 from tallyweave.operators import followers, pair_scores, patterns, recommendations
 from tallyweave.operators.graph import ranking
 from tallyweave.operators.holdout import split_latest_days
-from tallyweave.plans.sequences import pair_counts, read_sequences
+from tallyweave.plans.inputs import read_sequences
+from tallyweave.plans.sequences import pair_counts
 from tallyweave.plans.sql_views import FOLLOWERS, ITEMS
 from tallyweave.sources.store import Table, open_store
 

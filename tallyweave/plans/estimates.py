@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.operators import sketches
-from tallyweave.operators.access_log import parse_access_log
 from tallyweave.operators.graph.estimates import estimate_triangles, two_step_reach
 from tallyweave.operators.similar_items import similar_items
-from tallyweave.plans.graph import read_graph
-from tallyweave.plans.sequences import pair_counts, read_sequences
+from tallyweave.plans.inputs import read_graph, read_responses, read_sequences
+from tallyweave.plans.sequences import pair_counts
 from tallyweave.sources.store import Table, open_store
 from tallyweave.sources.tables import read_table
 
@@ -28,13 +27,13 @@ def approx_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_daily_hosts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each site's distinct hosts per day and trailing week, estimated from one stored sketch per day."""
-    summaries = sketches.host_summaries(parse_access_log(read_table(spark, tables, "access_log")))
+    summaries = sketches.host_summaries(read_responses(spark, tables))
     return sketches.daily_and_weekly_hosts(open_store(spark, output).publish(HOST_SUMMARIES, summaries))
 
 
 def approx_host_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each host's median, 90th and 99th percentile response size, in bounded memory per host."""
-    return sketches.size_quantiles(parse_access_log(read_table(spark, tables, "access_log")), (50, 90, 99))
+    return sketches.size_quantiles(read_responses(spark, tables), (50, 90, 99))
 
 
 def approx_relative_freq(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import friend_loads
-from tallyweave.operators import friend_lists
+from tallyweave.operators import friend_lists, intersections
 from tallyweave.operators.holdout import split_latest_days
-from tallyweave.operators.mutual_friends import mutual_friends
 from tallyweave.plans.feeds import daily_loads
+from tallyweave.plans.inputs import read_lists
 from tallyweave.plans.sql_views import LISTS, MUTUAL
 from tallyweave.sources.store import open_store
 from tallyweave.sources.tables import read_table
 
 
-def read_lists(spark: SparkSession, tables: str) -> DataFrame:
-    """``(line_id, received_at, person, friends)``."""
-    return friend_lists.parse_adjacency(read_table(spark, tables, "friend_lists"))
-
-
 def parse_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     """Each line's person and listed friends, the latter in their order and joined by single spaces."""
     return read_lists(spark, tables).selectExpr("line_id", "person", "array_join(friends, ' ') as friends")
@@ -36,12 +31,12 @@ def friend_edges(spark: SparkSession, tables: str) -> DataFrame:
 FRIEND_EDGES_SQL = f"WITH {LISTS} SELECT line_id, pos, person, a, b, list_size FROM entries"
 
 
-def listed_mutual_friends(spark: SparkSession, tables: str) -> DataFrame:
+def mutual_friends(spark: SparkSession, tables: str) -> DataFrame:
     """For each listed pair of people, the names on all of the lists that name the pair."""
-    return mutual_friends(read_lists(spark, tables)).withColumn("mutual", F.array_join("mutual", " "))
+    return intersections.mutual_friends(read_lists(spark, tables)).withColumn("mutual", F.array_join("mutual", " "))
 
 
-LISTED_MUTUAL_FRIENDS_SQL = f"""WITH {MUTUAL}
+MUTUAL_FRIENDS_SQL = f"""WITH {MUTUAL}
 SELECT a, b, n_lines, coalesce(array_to_string(names, ' '), '') AS mutual FROM mutual"""
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.operators.graph import components, propagation, ranking, suggestions, triangles
-from tallyweave.operators.graph.friendships import FriendGraph, symmetric_lists
-from tallyweave.plans.friends import read_lists
+from tallyweave.operators.graph.friendships import symmetric_lists
+from tallyweave.plans.inputs import read_graph
 from tallyweave.plans.sql_views import GRAPH
 from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Table, open_store
@@ -13,10 +13,6 @@ from tallyweave.sources.text_files import LINE_SCHEMA
 REPAIRED_LISTS = Table("friend_lists", LINE_SCHEMA, file_format="text")
 
 
-def read_graph(spark: SparkSession, tables: str) -> FriendGraph:
-    return FriendGraph.from_lists(read_lists(spark, tables))
-
-
 def symmetric_friend_lists(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One clean, two-sided list per person, also written as text files for the mutual friends report."""
     repaired = materialize(symmetric_lists(read_graph(spark, tables)))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.models import friend_links, host_clusters, item_tastes, source_classifier, topics
 from tallyweave.models.item_vectors import ITEM_VECTORS, learn_item_vectors
-from tallyweave.operators.access_log import parse_access_log
 from tallyweave.operators.friend_lists import parse_adjacency
 from tallyweave.operators.graph.friendships import FriendGraph
 from tallyweave.operators.holdout import split_latest_days
 from tallyweave.operators.words import word_count
-from tallyweave.plans.sequences import read_sequences
+from tallyweave.plans.inputs import read_responses, read_sequences
 from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import open_store
 from tallyweave.sources.tables import read_table
@@ -43,7 +42,7 @@ def learned_friend_suggestions(spark: SparkSession, tables: str, output: str | N
 
 def host_segments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Client hosts in four segments, by how often they ask and how large their responses are."""
-    points = materialize(host_clusters.host_points(parse_access_log(read_table(spark, tables, "access_log"))))
+    points = materialize(host_clusters.host_points(read_responses(spark, tables)))
     store = open_store(spark, output)
     host_clusters.fit(store, points, 4)
     return host_clusters.assign(store, points)

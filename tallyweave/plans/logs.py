@@ -6,6 +6,7 @@ from tallyweave.jobs import log_loads
 from tallyweave.operators import access_log, hosts, visits
 from tallyweave.operators.followers import relative_frequencies
 from tallyweave.plans.feeds import daily_loads
+from tallyweave.plans.inputs import read_responses
 from tallyweave.plans.sql_views import FOLLOWERS, LOG
 from tallyweave.sources.store import Table, open_store
 from tallyweave.sources.tables import read_table
@@ -27,13 +28,9 @@ def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "access_log")
 
 
-def _responses(spark: SparkSession, tables: str) -> DataFrame:
-    return access_log.parse_access_log(_log(spark, tables))
-
-
 def parse_access_log(spark: SparkSession, tables: str) -> DataFrame:
     """The host and the response size of every line that ends in a size."""
-    return _responses(spark, tables).select("line_id", "host", "bytes")
+    return read_responses(spark, tables).select("line_id", "host", "bytes")
 
 
 PARSE_ACCESS_LOG_SQL = f"WITH {LOG} SELECT line_id, host, bytes FROM responses"
@@ -49,7 +46,7 @@ REJECTED_LOG_LINES_SQL = f"WITH {LOG} SELECT line_id, line, f[-1] AS raw FROM lo
 
 def avg_bytes_by_host(spark: SparkSession, tables: str) -> DataFrame:
     """The mean response size per client host."""
-    return hosts.avg_bytes_by_host(_responses(spark, tables))
+    return hosts.avg_bytes_by_host(read_responses(spark, tables))
 
 
 AVG_BYTES_BY_HOST_SQL = f"WITH {LOG} SELECT host, sum(bytes) / count(*) AS avg_bytes FROM responses GROUP BY host"
@@ -72,7 +69,7 @@ WHERE len(f) >= 10 AND f[6] LIKE '"%' AND f[8] LIKE '%"' AND regexp_full_match(f
 
 def top_hosts_by_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """The 100 client hosts that were sent the most bytes, with their share of all bytes."""
-    return hosts.top_hosts(_responses(spark, tables), 100)
+    return hosts.top_hosts(read_responses(spark, tables), 100)
 
 
 TOP_HOSTS_BY_BYTES_SQL = f"""WITH {LOG},
@@ -84,7 +81,7 @@ FROM states QUALIFY place <= 100"""
 
 def host_size_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Each host's response sizes: range, mean, spread, exact median and exact 95th percentile."""
-    return hosts.size_profile(_responses(spark, tables))
+    return hosts.size_profile(read_responses(spark, tables))
 
 
 HOST_SIZE_PROFILE_SQL = f"""WITH {LOG}
@@ -97,7 +94,7 @@ FROM responses GROUP BY host"""
 
 def oversized_responses(spark: SparkSession, tables: str) -> DataFrame:
     """The responses that are more than ten times as large as their host's mean, each once."""
-    return hosts.oversized_responses(_responses(spark, tables), 10)
+    return hosts.oversized_responses(read_responses(spark, tables), 10)
 
 
 OVERSIZED_RESPONSES_SQL = f"""WITH {LOG},
@@ -108,7 +105,7 @@ FROM responses JOIN states USING (host) WHERE total > 0 AND bytes * n > 10 * tot
 
 def host_trailing_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Each host's mean response size per day of the request, and over the seven days that end with it."""
-    return hosts.trailing_means(access_log.timed_lines(_responses(spark, tables)))
+    return hosts.trailing_means(access_log.timed_lines(read_responses(spark, tables)))
 
 
 HOST_TRAILING_MEAN_SQL = f"""WITH {LOG},

@@ -9,6 +9,7 @@ from tallyweave.jobs.daily_loads import ROLLING_SHARES, load_rolling_shares
 from tallyweave.operators import followers, stripes, windows
 from tallyweave.operators.reports import shard_by_key
 from tallyweave.plans.feeds import daily_loads
+from tallyweave.plans.inputs import read_sequences
 from tallyweave.plans.sql_views import FOLLOWERS, ITEMS
 from tallyweave.sources.store import Table, open_store
 from tallyweave.sources.tables import read_table
@@ -19,11 +20,6 @@ DAILY_STRIPES = Table(
 PAIR_COUNT_SHARDS = Table("pair_counts", "u string, v string, n bigint, shard int")
 
 
-def read_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """``(line_id, received_at, items)``."""
-    return followers.parse_sequences(read_table(spark, tables, "purchase_sequences"))
-
-
 def parse_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """One row per purchased item, with its line and position."""
     items = read_sequences(spark, tables).select("line_id", F.posexplode("items").alias("pos", "item"))

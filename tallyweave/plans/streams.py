@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.plans.feeds import stream_table
-from tallyweave.plans.friends import LISTED_MUTUAL_FRIENDS_SQL
+from tallyweave.plans.friends import MUTUAL_FRIENDS_SQL
 from tallyweave.plans.sequences import RELATIVE_FREQ_PAIRS_SQL
 from tallyweave.plans.sql_views import FOLLOWERS, LOG, PURCHASED_ITEMS, WORDS
 from tallyweave.streaming import friends, logs, purchases, words
@@ -92,4 +92,4 @@ def stream_mutual_friends(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.withColumn("mutual", F.array_join("mutual", " "))
 
 
-STREAM_MUTUAL_FRIENDS_SQL = LISTED_MUTUAL_FRIENDS_SQL
+STREAM_MUTUAL_FRIENDS_SQL = MUTUAL_FRIENDS_SQL

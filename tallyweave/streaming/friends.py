@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyweave.operators.friend_lists import parse_adjacency
-from tallyweave.operators.mutual_friends import apply_heavy_lists, intersect_light_lists, intersect_pairs, split_lists
+from tallyweave.operators.intersections import apply_heavy_lists, intersect_light_lists, intersect_pairs, split_lists
 from tallyweave.sources.store import Store, Table
 from tallyweave.streaming.runner import StreamJob
 
