@@ -56,7 +56,8 @@ def refresh_mutual_friends(store: Store, lines: DataFrame) -> None:
 def _newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived lists that take effect, with the ``old_friends`` that they replace."""
     old = stored.selectExpr("person", "struct(received_at, line_id) as old_version", "friends as old_friends")
-    return arrived.join(old, "person", "left").where("old_version is null or struct(received_at, line_id) > old_version")
+    is_newer = "old_version is null or struct(received_at, line_id) > old_version"
+    return arrived.join(old, "person", "left").where(is_newer)
 
 
 def _lists_naming(pairs: DataFrame, lists: DataFrame) -> DataFrame:

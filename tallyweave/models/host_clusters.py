@@ -14,7 +14,8 @@ CENTRES = Table("segment_centres", "segment int, log_lines double, log_bytes dou
 
 def host_points(responses: DataFrame) -> DataFrame:
     """``(host, log_lines, log_bytes)``. Both measures span orders of magnitude, hence the logarithms."""
-    return size_states(responses).selectExpr("host", "log1p(n) as log_lines", "log1p(greatest(total / n, 0)) as log_bytes")
+    states = size_states(responses)
+    return states.selectExpr("host", "log1p(n) as log_lines", "log1p(greatest(total / n, 0)) as log_bytes")
 
 
 def fit(store: Store, points: DataFrame, segments: int = 4, seed: int = 1) -> None:

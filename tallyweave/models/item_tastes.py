@@ -58,4 +58,5 @@ def recommend(store: Store, owned: DataFrame, k: int = 10) -> DataFrame:
     by_popularity = best_sellers.join(owned, ["customer_id", "item"], "left_anti")
     either = by_taste.unionByName(by_popularity.selectExpr("customer_id", "item", "share as score"))
     scores = sum_by(either, ["customer_id", "item"], ["score"])
-    return top_per_group(scores, ["customer_id"], [F.desc("score"), "item"], k).select("customer_id", "place", "item", "score")
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "item"], k)
+    return best.select("customer_id", "place", "item", "score")

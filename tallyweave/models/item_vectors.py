@@ -1,16 +1,16 @@
 """Short vectors in which items that are bought close together lie close together.
 
-The vectors are a random projection of a power of the matrix of positive pointwise mutual information
-(Chen et al., "Fast and accurate network embeddings via very sparse random projection"). Each step is a
-join and a sum, so unlike with MLlib's Word2Vec no machine ever holds all the vectors.
+MLlib's Word2Vec keeps every item's vector in every task. Averaging over a graph of associated items has
+no such limit on the size of the catalogue.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.grouping import count_by, lookup, sum_by
+from tallyweave.models.embedding import centred_unit_vectors, random_vectors, sum_over_neighbours
+from tallyweave.operators.grouping import count_by, with_group_total
 from tallyweave.operators.pair_scores import with_lift
-from tallyweave.sources.scratch import materialize, materialize_measured
+from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Table
 
 ITEM_VECTORS = Table("item_vectors", "item string, n bigint, vector array<float>")
@@ -26,30 +26,24 @@ def learn_item_vectors(sequences: DataFrame, min_count: int = 5, dimensions: int
 
     Rarer items get no row, but still pass on what their neighbours have in common.
     """
-    items = materialize(count_by(sequences.select(F.explode("items").alias("item")), ["item"]))
-    links = materialize(_association(sequences).unionByName(items.selectExpr("item as u", "item as v", "1D as weight")))
+    items = materialize(count_by(sequences.select(F.explode("items").alias("node")), ["node"]))
+    to_themselves = items.selectExpr("node", "node as neighbour", "1D as weight")
+    weighted = with_group_total(materialize(_associations(sequences).union(to_themselves)), ["node"], "weight")
+    links = weighted.selectExpr("node", "neighbour", "weight / total as weight")
 
-    axes = range(dimensions)
-    random_start = ", ".join(f"xxhash64(item, {axis}) / {2.0**63}D" for axis in axes)
-    weighted_mean = F.expr("array(" + ", ".join(f"sum(weight * vector[{axis}]) / sum(weight)" for axis in axes) + ")")
-    vectors = items.selectExpr("item", f"array({random_start}) as vector")
+    vectors = random_vectors(items.select("node"), dimensions)
     for _ in range(STEPS):
-        neighbours = lookup(links, vectors.toDF("v", "vector"), ["v"])
-        vectors = neighbours.groupBy(F.col("u").alias("item")).agg(weighted_mean.alias("vector"))
+        vectors = sum_over_neighbours(vectors, links, dimensions)
 
-    # Averaging pulls all vectors the same way, which says nothing about any one item.
-    centre = F.expr("array(" + ", ".join(f"sum(vector[{axis}]) / (count(*) + 1)" for axis in axes) + ")")
-    kept, measured = materialize_measured(vectors.join(items.where(F.col("n") >= min_count), "item"), centre=centre)
-    centred = F.zip_with("vector", F.lit(list(measured["centre"])), lambda value, mean: value - mean)
-    length = F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))")
-    unit = F.expr("zip_with(vector, array_repeat(length, size(vector)), (value, length) -> float(value / length))")
-    return kept.withColumn("vector", centred).withColumn("length", length).select("item", "n", unit.alias("vector"))
+    frequent = items.where(F.col("n") >= min_count)
+    unit = centred_unit_vectors(vectors.join(frequent, "node", "left_semi"), dimensions)
+    return frequent.join(unit, "node").selectExpr("node as item", "n", "cast(vector as array<float>) as vector")
 
 
-def _association(sequences: DataFrame) -> DataFrame:
-    """``(u, v, weight)`` both ways round, for items that are near each other more often than by chance."""
+def _associations(sequences: DataFrame) -> DataFrame:
+    """Links both ways between items that are near each other more often than by chance."""
     placed = sequences.select("items", F.posexplode_outer("items").alias("pos", "u"))
     near = placed.selectExpr("u", f"explode(slice(items, pos + 2, {CONTEXT})) as v").where("u <> v")
-    both_ways = near.selectExpr("stack(2, u, v, v, u) as (u, v)", "1 as n")
-    associated = with_lift(materialize(sum_by(both_ways, ["u", "v"])), min_count=1).where("lift > 1")
-    return associated.selectExpr("u", "v", "n * ln(lift) as weight")
+    counts = count_by(near.selectExpr("stack(2, u, v, v, u) as (u, v)"), ["u", "v"])
+    associated = with_lift(counts, min_count=1).where("lift > 1")
+    return associated.selectExpr("u as node", "v as neighbour", "n * ln(lift) as weight")

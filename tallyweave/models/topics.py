@@ -1,83 +1,112 @@
-"""Topics of a text corpus, by latent Dirichlet allocation over the word counts of its files."""
+"""Topics of a text corpus, by probabilistic latent semantic analysis of the word counts of its files.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+A topic is a distribution over words, and a file is a mixture of topics. Both are tables that are fitted in
+turn by expectation maximisation, so the vocabulary may be of any size. From a random start such a model
+tends to merge subjects and leave topics empty, so it starts from clusters of files with words in common.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyweave.operators.grouping import count_by, lookup, sum_by, tasks_for, top_per_group, with_group_total
-from tallyweave.sources.scratch import materialize_counted
-from tallyweave.sources.store import Table
+from tallyweave.functions.evaluation import once_per_row
+from tallyweave.models.embedding import centred_unit_vectors, per_axis, random_vectors, sum_over_neighbours
+from tallyweave.operators.grouping import count_by, lookup, top_per_group
+from tallyweave.sources.scratch import materialize, materialize_measured
+from tallyweave.sources.store import Store, Table
 
-FILE_TOPICS = Table("file_topics", "file_id bigint, topic int, share double")
-TOPIC_WORDS = Table("topic_words", "topic int, place bigint, word string, expected_n double")
+WORD_TOPICS = Table("word_topics", "word string, probabilities array<double>")
+FILE_MIXTURES = Table("file_mixtures", "file_id bigint, mixture array<double>")
+TOPIC_WORDS = Table("topic_words", "topic int, place bigint, word string, probability double")
 
 TOPICS = 8
-# Words are hashed to this many terms, which fixes the size of the model that every task holds.
-TERMS = 2**14
-# A word in a greater share of the files than this is grammar, not a topic.
+# A word is grammar, not a topic, if it is in more files than both this share and this number.
 MAX_FILE_SHARE = 0.1
-# Online learning updates the model this many times, each from about this many random files.
-UPDATES = 25
-FILES_PER_UPDATE = 2_000
-MIN_FILES_PER_TASK = 400
-MAX_STARTS = 3
-MIN_BALANCE = 0.02
-
-
-def topical_words(counts: DataFrame) -> DataFrame:
-    """The ``(file_id, word, n)`` whose word is in several files but not in too many."""
-    all_files = counts.agg(F.count_distinct("file_id")).scalar()
-    spread = count_by(counts, ["word"], "n_files")
-    topical = spread.where(F.col("n_files").between(2, F.greatest(all_files * MAX_FILE_SHARE, F.lit(20))))
-    return lookup(counts, topical, ["word"], "left_semi")
-
-
-def file_mixtures(files: DataFrame, counts: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFrame:
-    """``(file_id, topic, share)`` for every file and topic. A file without counts has equal shares."""
-    vectors, n_vectors = materialize_counted(_term_vectors(counts))
-    mixture = F.array_repeat(F.lit(1 / topics), topics)
-    if n_vectors:
-        vectors = vectors.repartition(tasks_for(vectors, n_vectors // MIN_FILES_PER_TASK), "file_id")
-        inferred = _fit(vectors, n_vectors, topics, seed).transform(vectors)
-        learned = inferred.select("file_id", vector_to_array("topicDistribution").alias("learned"))
-        files, mixture = files.join(learned, "file_id", "left"), F.coalesce("learned", mixture)
-    return files.select("file_id", F.posexplode(mixture).alias("topic", "share"))
-
-
-def describe_topics(mixtures: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
-    """``(topic, place, word, expected_n)``: the ``k`` words that are both frequent in and typical of each topic."""
-    per_file = mixtures.groupBy("file_id").agg(F.collect_list(F.struct("topic", "share")).alias("mixture"))
-    shared_out = lookup(counts, per_file, ["file_id"]).select("word", "n", F.inline("mixture"))
-    expected = shared_out.groupBy("word", "topic").agg(F.expr("sum(n * share) as expected_n"))
-    typical = with_group_total(expected, ["word"], "expected_n")
-    return top_per_group(typical, ["topic"], [F.expr("expected_n * expected_n / total").desc(), "word"], k)
-
-
-def _fit(vectors: DataFrame, n_vectors: int, topics: int, seed: int) -> LDAModel:
-    """A bad random start merges two topics and leaves another one empty. Then start again."""
-    rate = min(1.0, FILES_PER_UPDATE / n_vectors)
-    lda = LDA(k=topics, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    models = []
-    for attempt in range(MAX_STARTS):
-        models.append(lda.setSeed(seed + attempt).fit(vectors))
-        if _balance(models[-1]) >= MIN_BALANCE:
-            return models[-1]
-    return max(models, key=_balance)
-
-
-def _balance(model: LDAModel) -> float:
-    """The words of the smallest topic, without those that the prior gives it, relative to the mean."""
-    words = model.topicsMatrix().toArray().sum(axis=0) - TERMS / model.getK()
-    return float(words.min() / words.mean())
-
-
-def _term_vectors(counts: DataFrame) -> DataFrame:
-    """``(file_id, features)``. Going through JSON builds the sparse vectors without leaving the JVM."""
-    terms = sum_by(counts.withColumn("term", F.pmod(F.hash("word"), F.lit(TERMS))), ["file_id", "term"])
-    per_file = terms.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("terms"))
-    sparse = F.expr(f"named_struct('type', 0, 'size', {TERMS}, 'indices', terms.term, 'values', terms.n) as vector")
-    parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("vector", VectorUDT()))
-    return per_file.select("file_id", parsed["vector"].alias("features"))
+MAX_FILES = 20
+DIMENSIONS = 32
+EMBEDDING_STEPS = 2
+FITTING_STEPS = 2
+# Added to each expected count of a word in a topic.
+SMOOTHING = 0.1
+
+
+def fit(store: Store, counts: DataFrame, topics: int = TOPICS, seed: int = 1) -> None:
+    """Store the topics and the files' mixtures learned from ``(file_id, word, n)``, and each topic's top words."""
+    counts = materialize(_topical_words(materialize(counts)))
+    store.clear()
+    if not counts.isEmpty():
+        mixtures = _clustered_files(counts, topics, seed)
+        shared_out = lookup(counts, mixtures, ["file_id"]).withColumnRenamed("mixture", "shares")
+        for _ in range(FITTING_STEPS):
+            word_topics = _word_topics(shared_out, topics)
+            with_topics = lookup(counts, word_topics, ["word"])
+            mixtures = materialize(_mixtures(_share_out(with_topics, mixtures, topics), topics))
+            shared_out = _share_out(with_topics, mixtures, topics)
+        store.replace(FILE_MIXTURES, mixtures)
+        store.replace(TOPIC_WORDS, _typical_words(store.replace(WORD_TOPICS, word_topics)))
+    store.commit(topics=topics)
+
+
+def file_shares(store: Store, files: DataFrame) -> DataFrame:
+    """``(file_id, topic, share)`` for every file and topic. A file without topical words has equal shares."""
+    topics = store.progress["topics"]
+    mixture = F.coalesce("mixture", F.array_repeat(F.lit(1 / topics), topics))
+    learned = files.join(store.read(FILE_MIXTURES), "file_id", "left")
+    return learned.select("file_id", F.posexplode(mixture).alias("topic", "share"))
+
+
+def _topical_words(counts: DataFrame) -> DataFrame:
+    """The counts whose word is in several files but not in too many, with that number as ``n_files``."""
+    most_files = F.greatest(counts.agg(F.count_distinct("file_id")).scalar() * MAX_FILE_SHARE, F.lit(MAX_FILES))
+    spread = count_by(counts, ["word"], "n_files").where(F.col("n_files").between(2, most_files))
+    return lookup(counts, spread, ["word"])
+
+
+def _clustered_files(counts: DataFrame, topics: int, seed: int) -> DataFrame:
+    """``(file_id, mixture)`` with nearly all weight on the file's cluster."""
+    to_words = counts.selectExpr("word as node", "file_id as neighbour", "1 / (n_files - 1) as weight")
+    to_files = counts.selectExpr("file_id as node", "word as neighbour", "1D as weight")
+    # What comes back to a file from its own words is taken off again, or rare words would drown the rest.
+    per_file = to_words.groupBy(F.col("neighbour").alias("node"))
+    echoes = materialize(per_file.agg(F.sum("weight").alias("echo"), F.count("*").alias("n_words")))
+    vectors = random_vectors(echoes.select("node"), DIMENSIONS)
+    for _ in range(EMBEDDING_STEPS):
+        heard = sum_over_neighbours(sum_over_neighbours(vectors, to_words, DIMENSIONS), to_files, DIMENSIONS)
+        from_others = per_axis("(heard[{axis}] - echo * vector[{axis}]) / n_words", DIMENSIONS).alias("vector")
+        joined = heard.toDF("node", "heard").join(vectors, "node").join(echoes, "node")
+        vectors = centred_unit_vectors(joined.select("node", from_others), DIMENSIONS)
+
+    points = vectors.select(F.col("node").alias("file_id"), array_to_vector("vector").alias("features"))
+    clustered = KMeans(k=topics, seed=seed, tol=0.01).fit(points).transform(points)
+    mixture = per_axis(f"if(prediction = {{axis}}, 0.9D, 0) + 0.1D / {topics}", topics)
+    return materialize(clustered.select("file_id", mixture.alias("mixture")))
+
+
+def _share_out(with_topics: DataFrame, mixtures: DataFrame, topics: int) -> DataFrame:
+    """Add ``shares``: how much of a word's count in a file each topic accounts for."""
+    joint = "mixture[{axis}] * probabilities[{axis}]"
+    total = F.expr(" + ".join(joint.format(axis=axis) for axis in range(topics)))
+    weighed = lookup(with_topics, mixtures, ["file_id"]).withColumn("total", once_per_row(total))
+    return weighed.withColumn("shares", per_axis(f"{joint} / total", topics))
+
+
+def _word_topics(shared_out: DataFrame, topics: int) -> DataFrame:
+    expected = per_axis(f"sum(n * shares[{{axis}}]) + {SMOOTHING}D", topics).alias("expected")
+    stored, measured = materialize_measured(
+        shared_out.groupBy("word").agg(expected), sizes=per_axis("sum(expected[{axis}])", topics)
+    )
+    probabilities = F.array(*(F.get("expected", topic) / size for topic, size in enumerate(measured["sizes"])))
+    return stored.select("word", probabilities.alias("probabilities"))
+
+
+def _mixtures(shared_out: DataFrame, topics: int) -> DataFrame:
+    return shared_out.groupBy("file_id").agg(per_axis("sum(n * shares[{axis}]) / sum(n)", topics).alias("mixture"))
+
+
+def _typical_words(word_topics: DataFrame, k: int = 10) -> DataFrame:
+    """Each topic's ``k`` words that are both likely in it and unlikely in the others."""
+    total = once_per_row(F.expr("aggregate(probabilities, 0D, (total, p) -> total + p)"))
+    with_total = word_topics.withColumn("total", total)
+    entries = with_total.select("*", F.posexplode("probabilities").alias("topic", "probability"))
+    return top_per_group(entries, ["topic"], [F.expr("probability * probability / total").desc(), "word"], k)

@@ -7,13 +7,14 @@ the last field, and suits any log that ends in a number. The strict one takes a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.evaluation import once_per_row
 from tallyweave.functions.log_fields import request_time, strict_int
 from tallyweave.functions.text import fields, first_field, last_field
 
 
 def with_host_and_bytes(log: DataFrame, *, line: str = "line") -> DataFrame:
     """Add ``host``, the first field, and ``bytes``, the last field if it is a 32-bit integer."""
-    return log.withColumns({"host": first_field(line), "bytes": strict_int(last_field(line))})
+    return log.withColumns({"host": first_field(line), "bytes": once_per_row(strict_int(last_field(line)))})
 
 
 def parse_access_log(log: DataFrame, *, line: str = "line") -> DataFrame:
@@ -29,7 +30,7 @@ def rejected_log_lines(log: DataFrame, *, line: str = "line") -> DataFrame:
 
 def timed_lines(log: DataFrame) -> DataFrame:
     """The lines that state a real time, with that instant added as ``requested_at``."""
-    return log.withColumn("requested_at", request_time("line")).where("requested_at is not null")
+    return log.withColumn("requested_at", once_per_row(request_time("line"))).where("requested_at is not null")
 
 
 def parse_requests(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import fields
-from tallyweave.operators.grouping import count_by, lookup, top_per_group, with_group_total
+from tallyweave.operators.grouping import count_by, lookup, tasks_for, top_per_group, with_group_total
 
 # A row is worked on in pieces of this many distinct items, so the pairs of a long sequence are spread over
 # many tasks and no piece yields more than this many pairs per item that it carries.
@@ -33,7 +33,7 @@ def explode_anchors(sequences: DataFrame, carry: Sequence[str], anchors: Column
         sequences.select(*carry, "items", anchors.alias("anchors"))
         .withColumn("start", F.explode(starts))
         .select(*carry, "items", F.slice("anchors", "start", ANCHORS_PER_PIECE).alias("anchors"))
-        .hint("rebalance")
+        .repartition(tasks_for(sequences))
     )
     return pieces.select(*carry, "items", F.explode_outer("anchors").alias("u")).where("u is not null")
 

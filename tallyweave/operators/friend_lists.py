@@ -1,8 +1,9 @@
 """Friend lists as they are exported: a person, then the friends that they list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.pairs import ordered_pair
 from tallyweave.functions.text import fields
 from tallyweave.operators.grouping import top_per_group
 
@@ -14,18 +15,13 @@ def parse_adjacency(lines: DataFrame, *, line: str = "line") -> DataFrame:
     return named.withColumns(parts).drop(line, "names")
 
 
-def ordered_pair(person: str = "person", friend: str = "friend") -> list[Column]:
-    """Two names as ``a`` and ``b`` with ``a <= b``, which is the same from either side of a friendship."""
-    return [F.least(person, friend).alias("a"), F.greatest(person, friend).alias("b")]
-
-
 def friend_edges(lists: DataFrame) -> DataFrame:
     """Replace ``friends`` by ``(pos, a, b, list_size)``, one row per entry. Other columns pass through."""
     kept = [column for column in lists.columns if column != "friends"]
     sized = lists.withColumn("list_size", F.size("friends").cast("bigint"))
     entries = sized.select(*kept, "list_size", F.posexplode_outer("friends").alias("pos", "friend"))
     listed = entries.where("friend is not null")
-    return listed.select(*kept, F.col("pos").cast("bigint"), *ordered_pair(), "list_size")
+    return listed.select(*kept, F.col("pos").cast("bigint"), *ordered_pair("person", "friend"), "list_size")
 
 
 def as_sets(lists: DataFrame) -> DataFrame:

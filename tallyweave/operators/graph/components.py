@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.pairs import ordered_pair
 from tallyweave.operators.graph.friendships import FriendGraph
 from tallyweave.operators.grouping import lookup
 from tallyweave.sources.scratch import materialize, materialize_counted
@@ -44,4 +45,4 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders."""
     moved = lookup(lookup(edges, leaders.toDF("a", "x"), ["a"]), leaders.toDF("b", "y"), ["b"])
-    return moved.where("x <> y").selectExpr("least(x, y) as a", "greatest(x, y) as b").distinct()
+    return moved.where("x <> y").select(*ordered_pair("x", "y")).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.friend_lists import ordered_pair
+from tallyweave.functions.pairs import ordered_pair
 from tallyweave.operators.graph.friendships import FriendGraph
 from tallyweave.operators.graph.triangles import upward_lists
 from tallyweave.operators.grouping import lookup

@@ -37,7 +37,8 @@ def degrees_of_separation(graph: FriendGraph, origin: str | None = None) -> Data
 
         def widen(state: DataFrame) -> DataFrame:
             reached = send(state, adjacency, active="frontier").groupBy("target").agg(*received)
-            return reached.selectExpr("target as node", "degree", "hops", "if(frontier, sender, via) as via", "frontier")
+            via = "if(frontier, sender, via) as via"
+            return reached.selectExpr("target as node", "degree", "hops", via, "frontier")
 
         return run_until_settled(start, widen, active="frontier").selectExpr("node as person", "hops", "via")
 
@@ -78,7 +79,8 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
             tallies = news.groupBy("target", capped_bound).agg(*per_bound).withColumn("at_least", at_least)
             return tallies.groupBy(F.col("target").alias("node")).agg(*per_person)
 
-        return run_until_settled(start, tighten, active=fell).selectExpr("node as person", "degree as n_friends", "core")
+        settled = run_until_settled(start, tighten, active=fell)
+    return settled.selectExpr("node as person", "degree as n_friends", "core")
 
 
 def label_communities(graph: FriendGraph, steps: int = 10) -> DataFrame:

@@ -9,8 +9,13 @@ ROWS_PER_SALT = 256
 
 
 def tasks_for(rows: DataFrame, wanted: int | None = None) -> int:
-    """The session's shuffle width, or ``wanted`` if that is less. Spark reuses no partitioning of just 1."""
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to give a step that multiplies its rows, where input size is no guide to the work.
+
+    That is the shuffle width if one was set, and else the number of cores. ``wanted`` may lower it, but not
+    below 2: Spark does not reuse a single partition for a join.
+    """
+    spark = rows.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
     return width if wanted is None else min(width, max(wanted, 2))
 
 

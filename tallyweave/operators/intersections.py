@@ -12,7 +12,7 @@ up instead: a pair then costs the length of its shortest list.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.friend_lists import ordered_pair
+from tallyweave.functions.pairs import ordered_pair
 from tallyweave.operators.grouping import count_by, lookup, spread_join
 from tallyweave.sources.scratch import materialize, materialize_measured
 
@@ -55,8 +55,8 @@ def split_lists(
 
 def intersect_light_lists(light: DataFrame) -> DataFrame:
     """``(a, b, n_lines, mutual)`` as far as the light lists tell."""
-    copies = light.withColumn("friend", _named_friend())
-    return intersect_pairs(copies.select(*ordered_pair(), "n_lines", F.col("friends").alias("mutual")))
+    copies = light.withColumn("friend", _named_friend()).withColumnRenamed("friends", "mutual")
+    return intersect_pairs(copies.select(*ordered_pair("person", "friend"), "n_lines", "mutual"))
 
 
 def intersect_pairs(pairs: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def apply_heavy_lists(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
     """Narrow the pairs from light lists by the heavy lists, and add the pairs that only those name."""
     heavy = materialize(heavy.withColumn("list_id", F.monotonically_increasing_id()))
     sized = heavy.withColumn("length", F.size("friends")).withColumn("friend", _named_friend())
-    namings = sized.select(*ordered_pair(), "list_id", "length", "n_lines")
+    namings = sized.select(*ordered_pair("person", "friend"), "list_id", "length", "n_lines")
     per_pair = namings.groupBy("a", "b").agg(
         F.count("*").alias("n_heavy"),
         F.sum("n_lines").alias("heavy_lines"),

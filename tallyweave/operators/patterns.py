@@ -50,7 +50,8 @@ def frequent_subsequences(
         matches = _extend(matches, pattern, f"item_{length}", frequent.drop("n_lines"))
         pattern = [*pattern, f"item_{length}"]
         frequent = materialize(sum_by(matches, pattern, ["n_lines"]).where(is_frequent))
-        levels.append(frequent.select(F.concat_ws(" ", *pattern).alias("pattern"), F.lit(length).alias("n_items"), "n_lines"))
+        as_text = F.concat_ws(" ", *pattern).alias("pattern")
+        levels.append(frequent.select(as_text, F.lit(length).alias("n_items"), "n_lines"))
     return reduce(DataFrame.unionByName, levels).withColumn("support", F.col("n_lines") / measured["n"])
 
 

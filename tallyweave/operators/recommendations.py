@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.followers import pair_counts, step_counts
-from tallyweave.operators.grouping import lookup, top_per_group
+from tallyweave.operators.grouping import lookup, tasks_for, top_per_group
 
 
 def score_unowned_items(owned: DataFrame, proposals: DataFrame, owner: str) -> DataFrame:
@@ -33,8 +33,8 @@ def recommend_for_sequences(sequences: DataFrame, followers: DataFrame, k: int =
     ``followers`` is a top list of ``(u, v, rel_freq)``. Scores are compared to nine decimals, so that the
     order of a floating point sum does not settle ties.
     """
-    owned = sequences.select("line_id", "items").hint("rebalance")
-    owned = owned.select("line_id", F.explode(F.array_distinct("items")).alias("u"))
+    by_line = sequences.repartition(tasks_for(sequences), "line_id")
+    owned = by_line.select("line_id", F.explode(F.array_distinct("items")).alias("u"))
     scores = score_unowned_items(owned, followers.withColumnRenamed("rel_freq", "weight"), "line_id")
     best = top_per_group(scores, ["line_id"], [F.round("score", 9).desc(), "item"], k)
     return best.select("line_id", "place", "item", "score")
@@ -47,7 +47,7 @@ def follower_hit_rate(training: DataFrame, test: DataFrame, list_lengths: Sequen
     """
     followers = top_per_group(pair_counts(training), ["u"], [F.desc("n"), "v"], max(list_lengths)).drop("n")
     cases = step_counts(test).where("u <> v").join(followers, ["u", "v"], "left")
-    hits = [F.expr(f"struct({k} as k, coalesce(sum(n) filter (where place <= {k}), 0) as n_hits)") for k in list_lengths]
+    hits = [F.expr(f"struct({k} as k, coalesce(sum(if(place <= {k}, n, 0)), 0) as n_hits)") for k in list_lengths]
     totals = cases.agg(F.zeroifnull(F.sum("n")).alias("n_cases"), F.array(*hits).alias("hits"))
     per_length = totals.select("n_cases", F.inline("hits"))
     return per_length.selectExpr("k", "n_cases", "n_hits", "try_divide(n_hits, n_cases) as hit_rate")

@@ -3,18 +3,26 @@
 Candidates come from locality-sensitive hashing. Each item draws followers in proportion to their squared
 counts, with random numbers that all items share (Moulton and Jiang, "Maximally consistent sampling"). Items
 at a cosine of 0.8 agree on about 40% of their draws or more, and then meet in at least one of the bands of
-two draws 99 times in 100. Every candidate is checked against its true cosine.
+two draws 99 times in 100. Candidates that pass a cheap upper bound get their true cosine.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.grouping import count_by, lookup, spread_join
+from tallyweave.functions.pairs import ordered_pair
+from tallyweave.operators.grouping import count_by, lookup, spread_join, tasks_for
 from tallyweave.sources.scratch import materialize, materialize_counted
 
 BANDS = 32
-# The members of a larger bucket are not paired up but searched exactly.
+BUCKET = ("band", "first", "second")
+# The members of a larger bucket are not paired up, but searched by the followers that crowd it.
 MAX_BUCKET = 512
+# That search finds the matches to which all other followers add less than this. The rest meet elsewhere.
+CROWD_MARGIN = 0.12
+OUTLINE_SIZE = 128
+# Outlines are multiplied this many terms at a time: few enough for the JVM to compile the expression.
+OUTLINE_STEP = 16
+OUTLINE_SLACK = 1e-4
 COSINE_SLACK = 1e-12
 
 
@@ -29,50 +37,80 @@ def similar_items(
     taking_part = lookup(counts, lengths.where(F.col("total") >= min_total), ["u"])
     vectors = materialize(taking_part.selectExpr("u", "v", "n / length as weight"))
 
-    buckets = materialize(_hash_into_buckets(vectors))
-    crowded, n_crowded = materialize_counted(count_by(buckets, ["bucket"]).where(F.col("n") > max_bucket))
-    candidates = _pairs_in_buckets(lookup(buckets, crowded, ["bucket"], "left_anti"))
+    draws = materialize(_draw_followers(vectors))
+    crowded, n_crowded = materialize_counted(count_by(draws, BUCKET).where(F.col("n") > max_bucket))
+    candidates = _pairs_in_buckets(lookup(draws, crowded, BUCKET, "left_anti"))
     if n_crowded:
-        crowd = lookup(buckets, crowded, ["bucket"], "left_semi").select("u").distinct()
-        candidates = candidates.union(_sharing_a_rare_follower(lookup(vectors, crowd, ["u"], "left_semi"), min_cosine))
-    return _with_cosine(candidates.distinct(), vectors).where(F.col("cosine") >= min_cosine - COSINE_SLACK)
+        crowding = crowded.selectExpr("stack(2, first, second) as follower").distinct()
+        entries = lookup(vectors.withColumn("follower", F.xxhash64("v")), crowding, ["follower"], "left_semi")
+        candidates = candidates.union(_pairs_that_may_reach(entries, min_cosine - CROWD_MARGIN))
 
+    promising = materialize(_within_bound(candidates.distinct(), vectors, min_cosine))
+    return _with_cosine(promising, vectors).where(F.col("cosine") >= min_cosine - COSINE_SLACK)
 
-def _hash_into_buckets(vectors: DataFrame) -> DataFrame:
-    """``(u, bucket)`` for each band. A draw is a race of exponential clocks that run at the squared weights."""
-    entries = vectors.hint("rebalance", "u").selectExpr(
+
+def _draw_followers(vectors: DataFrame) -> DataFrame:
+    """``(u, band, first, second)``. A draw is a race of exponential clocks that run at the squared weights."""
+    entries = vectors.repartition(tasks_for(vectors), "u").selectExpr(
         "u", "xxhash64(v) as follower", "weight * weight as rate", f"explode(sequence(1, {BANDS})) as band"
     )
     draws = []
     for draw in ("first", "second"):
         uniform = (F.shiftrightunsigned(F.xxhash64("follower", "band", F.lit(draw)), 11) + 1) / float(2**53)
         draws.append(F.min_by("follower", -F.ln(uniform) / F.col("rate")).alias(draw))
-    return entries.groupBy("u", "band").agg(*draws).selectExpr("u", "xxhash64(band, first, second) as bucket")
+    return entries.groupBy("u", "band").agg(*draws)
 
 
-def _pairs_in_buckets(buckets: DataFrame) -> DataFrame:
-    members = buckets.groupBy("bucket").agg(F.collect_list("u").alias("members"))
-    pairs = members.selectExpr("members", "explode(members) as a").selectExpr("a", "explode(members) as b")
+def _pairs_in_buckets(draws: DataFrame) -> DataFrame:
+    buckets = draws.groupBy(*BUCKET).agg(F.collect_list("u").alias("members"))
+    pairs = buckets.selectExpr("members", "explode(members) as a").selectExpr("a", "explode(members) as b")
     return pairs.where("a < b")
 
 
-def _sharing_a_rare_follower(vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """``(a, b)`` for a set of pairs that holds every match (Anastasiu and Karypis, "L2AP").
+def _pairs_that_may_reach(entries: DataFrame, min_product: float) -> DataFrame:
+    """``(a, b)`` for all pairs whose entries have a dot product of ``min_product``, and few others.
 
-    Buckets get crowded when a best seller follows everything. Take followers from the most widespread to
-    the rarest, and let ``reach`` be a vector's length so far. Two items' cosine is at most the product of
-    their reaches at the rarest follower that they share, so sharing best sellers alone seldom suffices.
+    Take followers from the most widespread to the rarest, and let ``reach`` be a vector's length so far.
+    A dot product is at most the product of the reaches at the rarest shared follower (Anastasiu and Karypis,
+    "L2AP"). So a best seller that follows everything pairs up only the items that it dominates.
     """
-    spread = count_by(vectors, ["v"], "n_items")
     so_far = Window.partitionBy("u").orderBy(F.desc("n_items"), "v")
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(so_far)) + COSINE_SLACK
-    entries = lookup(vectors, spread, ["v"]).select("u", "v", reach.alias("reach"))
-    entries = materialize(entries.where(F.col("reach") >= min_cosine))
-    met = spread_join(entries.toDF("a", "v", "a_reach"), entries.toDF("b", "v", "b_reach"), ["v"], salt_by=["a"])
-    return met.where(f"a < b and a_reach * b_reach >= {min_cosine}").select("a", "b")
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(so_far))
+    spread = lookup(entries, count_by(entries, ["v"], "n_items"), ["v"])
+    reaching = materialize(spread.select("v", "u", reach.alias("reach")).where(F.col("reach") >= min_product))
+    met = spread_join(reaching.toDF("v", "a", "a_reach"), reaching.toDF("v", "b", "b_reach"), ["v"], salt_by=["a"])
+    return met.where(f"a < b and a_reach * b_reach >= {min_product}").select("a", "b")
+
+
+def _within_bound(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """``(shorter, longer)``: the pairs whose outlines allow a match, by their number of followers.
+
+    An outline holds a vector's length within each of a few hash classes of followers. By the Cauchy-Schwarz
+    inequality, the dot product of two outlines is at least the cosine.
+    """
+    dense = f"transform(sequence(0, {OUTLINE_SIZE - 1}), class -> coalesce(lengths[class], 0F)) as outline"
+    outlines = materialize(
+        vectors.groupBy("u", F.expr(f"int(pmod(xxhash64(v), {OUTLINE_SIZE})) as class"))
+        .agg(F.count("*").alias("n"), F.expr("float(sqrt(sum(weight * weight))) as length"))
+        .groupBy("u")
+        .agg(F.sum("n").alias("n"), F.expr("map_from_entries(collect_list(struct(class, length))) as lengths"))
+        .selectExpr("u", "n", dense)
+    )
+    for end in ("a", "b"):
+        pairs = lookup(pairs, outlines.toDF(end, f"{end}_n", f"{end}_outline"), [end])
+    products = " + ".join(f"a_outline[start + {i}] * b_outline[start + {i}]" for i in range(OUTLINE_STEP))
+    return (
+        pairs.selectExpr("*", f"explode(sequence(0, {OUTLINE_SIZE - 1}, {OUTLINE_STEP})) as start")
+        .groupBy(F.expr("if(a_n <= b_n, a, b) as shorter"), F.expr("if(a_n <= b_n, b, a) as longer"))
+        .agg(F.expr(f"sum({products}) as bound"))
+        .where(F.col("bound") >= min_cosine - OUTLINE_SLACK)
+        .drop("bound")
+    )
 
 
 def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    first = spread_join(materialize(pairs), vectors.toDF("a", "v", "a_weight"), ["a"], salt_by=["b"])
-    both = first.join(vectors.toDF("b", "v", "b_weight"), ["b", "v"])
-    return both.groupBy("a", "b").agg(F.expr("least(sum(a_weight * b_weight), 1) as cosine"))
+    """``(a, b, cosine)``, by looking up each entry of the shorter vector in the longer one."""
+    entries = spread_join(pairs, vectors.toDF("shorter", "v", "weight"), ["shorter"], salt_by=["longer"])
+    shared = entries.join(vectors.toDF("longer", "v", "other_weight"), ["longer", "v"])
+    cosine = F.expr("least(sum(weight * other_weight), 1) as cosine")
+    return shared.groupBy(*ordered_pair("shorter", "longer")).agg(cosine)

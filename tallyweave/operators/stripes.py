@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.evaluation import once_per_row
 from tallyweave.operators.followers import later_items
 from tallyweave.operators.grouping import count_by
 
@@ -40,8 +41,7 @@ def with_shares(stripes: DataFrame) -> DataFrame:
     """Add ``shares``, the count stripe divided by its total."""
     total = F.expr("aggregate(map_values(stripe), 0L, (total, n) -> total + n)")
     shares = F.expr("transform_values(stripe, (v, n) -> n / total)")
-    # Exploding a single value keeps Spark from moving the sum into the lambda, once per entry.
-    return stripes.withColumn("total", F.explode(F.array(total))).withColumn("shares", shares).drop("total")
+    return stripes.withColumn("total", once_per_row(total)).withColumn("shares", shares).drop("total")
 
 
 def _stripe() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.days import SECONDS_PER_DAY, time_slot, utc_day
 from tallyweave.jobs.reports import run_report
+from tallyweave.operators.grouping import tasks_for
 from tallyweave.sources.scratch import scratch_path
 from tallyweave.sources.store import Store
 from tallyweave.sources.tables import read_table, table_path
@@ -18,11 +19,6 @@ LOADS = 3
 STREAM_BATCHES = 3
 
 
-def cluster_shards(spark: SparkSession) -> int:
-    """A shard count that gives every core of the cluster one file to write."""
-    return spark.sparkContext.defaultParallelism
-
-
 def report_on(lines: DataFrame, job: str, output: str | None, daily_batches_of: str | None = None) -> Store:
     """Export lines as text files and run a report job on them.
 
@@ -31,10 +27,10 @@ def report_on(lines: DataFrame, job: str, output: str | None, daily_batches_of:
     spark = lines.sparkSession
     folder = scratch_path(spark, "lines")
     if daily_batches_of:
-        write_batched_lines(lines, folder, [daily_batches_of, utc_day("received_at")])
+        write_batched_lines(lines, folder, [daily_batches_of, utc_day("received_at")], tasks_for(lines))
     else:
         write_lines(lines, folder)
-    return run_report(spark, job, folder, output or scratch_path(spark, "report"), cluster_shards(spark))
+    return run_report(spark, job, folder, output or scratch_path(spark, "report"), tasks_for(lines))
 
 
 def daily_loads(rows: DataFrame, loads: int = LOADS) -> list[DataFrame]:
@@ -53,11 +49,12 @@ def daily_loads(rows: DataFrame, loads: int = LOADS) -> list[DataFrame]:
 def stream_table(spark: SparkSession, tables: str, job: StreamJob, batches: int = STREAM_BATCHES) -> DataFrame:
     """Run a new stream over the whole of the job's input table in several batches, and return its result.
 
-    A table of enough files is read where it lies. Otherwise it is first split by ``received_at``.
+    A table of enough files is read where it lies. Otherwise it is first copied into files, oldest rows first.
     """
     rows, folder = read_table(spark, tables, job.source), table_path(tables, job.source)
-    n_files = len(rows.inputFiles())
-    if n_files < batches:
-        folder, n_files = scratch_path(spark, "arrivals"), batches
-        rows.repartitionByRange(n_files, "received_at").write.parquet(folder)
+    if len(rows.inputFiles()) < batches:
+        folder = scratch_path(spark, "arrivals")
+        for load in daily_loads(rows, batches) or [rows]:
+            load.write.mode("append").parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return catch_up(spark, job, folder, scratch_path(spark, "stream"), math.ceil(n_files / batches))

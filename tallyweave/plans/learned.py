@@ -59,8 +59,6 @@ def line_source_classifier(spark: SparkSession, tables: str, output: str | None
 def file_topics(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each file's shares of eight learned topics. The words that describe each topic are stored with them."""
     lines = read_table(spark, tables, "text_lines")
-    counts = materialize(topics.topical_words(materialize(word_count(lines, ["file_id"]))))
     store = open_store(spark, output)
-    mixtures = store.replace(topics.FILE_TOPICS, topics.file_mixtures(lines.select("file_id").distinct(), counts))
-    store.publish(topics.TOPIC_WORDS, topics.describe_topics(mixtures, counts))
-    return mixtures
+    topics.fit(store, word_count(lines, ["file_id"]), 8)
+    return topics.file_shares(store, lines.select("file_id").distinct())

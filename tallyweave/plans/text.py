@@ -6,8 +6,9 @@ from tallyweave.jobs.daily_loads import WORD_SPANS, load_word_counts
 from tallyweave.jobs.reports import REPORT, WORD_LAYOUT
 from tallyweave.operators import words
 from tallyweave.operators.followers import pair_counts, top_followers
+from tallyweave.operators.grouping import tasks_for
 from tallyweave.operators.reports import sort_by_key, with_report_line
-from tallyweave.plans.feeds import cluster_shards, daily_loads
+from tallyweave.plans.feeds import daily_loads
 from tallyweave.plans.sql_views import FOLLOWERS, WORDS
 from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Table, open_store
@@ -39,7 +40,7 @@ WORD_COUNT_SQL = f"WITH {WORDS} SELECT word, count(*) AS n FROM words GROUP BY w
 def sorted_vocabulary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Word counts numbered in code point order, and written as a report whose files continue one another."""
     counts = materialize(word_count(spark, tables))
-    in_order = sort_by_key(counts, WORD_LAYOUT.keys, cluster_shards(spark))
+    in_order = sort_by_key(counts, WORD_LAYOUT.keys, tasks_for(counts))
     open_store(spark, output).publish(REPORT, with_report_line(in_order, WORD_LAYOUT))
     return words.number_vocabulary(counts)
 

@@ -28,12 +28,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
-def write_batched_lines(lines: DataFrame, folder: str, batch_by: Sequence[Column | str]) -> None:
+def write_batched_lines(lines: DataFrame, folder: str, batch_by: Sequence[Column | str], tasks: int) -> None:
     """Export the ``line`` column to a new folder with one sub-folder per value of ``batch_by``.
 
     Sub-folders are named by a digest, because Spark's own folder names confuse null with the empty
-    string and fail on long values. The rebalance splits a large batch over several files.
+    string and fail on long values. Even ranges give a small batch one file and split a large one.
     """
-    batch = F.md5(F.to_json(F.struct(*batch_by)))
-    batches = lines.select(batch.alias("batch"), "line").hint("rebalance", "batch")
-    batches.write.partitionBy("batch").text(folder)
+    batches = lines.select(F.md5(F.to_json(F.struct(*batch_by))).alias("batch"), "line")
+    batches.repartitionByRange(tasks, "batch", F.hash("line")).write.partitionBy("batch").text(folder)

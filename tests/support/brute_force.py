@@ -107,8 +107,7 @@ def pagerank(weights: Mapping[str, Mapping[str, float]]) -> dict[str, float]:
     walk = np.full((n, n), 1 / n)
     for node, targets in weights.items():
         if targets:
-            walk[:, index[node]] = 0
-            walk[[index[target] for target in targets], index[node]] = np.array([*targets.values()]) / sum(targets.values())
+            walk[:, index[node]] = np.array([targets.get(target, 0) for target in index]) / sum(targets.values())
     return dict(zip(index, np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n)).tolist()))
 
 

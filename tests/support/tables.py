@@ -29,9 +29,9 @@ ODD_TEXT = [
     "",
     " \t\f ",
     "a\tA a, (a) a\fa",
-    "vertical\vtab no break null NULL",
-    "café café CAFÉ! --- ... ΟΔΟΣ οδος İz",
-    "10 9 Z a ab ￮ \U0001f600 \U0001f600",
+    "vertical\vtab no\u00a0break null NULL",
+    "café cafe\u0301 CAFÉ! --- ... ΟΔΟΣ οδος İz",
+    "10 9 Z a ab \uffee \U0001f600 \U0001f600",
     "x " * 150 + "y",
     "w" * 3_000,
 ]

@@ -30,7 +30,7 @@ def test_vocabulary_size(spark, odd_tables):
 
 def test_frequent_words_in_a_vocabulary_that_overflows_the_sketch(spark):
     generator = random.Random(2)
-    lines = [*ODD_TEXT, *(" ".join(f"wö{int(generator.paretovariate(0.15))}" for _ in range(20)) for _ in range(2_000))]
+    lines = ODD_TEXT + [" ".join(f"wö{int(generator.paretovariate(0.15))}" for _ in range(20)) for _ in range(2_000)]
     counts = Counter(word for line in lines for word in brute_force.words(line))
     rows = rows_of(sketches.frequent_words(lines_frame(spark, lines).repartition(5), one_in=300))
     assert len(counts) > 3 * sketches.TRACKING_FACTOR * 300
@@ -115,6 +115,7 @@ def test_similar_items(spark, medium_tables):
 
 def test_crowded_buckets_are_searched_exactly(spark, odd_tables):
     stripes = brute_force.stripes(map(brute_force.fields, column(odd_tables, "purchase_sequences")))
-    counts = frame(spark, [(u, *entry) for u, row in stripes.items() for entry in row.items()], "u string, v string, n bigint")
+    entries = [(u, *entry) for u, row in stripes.items() for entry in row.items()]
+    counts = frame(spark, entries, "u string, v string, n bigint")
     expected = [(a, b, cosine) for (a, b), cosine in brute_force.similar_items(stripes, 0.8).items()]
     assert_rows(similar_items(counts, min_total=1, max_bucket=0), expected)

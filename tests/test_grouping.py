@@ -68,7 +68,8 @@ def test_spread_join_is_an_inner_join_that_spreads_a_hot_key(spark, skewed):
 def test_running_total(grouped_rows, groups):
     block = F.floor(F.col("value") / 50)
     totals = running_total(grouped_rows, F.col("value"), keys=["key"], block=block, order=["value"], name="total")
-    expected = [(key, *pair) for key, values in groups.items() for pair in zip(sorted(values), accumulate(sorted(values)))]
+    in_order = {key: sorted(values) for key, values in groups.items()}
+    expected = [(key, *pair) for key, values in in_order.items() for pair in zip(values, accumulate(values))]
     assert_rows(totals.select("key", "value", "total"), expected)
 
 

@@ -15,7 +15,7 @@ from tallyweave.plans import learned
 from tallyweave.sources.store import Store
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import ODD_FRIENDS, at, column, frame, records, write_tables
+from tests.support.tables import ODD_FRIENDS, at, column, frame, lines_frame, records, write_tables
 
 
 def before_latest_week(rows: list[dict], instant: str) -> list[dict]:
@@ -120,9 +120,10 @@ def test_equal_hosts_share_one_segment(spark, tmp_path):
 
 
 def test_source_classifier(spark, odd_tables):
-    lines = [(row["line_id"], row["source"], brute_force.words(row["line"])) for row in records(odd_tables, "text_lines")]
-    training = [(source, words) for _, source, words in lines if words and source is not None]
-    expected = [(n, *brute_force.naive_bayes(training, words)) for n, source, words in lines if words and source is None]
+    rows = records(odd_tables, "text_lines")
+    lines = [(row["line_id"], row["source"], words) for row in rows if (words := brute_force.words(row["line"]))]
+    training = [(source, words) for _, source, words in lines if source is not None]
+    expected = [(n, *brute_force.naive_bayes(training, words)) for n, source, words in lines if source is None]
     assert_rows(learned.line_source_classifier(spark, odd_tables), expected)
 
 
@@ -130,17 +131,19 @@ def test_source_classifier_ties_and_sources_that_no_word_speaks_for(spark, tmp_p
     training = [*[("b", "x")] * 9, *[("a", "y")] * 9, ("c", "rare " + "filler " * 50)]
     source_classifier.fit(Store(spark, str(tmp_path)), frame(spark, training, "source string, line string"))
     lines = ["x y", "unknown", "rare", "x", "filler filler"]
-    predicted = source_classifier.predict(Store(spark, str(tmp_path)), frame(spark, enumerate(lines), "line_id bigint, line string"))
+    predicted = source_classifier.predict(Store(spark, str(tmp_path)), lines_frame(spark, lines))
     tokenized = [(source, line.split()) for source, line in training]
     assert_rows(predicted, [(n, *brute_force.naive_bayes(tokenized, line.split())) for n, line in enumerate(lines)])
 
 
-def test_topics_recover_planted_subjects(spark):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_topics_recover_planted_subjects(spark, tmp_path, seed):
     generator = random.Random(6)
     texts = [(n, " ".join(f"subject{n % 3}-{generator.randrange(20)}" for _ in range(60))) for n in range(45)]
     lines = frame(spark, [*texts, (100, None), (101, " ")], "file_id bigint, line string")
-    counts = word_count(lines, ["file_id"])
-    mixtures = topics.file_mixtures(lines.select("file_id"), counts, topics=3)
+    topics.fit(Store(spark, str(tmp_path)), word_count(lines, ["file_id"]), topics=3, seed=seed)
+    store = Store(spark, str(tmp_path))
+    mixtures = topics.file_shares(store, lines.select("file_id"))
     shares = defaultdict(list)
     for file_id, _, share in sorted(rows_of(mixtures)):
         shares[file_id].append(share)
@@ -149,5 +152,15 @@ def test_topics_recover_planted_subjects(spark):
     assert shares[100] == shares[101] == [1 / 3] * 3
     subject_of = {int(np.argmax(shares[n])): n % 3 for n in range(3)}
     assert all(subject_of[int(np.argmax(shares[n]))] == n % 3 for n in range(45))
-    described = rows_of(topics.describe_topics(mixtures, counts).select("topic", "word"))
+    described = rows_of(store.read(topics.TOPIC_WORDS).select("topic", "word"))
     assert all(word.startswith(f"subject{subject_of[topic]}") for topic, word in described)
+
+
+def test_topics_tell_sources_apart_without_seeing_them(spark, medium_tables):
+    sources = {row["file_id"]: row["source"] for row in records(medium_tables, "text_lines")}
+    by_share = sorted(rows_of(learned.file_topics(spark, medium_tables)), key=lambda row: row[2])
+    sources_per_topic = defaultdict(Counter)
+    for file_id, topic in {file_id: topic for file_id, topic, _ in by_share}.items():
+        sources_per_topic[topic][sources[file_id]] += 1
+    guessed_from_topic = sum(max(counts.values()) for counts in sources_per_topic.values())
+    assert guessed_from_topic > 1.5 * max(Counter(sources.values()).values())

@@ -165,9 +165,9 @@ def test_bad_arguments_are_refused(spark, tmp_path, job, source, target, shards,
 
 
 def test_reading_keeps_every_line_as_it_is(spark, tmp_path):
-    (tmp_path / "mixed.txt").write_bytes('﻿a\r\n\r"b" \rc \vd\n\nno end'.encode())
+    (tmp_path / "mixed.txt").write_bytes('\ufeffa\r\n\r"b" \rc\u2028\vd\n\nno end'.encode())
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"a\n"))
-    expected = ["a", "", '"b" ', "c \vd", "", "no end", "a"]
+    expected = ["a", "", '"b" ', "c\u2028\vd", "", "no end", "a"]
     assert_rows(read_lines(spark, str(tmp_path)), zip(expected))
 
 

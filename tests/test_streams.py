@@ -33,7 +33,7 @@ def deal_into_files(tables: str, name: str, folder: Path, files: int) -> str:
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_stopped_stream_resumes_without_loss_or_double_counting(spark, odd_tables, tmp_path, stop_before_commit, name):
+def test_a_stopped_stream_resumes_and_counts_each_row_once(spark, odd_tables, tmp_path, stop_before_commit, name):
     job = STREAM_JOBS[name]
     arrivals, output = deal_into_files(odd_tables, job.source, tmp_path / "in", 2), str(tmp_path / "out")
     with stop_before_commit(after=1):
@@ -45,7 +45,7 @@ def test_a_stopped_stream_resumes_without_loss_or_double_counting(spark, odd_tab
 
 
 @pytest.mark.parametrize("name", ["word_count", "relative_freq"])
-def test_a_batch_that_was_stored_just_before_a_stop_is_not_applied_again(spark, odd_tables, tmp_path, monkeypatch, name):
+def test_a_batch_stored_just_before_a_stop_is_not_applied_again(spark, odd_tables, tmp_path, monkeypatch, name):
     job, commit = STREAM_JOBS[name], Store.commit
     arrivals, output = deal_into_files(odd_tables, job.source, tmp_path / "in", 2), str(tmp_path / "out")
 
