@@ -32,7 +32,8 @@ def strict_int(field: Column) -> Column:
 def request_time(line: Column | str) -> Column:
     """The instant of the request, if the line states one that exists."""
     stamp = F.replace(F.regexp_extract(line, REQUEST_TIME_PATTERN, 1), F.lit(" "))
-    return F.try_to_timestamp(stamp, F.lit(REQUEST_TIME_FORMAT))
+    # The parser would reject an empty stamp too, but at the cost of an exception per line.
+    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit(REQUEST_TIME_FORMAT))
 
 
 def request_path(line: Column | str) -> Column:

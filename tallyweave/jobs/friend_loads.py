@@ -24,6 +24,7 @@ LATEST_CHANGES = Table(
 
 def load_friend_lists(store: Store, lines: DataFrame) -> None:
     """Insert the load's new people, and update those for whom it has a newer list."""
+    store.claim("the friend list load")
     store.merge(CURRENT_LISTS, as_sets(parse_adjacency(lines)))
     store.commit()
 
@@ -34,6 +35,7 @@ def refresh_mutual_friends(store: Store, lines: DataFrame) -> None:
     The first load computes all pairs. A later one recomputes only the pairs that a replaced or a new list
     names, and leaves those that were added, removed or changed in ``LATEST_CHANGES``.
     """
+    store.claim("the mutual friends refresh")
     arrived = latest_lists(as_sets(parse_adjacency(lines)))
     if not store.version:
         store.publish(CURRENT_MUTUAL_FRIENDS, mutual_friends(store.replace(CURRENT_LISTS, arrived)))

@@ -31,6 +31,7 @@ HOST_DAY_STATES = Table(
 
 def load_requests(store: Store, log: DataFrame) -> None:
     """Add the load's requests to a typed table divided by day, and its other lines to a quarantine table."""
+    store.claim("the request load")
     parsed = parse_requests(log).withColumn("line", F.when(F.isnotnull("fault"), F.col("line")))
     fresh = first_deliveries(store, log, parsed)
     store.append(REQUESTS, fresh.where("fault is null").withColumn("request_day", utc_day("requested_at")))
@@ -40,6 +41,7 @@ def load_requests(store: Store, log: DataFrame) -> None:
 
 def load_host_day_states(store: Store, log: DataFrame) -> None:
     """Add the load's response sizes to the sum and count of their host and request day, however old."""
+    store.claim("the host and day load")
     responses = timed_lines(parse_access_log(log)).select(
         "line_id", "received_at", "host", "bytes", utc_day("requested_at").alias("request_day")
     )

@@ -50,6 +50,7 @@ def run_report(spark: SparkSession, job: str, input_path: str, output_folder: st
     require_shards(shards)
     require_separate_input(spark, input_path, output_folder)
     store = Store(spark, output_folder)
+    store.claim("a report")
     store.clear()
     with scratch_scope(spark):
         compute, layout = REPORT_JOBS[job]

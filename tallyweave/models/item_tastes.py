@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.grouping import count_by, grand_total, lookup, sum_by, top_per_group
 from tallyweave.operators.ordering import number_rows
-from tallyweave.operators.recommendations import score_unowned_items
+from tallyweave.operators.recommendations import score_unowned_items, with_proposals
 from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Store, Table
 
@@ -50,9 +50,11 @@ def fit(store: Store, owned: DataFrame) -> None:
 def recommend(store: Store, owned: DataFrame, k: int = 10) -> DataFrame:
     """``(customer_id, place, item, score)``: ``k`` items that each customer has not bought.
 
-    Best sellers fill the list up: among the first ``k`` more than a customer has items, ``k`` are new.
+    Best sellers fill the list up. A customer with m items is offered the first m + ``k``, of which ``k`` must
+    be new: each owned item stands for one more rank, and the first for ``k`` + 1.
     """
-    by_taste = score_unowned_items(owned.selectExpr("customer_id", "item as u"), store.read(NEIGHBOURS), "customer_id")
+    proposing = with_proposals(owned.selectExpr("customer_id", "item as u"), store.read(NEIGHBOURS))
+    by_taste = score_unowned_items(proposing, "customer_id")
     ranks = f"explode(sequence(if(purchase_no = 1, 1, purchase_no + {k}), purchase_no + {k})) as sales_rank"
     best_sellers = lookup(owned.selectExpr("customer_id", ranks), store.read(POPULARITY), ["sales_rank"])
     by_popularity = best_sellers.join(owned, ["customer_id", "item"], "left_anti")

@@ -19,28 +19,25 @@ CHUNKS_PER_BLOCK = 4_096
 
 
 def history_pair_counts(
-    events: DataFrame,
-    *,
-    history: Sequence[str],
-    order: Sequence[str],
-    item: str = "item",
-    by: Sequence[str] = (),
-    chunk_size: int = CHUNK_SIZE,
+    events: DataFrame, *, history: Sequence[str], order: Sequence[str], item: str = "item", chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """``(*by, u, v, n)`` over the histories that the ``history`` columns name, each sorted by ``order``.
+    """``(u, v, n)`` over the histories that the non-null ``history`` columns name, each sorted by ``order``."""
+    return sum_by(history_pairs(events, history=history, order=order, item=item, chunk_size=chunk_size), ["u", "v"])
 
-    The ``history`` columns must not be null, and ``by`` may name some of them to count apart.
-    """
+
+def history_pairs(
+    events: DataFrame, *, history: Sequence[str], order: Sequence[str], item: str = "item", chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """``(*history, u, v, n)``: partial counts that add up to each history's pair counts."""
     events = materialize(events.select(*dict.fromkeys([*history, *order, item])))
     short, chunks = collect_in_order(events, item, keys=history, order=order, chunk_size=chunk_size)
+    pairs = follower_pairs(short, history).withColumn("n", F.lit(1))
     if chunks is None:
-        return pair_counts(short, by)
+        return pairs
 
     chunks = materialize(_mark_debuts(chunks, history))
-    with_debuts = chunks.where("debuts is not null")
-    within_chunks = follower_pairs(short, by).unionByName(follower_pairs(with_debuts, by, F.col("debuts")))
-    across_chunks = _pairs_across_chunks(chunks, history).select(*by, "u", "v", "n")
-    return sum_by(within_chunks.withColumn("n", F.lit(1)).unionByName(across_chunks), [*by, "u", "v"])
+    within_chunks = follower_pairs(chunks.where("debuts is not null"), history, anchors=F.col("debuts"))
+    return pairs.unionByName(within_chunks.withColumn("n", F.lit(1))).unionByName(_pairs_across_chunks(chunks, history))
 
 
 def _mark_debuts(chunks: DataFrame, history: Sequence[str]) -> DataFrame:

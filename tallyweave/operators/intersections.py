@@ -9,6 +9,8 @@ lists travel like that. *Heavy* ones, which are very long or come from a person
 up instead: a pair then costs the length of its shortest list.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,27 +78,31 @@ def apply_heavy_lists(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
         F.sum("n_lines").alias("heavy_lines"),
         F.min(F.struct("length", "list_id"))["list_id"].alias("shortest_id"),
     )
-    pairs = materialize(
-        pairs.join(per_pair, ["a", "b"], "full").selectExpr(
-            "a",
-            "b",
-            "coalesce(n_lines, 0) + coalesce(heavy_lines, 0) as n_lines",
-            "mutual",
-            "if(mutual is null, shortest_id, null) as start_id",
-            "coalesce(n_heavy, 0) - if(mutual is null, 1, 0) as n_unchecked",
-        )
+    pairs = materialize(pairs.join(per_pair, ["a", "b"], "full"))
+    started = materialize(_with_candidates(pairs.where("n_heavy is not null"), heavy))
+    unchecked = started.where("n_unchecked > 0")
+    checked = unchecked.drop("mutual").join(_on_all_lists(unchecked, namings, heavy), ["a", "b"], "left")
+    finished = [
+        pairs.where("n_heavy is null"),
+        started.where("n_unchecked = 0"),
+        checked.withColumn("mutual", F.coalesce("mutual", F.array())),
+    ]
+    return reduce(DataFrame.union, (part.select("a", "b", "n_lines", "mutual") for part in finished))
+
+
+def _with_candidates(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Give each pair candidates as ``mutual``: what its light lists share, or else its shortest heavy list.
+
+    ``start_id`` is that heavy list, if one was taken, and ``n_unchecked`` the number of the others.
+    """
+    from_light = pairs.where("n_lines is not null").selectExpr(
+        "a", "b", "n_lines + heavy_lines as n_lines", "n_heavy as n_unchecked", "bigint(null) as start_id", "mutual"
+    )
+    only_heavy = pairs.where("n_lines is null").selectExpr(
+        "a", "b", "heavy_lines as n_lines", "n_heavy - 1 as n_unchecked", "shortest_id as start_id"
     )
-    pairs = pairs.where("start_id is null").unionByName(_start_from_shortest(pairs, heavy))
-    unchecked = pairs.where("n_unchecked > 0")
-    checked = unchecked.select("a", "b", "n_lines").join(_on_all_lists(unchecked, namings, heavy), ["a", "b"], "left")
-    settled = pairs.where("n_unchecked = 0").select("a", "b", "n_lines", "mutual")
-    return settled.unionByName(checked.withColumn("mutual", F.coalesce("mutual", F.array())))
-
-
-def _start_from_shortest(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """The pairs that no light list names, with their shortest heavy list as ``mutual``."""
     starts = heavy.selectExpr("list_id as start_id", "friends as mutual")
-    return spread_join(pairs.where("start_id is not null").drop("mutual"), starts, ["start_id"], ["a", "b"])
+    return from_light.unionByName(spread_join(only_heavy, starts, ["start_id"], salt_by=["a", "b"]))
 
 
 def _on_all_lists(pairs: DataFrame, namings: DataFrame, heavy: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ from tallyweave.operators.followers import pair_counts, step_counts
 from tallyweave.operators.grouping import lookup, tasks_for, top_per_group
 
 
-def score_unowned_items(owned: DataFrame, proposals: DataFrame, owner: str) -> DataFrame:
+def with_proposals(owned: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Add ``proposed``, the list of what each row's item ``u`` proposes, from a few ``(u, v, weight)`` per item."""
+    per_item = proposals.groupBy("u").agg(F.expr("collect_list(struct(v as item, weight)) as proposed"))
+    return lookup(owned, per_item, ["u"], "left")
+
+
+def score_unowned_items(owned: DataFrame, owner: str) -> DataFrame:
     """``(owner, item, score)``: the summed weights of what an owner's items propose, less what they own.
 
-    ``owned`` is distinct ``(owner, u)``, and ``proposals`` holds a few ``(u, v, weight)`` per item. Each
-    owned item also proposes itself without a weight, which marks it as owned without another join.
+    ``owned`` is ``(owner, u, proposed)`` with each item once. Each also proposes itself without a weight,
+    which marks it as owned without another join.
     """
-    per_item = proposals.groupBy("u").agg(F.expr("collect_list(struct(v as item, weight)) as proposed"))
     itself = "struct(u as item, double(null) as weight)"
     return (
-        lookup(owned, per_item, ["u"], "left")
-        .selectExpr(owner, f"inline(concat(array({itself}), coalesce(proposed, array())))")
+        owned.selectExpr(owner, f"inline(concat(array({itself}), coalesce(proposed, array())))")
         .groupBy(owner, "item")
         .agg(F.sum("weight").alias("score"), F.expr("bool_or(weight is null) as owned"))
         .where("not owned")
@@ -33,9 +37,10 @@ def recommend_for_sequences(sequences: DataFrame, followers: DataFrame, k: int =
     ``followers`` is a top list of ``(u, v, rel_freq)``. Scores are compared to nine decimals, so that the
     order of a floating point sum does not settle ties.
     """
-    by_line = sequences.repartition(tasks_for(sequences), "line_id")
-    owned = by_line.select("line_id", F.explode(F.array_distinct("items")).alias("u"))
-    scores = score_unowned_items(owned, followers.withColumnRenamed("rel_freq", "weight"), "line_id")
+    owned = sequences.select("line_id", F.explode(F.array_distinct("items")).alias("u"))
+    proposing = with_proposals(owned, followers.withColumnRenamed("rel_freq", "weight"))
+    # One shuffle of the packed lists serves both the sum and the ranking.
+    scores = score_unowned_items(proposing.repartition(tasks_for(sequences), "line_id"), "line_id")
     best = top_per_group(scores, ["line_id"], [F.round("score", 9).desc(), "item"], k)
     return best.select("line_id", "place", "item", "score")
 

@@ -63,12 +63,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``."""
+    """This application's own folder under ``spark.checkpoint.dir``. Only a local session may lack the setting."""
     context = spark.sparkContext
-    if folder := context.getCheckpointDir():
-        return folder
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not shared and context.master.partition("[")[0] != "local":
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyweave-"))
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{shared}/tallyweave-{context.applicationId}"
+    if not context.getCheckpointDir():
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyweave-"))
     return context.getCheckpointDir()

@@ -71,6 +71,11 @@ class Store:
         self.progress: dict[str, Any] = latest.get("progress", {})
         self._parts = {name: [Part(**part) for part in parts] for name, parts in latest.get("tables", {}).items()}
 
+    def claim(self, job: str) -> None:
+        """Reserve the store for one incremental job. Another would mistake this one's progress for its own."""
+        if self.progress.setdefault("job", job) != job:
+            raise ValueError(f"{self.folder} belongs to {self.progress['job']}, not to {job}")
+
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given ISO days. A table never written is empty."""
         parts = [part for part in self._parts_of(table) if days is None or part.day in days]
@@ -78,10 +83,6 @@ class Store:
         has_pending_merges = len(parts) > len({part.day for part in parts})
         return table.combine(rows) if table.combine and has_pending_merges else rows
 
-    def days(self, table: Table) -> list[str]:
-        """The ISO days that the table holds."""
-        return sorted({part.day for part in self._parts_of(table)})
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
         return self._write(table, rows, keep=self._parts_of(table))
@@ -96,9 +97,8 @@ class Store:
         self._parts[table.name] = [part for part in self._parts_of(table) if part.day not in days]
 
     def clear(self) -> None:
-        """Start the next commit from no tables and no progress."""
+        """Start the next commit from no tables."""
         self._parts = {name: [] for name in self._parts}
-        self.progress = {}
 
     def merge(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
         """Combine rows into the table. ``days`` saves looking up which days they touch; others stay as they are.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyweave.operators.followers import pair_counts, parse_sequences, relative_frequencies
 from tallyweave.operators.grouping import lookup, sum_by
-from tallyweave.operators.histories import history_pair_counts
+from tallyweave.operators.histories import history_pairs
 from tallyweave.operators.purchases import PURCHASE_COLUMNS, PURCHASE_ORDER, clean_purchases
 from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Store, Table
@@ -41,8 +41,8 @@ def update_customer_pair_counts(store: Store, events: DataFrame) -> None:
     histories = materialize(sum_by(either, PURCHASE_COLUMNS, ["times_known"]))
 
     versions = histories.selectExpr("*", "explode(if(times_known = 0, array(1), array(1, -1))) as sign")
-    counts = history_pair_counts(versions, history=["customer_id", "sign"], order=PURCHASE_ORDER, by=["sign"])
-    store.merge(PAIR_COUNTS, counts.selectExpr("u", "v", "sign * n as n"))
+    pairs = history_pairs(versions, history=["customer_id", "sign"], order=PURCHASE_ORDER)
+    store.merge(PAIR_COUNTS, sum_by(pairs.selectExpr("u", "v", "sign * n as n"), ["u", "v"]).where("n <> 0"))
     store.merge(PURCHASES, histories.where("times_known = 0"))
 
 

@@ -49,16 +49,15 @@ def start_stream(
     rows = reader.parquet(input_folder)
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)
-        if store.progress.get("stream_id", stream_id) != stream_id:
-            raise ValueError(f"{output_folder} was filled by a stream whose checkpoint is gone")
+        # A stream that has lost its checkpoint has a new id, and would count its batches from 0 again.
+        store.claim(f"stream {spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)}")
         if batch_no <= store.progress.get("batch_no", -1):
             # The stream's own state still has to move past the batch.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark):
             job.apply(store, batch)
-            store.commit(stream_id=stream_id, batch_no=batch_no)
+            store.commit(batch_no=batch_no)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -94,3 +94,10 @@ def test_a_refresh_reports_added_removed_and_changed_pairs(spark, tmp_path):
         friend_loads.refresh_mutual_friends(store, frame(spark, load, SCHEMAS["friend_lists"]))
     changes = store.read(friend_loads.LATEST_CHANGES).select(F.concat("a", "b"), "change_type")
     assert_rows(changes, [("AB", "changed"), ("AC", "removed"), ("AD", "added"), ("XY", "removed")])
+
+
+def test_two_jobs_cannot_share_a_store(spark, tmp_path):
+    log = frame(spark, [(1, None, at(0), request("h"))], SCHEMAS["access_log"])
+    log_loads.load_requests(Store(spark, str(tmp_path)), log)
+    with pytest.raises(ValueError, match="belongs to the request load"):
+        log_loads.load_host_day_states(Store(spark, str(tmp_path)), log)

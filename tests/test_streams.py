@@ -62,8 +62,8 @@ def test_a_batch_stored_just_before_a_stop_is_not_applied_again(spark, odd_table
 
 def test_a_new_stream_refuses_the_tables_of_another(spark, odd_tables, tmp_path):
     arrivals, output = deal_into_files(odd_tables, "text_lines", tmp_path / "in", 1), str(tmp_path / "out")
-    Store(spark, output).commit(stream_id="another", batch_no=5)
-    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+    Store(spark, output).commit(job="another stream", batch_no=5)
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
         catch_up(spark, words.WORD_COUNT, arrivals, output)
 
 
