@@ -33,14 +33,13 @@ ROLLING_SHARES = Table("rolling_shares", "u string, v string, n bigint, rel_freq
 
 def load_word_counts(store: Store, lines: DataFrame) -> None:
     """Add the words of the load's new days to the stored counts, with the first and last day of each."""
-    store.claim("the word count load")
-    loaded = set(store.progress.get("days", ()))
-    new_days = set(distinct_days(lines, utc_day("received_at"))) - loaded
-    if not new_days:
-        return
-    words = tokenize(_of_days(lines, new_days))
-    store.merge(WORD_SPANS, words.selectExpr("word", "1 as n", "received_day as first_day", "received_day as last_day"))
-    store.commit(days=sorted(loaded | new_days))
+    with store.transaction("the word count load"):
+        loaded = set(store.progress.get("days", ()))
+        if new_days := set(distinct_days(lines, utc_day("received_at"))) - loaded:
+            words = tokenize(_of_days(lines, new_days))
+            spans = words.selectExpr("word", "1 as n", "received_day as first_day", "received_day as last_day")
+            store.merge(WORD_SPANS, spans)
+            store.progress["days"] = sorted(loaded | new_days)
 
 
 def load_rolling_shares(store: Store, lines: DataFrame, span: int = ROLLING_DAYS) -> None:
@@ -49,17 +48,16 @@ def load_rolling_shares(store: Store, lines: DataFrame, span: int = ROLLING_DAYS
     Pair counts are stored per day, so an expired day is retired without reading any line again. Days of
     the load that have already expired are never counted.
     """
-    store.claim("the rolling share load")
-    loaded = set(store.progress.get("days", ()))
-    known = loaded.union(distinct_days(lines, utc_day("received_at")))
-    current = {day for day in known if shift_day(day, span) > max(known)}
-    if current <= loaded:
-        return
-    store.retire(DAILY_PAIR_COUNTS, loaded - current)
-    sequences = parse_sequences(_of_days(lines, current - loaded))
-    store.append(DAILY_PAIR_COUNTS, pair_counts(sequences, ["received_day"]))
-    store.replace(ROLLING_SHARES, relative_frequencies(sum_by(store.read(DAILY_PAIR_COUNTS), ["u", "v"])))
-    store.commit(days=sorted(current))
+    with store.transaction("the rolling share load"):
+        loaded = set(store.progress.get("days", ()))
+        known = loaded.union(distinct_days(lines, utc_day("received_at")))
+        latest = max(known, default="")
+        current = {day for day in known if shift_day(day, span) > latest}
+        if new_days := current - loaded:
+            store.retire(DAILY_PAIR_COUNTS, loaded - current)
+            store.append(DAILY_PAIR_COUNTS, pair_counts(parse_sequences(_of_days(lines, new_days)), ["received_day"]))
+            store.replace(ROLLING_SHARES, relative_frequencies(sum_by(store.read(DAILY_PAIR_COUNTS), ["u", "v"])))
+            store.progress["days"] = sorted(current)
 
 
 def _of_days(lines: DataFrame, days: Collection[str]) -> DataFrame:

@@ -24,9 +24,8 @@ LATEST_CHANGES = Table(
 
 def load_friend_lists(store: Store, lines: DataFrame) -> None:
     """Insert the load's new people, and update those for whom it has a newer list."""
-    store.claim("the friend list load")
-    store.merge(CURRENT_LISTS, as_sets(parse_adjacency(lines)))
-    store.commit()
+    with store.transaction("the friend list load"):
+        store.merge(CURRENT_LISTS, as_sets(parse_adjacency(lines)))
 
 
 def refresh_mutual_friends(store: Store, lines: DataFrame) -> None:
@@ -35,12 +34,15 @@ def refresh_mutual_friends(store: Store, lines: DataFrame) -> None:
     The first load computes all pairs. A later one recomputes only the pairs that a replaced or a new list
     names, and leaves those that were added, removed or changed in ``LATEST_CHANGES``.
     """
-    store.claim("the mutual friends refresh")
     arrived = latest_lists(as_sets(parse_adjacency(lines)))
-    if not store.version:
-        store.publish(CURRENT_MUTUAL_FRIENDS, mutual_friends(store.replace(CURRENT_LISTS, arrived)))
-        return
+    with store.transaction("the mutual friends refresh"):
+        if store.version:
+            _update_affected_pairs(store, arrived)
+        else:
+            store.replace(CURRENT_MUTUAL_FRIENDS, mutual_friends(store.replace(CURRENT_LISTS, arrived)))
+
 
+def _update_affected_pairs(store: Store, arrived: DataFrame) -> None:
     updates, n_updates = materialize_counted(_newer_than_stored(arrived, store.read(CURRENT_LISTS)))
     if not n_updates:
         return
@@ -52,7 +54,7 @@ def refresh_mutual_friends(store: Store, lines: DataFrame) -> None:
     recomputed = mutual_friends(_lists_naming(affected, store.read(CURRENT_LISTS)), named="named")
     changes = store.replace(LATEST_CHANGES, _differences(stored.join(affected, ["a", "b"], "left_semi"), recomputed))
     upserts = changes.where("new_mutual is not null").selectExpr("a", "b", "new_mutual as mutual")
-    store.publish(CURRENT_MUTUAL_FRIENDS, stored.join(changes, ["a", "b"], "left_anti").unionByName(upserts))
+    store.replace(CURRENT_MUTUAL_FRIENDS, stored.join(changes, ["a", "b"], "left_anti").unionByName(upserts))
 
 
 def _newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyweave.jobs.deliveries import first_deliveries
 from tallyweave.operators.access_log import parse_access_log, parse_requests, timed_lines
 from tallyweave.operators.grouping import sum_by
 from tallyweave.operators.hosts import size_states
-from tallyweave.sources.store import Store, Table
+from tallyweave.sources.store import Store, Table, distinct_days
 
 REQUESTS = Table(
     "requests",
@@ -31,19 +31,18 @@ HOST_DAY_STATES = Table(
 
 def load_requests(store: Store, log: DataFrame) -> None:
     """Add the load's requests to a typed table divided by day, and its other lines to a quarantine table."""
-    store.claim("the request load")
     parsed = parse_requests(log).withColumn("line", F.when(F.isnotnull("fault"), F.col("line")))
-    fresh = first_deliveries(store, log, parsed)
-    store.append(REQUESTS, fresh.where("fault is null").withColumn("request_day", utc_day("requested_at")))
-    store.append(QUARANTINED_LINES, fresh.where("fault is not null"))
-    store.commit()
+    with store.transaction("the request load"):
+        fresh = first_deliveries(store, log, parsed)
+        store.append(REQUESTS, fresh.where("fault is null").withColumn("request_day", utc_day("requested_at")))
+        store.append(QUARANTINED_LINES, fresh.where("fault is not null"))
 
 
 def load_host_day_states(store: Store, log: DataFrame) -> None:
     """Add the load's response sizes to the sum and count of their host and request day, however old."""
-    store.claim("the host and day load")
     responses = timed_lines(parse_access_log(log)).select(
         "line_id", "received_at", "host", "bytes", utc_day("requested_at").alias("request_day")
     )
-    store.merge(HOST_DAY_STATES, size_states(first_deliveries(store, log, responses), ["request_day"]))
-    store.commit()
+    with store.transaction("the host and day load"):
+        fresh = first_deliveries(store, log, responses)
+        store.merge(HOST_DAY_STATES, size_states(fresh, ["request_day"]), distinct_days(fresh, "request_day"))

@@ -17,7 +17,6 @@ from tallyweave.operators.reports import Layout, require_shards, shard_by_key, w
 from tallyweave.operators.stripes import count_stripes, pairs_to_stripes, with_shares
 from tallyweave.operators.words import merge_word_counts, word_count
 from tallyweave.sources.files import FileSystem
-from tallyweave.sources.scratch import scratch_scope
 from tallyweave.sources.store import Store, Table
 from tallyweave.sources.text_files import LINE_SCHEMA, read_batched_lines, read_lines
 
@@ -49,19 +48,18 @@ def run_report(spark: SparkSession, job: str, input_path: str, output_folder: st
         raise ValueError(f"unknown job {job!r}; choose one of {', '.join(REPORT_JOBS)}")
     require_shards(shards)
     require_separate_input(spark, input_path, output_folder)
+    compute, layout = REPORT_JOBS[job]
     store = Store(spark, output_folder)
-    store.claim("a report")
-    store.clear()
-    with scratch_scope(spark):
-        compute, layout = REPORT_JOBS[job]
+    with store.transaction("a report"):
+        store.clear()
         write_report(store, compute(store, input_path), layout, shards)
     return store
 
 
-def write_report(store: Store, result: DataFrame, layout: Layout, shards: int = 1) -> DataFrame:
-    """Publish a result as at most ``shards`` text files, each sorted by key, and return their lines."""
+def write_report(store: Store, result: DataFrame, layout: Layout, shards: int = 1) -> None:
+    """Make a result the store's report: at most ``shards`` text files, each sorted by key."""
     sharded = shard_by_key(result, shards, by=layout.shard_by or layout.keys, order=layout.keys)
-    return store.publish(REPORT, with_report_line(sharded, layout))
+    store.replace(REPORT, with_report_line(sharded, layout))
 
 
 def require_separate_input(spark: SparkSession, input_path: str, output_folder: str) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.evaluation import once_per_row
-from tallyweave.functions.log_fields import request_time, strict_int
+from tallyweave.functions.log_fields import SIGNED_INTEGER_PATTERN, request_time, strict_int
 from tallyweave.functions.text import fields, first_field, last_field
+from tallyweave.operators.grouping import count_by
 
 
 def with_host_and_bytes(log: DataFrame, *, line: str = "line") -> DataFrame:
@@ -28,6 +29,24 @@ def rejected_log_lines(log: DataFrame, *, line: str = "line") -> DataFrame:
     return rejected.withColumn("raw", F.nullif(last_field(line), F.lit("")))
 
 
+def rejection_reasons(log: DataFrame) -> DataFrame:
+    """``(site, reason, n, share)``: why ``parse_access_log`` leaves lines out, as shares of a site's lines.
+
+    A site that logs referrer and agent after the size loses all its lines, and shows up here.
+    """
+    last = last_field("line")
+    reason = (
+        F.when(strict_int(last).isNotNull(), None)
+        .when(last.isNull() | (last == ""), "blank line")
+        .when(last == "-", "no body")
+        .when(last.rlike(SIGNED_INTEGER_PATTERN), "size beyond 32 bits")
+        .when(F.size(fields("line")) > 10, "more than ten fields")
+        .otherwise("not a whole number")
+    )
+    outcomes = count_by(log, ["site", reason.alias("reason")])
+    return outcomes.selectExpr("*", "n / sum(n) over (partition by site) as share").where("reason is not null")
+
+
 def timed_lines(log: DataFrame) -> DataFrame:
     """The lines that state a real time, with that instant added as ``requested_at``."""
     return log.withColumn("requested_at", once_per_row(request_time("line"))).where("requested_at is not null")

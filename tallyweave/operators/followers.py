@@ -65,6 +65,25 @@ def step_counts(sequences: DataFrame) -> DataFrame:
     return count_by(steps, [F.get("items", "pos").alias("u"), "v"])
 
 
+def repurchases(sequences: DataFrame) -> DataFrame:
+    """``(item, n_lines, repurchase_rate, mean_gap)`` from sequences with a ``line_id``.
+
+    The rate is the share of an item's lines that hold it more than once. The gap is the number of other
+    purchases between two of the item, which is the size of a window that the item closes itself.
+    """
+    spans = (
+        sequences.select("line_id", F.posexplode_outer("items").alias("pos", "item"))
+        .where("item is not null")
+        .groupBy("line_id", "item")
+        .agg(F.expr("count(*) - 1 as repeats"), F.expr("max(pos) - min(pos) as span"))
+    )
+    return spans.groupBy("item").agg(
+        F.count("*").alias("n_lines"),
+        F.expr("count_if(repeats > 0) / count(*) as repurchase_rate"),
+        F.expr("try_divide(sum(span - repeats), sum(repeats)) as mean_gap"),
+    )
+
+
 def item_marginals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, u, total, n_followers)``: the sum and the number of each item's pair counts."""
     return counts.groupBy(*by, "u").agg(F.sum("n").alias("total"), F.count("*").alias("n_followers"))

@@ -12,7 +12,7 @@ from tallyweave.sources.scratch import materialize_measured
 # A node's arcs are packed into lanes of about this many, so a hub's lanes spread over the cluster.
 ARCS_PER_LANE = 2_048
 MIN_ARCS_PER_TASK = 50_000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 2
 
 
 @contextmanager

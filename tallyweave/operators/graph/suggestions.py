@@ -37,7 +37,7 @@ def people_you_may_know(graph: FriendGraph, k: int = 10, max_ordinary: int = MAX
 
 
 def _through_ordinary_friends(ordinary_arcs: DataFrame, hub_sets: DataFrame) -> DataFrame:
-    """``(person, candidate, n_mutual)`` both ways round, for pairs with a shared friend who is no hub."""
+    """``(person, candidate, n_mutual)`` in both directions, for pairs with a shared friend who is no hub."""
     circles = (
         lookup(ordinary_arcs, hub_sets, ["person"], "left")
         .groupBy("friend")

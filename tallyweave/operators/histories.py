@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.followers import follower_pairs, pair_counts
+from tallyweave.operators.followers import follower_pairs
 from tallyweave.operators.grouping import count_by, spread_join, sum_by
-from tallyweave.operators.ordering import CHUNK_SIZE, collect_in_order, running_total
+from tallyweave.operators.ordering import CHUNK_SIZE, collect_in_order, running_totals
 from tallyweave.sources.scratch import materialize
 
 CHUNKS_PER_BLOCK = 4_096
@@ -54,13 +54,12 @@ def _mark_debuts(chunks: DataFrame, history: Sequence[str]) -> DataFrame:
         .agg(F.collect_list("u").alias("debuts"))
     )
     has_debuts = F.col("debuts").isNotNull().cast("int")
-    marked = running_total(
+    marked = running_totals(
         chunks.join(debuts, [*history, "chunk"], "left"),
-        has_debuts,
+        {"era": has_debuts},
         keys=history,
         block=F.expr(f"chunk div {CHUNKS_PER_BLOCK}"),
         order=["chunk"],
-        name="era",
     )
     return marked.withColumn("era", F.col("era") - has_debuts)
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.days import utc_day
 from tallyweave.operators.access_log import with_host_and_bytes
-from tallyweave.operators.grouping import count_by, grand_total, lookup
-from tallyweave.operators.ordering import running_total
-from tallyweave.sources.scratch import materialize
+from tallyweave.operators.grouping import count_by, lookup
+from tallyweave.operators.ordering import running_totals
+from tallyweave.sources.scratch import materialize, materialize_measured
 
 # Sizes have 32 bits. Blocks of 2^16 sizes bound both the rows of a block and the blocks of a host.
 SIZE_BLOCK_BITS = 16
@@ -44,12 +44,12 @@ def merge_avg_states(states: DataFrame) -> DataFrame:
 
 def top_hosts(responses: DataFrame, k: int = 100) -> DataFrame:
     """``(place, host, total, n, avg_bytes, share)`` for the ``k`` hosts that were sent the most bytes."""
-    states = size_states(responses)
+    states, measured = materialize_measured(size_states(responses), all_bytes=F.sum("total"))
     order = [F.desc("total"), F.col("host")]
     return with_mean(states.orderBy(*order).limit(k)).select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("place"),
         "*",
-        F.try_divide("total", grand_total(states, "total")).alias("share"),
+        F.try_divide("total", F.lit(measured["all_bytes"])).alias("share"),
     )
 
 
@@ -62,7 +62,7 @@ def size_profile(responses: DataFrame) -> DataFrame:
     histogram = materialize(count_by(responses, ["host", "bytes"], "times"))
     states = histogram.groupBy("host").agg(F.expr("sum(times * bytes) as total"), F.sum("times").alias("n"))
     block = F.shiftright("bytes", SIZE_BLOCK_BITS)
-    ranked = running_total(histogram, F.col("times"), keys=["host"], block=block, order=["bytes"], name="at_most")
+    ranked = running_totals(histogram, {"at_most": F.col("times")}, keys=["host"], block=block, order=["bytes"])
     profile = (
         lookup(ranked, with_mean(states), ["host"])
         .groupBy("host", "n", "avg_bytes")

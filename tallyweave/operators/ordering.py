@@ -4,7 +4,7 @@ Everything here cuts a group into *blocks* of consecutive rows, works on the blo
 brings together no more than one row per block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,28 +16,30 @@ from tallyweave.sources.scratch import materialize, materialize_counted
 CHUNK_SIZE = 10_000
 
 
-def running_total(
-    rows: DataFrame, value: Column, *, keys: Sequence[str], block: Column, order: Sequence[str], name: str
+def running_totals(
+    rows: DataFrame, values: Mapping[str, Column], *, keys: Sequence[str], block: Column, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including each row.
+    """Add, under each name, the sum of its value over the group's rows up to and including each row.
 
     ``block`` must not decrease along ``order``, and should take few enough rows for one task.
     ``keys`` must not be null.
     """
     rows = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_totals = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_total"))
-    offsets = block_totals.select(*keys, "_block", F.sum("_block_total").over(earlier_blocks).alias("_offset"))
+    block_totals = rows.groupBy(*keys, "_block").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    before_block = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in values))
+    offsets = block_totals.select(*keys, "_block", before_block.alias("_before"))
 
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    in_block = rows.withColumn(name, F.sum(value).over(so_far)).join(offsets, [*keys, "_block"])
-    return in_block.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop("_block", "_offset")
+    in_block = rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+    totals = {name: F.col("_before")[name] + F.col(name) for name in values}
+    return in_block.join(offsets, [*keys, "_block"]).withColumns(totals).drop("_block", "_before")
 
 
 def number_rows(rows: DataFrame, *, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``. With no keys the whole table is one group."""
     positioned = _sort_into_ranges(rows, [*keys, *order])
-    numbered = running_total(positioned, F.lit(1), keys=keys, block=F.col("_range"), order=["_position"], name=name)
+    numbered = running_totals(positioned, {name: F.lit(1)}, keys=keys, block=F.col("_range"), order=["_position"])
     return numbered.drop("_range", "_position")
 
 

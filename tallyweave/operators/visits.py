@@ -12,7 +12,7 @@ from tallyweave.functions.days import time_slot
 from tallyweave.functions.log_fields import request_path
 from tallyweave.functions.text import first_field
 from tallyweave.operators.access_log import timed_lines, with_host_and_bytes
-from tallyweave.operators.grouping import lookup
+from tallyweave.operators.grouping import lookup, sum_by
 from tallyweave.operators.histories import history_pair_counts
 from tallyweave.sources.scratch import materialize
 
@@ -49,6 +49,17 @@ def page_pair_counts(views: DataFrame) -> DataFrame:
     )
 
 
+def entries_and_exits(views: DataFrame) -> DataFrame:
+    """``(page, n_entries, n_exits, n_bounces)``: the visits that start on a page, end on it, or see only it."""
+    ends = views.groupBy("host", "started_at").agg(
+        F.expr("min_by(page, struct(requested_at, line_id)) as first_page"),
+        F.expr("max_by(page, struct(requested_at, line_id)) as last_page"),
+        F.expr("int(count(*) = 1) as bounced"),
+    )
+    per_end = "stack(2, first_page, 1, 0, bounced, last_page, 0, 1, 0) as (page, n_entries, n_exits, n_bounces)"
+    return sum_by(ends.selectExpr(per_end), ["page"], ["n_entries", "n_exits", "n_bounces"])
+
+
 def _slots_in_visits(lines: DataFrame, max_gap: int, *aggregates: Column) -> DataFrame:
     """One row per host and slot, with ``last_at``, the aggregates, and its visit's ``started_at``."""
     slots = lines.groupBy("host", "slot").agg(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import fold_word, words
 from tallyweave.operators.followers import step_counts
-from tallyweave.operators.grouping import count_by, lookup, sum_by, top_per_group
-from tallyweave.operators.ordering import number_rows
+from tallyweave.operators.grouping import count_by, grand_total, lookup, sum_by, top_per_group, with_group_total
+from tallyweave.operators.ordering import number_rows, running_totals
 from tallyweave.operators.pair_scores import with_lift
 from tallyweave.sources.scratch import materialize
 
+COUNTS_PER_BLOCK = 4_096
+
 
 def tokenize(lines: DataFrame, *, line: str = "line") -> DataFrame:
     """Replace the line by ``(pos, word)``, one row per word from position 0. Other columns pass through."""
@@ -62,6 +64,31 @@ def top_words(lines: DataFrame, group: str = "source", k: int = 50) -> DataFrame
     return lookup(best, totals, [group]).selectExpr(group, "place", "word", "n", "n / total as share")
 
 
+def distinctive_words(lines: DataFrame, group: str = "source", k: int = 20) -> DataFrame:
+    """``(group, place, word, n, z_score)`` for the ``k`` words that each group most surely favours.
+
+    The score is the log odds ratio of the word in the group against all others, divided by its standard
+    error. So neither common words nor rare accidents win. Half an occurrence is added to every count.
+    """
+    counts = word_count(lines, [group])
+    in_group = sum_by(counts, [group]).withColumnRenamed("n", "group_total")
+    totalled = lookup(with_group_total(counts, ["word"], name="word_total"), in_group, [group])
+    cells = totalled.withColumn("total", grand_total(counts)).selectExpr(
+        group,
+        "word",
+        "n",
+        "n + 0.5D as here",
+        "group_total - n + 0.5D as others_here",
+        "word_total - n + 0.5D as elsewhere",
+        "total - group_total - word_total + n + 0.5D as others_elsewhere",
+    )
+    log_odds_ratio = F.expr("ln(here * others_elsewhere / (others_here * elsewhere))")
+    standard_error = F.expr("sqrt(1 / here + 1 / others_here + 1 / elsewhere + 1 / others_elsewhere)")
+    scored = cells.withColumn("z_score", log_odds_ratio / standard_error)
+    best = top_per_group(scored, [group], [F.round("z_score", 9).desc(), "word"], k)
+    return best.select(group, "place", "word", "n", "z_score")
+
+
 def rising_words(daily: DataFrame, days_before: DataFrame, k: int = 10, min_count: int = 3) -> DataFrame:
     """``(received_day, word, n, previous_n, growth, place)`` for each day's ``k`` fastest rising words.
 
@@ -76,16 +103,13 @@ def rising_words(daily: DataFrame, days_before: DataFrame, k: int = 10, min_coun
 def frequency_spectrum(counts: DataFrame) -> DataFrame:
     """``(n, n_words, words_at_least, coverage)`` for every count that some word has.
 
-    ``coverage`` is the share of the text made of words that occur at least ``n`` times. A text of N words
-    has fewer than sqrt(2N) different counts, a few million for 100 TB, so one window can sum them.
+    ``coverage`` is the share of the text that is made of words occurring at least ``n`` times.
     """
     spectrum = count_by(counts, ["n"], "n_words")
-    return spectrum.selectExpr(
-        "n",
-        "n_words",
-        "sum(n_words) over (order by n desc) as words_at_least",
-        "sum(n * n_words) over (order by n desc) / sum(n * n_words) over () as coverage",
-    )
+    sums = {"words_at_least": F.col("n_words"), "covered": F.expr("n * n_words")}
+    summed = running_totals(spectrum, sums, keys=[], block=-F.expr(f"n div {COUNTS_PER_BLOCK}"), order=[F.desc("n")])
+    coverage = F.col("covered") / grand_total(spectrum, sums["covered"])
+    return summed.select("n", "n_words", "words_at_least", coverage.alias("coverage"))
 
 
 def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:

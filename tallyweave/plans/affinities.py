@@ -33,6 +33,18 @@ SELECT x.item AS u, y.item AS v, count(*) AS n, n / sum(n) OVER (PARTITION BY u)
 FROM items x JOIN items y ON y.seq = x.seq AND y.pos = x.pos + 1 GROUP BY u, v"""
 
 
+def item_repurchases(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each item is bought again within a history, and how many purchases lie in between."""
+    return followers.repurchases(read_sequences(spark, tables))
+
+
+ITEM_REPURCHASES_SQL = f"""WITH {ITEMS},
+gaps AS (SELECT *, pos - lag(pos) OVER (PARTITION BY seq, item ORDER BY pos) - 1 AS gap FROM items)
+SELECT item, count(DISTINCT seq) AS n_lines, count(DISTINCT seq) FILTER (gap IS NOT NULL) / n_lines AS repurchase_rate,
+       avg(gap) AS mean_gap
+FROM gaps GROUP BY item"""
+
+
 def sequence_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Five new items for every purchase history, from the 20 top followers of each of its items."""
     proposals = followers.top_followers(pair_counts(spark, tables), 20)

@@ -55,6 +55,6 @@ def stream_table(spark: SparkSession, tables: str, job: StreamJob, batches: int
     if len(rows.inputFiles()) < batches:
         folder = scratch_path(spark, "arrivals")
         for load in daily_loads(rows, batches) or [rows]:
-            load.write.mode("append").parquet(folder)
+            load.repartition(tasks_for(rows)).write.mode("append").parquet(folder)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return catch_up(spark, job, folder, scratch_path(spark, "stream"), math.ceil(n_files / batches))
+    return catch_up(spark, job, folder, scratch_path(spark, "stream"), max(n_files // batches, 1))

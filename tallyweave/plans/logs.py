@@ -7,22 +7,12 @@ from tallyweave.operators import access_log, hosts, visits
 from tallyweave.operators.followers import relative_frequencies
 from tallyweave.plans.feeds import daily_loads
 from tallyweave.plans.inputs import read_responses
-from tallyweave.plans.sql_views import FOLLOWERS, LOG
+from tallyweave.plans.sql_views import FOLLOWERS, LOG, VIEWED_PAGES, VISITS
 from tallyweave.sources.store import Table, open_store
 from tallyweave.sources.tables import read_table
 
 REJECTED_LINES = Table("rejected_lines", "line_id bigint, line string, raw string")
 
-# Needs visited(host, requested_at, line_id).
-VISITS = """
-gaps AS (
-    SELECT *, requested_at - lag(requested_at) OVER (PARTITION BY host ORDER BY requested_at, line_id) AS gap
-    FROM visited),
-visits AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 1800 SECONDS) OVER in_order AS visit_no,
-           row_number() OVER in_order AS pos
-    FROM gaps WINDOW in_order AS (PARTITION BY host ORDER BY requested_at, line_id))"""
-
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "access_log")
@@ -44,6 +34,22 @@ def rejected_log_lines(spark: SparkSession, tables: str, output: str | None = No
 REJECTED_LOG_LINES_SQL = f"WITH {LOG} SELECT line_id, line, f[-1] AS raw FROM log WHERE bytes IS NULL"
 
 
+def rejected_line_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """Why the mean leaves lines out, per site, with the share of the site's lines that each reason costs."""
+    return access_log.rejection_reasons(_log(spark, tables))
+
+
+REJECTED_LINE_REASONS_SQL = f"""WITH {LOG}
+SELECT site,
+       CASE WHEN f[-1] IS NULL THEN 'blank line'
+            WHEN f[-1] = '-' THEN 'no body'
+            WHEN regexp_full_match(f[-1], '[+-]?[0-9]+') THEN 'size beyond 32 bits'
+            WHEN len(f) > 10 THEN 'more than ten fields'
+            ELSE 'not a whole number' END AS reason,
+       count(*) AS n, n / max(site_lines) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY site) AS site_lines FROM log) WHERE bytes IS NULL GROUP BY site, reason"""
+
+
 def avg_bytes_by_host(spark: SparkSession, tables: str) -> DataFrame:
     """The mean response size per client host."""
     return hosts.avg_bytes_by_host(read_responses(spark, tables))
@@ -147,10 +153,22 @@ def page_relative_freq(spark: SparkSession, tables: str) -> DataFrame:
     return relative_frequencies(visits.page_pair_counts(visits.page_views(_log(spark, tables))))
 
 
-PAGE_RELATIVE_FREQ_SQL = f"""WITH {LOG},
-visited AS (SELECT * FROM timed_once WHERE f[7] LIKE '/%'), {VISITS},
-items AS (SELECT host || ' ' || visit_no AS seq, pos, split_part(f[7], '?', 1) AS item FROM visits), {FOLLOWERS}
-SELECT u, v, n, rel_freq FROM shares"""
+PAGE_RELATIVE_FREQ_SQL = f"WITH {VIEWED_PAGES}, {FOLLOWERS} SELECT u, v, n, rel_freq FROM shares"
+
+
+def page_entries_and_exits(spark: SparkSession, tables: str) -> DataFrame:
+    """For each page, how many visits start on it, end on it, and consist of that one request."""
+    return visits.entries_and_exits(visits.page_views(_log(spark, tables)))
+
+
+PAGE_ENTRIES_AND_EXITS_SQL = f"""WITH {VIEWED_PAGES},
+ends AS (
+    SELECT item AS page, pos = min(pos) OVER (PARTITION BY seq) AS is_entry,
+           pos = max(pos) OVER (PARTITION BY seq) AS is_exit
+    FROM items)
+SELECT page, count(*) FILTER (is_entry) AS n_entries, count(*) FILTER (is_exit) AS n_exits,
+       count(*) FILTER (is_entry AND is_exit) AS n_bounces
+FROM ends WHERE is_entry OR is_exit GROUP BY page"""
 
 
 def host_day_states_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

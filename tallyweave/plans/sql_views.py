@@ -18,6 +18,20 @@ log AS (
 responses AS (SELECT * FROM log WHERE bytes IS NOT NULL),
 timed_once AS (SELECT DISTINCT * FROM log WHERE requested_at IS NOT NULL)"""
 
+# Needs visited(host, requested_at, line_id).
+VISITS = """
+gaps AS (
+    SELECT *, requested_at - lag(requested_at) OVER (PARTITION BY host ORDER BY requested_at, line_id) AS gap
+    FROM visited),
+visits AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 1800 SECONDS) OVER in_order AS visit_no,
+           row_number() OVER in_order AS pos
+    FROM gaps WINDOW in_order AS (PARTITION BY host ORDER BY requested_at, line_id))"""
+
+VIEWED_PAGES = f"""{LOG},
+visited AS (SELECT * FROM timed_once WHERE f[7] LIKE '/%'), {VISITS},
+items AS (SELECT host || ' ' || visit_no AS seq, pos, split_part(f[7], '?', 1) AS item FROM visits)"""
+
 ITEMS = """
 items AS (
     SELECT line_id AS seq, CAST(timezone('UTC', received_at) AS DATE) AS received_day, len(list) AS length,

@@ -59,6 +59,24 @@ SELECT source, row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, wo
 FROM words GROUP BY source, word QUALIFY place <= 50"""
 
 
+def distinctive_words_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 words that each source most surely uses more than the other sources do."""
+    return words.distinctive_words(_lines(spark, tables), "source", 20)
+
+
+DISTINCTIVE_WORDS_BY_SOURCE_SQL = f"""WITH {WORDS},
+cells AS (
+    SELECT source, word, n, n + 0.5e0 AS a, sum(n) OVER (PARTITION BY source) - n + 0.5e0 AS b,
+           sum(n) OVER (PARTITION BY word) - n + 0.5e0 AS c, sum(n) OVER () + 2 AS all_cells
+    FROM (SELECT source, word, count(*) AS n FROM words GROUP BY ALL)),
+scored AS (
+    SELECT *, all_cells - a - b - c AS d, ln(a * d / (b * c)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z_score
+    FROM cells)
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY round(z_score, 9) DESC, word) AS place,
+       word, n, z_score
+FROM scored QUALIFY place <= 20"""
+
+
 def folded_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts regardless of case and surrounding punctuation, with the number of spellings merged."""
     return words.fold_word_counts(word_count(spark, tables))

@@ -12,7 +12,8 @@ be started again. Nothing is deleted here: ``superseded_folders`` tells a retent
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.sources.files import FileSystem
-from tallyweave.sources.scratch import scratch_path
+from tallyweave.sources.scratch import scratch_path, scratch_scope
 from tallyweave.sources.tables import literal_table
 
 COMMITS = "commits"
@@ -71,10 +72,23 @@ class Store:
         self.progress: dict[str, Any] = latest.get("progress", {})
         self._parts = {name: [Part(**part) for part in parts] for name, parts in latest.get("tables", {}).items()}
 
-    def claim(self, job: str) -> None:
-        """Reserve the store for one incremental job. Another would mistake this one's progress for its own."""
-        if self.progress.setdefault("job", job) != job:
+    @contextmanager
+    def transaction(self, job: str) -> Iterator[None]:
+        """Commit what the enclosed work changes, or undo it if the work fails. Its scratch space is cleared.
+
+        The store then belongs to ``job``. Another would mistake this one's progress for its own.
+        """
+        if self.progress.get("job", job) != job:
             raise ValueError(f"{self.folder} belongs to {self.progress['job']}, not to {job}")
+        before = dict(self._parts), dict(self.progress)
+        with scratch_scope(self.spark):
+            try:
+                yield
+                if (self._parts, self.progress) != before:
+                    self.commit(job=job)
+            except BaseException:
+                self._parts, self.progress = before
+                raise
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given ISO days. A table never written is empty."""
@@ -115,20 +129,21 @@ class Store:
         self._write(table, table.combine(merged) if table.combine else merged, keep)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table and commit, for a job's last or only write. Returns the rows as stored."""
+        """Replace the table and commit, for a last or only write outside a transaction. Returns the stored rows."""
         stored = self.replace(table, rows)
         self.commit()
         return stored
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes since the last commit, together with the given progress marks."""
-        self.version += 1
+        version = self.version + 1
         self.progress.update(progress)
         tables = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
-        content = {"version": self.version, "progress": self.progress, "tables": tables}
+        content = {"version": version, "progress": self.progress, "tables": tables}
         draft = f"{self.folder}/{COMMITS}/_draft-{uuid.uuid4().hex}"
         self._files.create_text(draft, json.dumps(content, indent=1))
-        self._files.rename(draft, f"{self.folder}/{COMMITS}/{self.version:010d}.json")
+        self._files.rename(draft, f"{self.folder}/{COMMITS}/{version:010d}.json")
+        self.version = version
 
     def current_folders(self) -> dict[str, list[str]]:
         """The folders that hold each table's files, for tools that read them directly."""

@@ -66,7 +66,7 @@ def update_hourly_traffic(store: Store, log: DataFrame) -> None:
         F.expr("count_if(not late) as n"),
         F.expr("count_if(late) as n_late"),
     )
-    store.merge(HOURLY_STATES, hourly)
+    store.merge(HOURLY_STATES, hourly, distinct_days(fresh, utc_day("requested_at")))
     store.merge(LATE_LINES, fresh.where("late"))
 
 

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweave.sources.scratch import scratch_scope
 from tallyweave.sources.store import Store
 from tallyweave.sources.tables import SCHEMAS
 
@@ -49,15 +48,14 @@ def start_stream(
     rows = reader.parquet(input_folder)
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
-        # A stream that has lost its checkpoint has a new id, and would count its batches from 0 again.
-        store.claim(f"stream {spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)}")
-        if batch_no <= store.progress.get("batch_no", -1):
-            # The stream's own state still has to move past the batch.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(spark):
-            job.apply(store, batch)
-            store.commit(batch_no=batch_no)
+        # A stream that has lost its checkpoint would count its batches from 0 again. Its new id is refused.
+        with store.transaction(f"stream {spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)}"):
+            if batch_no > store.progress.get("batch_no", -1):
+                job.apply(store, batch)
+                store.progress["batch_no"] = batch_no
+            elif job.aggregate:
+                # The stream's own state still has to move past the batch.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.operators.grouping import lookup, spread_join, top_per_group, with_group_total
-from tallyweave.operators.ordering import collect_in_order, join_in_order, number_rows, running_total
+from tallyweave.operators.ordering import collect_in_order, join_in_order, number_rows, running_totals
 from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 from tests.support.tables import frame
 
@@ -65,9 +65,9 @@ def test_spread_join_is_an_inner_join_that_spreads_a_hot_key(spark, skewed):
     assert max(per_task.values()) <= per_task.total() / 2
 
 
-def test_running_total(grouped_rows, groups):
+def test_running_totals(grouped_rows, groups):
     block = F.floor(F.col("value") / 50)
-    totals = running_total(grouped_rows, F.col("value"), keys=["key"], block=block, order=["value"], name="total")
+    totals = running_totals(grouped_rows, {"total": F.col("value")}, keys=["key"], block=block, order=["value"])
     in_order = {key: sorted(values) for key, values in groups.items()}
     expected = [(key, *pair) for key, values in in_order.items() for pair in zip(values, accumulate(values))]
     assert_rows(totals.select("key", "value", "total"), expected)

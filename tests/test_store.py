@@ -75,7 +75,8 @@ def test_a_scope_removes_its_own_scratch_only(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
         inside_file = materialize(spark.range(3)).inputFiles()[0]
-    checkpoint_folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    checkpoint_folder = Path(urlparse(configured).path)
     assert Path(urlparse(inside_file).path).is_relative_to(checkpoint_folder)
     assert not Path(urlparse(inside_file).path).exists()
     assert outside.count() == 3
@@ -86,3 +87,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "step")
+
+
+def test_a_failed_transaction_can_be_retried_on_the_same_store(spark, tmp_path):
+    store, load = Store(spark, str(tmp_path)), frame(spark, [("a", 1)], COUNTS.schema)
+    with pytest.raises(InterruptedError), store.transaction("counting"):
+        store.merge(COUNTS, load)
+        raise InterruptedError
+    with store.transaction("counting"):
+        store.merge(COUNTS, load)
+    assert_rows(Store(spark, str(tmp_path)).read(COUNTS), [("a", 1)])
