@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         if jobs:
             command.epilog = "jobs:\n" + "\n".join(f"  {job}\n      {_summary(code)}" for job, code in jobs.items())
             command.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
-            command.add_argument("input", help="the file or folder to read")
+            command.add_argument("input", help="where to read from")
         command.add_argument("output", help="the folder that holds the job's tables")
         return command
 

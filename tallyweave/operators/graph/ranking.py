@@ -1,5 +1,6 @@
 """PageRank of people over friendships, and of items over follower shares."""
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,16 @@ from tallyweave.sources.scratch import materialize, materialize_counted, materia
 
 DAMPING = 0.85
 TOLERANCE = 0.001
+# The best momentum when all eigenvalues are real, as they are for an undirected graph, and a milder one.
+UNDIRECTED_MOMENTUM = 2 / (1 + math.sqrt(1 - DAMPING**2)) - 1
+DIRECTED_MOMENTUM = 0.25
 
 
 def friend_pagerank(graph: FriendGraph, tolerance: float = TOLERANCE) -> DataFrame:
     """``(person, score)``: the share of time that a random walk among friends spends with each person."""
     nodes = graph.people.toDF("node", "degree")
     arcs = graph.arcs.selectExpr("person as node", "friend as target", "double(null) as weight")
-    return pagerank(nodes, arcs, 2 * graph.n_friendships, tolerance, undirected=True).toDF("person", "score")
+    return pagerank(nodes, arcs, 2 * graph.n_friendships, tolerance, UNDIRECTED_MOMENTUM).toDF("person", "score")
 
 
 def item_rank(sequences: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -32,46 +36,45 @@ def item_rank(sequences: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, arcs: DataFrame, n_arcs: int, tolerance: float = TOLERANCE, undirected: bool = False
+    nodes: DataFrame, arcs: DataFrame, n_arcs: int, tolerance: float = TOLERANCE, momentum: float = DIRECTED_MOMENTUM
 ) -> DataFrame:
     """``(node, score)`` with scores that sum to 1, each within ``tolerance`` of its exact value, relatively.
 
     ``nodes`` is ``(node, degree)``. ``arcs`` is ``(node, target, weight)``, where a node's weights sum to 1
     or are null for equal shares.
 
-    Every node is granted the same ``base`` amount, and keeps what reaches it while passing a damped copy
-    on. Dead ends need no handling, as sharing out their score would only scale the result. If no node has
-    more than ``e * base`` still pending, no score is off by more than a fraction ``e``, which is the
-    stopping rule.
+    Every node starts with the same ``grant`` pending. It *pushes* an amount by adding it to its score and
+    passing a damped copy on. Dead ends need no handling, as sharing out their score would only scale the
+    result. Once no node has more than ``e * grant`` pending, no score is off by more than a fraction ``e``.
 
-    On an undirected graph a push repeats part of the one before, which more than halves the steps. That
-    can diverge on a directed graph; there, nodes with next to nothing pending send nothing instead.
+    A push repeats a ``momentum`` share of the one before, which saves up to half the steps. Directed cycles
+    can make that diverge, so it is given up if the error falls more slowly than plain pushing guarantees.
     """
-    allowed = tolerance / (2 + tolerance)
-    momentum = 2 / (1 + math.sqrt(1 - DAMPING**2)) - 1 if undirected else 0.0
-    base = 1 - DAMPING
+    grant = 1 - DAMPING
+    most_pending = grant * tolerance / (2 + tolerance)
     # Pushing 1 at once starts from the uniform distribution, not from zero.
-    state = nodes.selectExpr("node", "degree", "0D as score", f"{base}D as pending", "1D as push")
+    state = nodes.selectExpr("node", "degree", "0D as score", f"{grant}D as pending", "1D as push")
     received = [
         F.expr("max(degree) filter (where own) as degree"),
         F.expr("sum(score + push) filter (where own) as score"),
         F.expr(f"sum(if(own, pending - push, {DAMPING}D * push * coalesce(weight, 1 / degree))) as pending"),
         F.expr("sum(push) filter (where own) as push"),
     ]
-    least_push = 0.0 if undirected else allowed * base / 2
-    push = F.expr(f"if(abs(pending) >= {least_push}D, pending + {momentum}D * (pending + push), 0)")
 
     with cached_adjacency(nodes, arcs, n_arcs) as adjacency:
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                flows = send(state, adjacency, active="push <> 0")
-                state = flows.groupBy(F.col("target").alias("node")).agg(*received).withColumn("push", push)
+        for step in itertools.count(1):
+            pushed = send(state, adjacency).groupBy(F.col("target").alias("node")).agg(*received)
+            state = pushed.withColumn("push", F.expr(f"pending + {momentum}D * (pending + push)"))
+            if step % STEPS_PER_CHECKPOINT:
+                continue
             state, measured = materialize_measured(
-                state, worst=F.max(F.abs("pending")), mean=F.avg("pending"), total=F.sum("score")
+                state,
+                unsettled=F.count_if(F.abs("pending") > most_pending),
+                mean_pending=F.avg(F.abs("pending")),
+                total=F.sum("score"),
             )
-            if not measured["worst"] or measured["worst"] <= allowed * base:
-                return state.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
-            if not undirected and measured["mean"] < 0:
-                # Granting everyone what dead ends have swallowed removes the slowest part of the error.
-                base -= measured["mean"]
-                state = state.withColumn("pending", F.col("pending") - measured["mean"]).withColumn("push", push)
+            if not measured["unsettled"]:
+                break
+            if measured["mean_pending"] > 2 * DAMPING**step:
+                momentum = 0.0
+    return state.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))

@@ -8,11 +8,9 @@ from tallyweave.operators.followers import relative_frequencies
 from tallyweave.plans.feeds import daily_loads
 from tallyweave.plans.inputs import read_responses
 from tallyweave.plans.sql_views import FOLLOWERS, LOG, VIEWED_PAGES, VISITS
-from tallyweave.sources.store import Table, open_store
+from tallyweave.sources.store import open_store
 from tallyweave.sources.tables import read_table
 
-REJECTED_LINES = Table("rejected_lines", "line_id bigint, line string, raw string")
-
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "access_log")
@@ -28,7 +26,8 @@ PARSE_ACCESS_LOG_SQL = f"WITH {LOG} SELECT line_id, host, bytes FROM responses"
 
 def rejected_log_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The quarantine table of lines that do not end in a size, with the field that stands there instead."""
-    return open_store(spark, output).publish(REJECTED_LINES, access_log.rejected_log_lines(_log(spark, tables)))
+    rejected = access_log.rejected_log_lines(_log(spark, tables))
+    return open_store(spark, output).publish(log_loads.REJECTED_LINES, rejected)
 
 
 REJECTED_LOG_LINES_SQL = f"WITH {LOG} SELECT line_id, line, f[-1] AS raw FROM log WHERE bytes IS NULL"

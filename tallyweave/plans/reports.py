@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyweave.jobs import reports
 from tallyweave.operators.reports import format_report, parse_number_report, with_report_line
 from tallyweave.plans.feeds import report_on
+from tallyweave.plans.logs import AVG_BYTES_BY_HOST_SQL
 from tallyweave.plans.sql_views import FOLLOWERS, ITEMS, LOG, MUTUAL, WORDS
+from tallyweave.plans.text import WORD_COUNT_SQL
 from tallyweave.sources.tables import read_table
 
 
@@ -16,7 +18,7 @@ def word_count_report(spark: SparkSession, tables: str, output: str | None = Non
     return parse_number_report(store.read(reports.REPORT), reports.WORD_LAYOUT, "bigint")
 
 
-WORD_COUNT_REPORT_SQL = f"WITH {WORDS} SELECT word, count(*) AS n FROM words GROUP BY word"
+WORD_COUNT_REPORT_SQL = WORD_COUNT_SQL
 
 
 def word_count_merged_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -35,8 +37,7 @@ def host_mean_bytes_report(spark: SparkSession, tables: str, output: str | None
     return parse_number_report(store.read(reports.REPORT), reports.HOST_LAYOUT, "double")
 
 
-HOST_MEAN_BYTES_REPORT_SQL = f"""WITH {LOG}
-SELECT host, sum(bytes) / count(*) AS avg_bytes FROM responses GROUP BY host"""
+HOST_MEAN_BYTES_REPORT_SQL = AVG_BYTES_BY_HOST_SQL
 
 
 def host_mean_bytes_merged_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

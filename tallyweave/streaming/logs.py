@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.days import utc_day, utc_hour
 from tallyweave.functions.text import first_field
 from tallyweave.jobs.deliveries import first_deliveries
+from tallyweave.jobs.log_loads import REJECTED_LINES
 from tallyweave.operators.access_log import parse_access_log, rejected_log_lines, timed_lines, with_host_and_bytes
 from tallyweave.operators.grouping import count_by, sum_by
 from tallyweave.operators.hosts import size_states, with_mean
@@ -26,7 +27,6 @@ BURST_LINES = 10
 HOST_STATES = Table(
     "host_states", "host string, total bigint, n bigint", combine=partial(sum_by, keys=["host"], values=["total", "n"])
 )
-REJECTED_LINES = Table("rejected_lines", "line_id bigint, line string, raw string")
 HOURLY_STATES = Table(
     "hourly_states",
     "request_day date, site string, hour_start timestamp, total bigint, n bigint, n_late bigint",

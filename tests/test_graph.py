@@ -85,6 +85,7 @@ def test_friend_pagerank(graph):
 
 
 def test_item_rank_with_dead_ends_and_closed_cycles(spark):
+    # The cycle of three makes momentum diverge.
     lines = [*ODD_SEQUENCES, "c1 c2", "c2 c3", "c3 c1", "A c1", "d1 d2 d1"]
     sequences = [brute_force.fields(line) for line in lines]
     followers = brute_force.stripes(sequences)
