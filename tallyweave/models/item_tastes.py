@@ -7,7 +7,7 @@ customer against every item.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.grouping import count_by, grand_total, lookup, sum_by, top_per_group
+from tallyweave.operators.grouping import count_by, grand_total, lookup, top_per_group
 from tallyweave.operators.ordering import number_rows
 from tallyweave.operators.recommendations import score_unowned_items, with_proposals
 from tallyweave.sources.scratch import materialize
@@ -53,12 +53,10 @@ def recommend(store: Store, owned: DataFrame, k: int = 10) -> DataFrame:
     Best sellers fill the list up. A customer with m items is offered the first m + ``k``, of which ``k`` must
     be new: each owned item stands for one more rank, and the first for ``k`` + 1.
     """
-    proposing = with_proposals(owned.selectExpr("customer_id", "item as u"), store.read(NEIGHBOURS))
-    by_taste = score_unowned_items(proposing, "customer_id")
+    by_taste = with_proposals(owned.selectExpr("customer_id", "item as u"), store.read(NEIGHBOURS))
     ranks = f"explode(sequence(if(purchase_no = 1, 1, purchase_no + {k}), purchase_no + {k})) as sales_rank"
-    best_sellers = lookup(owned.selectExpr("customer_id", ranks), store.read(POPULARITY), ["sales_rank"])
-    by_popularity = best_sellers.join(owned, ["customer_id", "item"], "left_anti")
-    either = by_taste.unionByName(by_popularity.selectExpr("customer_id", "item", "share as score"))
-    scores = sum_by(either, ["customer_id", "item"], ["score"])
+    best_sellers = store.read(POPULARITY).selectExpr("sales_rank", "array(struct(item, share as weight)) as proposed")
+    by_popularity = lookup(owned.selectExpr("customer_id", "item as u", ranks), best_sellers, ["sales_rank"])
+    scores = score_unowned_items(by_taste.unionByName(by_popularity.drop("sales_rank")), "customer_id")
     best = top_per_group(scores, ["customer_id"], [F.desc("score"), "item"], k)
     return best.select("customer_id", "place", "item", "score")

@@ -18,8 +18,8 @@ def with_proposals(owned: DataFrame, proposals: DataFrame) -> DataFrame:
 def score_unowned_items(owned: DataFrame, owner: str) -> DataFrame:
     """``(owner, item, score)``: the summed weights of what an owner's items propose, less what they own.
 
-    ``owned`` is ``(owner, u, proposed)`` with each item once. Each also proposes itself without a weight,
-    which marks it as owned without another join.
+    ``owned`` is ``(owner, u, proposed)``. Each item also proposes itself without a weight, which
+    marks it as owned without another join.
     """
     itself = "struct(u as item, double(null) as weight)"
     return (

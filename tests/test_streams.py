@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tallyweave.cli import STREAM_JOBS
 from tallyweave.operators.intersections import split_lists
 from tallyweave.plans.catalog import sql_definition
+from tallyweave.plans.feeds import stream_table
 from tallyweave.plans.logs import REJECTED_LOG_LINES_SQL
 from tallyweave.sources.store import Store
 from tallyweave.sources.tables import SCHEMAS
 from tallyweave.streaming import friends, logs, words
-from tallyweave.streaming.runner import catch_up
+from tallyweave.streaming.runner import catch_up, start_stream
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import at, column, frame, request
@@ -60,6 +61,26 @@ def test_a_batch_stored_just_before_a_stop_is_not_applied_again(spark, odd_table
     assert_matches_sql(result, sql_definition(f"stream_{name}"), odd_tables)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    arrivals, output = str(tmp_path / "in"), str(tmp_path / "out")
+    lines = frame(spark, [(1, 1, None, at(0), "a b a")], SCHEMAS["text_lines"])
+    lines.write.parquet(arrivals)
+    running = start_stream(spark, words.WORD_COUNT, arrivals, output, interval="1 second")
+    try:
+        running.processAllAvailable()
+        lines.write.mode("append").parquet(arrivals)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(words.WORD_COUNT.result(Store(spark, output)).select("word", "n"), [("a", 4), ("b", 2)])
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, odd_tables, tmp_path):
+    deal_into_files(odd_tables, "text_lines", tmp_path / "text_lines.parquet", 3)
+    result = stream_table(spark, str(tmp_path), words.WORD_COUNT)
+    assert_matches_sql(result, sql_definition("stream_word_count"), odd_tables)
+
+
 def test_a_new_stream_refuses_the_tables_of_another(spark, odd_tables, tmp_path):
     arrivals, output = deal_into_files(odd_tables, "text_lines", tmp_path / "in", 1), str(tmp_path / "out")
     Store(spark, output).commit(job="another stream", batch_no=5)
