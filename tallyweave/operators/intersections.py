@@ -42,10 +42,11 @@ def split_lists(
 
     ``named`` is null where all entries count. The second frame is None if no list is heavy.
     """
+    # Both arrays become shuffle keys. Sorted, they reach the same task again if an executor is lost.
     as_sets = lists.where("person is not null and friends is not null").select(
         "person",
         F.sort_array(F.array_distinct(F.array_compact("friends"))).alias("friends"),
-        (F.array_distinct(named) if named else F.lit(None).cast("array<string>")).alias("named"),
+        (F.sort_array(F.array_distinct(named)) if named else F.lit(None).cast("array<string>")).alias("named"),
     )
     prolific = count_by(lists, ["person"], "n_lists").where(F.col("n_lists") > max_lists)
     distinct = lookup(count_by(as_sets, as_sets.columns, "n_lines"), prolific, ["person"], "left")
