@@ -23,7 +23,8 @@ def fit(store: Store, points: DataFrame, segments: int = 4, seed: int = 1) -> No
     centres = []
     if not points.isEmpty():
         features = points.select(array_to_vector(F.array("log_lines", "log_bytes")).alias("features"))
-        model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=seed).fit(features)
+        # The default solver fails when there are fewer points than clusters.
+        model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=seed, solver="row").fit(features)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     numbered = [(segment, *centre) for segment, centre in enumerate(centres)]
     store.publish(CENTRES, literal_table(store.spark, numbered, CENTRES.schema))

@@ -78,7 +78,8 @@ def _clustered_files(counts: DataFrame, topics: int, seed: int) -> DataFrame:
         vectors = centred_unit_vectors(joined.select("node", from_others), DIMENSIONS)
 
     points = vectors.select(F.col("node").alias("file_id"), array_to_vector("vector").alias("features"))
-    clustered = KMeans(k=topics, seed=seed, tol=0.01).fit(points).transform(points)
+    # The default solver fails when there are fewer points than clusters.
+    clustered = KMeans(k=topics, seed=seed, tol=0.01, solver="row").fit(points).transform(points)
     mixture = per_axis(f"if(prediction = {{axis}}, 0.9D, 0) + 0.1D / {topics}", topics)
     return materialize(clustered.select("file_id", mixture.alias("mixture")))
 

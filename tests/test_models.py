@@ -119,6 +119,14 @@ def test_equal_hosts_share_one_segment(spark, tmp_path):
     assert_rows(host_clusters.assign(Store(spark, str(tmp_path)), points).select("segment"), [(0,), (0,)])
 
 
+def test_fewer_hosts_and_files_than_clusters(spark, small_tables, tmp_path):
+    log = [{"line_id": 1, "received_at": at(0), "line": "host 0"}]
+    text = [{"line_id": n, "file_id": n, "received_at": at(0), "line": line} for n, line in enumerate(["a a", "a b"])]
+    tables = write_tables(small_tables, tmp_path, {"access_log": log, "text_lines": text})
+    assert_rows(learned.host_segments(spark, tables), [("host", math.log(2), 0.0, 0)])
+    assert_rows(learned.file_topics(spark, tables).groupBy("file_id").sum("share"), [(0, 1.0), (1, 1.0)])
+
+
 def test_source_classifier(spark, odd_tables):
     rows = records(odd_tables, "text_lines")
     lines = [(row["line_id"], row["source"], words) for row in rows if (words := brute_force.words(row["line"]))]
