@@ -1,5 +1,7 @@
 """Connected groups of people."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +12,39 @@ from tallyweave.sources.scratch import materialize, materialize_counted
 
 
 def connected_components(graph: FriendGraph) -> DataFrame:
-    """``(person, component, component_size)``, where a component is named by its least member.
+    """``(person, component, component_size)``, where a component is named by its least member."""
+    contractions, _ = contract_graph(graph.friendships, graph.n_friendships)
+    everyone = graph.people.selectExpr("person as node", "person as leader")
+    members = materialize(follow_leaders([everyone, *contractions]).toDF("person", "root"))
+    components = members.groupBy("root").agg(F.min("person").alias("component"), F.count("*").alias("component_size"))
+    return lookup(members, components, ["root"]).drop("root")
 
-    The graph is contracted until no friendship is left (Bögeholz et al., "In-database connected component
-    analysis"). It shrinks by a constant factor each time, so even a long chain takes few steps, whereas
+
+def contract_graph(edges: DataFrame, n_edges: int, until: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """Contract the edges ``(a, b)`` until at most ``until`` are left.
+
+    Returns each step's ``(node, leader)`` and the edges left. The graph shrinks by a constant factor each time
+    (Bögeholz et al., "In-database connected component analysis"), so even a long chain takes few steps, whereas
     spreading the least name would take one step per link.
     """
-    edges, n_edges = graph.friendships, graph.n_friendships
     contractions = []
-    while n_edges:
+    while n_edges > until:
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges, n_edges = materialize_counted(_contract(edges, leaders))
+    return contractions, edges
 
-    # Following leaders from the smallest graph back keeps each join as small as its graph.
-    everyone = graph.people.selectExpr("person as node", "person as leader")
-    *earlier, roots = [everyone, *contractions]
+
+def follow_leaders(contractions: Sequence[DataFrame]) -> DataFrame:
+    """``(node, leader)``: where each node of the first contraction ends up after all of them.
+
+    Going from the smallest graph back keeps each join as small as its graph.
+    """
+    *earlier, roots = contractions
     for leaders in reversed(earlier):
         followed = lookup(leaders, roots.toDF("leader", "root"), ["leader"], "left")
         roots = followed.selectExpr("node", "coalesce(root, leader) as leader")
-
-    members = materialize(roots.toDF("person", "root"))
-    components = members.groupBy("root").agg(F.min("person").alias("component"), F.count("*").alias("component_size"))
-    return lookup(members, components, ["root"]).drop("root")
+    return roots
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -43,11 +43,11 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Write a new small file. Fails if the path is taken."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

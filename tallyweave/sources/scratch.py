@@ -23,7 +23,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
-    return f"{_scope_folder.get() or _checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -32,7 +32,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Frames built inside must not be used outside. Without a scope, intermediate results stay.
     """
-    parent = _checkpoint_folder(spark)
+    parent = application_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         token = _scope_folder.set(folder)
         try:
@@ -62,7 +62,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n"]
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``. Only a local session may lack the setting."""
     context = spark.sparkContext
     if shared := spark.conf.get(CHECKPOINT_SETTING, None):

@@ -141,7 +141,7 @@ class Store:
         tables = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
         content = {"version": version, "progress": self.progress, "tables": tables}
         draft = f"{self.folder}/{COMMITS}/_draft-{uuid.uuid4().hex}"
-        self._files.create_text(draft, json.dumps(content, indent=1))
+        self._files.create(draft, json.dumps(content, indent=1).encode())
         self._files.rename(draft, f"{self.folder}/{COMMITS}/{version:010d}.json")
         self.version = version
 
