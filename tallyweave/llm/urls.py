@@ -1,8 +1,7 @@
 """URL filters: a few hand-written rules, and a learned classifier for the URLs that no rule fits.
 
 The classifier is logistic regression on hashed character n-grams, so it also knows hosts that it never saw by the
-words inside their names. Host and path have separate features, each scaled to length 1, so that a long path
-cannot outweigh the host.
+words inside their names.
 """
 
 import string
@@ -12,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from tallyweave.sources.scratch import materialize_measured, scratch_path
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
-FEATURES_PER_PART = 1 << 16
+N_FEATURES = 1 << 17
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _PARTS = ("host", "path")
@@ -44,18 +43,21 @@ class UrlClassifier:
     base_rate: float
 
 
-def fit_url_classifier(labelled: DataFrame, penalty: float = 1e-3) -> UrlClassifier:
-    """Learn from all rows of ``(url, blocked)``, with an L2 ``penalty``. Rows with a null in either are ignored."""
+def fit_url_classifier(labelled: DataFrame, penalty: float = 0.01) -> UrlClassifier:
+    """Learn from all rows of ``(url, blocked)``. Rows with a null in either are ignored.
+
+    Half of the ``penalty`` is L1, which leaves most n-grams no weight, so unfamiliar URLs do not add up noise.
+    """
     examples = labelled.dropna(subset=["url", "blocked"]).select(*_parts("url"), F.expr("double(blocked) as label"))
     examples, measured = materialize_measured(examples.hint("rebalance"), base_rate=F.zeroifnull(F.avg("label")))
     if measured["base_rate"] in (0, 1):
         return UrlClassifier(None, measured["base_rate"])
-    features = _feature_steps()
-    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4, family="binomial")
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=0.5, tol=1e-3, family="binomial")
     # A model fresh from fitting holds on to its session, which tasks cannot be sent. A stored one does not.
     path = scratch_path(labelled.sparkSession, "url-model")
-    regression.fit(features.transform(_with_grams(examples))).save(path)
-    return UrlClassifier(PipelineModel([*features.stages, LogisticRegressionModel.load(path)]), measured["base_rate"])
+    regression.fit(hashing.transform(_with_grams(examples))).save(path)
+    return UrlClassifier(PipelineModel([hashing, LogisticRegressionModel.load(path)]), measured["base_rate"])
 
 
 def judge_urls(
@@ -94,18 +96,7 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
-    def grams(part: str) -> Column:
-        marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
-        return F.concat(*(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in GRAM_LENGTHS))
-
-    return urls.withColumns({f"{part}_grams": grams(part) for part in _PARTS})
-
-
-def _feature_steps() -> PipelineModel:
-    steps = []
-    for part in _PARTS:
-        hashed, scaled = f"{part}_hashed", f"{part}_scaled"
-        steps.append(HashingTF(inputCol=f"{part}_grams", outputCol=hashed, numFeatures=FEATURES_PER_PART, binary=True))
-        steps.append(Normalizer(inputCol=hashed, outputCol=scaled))
-    side_by_side = VectorAssembler(inputCols=[f"{part}_scaled" for part in _PARTS], outputCol="features")
-    return PipelineModel([*steps, side_by_side])
+    """Add ``grams``. Those of the host are in lower case and those of the path in upper, which keeps them apart."""
+    marked = F.concat(F.lit("^"), "host", F.lit("$")), F.concat(F.upper("path"), F.lit("$"))
+    grams = (F.regexp_extract_all(part, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for part in marked for n in GRAM_LENGTHS)
+    return urls.withColumn("grams", F.concat(*grams))
