@@ -29,17 +29,16 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 DOCUMENT_QUALITY_SQL = r"""
 with docs as (
-    select doc_id, source, coalesce(text, '') as text,
+    select doc_id, source, coalesce(text, '') as text, count(*) over (partition by source) as host_size,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') as words
     from documents),
 lines as (
     select *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) as line_words,
         regexp_replace(regexp_replace(lower(line), '[^\p{L}\p{N}]', '', 'g'), '[0-9]', '0', 'g') as normal
-    from (select doc_id, source, unnest(string_split(text, chr(10))) as line from docs)
+    from (select doc_id, source, host_size, unnest(string_split(text, chr(10))) as line from docs)
     where line_words > 0),
 counted as (
     select *, count(distinct doc_id) over (partition by source, normal) as n,
-        (select count(*) from docs where docs.source is not distinct from lines.source) as host_size,
         n > 10 or n >= 4 and 100 * n > 30 * host_size as removed
     from lines),
 by_line as (
