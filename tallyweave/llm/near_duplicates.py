@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, found by MinHash buckets and confirmed on whole shingle sets.
 
 1. Documents with equal sets become one *node*, so that copies cost nothing further.
-2. Each bucket proposes a star: an edge from every member to one centre. A bucket of n gives n - 1 edges.
+2. Each bucket of n members proposes a star: n - 1 edges to its most typical member.
 3. Edges are confirmed on the full sets, and the confirmed ones join nodes into clusters.
 4. A star misses a link between two members that are both unlike the centre. So the nodes of buckets that still
    span several clusters are searched exactly, by their rarest shingles, for links to other clusters.
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tallyweave.llm.clusters import merge_clusters
 from tallyweave.llm.columns import other_columns
 from tallyweave.llm.minhash import MinHash
-from tallyweave.operators.grouping import lookup
+from tallyweave.operators.grouping import count_by, lookup
 from tallyweave.sources.scratch import materialize, materialize_counted
 
+_MAY_LINK = "a <> b and size <= partner_reach and partner_size <= reach"
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -31,15 +33,16 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), percent
     summaries = materialize(minhash.summaries(docs))
     firsts = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     copies = lookup(summaries, firsts, ["digest"], "left").withColumn("node", F.expr("nvl2(doc_id, node, null)"))
-    members = materialize(_bucket_members(copies.where("doc_id = node")))
+    members = materialize(_shared_buckets(copies.where("doc_id = node")))
+    nodes = materialize(members.groupBy("node").agg(F.sum(F.col("n") - 1).alias("company")))
+    members = materialize(_with_centres(members, nodes))
 
-    clusters = materialize(members.selectExpr("node", "node as cluster").distinct())
-    wanted = clusters.selectExpr("node as doc_id").hint("shuffle_hash")
+    wanted = nodes.selectExpr("node as doc_id").hint("shuffle_hash")
     sets = materialize(minhash.sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")))
 
     spokes = members.where(f"node <> centre and sizes_agree >= {percent}")
     spokes = spokes.selectExpr("node", "centre as partner", "node as a", "centre as b")
-    clusters = merge_clusters(clusters, _confirmed(spokes, sets, percent))
+    clusters = merge_clusters(nodes.selectExpr("node", "node as cluster"), _confirmed(spokes, sets, percent))
     clusters = _add_missed_links(clusters, _unsettled(members, clusters), sets, percent)
 
     least = clusters.groupBy("cluster").agg(F.min("node").alias("least"))
@@ -60,27 +63,29 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), percent:
     return single.select(*other_columns(docs))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, centre, sizes_agree)`` for the buckets that several nodes share.
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, n_shingles, n)`` for the members of the buckets that several nodes share, ``n`` in all."""
+    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
+    return lookup(entries, count_by(entries, ["bucket"]).where("n > 1"), ["bucket"])
+
+
+def _with_centres(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, centre, sizes_agree)``, where a bucket's centre is its most typical member.
 
-    ``sizes_agree`` is the smaller set's size as a percentage of the larger's, which bounds their similarity.
-    Half of the buckets centre on their smallest set, which is the best partner for texts that extend one
-    template. The others centre on a random member, which is most likely a typical one.
+    That is the one with the most ``company`` in all its buckets. Among edited copies it is the original, which
+    they resemble more than they do each other. ``sizes_agree`` is the smaller set's size as a percentage of the
+    larger's, which bounds their similarity.
     """
-    entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    rank = F.expr("shiftleft(if(bucket % 2 = 0, n_shingles, 0), 32) + shiftrightunsigned(xxhash64(node), 32)")
-    stars = entries.groupBy("bucket").agg(
-        F.min_by("node", rank).alias("centre"),
-        F.min_by("n_shingles", rank).alias("centre_size"),
-        F.count("*").alias("n"),
-    )
-    sizes_agree = "100 * least(n_shingles, centre_size) div greatest(n_shingles, centre_size) as sizes_agree"
-    return lookup(entries, stars.where("n > 1"), ["bucket"]).selectExpr("bucket", "node", "centre", sizes_agree)
+    most_typical = F.max(F.struct("company", "node", "n_shingles")).alias("centre")
+    centres = members.join(nodes, "node").groupBy("bucket").agg(most_typical)
+    sizes_agree = "100 * least(n_shingles, centre.n_shingles) div greatest(n_shingles, centre.n_shingles)"
+    starred = lookup(members, centres, ["bucket"])
+    return starred.selectExpr("bucket", "node", "centre.node as centre", f"{sizes_agree} as sizes_agree")
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The clusters ``(a, b)`` of those candidates ``(node, partner, a, b)`` whose full sets are similar enough."""
-    with_own = lookup(candidates.distinct(), sets.toDF("node", "own"), ["node"])
+    with_own = lookup(candidates.select("node", "partner", "a", "b").distinct(), sets.toDF("node", "own"), ["node"])
     with_both = lookup(with_own, sets.toDF("partner", "other"), ["partner"])
     shared = F.size(F.array_intersect("own", "other")).cast("bigint")
     return with_both.where(F.size("other") <= _largest_partner(shared, F.size("own"), percent)).select("a", "b")
@@ -101,30 +106,30 @@ def _unsettled(members: DataFrame, clusters: DataFrame) -> DataFrame:
 def _add_missed_links(clusters: DataFrame, unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Merge all clusters that a link between two of the ``unsettled`` nodes connects.
 
-    A node meets each other cluster that holds one of its rare shingles as a single row. It first tries that
-    cluster's most promising node, and the others only if the two clusters are still apart after that.
+    Each rare shingle first proposes a star around its most promising holder. Clusters that are still apart after
+    that meet as one row each, and only where a link is still possible are their nodes compared.
     """
-    rare, n_rare = materialize_counted(_rare_shingles(unsettled, sets, percent))
+    rare, n_rare = materialize_counted(_rare_shingles(unsettled, sets, percent).withColumnRenamed("cluster", "a"))
     if not n_rare:
         return clusters
-    # The smaller set of a link must reach a partner of at least its own size.
-    offers = rare.where("reach >= size").toDF("shingle", "partner", "offered_by", "partner_size", "partner_reach")
-    best_offers = offers.groupBy("shingle", "offered_by").agg(
-        F.max(F.struct("partner_reach", "partner"))["partner"].alias("partner"),
-        F.min("partner_size").alias("partner_size"),
-        F.max("partner_reach").alias("partner_reach"),
+    best = F.max(F.struct("partner_reach", "partner", "partner_size", "b")).alias("best")
+    centres = _offers(rare).groupBy("shingle").agg(best).select("shingle", "best.*")
+    clusters = merge_clusters(clusters, _confirmed(lookup(rare, centres, ["shingle"]).where(_MAY_LINK), sets, percent))
+
+    rare = materialize(rare.drop("a").join(clusters.toDF("node", "a"), "node"))
+    bounds = rare.groupBy("shingle", "a").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    offering = bounds.where("reach >= size").toDF("shingle", "b", "partner_size", "partner_reach")
+    meetings = lookup(bounds, offering, ["shingle"]).where(_MAY_LINK).select("shingle", "a", "b")
+    pairs = lookup(lookup(meetings, _offers(rare), ["shingle", "b"]), rare, ["shingle", "a"])
+    pairs = pairs.where(f"{_MAY_LINK} and (partner_size, partner) < (size, node)")
+    return merge_clusters(clusters, _confirmed(pairs, sets, percent))
+
+
+def _offers(rare: DataFrame) -> DataFrame:
+    """The rows that can stand for the smaller set of a link, which must reach a partner of at least its own size."""
+    return rare.where("reach >= size").selectExpr(
+        "shingle", "node as partner", "a as b", "size as partner_size", "reach as partner_reach"
     )
-    may_link = "cluster <> offered_by and partner_size <= least(size, reach) and size <= partner_reach"
-    leads, n_leads = materialize_counted(lookup(rare, best_offers, ["shingle"]).where(may_link))
-    if not n_leads:
-        return clusters
-    first_tries = leads.selectExpr("node", "partner", "cluster as a", "offered_by as b")
-    clusters = merge_clusters(clusters, _confirmed(first_tries, sets, percent))
-
-    relabelled = lookup(lookup(leads, clusters.toDF("node", "a"), ["node"]), clusters.toDF("partner", "b"), ["partner"])
-    still_apart = relabelled.where("a <> b").drop("partner_size", "partner_reach").withColumnRenamed("partner", "tried")
-    other_tries = lookup(still_apart, offers, ["shingle", "offered_by"]).where(f"partner <> tried and {may_link}")
-    return merge_clusters(clusters, _confirmed(other_tries.select("node", "partner", "a", "b"), sets, percent))
 
 
 def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
