@@ -65,7 +65,8 @@ def pack_documents(
             yield pa.record_batch(list(zip(*some)), schema=_SCHEMA)
 
     ship_library(spark)
-    return docs.select("doc_id", "text").mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -75,8 +76,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     pad = pad_id.to_bytes(ID_TYPE.itemsize, "little")
     content = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.concat(content, F.unhex(F.repeat(F.lit(pad.hex()), F.col("padding").cast("int"))))
-    return sequences.select(
-        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"), padded.alias("ids")
+    return sequences.withColumn("ids", padded).selectExpr(
+        "sequence_id", "parts.doc_id as doc_ids", "parts.offset as offsets", "ids"
     )
 
 

@@ -6,20 +6,23 @@ distinct word is tokenized once and remembered. The ids are exactly those of the
 """
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyweave.llm.workers import decoded
 
 ID_TYPE = np.dtype("<u4")
-# A worker forgets all words when it has this many, which take about 100 MB. Longer words are not remembered.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 64
+# When a worker's words and their ids take more room than this, it forgets the rarer half.
+MEMORY_BYTES = 16 << 20
+_WORDS_PER_CALL = 128
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 # The last two UTF-8 bytes of every white space character beyond ASCII.
@@ -49,52 +52,86 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        # A byte-level token is spelled with one character per byte of text. An added token is spelled as it is.
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        lengths |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers. The texts must not be null."""
+        """Each text's ids as little-endian 32-bit integers. The texts must be valid UTF-8, and not null."""
         if not self._by_word:
-            return [self._ids(text) for text in decoded(texts)]
-        words, first_words = _cut_before_spaces(texts)
-        coded = words.dictionary_encode()
-        known = self._known.get
-        ids = pa.array([known(word) or self._learn(word) for word in coded.dictionary.to_pylist()], pa.large_binary())
-        by_text = pa.LargeListArray.from_arrays(first_words, ids.take(coded.indices))
+            return [np.array(ids, ID_TYPE).tobytes() for ids in self._tokenize(texts)]
+        content, bounds = _flattened(texts)
+        is_cut = _safe_cuts(content)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        by_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), self._ids_of(_pieces(content, cuts)))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode(errors="replace"))
-        if len(self._known) >= REMEMBERED_WORDS:
-            self._known.clear()
-        if len(word) <= REMEMBERED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Numbered after the remembered words, the new ones are the end of the dictionary."""
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbers = coded.indices[n_known:]
+        ids = pa.concat_arrays([self._word_ids, self._tokenize_words(coded.dictionary[n_known:])])
+        uses = np.bincount(numbers.to_numpy(), minlength=len(ids))
+        uses[:n_known] += self._uses
+
+        kept = np.arange(len(ids))
+        if coded.dictionary.nbytes + ids.nbytes > MEMORY_BYTES:
+            kept = np.argsort(-uses)[: len(ids) // 2]
+        self._words, self._word_ids, self._uses = coded.dictionary.take(kept), ids.take(kept), uses[kept]
+        return ids.take(numbers)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Tokenize words in runs, which is far cheaper than singly, and divide the ids by the bytes they cover."""
+        content, bounds = _flattened(words)
+        ends_run = ~_safe_cuts(content)[bounds]
+        ends_run[::_WORDS_PER_CALL] = True
+        ids = np.fromiter(chain.from_iterable(self._tokenize(_pieces(content, bounds[ends_run]))), ID_TYPE)
+        ids_before = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
+        return _pieces(ids, ids_before * ID_TYPE.itemsize)
+
+    def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
+        for text in decoded(texts):
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are sure to be those of its words, each taken with the white space before it."""
-    splitter = tokenizer.pre_tokenizer
-    plain_split = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    """Whether tokens are sure to spell out a text byte for byte, and never to run from a word into white space."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
-    spans_words = any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
-    return plain_split and tokenizer.normalizer is None and not spans_words
-
-
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut wherever ASCII white space follows another kind of character. Also gives each text's first word number."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+    )
+
+
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """For every offset into UTF-8 bytes, whether ASCII white space follows another kind of character there."""
     spaces = np.flatnonzero(_ASCII_SPACE.take(content[2:]) & (content[1:-1] > ord(" "))) + 2
     after_wide_space = _WIDE_SPACE_ENDS[content[spaces - 2].astype(np.uint16) << 8 | content[spaces - 1]]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[~after_wide_space]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
-    return words, np.searchsorted(cuts, bounds)
+    is_cut[spaces[~after_wide_space]] = True
+    return is_cut
+
+
+def _flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the offsets at which they start and the last one ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, count=len(values) + 1, offset=8 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _pieces(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``content`` between each two offsets, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, content))])
