@@ -13,7 +13,7 @@ from tallyweave.functions.days import shift_day, utc_day
 from tallyweave.operators.followers import pair_counts, parse_sequences, relative_frequencies
 from tallyweave.operators.grouping import sum_by
 from tallyweave.operators.words import tokenize
-from tallyweave.sources.store import Store, Table, distinct_days
+from tallyweave.sources.store import Store, Table, distinct_values
 
 ROLLING_DAYS = 7
 
@@ -24,7 +24,9 @@ def _add_word_spans(rows: DataFrame) -> DataFrame:
     )
 
 
-WORD_SPANS = Table("word_counts", "word string, n bigint, first_day date, last_day date", combine=_add_word_spans)
+WORD_SPANS = Table(
+    "word_counts", "word string, n bigint, first_day date, last_day date", bucket_by=("word",), combine=_add_word_spans
+)
 DAILY_PAIR_COUNTS = Table(
     "daily_pair_counts", "received_day date, u string, v string, n bigint", day_column="received_day"
 )
@@ -35,10 +37,10 @@ def load_word_counts(store: Store, lines: DataFrame) -> None:
     """Add the words of the load's new days to the stored counts, with the first and last day of each."""
     with store.transaction("the word count load"):
         loaded = set(store.progress.get("days", ()))
-        if new_days := set(distinct_days(lines, utc_day("received_at"))) - loaded:
+        if new_days := set(distinct_values(lines, utc_day("received_at"))) - loaded:
             words = tokenize(_of_days(lines, new_days))
             spans = words.selectExpr("word", "1 as n", "received_day as first_day", "received_day as last_day")
-            store.merge(WORD_SPANS, spans)
+            store.merge(WORD_SPANS, _add_word_spans(spans))
             store.progress["days"] = sorted(loaded | new_days)
 
 
@@ -50,7 +52,7 @@ def load_rolling_shares(store: Store, lines: DataFrame, span: int = ROLLING_DAYS
     """
     with store.transaction("the rolling share load"):
         loaded = set(store.progress.get("days", ()))
-        known = loaded.union(distinct_days(lines, utc_day("received_at")))
+        known = loaded.union(distinct_values(lines, utc_day("received_at")))
         latest = max(known, default="")
         current = {day for day in known if shift_day(day, span) > latest}
         if new_days := current - loaded:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyweave.functions.days import utc_day
 from tallyweave.sources.scratch import materialize
-from tallyweave.sources.store import Store, Table, distinct_days
+from tallyweave.sources.store import Store, Table, distinct_values
 
 SEEN_LINES = Table("seen_lines", "line_id bigint, received_day date", day_column="received_day")
 
@@ -20,7 +20,7 @@ def first_deliveries(store: Store, log: DataFrame, parsed: DataFrame) -> DataFra
     ``parsed`` is what the job needs of ``log``, with ``line_id`` and ``received_at``. Only that is shuffled.
     """
     received_day = utc_day("received_at")
-    days = distinct_days(log, received_day)
+    days = distinct_values(log, received_day)
     once = parsed.withColumn("received_day", received_day).dropDuplicates(["line_id"])
     fresh = materialize(once.join(store.read(SEEN_LINES, days), "line_id", "left_anti"))
     store.merge(SEEN_LINES, fresh, days)

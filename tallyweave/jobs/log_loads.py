@@ -10,7 +10,7 @@ from tallyweave.jobs.deliveries import first_deliveries
 from tallyweave.operators.access_log import parse_access_log, parse_requests, timed_lines
 from tallyweave.operators.grouping import sum_by
 from tallyweave.operators.hosts import size_states
-from tallyweave.sources.store import Store, Table, distinct_days
+from tallyweave.sources.store import Store, Table, distinct_values
 
 REQUESTS = Table(
     "requests",
@@ -46,4 +46,4 @@ def load_host_day_states(store: Store, log: DataFrame) -> None:
     )
     with store.transaction("the host and day load"):
         fresh = first_deliveries(store, log, responses)
-        store.merge(HOST_DAY_STATES, size_states(fresh, ["request_day"]), distinct_days(fresh, "request_day"))
+        store.merge(HOST_DAY_STATES, size_states(fresh, ["request_day"]), distinct_values(fresh, "request_day"))

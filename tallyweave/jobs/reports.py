@@ -1,6 +1,6 @@
 """Jobs that turn a folder of text files into a sorted, sharded ``key<TAB>value`` report.
 
-Each publishes the text table ``report`` in its output folder, together with any side tables. Keys and
+Each leaves its report's files directly in its output folder, and any side tables beneath. Keys and
 values can hold the report's own punctuation, so jobs with compound ones also publish them as a typed table.
 """
 
@@ -20,7 +20,7 @@ from tallyweave.sources.files import FileSystem
 from tallyweave.sources.store import Store, Table
 from tallyweave.sources.text_files import LINE_SCHEMA, read_batched_lines, read_lines
 
-REPORT = Table("report", LINE_SCHEMA, file_format="text")
+REPORT = Table("report", LINE_SCHEMA, file_format="text", at_top=True)
 REJECTED_LINES = Table("rejected_lines", "line string, raw string")
 BATCH_WORD_COUNTS = Table("batch_word_counts", "batch string, word string, n bigint")
 WORD_COUNTS = Table("word_counts", "word string, n bigint, n_batches bigint")

@@ -63,7 +63,7 @@ def with_report_line(result: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_number_report(lines: DataFrame, layout: Layout, value_type: str) -> DataFrame:
-    """Read the lines of a report with one key column and a numeric value. The key may hold tabs."""
+    """Replace a report's ``line`` by its one key column and its numeric value. The key may hold tabs."""
     value = F.substring_index("line", "\t", -1)
     key = F.left("line", F.length("line") - F.length(value) - 1)
-    return lines.select(key.alias(*layout.keys), value.cast(value_type).alias(layout.value))
+    return lines.select(key.alias(*layout.keys), value.cast(value_type).alias(layout.value), "*").drop("line")

@@ -22,12 +22,20 @@ MAX_GAP_SECONDS = 1_800
 def host_sessions(log: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """``(host, started_at, ended_at, n_lines, total)`` per visit. A redelivered line counts once."""
     lines = with_host_and_bytes(timed_lines(log)).select("line_id", "host", "requested_at", "bytes").distinct()
-    lines = lines.withColumn("slot", time_slot("requested_at", max_gap))
-    slots = _slots_in_visits(lines, max_gap, F.count("*").alias("n_lines"), F.sum("bytes").alias("total"))
-    return slots.groupBy("host", "started_at").agg(
-        F.max("last_at").alias("ended_at"),
-        F.sum("n_lines").alias("n_lines"),
-        F.zeroifnull(F.sum("total")).alias("total"),
+    return join_visits(partial_visits(lines, max_gap), max_gap)
+
+
+def partial_visits(lines: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+    """The lines of each host and slot, summed up as if they were a visit of their own."""
+    sums = F.count("*").alias("n_lines"), F.zeroifnull(F.sum("bytes")).alias("total")
+    return _slots(lines.withColumn("slot", time_slot("requested_at", max_gap)), *sums).drop("slot")
+
+
+def join_visits(visits: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Merge each host's visits that overlap or lie at most ``max_gap`` apart. The columns stay the same."""
+    joined = _with_visit_start(visits, max_gap).groupBy("host", F.col("visit_start").alias("started_at"))
+    return joined.agg(
+        F.max("ended_at").alias("ended_at"), F.sum("n_lines").alias("n_lines"), F.sum("total").alias("total")
     )
 
 
@@ -38,7 +46,7 @@ def page_views(log: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     )
     views = materialize(pages.where(F.col("page").startswith("/")).distinct())
     views = views.withColumn("slot", time_slot("requested_at", max_gap))
-    starts = _slots_in_visits(views, max_gap).select("host", "slot", "started_at")
+    starts = _with_visit_start(_slots(views), max_gap).selectExpr("host", "slot", "visit_start as started_at")
     return lookup(views, starts, ["host", "slot"]).drop("slot")
 
 
@@ -60,12 +68,15 @@ def entries_and_exits(views: DataFrame) -> DataFrame:
     return sum_by(ends.selectExpr(per_end), ["page"], ["n_entries", "n_exits", "n_bounces"])
 
 
-def _slots_in_visits(lines: DataFrame, max_gap: int, *aggregates: Column) -> DataFrame:
-    """One row per host and slot, with ``last_at``, the aggregates, and its visit's ``started_at``."""
-    slots = lines.groupBy("host", "slot").agg(
-        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), *aggregates
-    )
-    in_order = Window.partitionBy("host").orderBy("slot")
-    gap = F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_order))
-    marked = slots.withColumn("started_at", F.when(gap.isNull() | (gap > max_gap), F.col("first_at")))
-    return marked.withColumn("started_at", F.max("started_at").over(in_order))
+def _slots(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    span = F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at")
+    return lines.groupBy("host", "slot").agg(*span, *aggregates)
+
+
+def _with_visit_start(spans: DataFrame, max_gap: int) -> DataFrame:
+    """Add ``visit_start``: when the visit began that each span from ``started_at`` to ``ended_at`` is part of."""
+    in_order = Window.partitionBy("host").orderBy("started_at")
+    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_seconds("started_at") - F.unix_seconds(busy_until)
+    marked = spans.withColumn("visit_start", F.when(gap.isNull() | (gap > max_gap), F.col("started_at")))
+    return marked.withColumn("visit_start", F.max("visit_start").over(in_order))

@@ -19,7 +19,9 @@ LOADS = 3
 STREAM_BATCHES = 3
 
 
-def report_on(lines: DataFrame, job: str, output: str | None, daily_batches_of: str | None = None) -> Store:
+def report_on(
+    lines: DataFrame, job: str, output: str | None, daily_batches_of: str | None = None, shards: int | None = None
+) -> Store:
     """Export lines as text files and run a report job on them.
 
     With ``daily_batches_of``, each value of that column gets one sub-folder per UTC day of ``received_at``.
@@ -27,10 +29,10 @@ def report_on(lines: DataFrame, job: str, output: str | None, daily_batches_of:
     spark = lines.sparkSession
     folder = scratch_path(spark, "lines")
     if daily_batches_of:
-        write_batched_lines(lines, folder, [daily_batches_of, utc_day("received_at")], tasks_for(lines))
+        write_batched_lines(lines, folder, [daily_batches_of, utc_day("received_at")])
     else:
         write_lines(lines, folder)
-    return run_report(spark, job, folder, output or scratch_path(spark, "report"), tasks_for(lines))
+    return run_report(spark, job, folder, output or scratch_path(spark, "report"), shards or tasks_for(lines))
 
 
 def daily_loads(rows: DataFrame, loads: int = LOADS) -> list[DataFrame]:
@@ -46,15 +48,19 @@ def daily_loads(rows: DataFrame, loads: int = LOADS) -> list[DataFrame]:
     return [rows.where((received_at >= start) & (received_at < end)) for start, end in pairwise(bounds)]
 
 
-def stream_table(spark: SparkSession, tables: str, job: StreamJob, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables: str, job: StreamJob, batches: int = STREAM_BATCHES, in_order: bool = False
+) -> DataFrame:
     """Run a new stream over the whole of the job's input table in several batches, and return its result.
 
-    A table of enough files is read where it lies. Otherwise it is first copied into files, oldest rows first.
+    A table of enough files is read where it lies, unless it has to come ``in_order`` of ``received_at``. Otherwise
+    it is delivered in runs of days, oldest first, and the stream catches up with each.
     """
-    rows, folder = read_table(spark, tables, job.source), table_path(tables, job.source)
-    if len(rows.inputFiles()) < batches:
-        folder = scratch_path(spark, "arrivals")
-        for load in daily_loads(rows, batches) or [rows]:
-            load.repartition(tasks_for(rows)).write.mode("append").parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return catch_up(spark, job, folder, scratch_path(spark, "stream"), max(n_files // batches, 1))
+    rows, output = read_table(spark, tables, job.source), scratch_path(spark, "stream")
+    if not in_order and (n_files := len(rows.inputFiles())) >= batches:
+        return catch_up(spark, job, table_path(tables, job.source), output, n_files // batches)
+    arrivals = scratch_path(spark, "arrivals")
+    for load in daily_loads(rows, batches):
+        load.hint("rebalance").write.mode("append").parquet(arrivals)
+        catch_up(spark, job, arrivals, output)
+    return job.result(Store(spark, output))

@@ -15,7 +15,7 @@ CUSTOMER_SEQUENCES = Table(
     "customer_sequences",
     "customer_id bigint, n_items bigint, first_bought_at timestamp, last_bought_at timestamp, line string",
 )
-SEQUENCE_LINES = Table("sequence_lines", LINE_SCHEMA, file_format="text")
+SEQUENCE_LINES = Table("sequence_lines", LINE_SCHEMA, file_format="text", at_top=True)
 SKIPPED_EVENTS = Table("skipped_events", SCHEMAS["purchase_events"] + ", reason string")
 
 

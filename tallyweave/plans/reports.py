@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import reports
+from tallyweave.operators.holdout import split_latest_days
 from tallyweave.operators.reports import format_report, parse_number_report, with_report_line
 from tallyweave.plans.feeds import report_on
 from tallyweave.plans.logs import AVG_BYTES_BY_HOST_SQL
 from tallyweave.plans.sql_views import FOLLOWERS, ITEMS, LOG, MUTUAL, WORDS
 from tallyweave.plans.text import WORD_COUNT_SQL
+from tallyweave.sources.scratch import materialize, scratch_path
 from tallyweave.sources.tables import read_table
+from tallyweave.sources.text_files import LINE_SCHEMA
 
 
 def word_count_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -21,6 +24,20 @@ def word_count_report(spark: SparkSession, tables: str, output: str | None = Non
 WORD_COUNT_REPORT_SQL = WORD_COUNT_SQL
 
 
+def republish_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """What a plain text reader finds in one folder after each of two word count runs, the second with one more day."""
+    lines, folder = read_table(spark, tables, "text_lines"), output or scratch_path(spark, "report")
+    earlier, _ = split_latest_days(lines, "received_at", days=1)
+
+    def run(run_no: int, text: DataFrame, shards: int) -> DataFrame:
+        report_on(text, "word_count", folder, shards=shards)
+        found = spark.read.schema(LINE_SCHEMA).text(folder).select("line", "_metadata.file_name")
+        parsed = parse_number_report(found, reports.WORD_LAYOUT, "bigint")
+        return materialize(parsed.select(F.lit(run_no).alias("run_no"), "word", "n", "file_name"))
+
+    return run(1, earlier, shards=4).union(run(2, lines, shards=2))
+
+
 def word_count_merged_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Word counts merged from stored counts per source and day, with the number of those that had the word."""
     store = report_on(read_table(spark, tables, "text_lines"), "word_count_merged", output, "source")

@@ -17,7 +17,7 @@ from tallyweave.sources.tables import read_table
 DAILY_STRIPES = Table(
     "daily_stripes", "received_day date, u string, stripe map<string, bigint>", day_column="received_day"
 )
-PAIR_COUNT_SHARDS = Table("pair_counts", "u string, v string, n bigint, shard int")
+PAIR_COUNT_SHARDS = Table("pair_counts", "u string, v string, n bigint, shard int", at_top=True)
 
 
 def parse_sequences(spark: SparkSession, tables: str) -> DataFrame:

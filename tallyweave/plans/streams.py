@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.plans.feeds import stream_table
 from tallyweave.plans.friends import MUTUAL_FRIENDS_SQL
+from tallyweave.plans.logs import HOST_SESSIONS_SQL
 from tallyweave.plans.sequences import RELATIVE_FREQ_PAIRS_SQL
 from tallyweave.plans.sql_views import FOLLOWERS, LOG, PURCHASED_ITEMS, WORDS
 from tallyweave.streaming import friends, logs, purchases, words
@@ -70,6 +71,14 @@ FROM (SELECT host, unnest([slot, slot - INTERVAL 5 MINUTES]) AS window_start FRO
 GROUP BY host, window_start HAVING n >= 10"""
 
 
+def stream_host_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each host's visits, kept current although a late line can extend one or join two."""
+    return stream_table(spark, tables, logs.HOST_SESSIONS, in_order=True)
+
+
+STREAM_HOST_SESSIONS_SQL = HOST_SESSIONS_SQL
+
+
 def stream_relative_freq(spark: SparkSession, tables: str) -> DataFrame:
     """Pair counts and follower shares, kept current as purchase sequences arrive."""
     return stream_table(spark, tables, purchases.RELATIVE_FREQ)

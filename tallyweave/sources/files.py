@@ -1,8 +1,7 @@
 """File metadata and small files, on any file system that Spark is configured for."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -53,15 +52,12 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file a name that is still free."""
+        self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot create {target}: another run got there first")
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder with a random name inside ``parent``, and remove that folder afterwards."""
+    def temporary_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Make a new folder with a random name inside ``parent``. Returns it, and a function that removes it."""
         own_folder = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
         self._fs.mkdirs(own_folder)
-        try:
-            yield own_folder.toString()
-        finally:
-            self._fs.delete(own_folder, True)
+        return own_folder.toString(), lambda: self._fs.delete(own_folder, True)

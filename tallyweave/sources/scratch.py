@@ -6,7 +6,7 @@ lineage, outlives any executor, and tells Spark its true size when it chooses be
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -33,26 +33,47 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Frames built inside must not be used outside. Without a scope, intermediate results stay.
     """
     parent = application_folder(spark)
-    with FileSystem(spark, parent).temporary_folder(parent) as folder:
-        token = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(token)
+    folder, remove = FileSystem(spark, parent).temporary_folder(parent)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and return a frame that reads the stored result."""
+class LoopScratch:
+    """Scratch space for a loop that needs only its latest result, and so takes the same room after any step."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], object] = lambda: None
+
+    def materialize(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """As :func:`materialize_measured`. The frame from the call before must not be used afterwards."""
+        parent = _scope_folder.get() or application_folder(rows.sparkSession)
+        folder, remove = FileSystem(rows.sparkSession, parent).temporary_folder(parent)
+        result = materialize_measured(rows, f"{folder}/step", **aggregates)
+        self._remove_latest()
+        self._remove_latest = remove
+        return result
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, and return a frame that reads the stored result. A given ``path`` must be new."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = path or scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the named aggregates over them in the same pass."""
+    if not aggregates:
+        return materialize(rows, path), {}
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), path)
     return stored, observation.get
 
 

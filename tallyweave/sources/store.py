@@ -3,14 +3,15 @@
 Plain Parquet and text folders cannot be updated atomically. So every write goes to a new sub-folder, and
 a small commit file then names the sub-folders that make up each table::
 
-    output/commits/0000000002.json
-    output/word_counts/0000000002-9f1c03ab/part-00000-....parquet
+    output/_store/commits/0000000002.json
+    output/_store/word_counts/0000000002-9f1c03ab/part-00000-....parquet
 
 Readers follow the newest commit. A run that stops before its commit has changed nothing, and can simply
 be started again. Nothing is deleted here: ``superseded_folders`` tells a retention job what may go.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -21,50 +22,60 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweave.sources import top_files
 from tallyweave.sources.files import FileSystem
-from tallyweave.sources.scratch import scratch_path, scratch_scope
+from tallyweave.sources.scratch import materialize, scratch_path, scratch_scope
 from tallyweave.sources.tables import literal_table
 
-COMMITS = "commits"
-DAY_FOLDER = "utc_day"
-# A merge always rewrites stored folders up to this size.
-SMALL_FOLDER_BYTES = 256 * 2**20
+# Spark and Hadoop pass over names that start with an underscore.
+HOME = "_store"
+COMMITS = f"{HOME}/commits"
+# The size up to which a folder is cheap to rewrite. Buckets are kept below it, and appends are gathered up to it.
+FOLDER_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
+    """A stored table. Its files always hold its final rows, so any tool can read them.
 
-    ``day_column`` divides it into days that are read and replaced on their own. ``combine`` reduces rows
-    of the table's schema to one per key; it must give the same result in any order and grouping.
+    A table may be divided into *slots* that are read and replaced on their own: the ISO days of ``day_column``,
+    or hash buckets of ``bucket_by``, which become more as the table grows. ``combine`` reduces rows of the table's
+    schema to one per key; it must give the same result in any order, and never mix the rows of two slots.
+
+    With ``at_top`` the table is the job's main result, and its files lie directly in the output folder.
     """
 
     name: str
     schema: str
     day_column: str | None = None
+    bucket_by: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
+    at_top: bool = False
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of data files, relative to the store, and the ISO day it holds if the table has days."""
+    """A folder of data files, relative to the store's home, and the slot that it holds if the table is divided."""
 
     path: str
-    day: str | None = None
+    size: int
+    slot: str | None = None
+    n_buckets: int = 1
+    at_top: bool = False
 
 
 class Store:
     """The tables in ``folder``. Writes are seen by this object at once and by others after ``commit``.
 
     ``progress`` is committed with the tables; jobs record in it which input they have taken in.
-    One run at a time may write to a store.
+    One run at a time may write to a store. Wherever ``slots`` are taken, None stands for the whole table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, small_folder_bytes: int = SMALL_FOLDER_BYTES) -> None:
+    def __init__(self, spark: SparkSession, folder: str, folder_bytes: int = FOLDER_BYTES) -> None:
         self.spark = spark
         self.folder = folder
-        self._small_folder_bytes = small_folder_bytes
+        self._folder_bytes = folder_bytes
         self._files = FileSystem(spark, folder)
         commits = self._files.names(f"{folder}/{COMMITS}")
         latest = json.loads(self._files.read_text(f"{folder}/{COMMITS}/{commits[-1]}")) if commits else {}
@@ -80,59 +91,65 @@ class Store:
         """
         if self.progress.get("job", job) != job:
             raise ValueError(f"{self.folder} belongs to {self.progress['job']}, not to {job}")
-        before = dict(self._parts), dict(self.progress)
+        version, before = self.version, (dict(self._parts), dict(self.progress))
         with scratch_scope(self.spark):
             try:
                 yield
                 if (self._parts, self.progress) != before:
                     self.commit(job=job)
             except BaseException:
-                self._parts, self.progress = before
+                if self.version == version:
+                    self._parts, self.progress = before
                 raise
 
-    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given ISO days. A table never written is empty."""
-        parts = [part for part in self._parts_of(table) if days is None or part.day in days]
-        rows = self._scan(table, parts)
-        has_pending_merges = len(parts) > len({part.day for part in parts})
-        return table.combine(rows) if table.combine and has_pending_merges else rows
+    def slots_of(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The slots in which ``rows`` belong, until the next write. They need only the columns that decide it."""
+        slot = _slot(table, self._n_buckets(table))
+        return None if slot is None else distinct_values(rows, slot)
+
+    def stored_slots(self, table: Table) -> set[str]:
+        """The slots of a divided table that hold any rows."""
+        return {part.slot for part in self._parts_of(table)}
+
+    def read(self, table: Table, slots: Collection[str] | None = None) -> DataFrame:
+        """The rows in the given slots. A table never written is empty."""
+        return self._scan(table, self._parts_of(table, slots))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
-        return self._write(table, rows, keep=self._parts_of(table))
+        return self._write(table, rows, replaced=[])
 
-    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
-        """Put rows in place of the table, or of only the given days of it, and return them as stored."""
-        keep = [] if days is None else [part for part in self._parts_of(table) if part.day not in days]
-        return self._write(table, rows, keep)
+    def replace(self, table: Table, rows: DataFrame, slots: Collection[str] | None = None) -> DataFrame:
+        """Put rows in place of those in the given slots, and return them as stored."""
+        return self._write(table, rows, replaced=self._parts_of(table, slots))
 
-    def retire(self, table: Table, days: Collection[str]) -> None:
-        """Take the given days out of the table."""
-        self._parts[table.name] = [part for part in self._parts_of(table) if part.day not in days]
+    def retire(self, table: Table, slots: Collection[str]) -> None:
+        """Take the given slots out of the table."""
+        self._parts[table.name] = [part for part in self._parts_of(table) if part.slot not in slots]
 
     def clear(self) -> None:
         """Start the next commit from no tables."""
         self._parts = {name: [] for name in self._parts}
 
-    def merge(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Combine rows into the table. ``days`` saves looking up which days they touch; others stay as they are.
+    def merge(self, table: Table, rows: DataFrame, slots: Collection[str] | None = None) -> None:
+        """Combine rows into the slots that they touch, and leave the others. ``slots`` saves finding those.
 
-        A large folder is rewritten only once the newer ones have reached half its size, and is combined
-        with them on reading until then. So a small load does not pay for rewriting a huge table.
+        Without ``combine`` the rows are only added, together with any small folders so that those do not pile up.
         """
-        if days is None:
-            days = distinct_days(rows, table.day_column) if table.day_column else [None]
-        parts = self._parts_of(table)
-        folded = [part for day in days for part in self._due_for_rewrite([p for p in parts if p.day == day])]
-        merged = _conform(rows, table).unionByName(self._scan(table, folded))
-        keep = [part for part in parts if part not in folded]
-        self._write(table, table.combine(merged) if table.combine else merged, keep)
+        rows = _conform(rows, table)
+        if slots is None and _slot(table, self._n_buckets(table)) is not None:
+            rows = materialize(rows)
+            slots = self.slots_of(table, rows)
+        touched = self._parts_of(table, slots)
+        replaced = touched if table.combine else self._worth_gathering(touched)
+        merged = rows.unionByName(self._scan(table, replaced))
+        self._write(table, table.combine(merged) if table.combine else merged, replaced)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and commit, for a last or only write outside a transaction. Returns the stored rows."""
-        stored = self.replace(table, rows)
+        self.replace(table, rows)
         self.commit()
-        return stored
+        return self.read(table)
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes since the last commit, together with the given progress marks."""
@@ -144,52 +161,89 @@ class Store:
         self._files.create(draft, json.dumps(content, indent=1).encode())
         self._files.rename(draft, f"{self.folder}/{COMMITS}/{version:010d}.json")
         self.version = version
+        for part in self._top_parts():
+            top_files.bring_to_top(self._files, self.folder, self._location(part))
+
+    def top_paths(self) -> list[str]:
+        """Paths that together hold exactly the main result, even if a run was stopped while putting it in place."""
+        return self._paths(self._top_parts())
 
     def current_folders(self) -> dict[str, list[str]]:
         """The folders that hold each table's files, for tools that read them directly."""
-        return {name: [self._location(part) for part in parts] for name, parts in self._parts.items() if parts}
+        return {
+            name: [self.folder if part.at_top else self._location(part) for part in parts]
+            for name, parts in self._parts.items()
+            if parts
+        }
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and unfinished writes, of which the tables use nothing any more."""
         in_use = {tuple(part.path.split("/")[:2]) for parts in self._parts.values() for part in parts}
         return [
-            f"{self.folder}/{table}/{name}"
+            f"{self.folder}/{HOME}/{table}/{name}"
             for table in self._parts
-            for name in self._files.names(f"{self.folder}/{table}")
+            for name in self._files.names(f"{self.folder}/{HOME}/{table}")
             if (table, name) not in in_use
         ]
 
-    def _parts_of(self, table: Table) -> list[Part]:
-        return self._parts.get(table.name, [])
+    def _parts_of(self, table: Table, slots: Collection[str] | None = None) -> list[Part]:
+        wanted = None if slots is None else set(slots)
+        return [part for part in self._parts.get(table.name, []) if wanted is None or part.slot in wanted]
+
+    def _top_parts(self) -> list[Part]:
+        return [part for parts in self._parts.values() for part in parts if part.at_top]
+
+    def _n_buckets(self, table: Table) -> int:
+        return next((part.n_buckets for part in self._parts_of(table)), 1)
 
     def _location(self, part: Part) -> str:
-        return f"{self.folder}/{part.path}"
+        return f"{self.folder}/{HOME}/{part.path}"
+
+    def _worth_gathering(self, parts: list[Part]) -> list[Part]:
+        """The folders that are small, or that the newer ones of their slot have reached half the size of."""
+        gathered, newer_bytes = [], dict.fromkeys((part.slot for part in parts), 0)
+        for part in reversed(parts):
+            if part.size <= max(self._folder_bytes, 2 * newer_bytes[part.slot]):
+                gathered.append(part)
+                newer_bytes[part.slot] += part.size
+        return gathered
 
-    def _due_for_rewrite(self, parts: list[Part]) -> list[Part]:
-        sizes = [self._files.size(self._location(part)) for part in parts]
-        for index, size in enumerate(sizes):
-            if size <= max(self._small_folder_bytes, 2 * sum(sizes[index + 1 :])):
-                return parts[index:]
-        return []
+    def _paths(self, parts: list[Part]) -> list[str]:
+        moved = (top_files.moved_up(self._files, self.folder, self._location(part)) for part in parts if part.at_top)
+        return [*map(self._location, parts), *filter(None, moved)]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], table.schema)
-        return self.spark.read.load([self._location(part) for part in parts], table.file_format, table.schema)
+        return self.spark.read.load(self._paths(parts), table.file_format, table.schema)
+
+    def _write(self, table: Table, rows: DataFrame, replaced: list[Part]) -> DataFrame:
+        replaced = set(replaced)
+        if table.at_top:
+            top_files.require_only_own_files(self._files, self.folder)
+            if not replaced.issuperset(self._top_parts()):
+                raise ValueError(f"{self.folder} already holds another main result than {table.name}")
+        written = self._save(table, _conform(rows, table), self._n_buckets(table))
+        parts = [part for part in self._parts_of(table) if part not in replaced] + written
+
+        full_buckets = sum(part.size for part in parts) / self._folder_bytes
+        if table.bucket_by and full_buckets > self._n_buckets(table):
+            parts = self._save(table, self._scan(table, parts), 2 * math.ceil(full_buckets))
+        self._parts[table.name] = parts
+        return self._scan(table, written)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[Part]) -> DataFrame:
+    def _save(self, table: Table, rows: DataFrame, n_buckets: int) -> list[Part]:
         path = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        location = f"{self.folder}/{path}"
-        rows = _conform(rows, table)
-        if table.day_column:
-            by_day = rows.withColumn(DAY_FOLDER, F.col(table.day_column)).hint("rebalance", DAY_FOLDER)
-            by_day.write.save(location, table.file_format, partitionBy=DAY_FOLDER)
-            written = [Part(f"{path}/{name}", name.partition("=")[2]) for name in self._files.names(location)]
-        else:
+        location = f"{self.folder}/{HOME}/{path}"
+        if (slot := _slot(table, n_buckets)) is None:
             rows.write.save(location, table.file_format)
-            written = [Part(path)]
-        self._parts[table.name] = keep + written
-        return self._scan(table, written)
+            return [Part(path, self._files.size(location), at_top=table.at_top)]
+        label = "utc_day" if table.day_column else "bucket"
+        rows.withColumn(label, slot).hint("rebalance", label).write.save(location, table.file_format, partitionBy=label)
+        return [
+            Part(f"{path}/{name}", self._files.size(f"{location}/{name}"), name.partition("=")[2], n_buckets)
+            for name in self._files.names(location)
+        ]
 
 
 def open_store(spark: SparkSession, folder: str | None) -> Store:
@@ -197,10 +251,18 @@ def open_store(spark: SparkSession, folder: str | None) -> Store:
     return Store(spark, folder or scratch_path(spark, "store"))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[str]:
-    """The sorted ISO days that a date column takes."""
-    days = rows.select(day).toDF("day").distinct().selectExpr("string(day)")
-    return sorted(day for (day,) in days.collect())
+def distinct_values(rows: DataFrame, column: Column | str) -> list[str]:
+    """The few values that a column of days or buckets takes, as sorted text."""
+    values = rows.select(column).toDF("value").distinct().selectExpr("string(value)")
+    return sorted(value for (value,) in values.collect())
+
+
+def _slot(table: Table, n_buckets: int) -> Column | None:
+    if table.day_column:
+        return F.col(table.day_column)
+    # As text, a key hashes alike whichever type of integer it comes in.
+    keys = (F.col(key).cast("string") for key in table.bucket_by)
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)) if n_buckets > 1 else None
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

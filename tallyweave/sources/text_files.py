@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.sources.store import Store
+
 LINE_SCHEMA = "line string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per line of a file, a glob pattern, or a folder and its sub-folders.
 
-    LF, CRLF and a lone CR each end a line. Compressed files are recognised by their extension.
+    LF, CRLF and a lone CR each end a line. Compressed files are recognised by their extension. Of a job's output
+    folder, exactly the text that it last committed is read.
     """
-    return spark.read.schema(LINE_SCHEMA).text(path, recursiveFileLookup=True)
+    return spark.read.schema(LINE_SCHEMA).text(Store(spark, path).top_paths() or path, recursiveFileLookup=True)
 
 
 def read_batched_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +31,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
-def write_batched_lines(lines: DataFrame, folder: str, batch_by: Sequence[Column | str], tasks: int) -> None:
+def write_batched_lines(lines: DataFrame, folder: str, batch_by: Sequence[Column | str]) -> None:
     """Export the ``line`` column to a new folder with one sub-folder per value of ``batch_by``.
 
-    Sub-folders are named by a digest, because Spark's own folder names confuse null with the empty
-    string and fail on long values. Even ranges give a small batch one file and split a large one.
+    Sub-folders are named by a hash, because Spark's own folder names confuse null with the empty string and fail
+    on long values. Rebalancing gives a small batch one file and splits a large one, without a pass to sample.
     """
-    batches = lines.select(F.md5(F.to_json(F.struct(*batch_by))).alias("batch"), "line")
-    batches.repartitionByRange(tasks, "batch", F.hash("line")).write.partitionBy("batch").text(folder)
+    batches = lines.select(F.xxhash64(*batch_by).alias("batch"), "line")
+    batches.hint("rebalance", "batch").write.partitionBy("batch").text(folder)

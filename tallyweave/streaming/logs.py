@@ -1,4 +1,4 @@
-"""Host means, hourly traffic and burst alerts from a stream of log lines.
+"""Host means, hourly traffic, burst alerts and visits from a stream of log lines.
 
 Lines come late and come twice. A watermark would drop the late ones, and which those are would depend on
 how the stream is batched. So the sums live in stored tables, where a line of any age can still be added.
@@ -16,7 +16,8 @@ from tallyweave.jobs.log_loads import REJECTED_LINES
 from tallyweave.operators.access_log import parse_access_log, rejected_log_lines, timed_lines, with_host_and_bytes
 from tallyweave.operators.grouping import count_by, sum_by
 from tallyweave.operators.hosts import size_states, with_mean
-from tallyweave.sources.store import Store, Table, distinct_days
+from tallyweave.operators.visits import join_visits, partial_visits
+from tallyweave.sources.store import Store, Table, distinct_values
 from tallyweave.streaming.runner import StreamJob
 
 LATE_AFTER = "2 hours"
@@ -25,7 +26,10 @@ BURST_SLIDE = "5 minutes"
 BURST_LINES = 10
 
 HOST_STATES = Table(
-    "host_states", "host string, total bigint, n bigint", combine=partial(sum_by, keys=["host"], values=["total", "n"])
+    "host_states",
+    "host string, total bigint, n bigint",
+    bucket_by=("host",),
+    combine=partial(sum_by, keys=["host"], values=["total", "n"]),
 )
 HOURLY_STATES = Table(
     "hourly_states",
@@ -42,6 +46,12 @@ WINDOW_COUNTS = Table(
     combine=partial(sum_by, keys=["window_day", "host", "window_start"]),
 )
 BURST_ALERTS = Table("burst_alerts", WINDOW_SCHEMA, day_column="window_day")
+SESSIONS = Table(
+    "sessions",
+    "host string, started_at timestamp, ended_at timestamp, n_lines bigint, total bigint",
+    bucket_by=("host",),
+    combine=join_visits,
+)
 
 
 def update_host_states(store: Store, log: DataFrame) -> None:
@@ -66,7 +76,7 @@ def update_hourly_traffic(store: Store, log: DataFrame) -> None:
         F.expr("count_if(not late) as n"),
         F.expr("count_if(late) as n_late"),
     )
-    store.merge(HOURLY_STATES, hourly, distinct_days(fresh, utc_day("requested_at")))
+    store.merge(HOURLY_STATES, hourly, distinct_values(fresh, utc_day("requested_at")))
     store.merge(LATE_LINES, fresh.where("late"))
 
 
@@ -76,11 +86,17 @@ def update_burst_alerts(store: Store, log: DataFrame) -> None:
     window_start = F.window("requested_at", BURST_WINDOW, BURST_SLIDE)["start"].alias("window_start")
     in_windows = first_deliveries(store, log, requests).select("host", window_start)
     in_windows = in_windows.withColumn("window_day", utc_day("window_start"))
-    days = distinct_days(in_windows, "window_day")
+    days = distinct_values(in_windows, "window_day")
     store.merge(WINDOW_COUNTS, count_by(in_windows, ["window_day", "host", "window_start"]), days)
     store.replace(BURST_ALERTS, store.read(WINDOW_COUNTS, days).where(F.col("n") >= BURST_LINES), days)
 
 
+def update_sessions(store: Store, log: DataFrame) -> None:
+    """Keep each host's visits. However late a line is, it may extend a stored visit or join two into one."""
+    lines = with_host_and_bytes(timed_lines(log)).select("line_id", "received_at", "host", "requested_at", "bytes")
+    store.merge(SESSIONS, partial_visits(first_deliveries(store, log, lines)))
+
+
 def _hourly_means(store: Store) -> DataFrame:
     return with_mean(store.read(HOURLY_STATES)).select("site", "hour_start", "n", "n_late", "avg_bytes")
 
@@ -88,3 +104,4 @@ def _hourly_means(store: Store) -> DataFrame:
 HOST_MEAN_BYTES = StreamJob("access_log", update_host_states, lambda store: with_mean(store.read(HOST_STATES)))
 HOURLY_TRAFFIC = StreamJob("access_log", update_hourly_traffic, _hourly_means)
 HOST_BURSTS = StreamJob("access_log", update_burst_alerts, lambda store: store.read(BURST_ALERTS).drop("window_day"))
+HOST_SESSIONS = StreamJob("access_log", update_sessions, lambda store: store.read(SESSIONS))

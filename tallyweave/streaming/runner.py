@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweave.sources.store import Store
+from tallyweave.sources.store import HOME, Store
 from tallyweave.sources.tables import SCHEMAS
 
 STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -21,14 +21,12 @@ STREAM_ID_PROPERTY = "sql.streaming.queryId"
 class StreamJob:
     """A stream of rows of the input table ``source``, of which ``apply`` takes each batch into a store.
 
-    ``aggregate``, if given, runs on the stream itself, and ``apply`` gets the rows that it has updated.
     ``result`` reads the current answer from the store.
     """
 
     source: str
     apply: Callable[[Store, DataFrame], None]
     result: Callable[[Store], DataFrame]
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
 
 
 def start_stream(
@@ -53,16 +51,11 @@ def start_stream(
             if batch_no > store.progress.get("batch_no", -1):
                 job.apply(store, batch)
                 store.progress["batch_no"] = batch_no
-            elif job.aggregate:
-                # The stream's own state still has to move past the batch.
-                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        (job.aggregate(rows) if job.aggregate else rows)
-        .writeStream.outputMode("update")
-        .foreachBatch(take_in)
-        .option("checkpointLocation", f"{output_folder}/stream_checkpoint")
+        rows.writeStream.foreachBatch(take_in)
+        .option("checkpointLocation", f"{output_folder}/{HOME}/stream_checkpoint")
         .trigger(**trigger)
         .start()
     )

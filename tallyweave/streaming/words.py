@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tallyweave.functions.days import shift_day, utc_day
 from tallyweave.operators.grouping import sum_by
 from tallyweave.operators.words import rising_words, tokenize, word_count
-from tallyweave.sources.store import Store, Table, distinct_days
+from tallyweave.sources.store import Store, Table, distinct_values
 from tallyweave.streaming.runner import StreamJob
 
 
-def _newest_counts(counts: DataFrame) -> DataFrame:
-    """Running counts only ever grow, so a word's greatest is its newest."""
-    return counts.groupBy("word").agg(F.max("n").alias("n"), F.max("last_seen_at").alias("last_seen_at"))
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.max("last_seen_at").alias("last_seen_at"))
 
 
-RUNNING_COUNTS = Table("word_counts", "word string, n bigint, last_seen_at timestamp", combine=_newest_counts)
+RUNNING_COUNTS = Table(
+    "word_counts", "word string, n bigint, last_seen_at timestamp", bucket_by=("word",), combine=_add_counts
+)
 DAILY_COUNTS = Table(
     "daily_word_counts",
     "received_day date, word string, n bigint",
@@ -31,25 +32,21 @@ RISING_WORDS = Table(
 )
 
 
-def count_words(lines: DataFrame) -> DataFrame:
-    """A streaming aggregation whose state is one count per word."""
-    return tokenize(lines).groupBy("word").agg(F.count("*").alias("n"), F.max("received_at").alias("last_seen_at"))
-
-
-def upsert_word_counts(store: Store, updated_counts: DataFrame) -> None:
+def update_word_counts(store: Store, lines: DataFrame) -> None:
     """Keep each word's running count, and when it was last seen."""
-    store.merge(RUNNING_COUNTS, updated_counts)
+    occurrences = tokenize(lines).selectExpr("word", "1 as n", "received_at as last_seen_at")
+    store.merge(RUNNING_COUNTS, _add_counts(occurrences))
 
 
 def update_rising_words(store: Store, lines: DataFrame) -> None:
     """Keep each day's fastest rising words. A batch changes the ranking of its days and of the days after."""
     lines = lines.withColumn("received_day", utc_day("received_at"))
-    touched = distinct_days(lines, "received_day")
+    touched = distinct_values(lines, "received_day")
     store.merge(DAILY_COUNTS, word_count(lines, ["received_day"]), touched)
     to_rank = {shift_day(day, later) for day in touched for later in (0, 1)}
     days_before = store.read(DAILY_COUNTS, {shift_day(day, -1) for day in to_rank})
     store.replace(RISING_WORDS, rising_words(store.read(DAILY_COUNTS, to_rank), days_before), to_rank)
 
 
-WORD_COUNT = StreamJob("text_lines", upsert_word_counts, lambda store: store.read(RUNNING_COUNTS), count_words)
+WORD_COUNT = StreamJob("text_lines", update_word_counts, lambda store: store.read(RUNNING_COUNTS))
 TRENDING_WORDS = StreamJob("text_lines", update_rising_words, lambda store: store.read(RISING_WORDS))

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -45,6 +46,20 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every frame that is written, whether to scratch space or to a store."""
+    plans, frame_type = [], type(SparkSession.active().range(0))
+    writer_of = frame_type.write.fget
+
+    def recording(rows: DataFrame) -> DataFrameWriter:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    with patch.object(frame_type, "write", property(recording)):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changed}

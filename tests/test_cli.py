@@ -1,6 +1,7 @@
 """The command line reaches each kind of job."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -27,10 +28,12 @@ def folder_of(table: str, printed: list[str]) -> str:
 
 def test_report_then_show(run, tmp_path):
     (tmp_path / "in.txt").write_text("b a b")
-    earlier = run("report", "word_count", tmp_path / "in.txt", tmp_path / "out", 2)
-    run("report", "word_count", tmp_path / "in.txt", tmp_path / "out")
+    run("report", "word_count", tmp_path / "in.txt", tmp_path / "out", 2)
+    printed = run("report", "word_count", tmp_path / "in.txt", tmp_path / "out")
+    assert folder_of("report", printed) == str(tmp_path / "out")
     assert run("show", tmp_path / "out")[1:] == ["a\t1", "b\t2"]
-    assert run("show", tmp_path / "out", "--superseded") == [folder_of("report", earlier)]
+    (earlier,) = run("show", tmp_path / "out", "--superseded")
+    assert sorted("".join(path.read_text() for path in Path(earlier).glob("part-*")).splitlines()) == ["a\t1", "b\t2"]
 
 
 def test_load(spark, run, small_tables, tmp_path):

@@ -1,17 +1,23 @@
 """The report jobs, from text files to text files."""
 
 import gzip
+from collections import Counter
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweave.jobs import reports
-from tallyweave.plans import sequences, text
+from tallyweave.plans import graph, purchases, sequences, text
+from tallyweave.plans.reports import republish_report
+from tallyweave.sources.files import FileSystem
 from tallyweave.sources.store import Store
 from tallyweave.sources.text_files import read_lines
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import column, request
+from tests.support.tables import column, records, request
 
 CORPUS = """\
 one six three
@@ -20,6 +26,7 @@ two six four six five
 three six four
 four five five six
 four five six"""
+WORD_REPORT = ["five\t5", "four\t4", "one\t1", "six\t6", "three\t3", "two\t2"]
 # Made-up requests from documentation addresses.
 LOG = "\n".join(
     [
@@ -52,8 +59,8 @@ E B C D"""
 
 
 def shards_of(store: Store) -> list[list[str]]:
-    (folder,) = store.current_folders()["report"]
-    return [path.read_text(encoding="utf-8").split("\n")[:-1] for path in sorted(Path(folder).glob("part-*"))]
+    """The lines of each file that a plain reader sees in the output folder."""
+    return [path.read_text(encoding="utf-8").split("\n")[:-1] for path in sorted(Path(store.folder).glob("[!_.]*"))]
 
 
 @pytest.fixture
@@ -72,7 +79,7 @@ def run(spark, tmp_path_factory, tmp_path):
 
 @pytest.mark.parametrize("job", ["word_count", "word_count_merged"])
 def test_word_count(run, job):
-    assert shards_of(run(job, CORPUS)) == [["five\t5", "four\t4", "one\t1", "six\t6", "three\t3", "two\t2"]]
+    assert shards_of(run(job, CORPUS)) == [WORD_REPORT]
 
 
 @pytest.mark.parametrize("job", ["host_mean_bytes", "host_mean_bytes_merged"])
@@ -145,6 +152,57 @@ def test_a_stopped_run_leaves_the_earlier_report_and_can_be_repeated(spark, run,
     assert shards_of(run("word_count", "new")) == [["new\t1"]]
 
 
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_a_run_stopped_while_its_files_move_is_never_mixed_with_the_one_before(spark, run, tmp_path, renames):
+    run("word_count", "old older oldest", shards=2)
+    rename, done = FileSystem.rename, count()
+
+    def rename_or_stop(files: FileSystem, source: str, target: str) -> None:
+        if next(done) == renames:
+            raise InterruptedError
+        rename(files, source, target)
+
+    with patch.object(FileSystem, "rename", rename_or_stop), pytest.raises(InterruptedError):
+        run("word_count", CORPUS, shards=9)
+    assert_rows(read_lines(spark, str(tmp_path)), zip(WORD_REPORT))
+    visible = [line for shard in shards_of(Store(spark, str(tmp_path))) for line in shard]
+    assert len({line.startswith("old") for line in visible}) <= 1
+    assert len(visible) == 3 or not (tmp_path / "_SUCCESS").exists()
+    assert shards_of(run("word_count", CORPUS)) == [WORD_REPORT]
+    assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_a_folder_with_other_files_is_refused_and_left_alone(run, tmp_path):
+    (tmp_path / "part-00000").write_text("not ours")
+    with pytest.raises(ValueError, match="no job of this library"):
+        run("word_count", CORPUS)
+    assert [path.name for path in tmp_path.iterdir()] == ["part-00000"]
+
+
+def test_a_republished_report_leaves_nothing_of_the_first(spark, odd_tables):
+    lines = records(odd_tables, "text_lines")
+    last_day = max(row["received_at"] for row in lines).date()
+    runs = {1: [row for row in lines if row["received_at"].date() < last_day], 2: lines}
+    counts = Counter((n, word) for n, rows in runs.items() for row in rows for word in brute_force.words(row["line"]))
+    found = republish_report(spark, odd_tables)
+    assert_rows(found.drop("file_name"), [(*key, n) for key, n in counts.items()])
+    n_files = dict(rows_of(found.groupBy("run_no").agg(F.count_distinct("file_name"))))
+    assert n_files[1] <= 4 and n_files[2] <= 2
+
+
+@pytest.mark.parametrize("query", [purchases.customer_sequences, graph.symmetric_friend_lists])
+def test_exported_lines_are_those_of_one_run_after_any_number(spark, odd_tables, tmp_path, stop_before_commit, query):
+    exported = str(tmp_path / "lines")
+    expected = rows_of(query(spark, odd_tables, exported).select("line"))
+    query(spark, odd_tables, exported)
+    with stop_before_commit():
+        query(spark, odd_tables, exported)
+    assert_rows(spark.read.text(exported), expected)
+    words = Counter(word for (line,) in expected for word in brute_force.words(line))
+    counted = reports.run_report(spark, "word_count", exported, str(tmp_path / "report"))
+    assert shards_of(counted) == [[f"{word}\t{n}" for word, n in sorted(words.items())]]
+
+
 @pytest.mark.parametrize(
     "job, source, target, shards, error, message",
     [

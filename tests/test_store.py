@@ -9,12 +9,12 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyweave.operators.grouping import sum_by
-from tallyweave.sources.scratch import materialize, scratch_path, scratch_scope
+from tallyweave.sources.scratch import LoopScratch, materialize, scratch_path, scratch_scope
 from tallyweave.sources.store import Store, Table
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
 
-COUNTS = Table("counts", "key string, n bigint", combine=partial(sum_by, keys=["key"]))
+COUNTS = Table("counts", "key string, n bigint", bucket_by=("key",), combine=partial(sum_by, keys=["key"]))
 DAILY = Table("daily", "day date, n bigint", day_column="day", combine=partial(sum_by, keys=["day"]))
 MONDAY, TUESDAY = date(2024, 2, 12), date(2024, 2, 13)
 
@@ -50,16 +50,26 @@ def test_a_merge_leaves_the_files_of_other_days_alone(spark, tmp_path):
     assert_rows(store.read(DAILY), [(MONDAY, 1), (TUESDAY, 7)])
 
 
-def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
-    store = Store(spark, str(tmp_path), small_folder_bytes=0)
+def test_small_loads_rewrite_only_their_buckets_and_the_files_hold_final_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path), folder_bytes=20_000)
     store.merge(COUNTS, spark.range(20_000).selectExpr("string(id) as key", "1 as n"))
-    (large,) = store.current_folders()["counts"]
-    for _ in range(6):
+    before = store.current_folders()["counts"]
+    for _ in range(3):
         store.merge(COUNTS, frame(spark, [("7", 1)], COUNTS.schema))
     folders = store.current_folders()["counts"]
-    assert folders[0] == large
-    assert len(folders) <= 3
-    assert_rows(store.read(COUNTS).where("n > 1"), [("7", 7)])
+    assert len(folders) == len(before) > 4
+    assert len(set(folders) - set(before)) == 1
+    assert_rows(spark.read.parquet(*folders), [(str(key), 4 if key == 7 else 1) for key in range(20_000)])
+
+
+def test_added_rows_gather_small_folders_and_leave_large_ones(spark, tmp_path):
+    store, log = Store(spark, str(tmp_path), folder_bytes=20_000), Table("log", "id bigint")
+    store.merge(log, spark.range(20_000))
+    (large,) = store.current_folders()["log"]
+    for _ in range(3):
+        store.merge(log, spark.range(1))
+    assert store.current_folders()["log"][:-1] == [large]
+    assert store.read(log).count() == 20_003
 
 
 def test_replaced_folders_are_listed_but_kept(spark, tmp_path):
@@ -82,6 +92,15 @@ def test_a_scope_removes_its_own_scratch_only(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_result(spark):
+    with scratch_scope(spark):
+        scratch, rows = LoopScratch(), spark.range(1)
+        for _ in range(4):
+            rows, _ = scratch.materialize(rows.selectExpr("id + 1 as id"))
+        assert len(list(Path(urlparse(scratch_path(spark, "any")).path).parent.iterdir())) == 1
+        assert_rows(rows, [(4,)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
