@@ -23,6 +23,7 @@ LOAD_JOBS = {
     "requests": (log_loads.load_requests, "access_log"),
     "host_day_states": (log_loads.load_host_day_states, "access_log"),
     "friend_lists": (friend_loads.load_friend_lists, "friend_lists"),
+    "friend_list_history": (friend_loads.load_list_history, "friend_lists"),
     "mutual_friends": (friend_loads.refresh_mutual_friends, "friend_lists"),
 }
 STREAM_JOBS = {
@@ -31,6 +32,7 @@ STREAM_JOBS = {
     "host_mean_bytes": logs.HOST_MEAN_BYTES,
     "hourly_traffic": logs.HOURLY_TRAFFIC,
     "host_bursts": logs.HOST_BURSTS,
+    "host_sessions": logs.HOST_SESSIONS,
     "relative_freq": purchases.RELATIVE_FREQ,
     "customer_pair_counts": purchases.CUSTOMER_PAIR_COUNTS,
     "mutual_friends": friends.MUTUAL_FRIENDS,

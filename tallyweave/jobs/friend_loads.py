@@ -1,12 +1,20 @@
 """Incremental loads of friend lists, where a person's newest list replaces their older ones.
 
-The newest list wins whenever it arrives, so loads may come in any order and any number of times.
+A list takes its place by when it was received, so loads may come in any order and any number of times.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.friend_lists import as_sets, friend_edges, latest_lists, parse_adjacency
+from tallyweave.operators.friend_lists import (
+    as_sets,
+    friend_edges,
+    latest_lists,
+    list_versions,
+    listing_periods,
+    parse_adjacency,
+)
+from tallyweave.operators.grouping import lookup
 from tallyweave.operators.intersections import mutual_friends
 from tallyweave.sources.scratch import materialize, materialize_counted
 from tallyweave.sources.store import Store, Table
@@ -14,12 +22,19 @@ from tallyweave.sources.store import Store, Table
 CURRENT_LISTS = Table(
     "current_lists",
     "person string, line_id bigint, received_at timestamp, friends array<string>",
+    bucket_by=("person",),
     combine=latest_lists,
 )
-CURRENT_MUTUAL_FRIENDS = Table("mutual_friends", "a string, b string, mutual array<string>")
+CURRENT_MUTUAL_FRIENDS = Table("mutual_friends", "a string, b string, mutual array<string>", bucket_by=("a", "b"))
 LATEST_CHANGES = Table(
     "latest_changes", "a string, b string, change_type string, old_mutual array<string>, new_mutual array<string>"
 )
+LIST_VERSIONS = Table("list_versions", CURRENT_LISTS.schema, bucket_by=("person",), combine=list_versions)
+LISTING_PERIODS = Table(
+    "listing_periods", "person string, friend string, valid_from timestamp, valid_to timestamp", bucket_by=("person",)
+)
+# How many of its latest loads the refresh recognises when they come again.
+REMEMBERED_LOADS = 100
 
 
 def load_friend_lists(store: Store, lines: DataFrame) -> None:
@@ -28,33 +43,59 @@ def load_friend_lists(store: Store, lines: DataFrame) -> None:
         store.merge(CURRENT_LISTS, as_sets(parse_adjacency(lines)))
 
 
+def load_list_history(store: Store, lines: DataFrame) -> None:
+    """Keep who listed whom from when until when. A late list corrects the periods around it.
+
+    Only the periods of the load's own people are worked out anew, from their stored versions.
+    """
+    arrived = as_sets(parse_adjacency(lines))
+    with store.transaction("the friend list history"):
+        people = materialize(arrived.select("person").distinct())
+        store.merge(LIST_VERSIONS, arrived)
+        versions = store.read(LIST_VERSIONS, store.slots_of(LIST_VERSIONS, people))
+        periods = listing_periods(lookup(versions, people, ["person"], "left_semi"))
+        slots = store.slots_of(LISTING_PERIODS, people)
+        others = lookup(store.read(LISTING_PERIODS, slots), people, ["person"], "left_anti")
+        store.replace(LISTING_PERIODS, others.unionByName(periods), slots)
+
+
 def refresh_mutual_friends(store: Store, lines: DataFrame) -> None:
     """Bring the stored lists and their mutual friends up to date with a load.
 
     The first load computes all pairs. A later one recomputes only the pairs that a replaced or a new list
-    names, and leaves those that were added, removed or changed in ``LATEST_CHANGES``.
+    names, and leaves those that it added, removed or changed in ``LATEST_CHANGES``, even if there are none.
+    A load that comes again changes nothing, not even that table.
     """
     arrived = latest_lists(as_sets(parse_adjacency(lines)))
+    fingerprint = lines.selectExpr("string(sum(cast(xxhash64(line_id, received_at, line) as decimal(20))))").first()[0]
     with store.transaction("the mutual friends refresh"):
-        if store.version:
+        if fingerprint in (applied := store.progress.get("loads", [])):
+            return
+        if applied:
             _update_affected_pairs(store, arrived)
         else:
             store.replace(CURRENT_MUTUAL_FRIENDS, mutual_friends(store.replace(CURRENT_LISTS, arrived)))
+        store.progress["loads"] = [*applied, fingerprint][-REMEMBERED_LOADS:]
 
 
 def _update_affected_pairs(store: Store, arrived: DataFrame) -> None:
-    updates, n_updates = materialize_counted(_newer_than_stored(arrived, store.read(CURRENT_LISTS)))
+    known = store.read(CURRENT_LISTS, store.slots_of(CURRENT_LISTS, arrived))
+    updates, n_updates = materialize_counted(_newer_than_stored(arrived, known))
     if not n_updates:
+        store.replace(LATEST_CHANGES, store.read(LATEST_CHANGES).limit(0))
         return
     store.merge(CURRENT_LISTS, updates)
     old_or_new = updates.selectExpr("person", "array_union(friends, coalesce(old_friends, array())) as friends")
     affected = materialize(friend_edges(old_or_new).select("a", "b").distinct())
 
-    stored = store.read(CURRENT_MUTUAL_FRIENDS)
-    recomputed = mutual_friends(_lists_naming(affected, store.read(CURRENT_LISTS)), named="named")
-    changes = store.replace(LATEST_CHANGES, _differences(stored.join(affected, ["a", "b"], "left_semi"), recomputed))
+    before = store.read(CURRENT_MUTUAL_FRIENDS, store.slots_of(CURRENT_MUTUAL_FRIENDS, affected))
+    after = mutual_friends(_lists_naming(affected, store), named="named")
+    changes = store.replace(LATEST_CHANGES, _differences(before.join(affected, ["a", "b"], "left_semi"), after))
+
+    slots = store.slots_of(CURRENT_MUTUAL_FRIENDS, changes)
+    unchanged = store.read(CURRENT_MUTUAL_FRIENDS, slots).join(changes, ["a", "b"], "left_anti")
     upserts = changes.where("new_mutual is not null").selectExpr("a", "b", "new_mutual as mutual")
-    store.replace(CURRENT_MUTUAL_FRIENDS, stored.join(changes, ["a", "b"], "left_anti").unionByName(upserts))
+    store.replace(CURRENT_MUTUAL_FRIENDS, unchanged.unionByName(upserts), slots)
 
 
 def _newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -64,9 +105,10 @@ def _newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return arrived.join(old, "person", "left").where(is_newer)
 
 
-def _lists_naming(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists that name any of the pairs, with the entries that do so as ``named``."""
+def _lists_naming(pairs: DataFrame, store: Store) -> DataFrame:
+    """The current lists that name any of the pairs, with the entries that do so as ``named``."""
     ends = pairs.selectExpr("stack(2, a, b, b, a) as (person, friend)")
+    lists = store.read(CURRENT_LISTS, store.slots_of(CURRENT_LISTS, ends))
     lists = materialize(lists.join(ends.select("person").distinct(), "person", "left_semi"))
     entries = lists.select("person", F.explode("friends").alias("friend"))
     named = entries.join(ends, ["person", "friend"], "left_semi").groupBy("person")

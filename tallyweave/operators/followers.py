@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.text import fields
 from tallyweave.operators.grouping import count_by, lookup, tasks_for, top_per_group, with_group_total
 
-# A row is worked on in pieces of this many distinct items, so the pairs of a long sequence are spread over
-# many tasks and no piece yields more than this many pairs per item that it carries.
+# A sequence of more items than this is worked on in pieces, each with at least this many of its distinct items.
 ANCHORS_PER_PIECE = 64
 
 
@@ -25,17 +24,28 @@ def parse_sequences(lines: DataFrame, *, line: str = "line") -> DataFrame:
     return lines.withColumn("items", fields(F.coalesce(line, F.lit("")))).drop(line)
 
 
-def explode_anchors(sequences: DataFrame, carry: Sequence[str], anchors: Column | None = None) -> DataFrame:
-    """``(*carry, items, u)`` for each ``u`` of ``anchors``, by default the sequence's distinct items."""
+def explode_anchors(
+    sequences: DataFrame, carry: Sequence[str], anchors: Column | None = None, *, trim: bool = False
+) -> DataFrame:
+    """``(*carry, items, u)`` for each ``u`` of ``anchors``, by default the sequence's distinct items.
+
+    Short sequences stay where they are. The anchors of a long one are dealt out in pieces, at most one per task, so
+    that many tasks share its pairs. With ``trim``, a piece leaves behind the items before its first anchor, for
+    which the anchors must be in the order of their first occurrence.
+    """
+    tasks = tasks_for(sequences)
     anchors = F.array_distinct("items") if anchors is None else anchors
-    starts = F.expr(f"sequence(1, greatest(size(anchors), 1), {ANCHORS_PER_PIECE})")
+    anchored = sequences.select(*carry, "items", anchors.alias("anchors"))
+    is_long = F.size("items") > ANCHORS_PER_PIECE
+    carried = "slice(items, int(nvl(array_position(items, anchors[start - 1]), 1)), size(items))" if trim else "items"
     pieces = (
-        sequences.select(*carry, "items", anchors.alias("anchors"))
-        .withColumn("start", F.explode(starts))
-        .select(*carry, "items", F.slice("anchors", "start", ANCHORS_PER_PIECE).alias("anchors"))
-        .repartition(tasks_for(sequences))
+        anchored.where(is_long & (F.size("anchors") > 0))
+        .withColumn("step", F.expr(f"int(greatest(ceil(size(anchors) / {tasks}), {ANCHORS_PER_PIECE}))"))
+        .withColumn("start", F.expr("explode(sequence(1, size(anchors), step))"))
+        .select(*carry, F.expr(carried).alias("items"), F.slice("anchors", "start", "step").alias("anchors"))
     )
-    return pieces.select(*carry, "items", F.explode_outer("anchors").alias("u")).where("u is not null")
+    spread = anchored.where(~is_long).union(pieces.repartition(tasks))
+    return spread.select(*carry, "items", F.explode_outer("anchors").alias("u")).where("u is not null")
 
 
 def after_first(items: str, u: str) -> Column:
@@ -45,7 +55,7 @@ def after_first(items: str, u: str) -> Column:
 
 def later_items(sequences: DataFrame, by: Sequence[str] = (), anchors: Column | None = None) -> DataFrame:
     """``(*by, u, v)`` for every item ``v`` after the first ``u`` of a sequence, further ``u`` included."""
-    anchored = explode_anchors(sequences, by, anchors)
+    anchored = explode_anchors(sequences, by, anchors, trim=anchors is None)
     return anchored.select(*by, "u", F.explode(after_first("items", "u")).alias("v"))
 
 

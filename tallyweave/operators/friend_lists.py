@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyweave.functions.pairs import ordered_pair
 from tallyweave.functions.text import fields
 from tallyweave.operators.grouping import top_per_group
+from tallyweave.operators.ordering import number_rows
+from tallyweave.sources.scratch import materialize
 
 
 def parse_adjacency(lines: DataFrame, *, line: str = "line") -> DataFrame:
@@ -34,6 +36,30 @@ def latest_lists(lists: DataFrame) -> DataFrame:
     return top_per_group(lists, ["person"], [F.desc("received_at"), F.desc("line_id")], 1).drop("place")
 
 
+def list_versions(lists: DataFrame) -> DataFrame:
+    """One list per person and ``received_at``: of those that tie, the one with the greatest ``line_id``."""
+    return top_per_group(lists, ["person", "received_at"], [F.desc("line_id")], 1).drop("place")
+
+
+def listing_periods(versions: DataFrame) -> DataFrame:
+    """``(person, friend, valid_from, valid_to)`` for each run of a person's versions that list the friend.
+
+    ``valid_to`` is when the first version without the friend was received, and null if there is none yet. A friend
+    is added and dropped by turns, so each two changes make a period. No step gives one task all of a person's rows.
+    """
+    numbered = number_rows(versions, keys=["person"], order=["received_at"], name="version_no")
+    previous = numbered.selectExpr("person", "version_no + 1 as version_no", "friends as before")
+    compared = numbered.join(previous, ["person", "version_no"], "left")
+    changed = "nvl2(before, concat(array_except(friends, before), array_except(before, friends)), friends)"
+    changes = compared.selectExpr("person", f"explode(array_distinct({changed})) as friend", "received_at")
+    changes = number_rows(materialize(changes), keys=["person", "friend"], order=["received_at"], name="change_no")
+    periods = changes.groupBy("person", "friend", F.expr("(change_no + 1) div 2 as period_no")).agg(
+        F.min("received_at").alias("valid_from"),
+        F.expr("max(received_at) filter (where change_no % 2 = 0) as valid_to"),
+    )
+    return periods.drop("period_no")
+
+
 def audit_lists(lists: DataFrame) -> DataFrame:
     """One row per name, with the counts that show missing, repeated, one-sided and self-naming entries."""
     own_lines = lists.groupBy("person").agg(

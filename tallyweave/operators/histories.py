@@ -7,9 +7,11 @@ ones are counted in chunks, at a cost that grows with their length plus the pair
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.functions.arrays import count_below
+from tallyweave.functions.evaluation import once_per_row
 from tallyweave.operators.followers import follower_pairs
 from tallyweave.operators.grouping import count_by, spread_join, sum_by
 from tallyweave.operators.ordering import CHUNK_SIZE, collect_in_order, running_totals
@@ -40,6 +42,29 @@ def history_pairs(
     return pairs.unionByName(within_chunks.withColumn("n", F.lit(1))).unionByName(_pairs_across_chunks(chunks, history))
 
 
+def pairs_in_ranges(
+    ranges: DataFrame, events: DataFrame, *, history: Sequence[str], chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """``(u, v, n)``: partial counts of the events of other items ``v`` that lie in the range of each item ``u``.
+
+    ``events`` is ``(*history, item, position)`` and should be materialized. ``ranges`` is ``(*history, item, after,
+    before)``, where a null ``before`` leaves the range open. A range meets each item's positions as sorted arrays,
+    not one by one.
+    """
+    keys = [*history, "item"]
+    runs, chunks = collect_in_order(events, "position", keys=keys, order=["position"], chunk_size=chunk_size)
+    if chunks is not None:
+        runs = runs.unionByName(chunks.drop("chunk"))
+    met = spread_join(ranges.withColumnRenamed("item", "u"), runs.withColumnRenamed("item", "v"), history, ["u"])
+
+    def count_before(bound: str) -> Column:
+        none_or_all = F.when(F.col(bound) < F.col("items")[0], 0).when(F.isnull(bound), F.size("items"))
+        return none_or_all.otherwise(count_below(F.col("items"), F.col(bound), chunk_size))
+
+    in_range = once_per_row(count_before("before") - count_before("after"))
+    return met.where("u <> v").select("u", "v", in_range.alias("n")).where("n > 0")
+
+
 def _mark_debuts(chunks: DataFrame, history: Sequence[str]) -> DataFrame:
     """Add ``debuts``, the items that the history has not had before this chunk, null if there are none.
 

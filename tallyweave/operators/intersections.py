@@ -4,9 +4,9 @@ A list *names* the pair of its person and each of its entries, and a pair's mutu
 intersection of all lists that name it. So a pair listed from one side only gets that whole list, a person
 who lists themselves gives the pair ``(a, a)``, and several lists of one person are never united.
 
-The direct way sends a copy of a list to every pair it names, which is quadratic for a hub. Only *light*
-lists travel like that. *Heavy* ones, which are very long or come from a person with very many, are looked
-up instead: a pair then costs the length of its shortest list.
+The direct way sends a copy of a list to every pair it names, which is quadratic in its length. Only *light*
+lists travel like that, and only as long as the copies come to a small multiple of the input. *Heavy* ones, which
+are longer or come from a person with very many, are looked up instead: a pair then costs its shortest list.
 """
 
 from functools import reduce
@@ -15,12 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.pairs import ordered_pair
+from tallyweave.operators.followers import explode_anchors
 from tallyweave.operators.grouping import count_by, lookup, spread_join
 from tallyweave.sources.scratch import materialize, materialize_measured
 
 # Together these bound what one pair collects: two people's light lists.
 MAX_LIGHT_LENGTH = 1_024
 MAX_LIGHT_LISTS = 32
+# The copies of the light lists hold at most this many names per entry of all lists.
+MAX_COPIES_PER_ENTRY = 64
+# A list is scanned for a pair's candidates if it is at most this many times as long, and else probed name by name.
+MAX_SCAN_RATIO = 16
+
+PAIR_COLUMNS = ("a", "b", "n_lines", "mutual")
 
 
 def mutual_friends(
@@ -31,8 +38,10 @@ def mutual_friends(
     ``named`` may name an array column with some of each list's entries; only their pairs are computed.
     """
     light, heavy = split_lists(lists, named=named, max_length=max_length, max_lists=max_lists)
-    pairs = intersect_light_lists(light)
-    return pairs if heavy is None else apply_heavy_lists(pairs, heavy)
+    pairs = intersect_pairs(copy_to_pairs(light))
+    if heavy is None:
+        return pairs
+    return with_whole_lists(apply_heavy_lists(pairs, namings_of(heavy), heavy), heavy).select(*PAIR_COLUMNS)
 
 
 def split_lists(
@@ -40,7 +49,8 @@ def split_lists(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The light and the heavy lists as ``(person, friends, named, n_lines)``, with equal lists merged.
 
-    ``named`` is null where all entries count. The second frame is None if no list is heavy.
+    ``named`` is null where all entries count. Heavy lists also get a ``list_id`` from their content. The second
+    frame is None if there are none.
     """
     # Both arrays become shuffle keys. Sorted, they reach the same task again if an executor is lost.
     as_sets = lists.where("person is not null and friends is not null").select(
@@ -49,17 +59,27 @@ def split_lists(
         (F.sort_array(F.array_distinct(named)) if named else F.lit(None).cast("array<string>")).alias("named"),
     )
     prolific = count_by(lists, ["person"], "n_lists").where(F.col("n_lists") > max_lists)
-    distinct = lookup(count_by(as_sets, as_sets.columns, "n_lines"), prolific, ["person"], "left")
-    flagged = distinct.withColumn("heavy", F.expr(f"size(friends) > {max_length} or n_lists is not null"))
-    stored, found = materialize_measured(flagged.drop("n_lists"), heavy=F.count_if("heavy"))
-    light, heavy = stored.where("not heavy").drop("heavy"), stored.where("heavy").drop("heavy")
-    return light, heavy if found["heavy"] else None
+    limits = [max_length >> halvings for halvings in range(max_length.bit_length() + 1)]
+    copies = (f"sum(if(size(friends) <= {n}, bigint(size(friends)) * size(nvl(named, friends)), 0))" for n in limits)
+    stored, measured = materialize_measured(
+        lookup(count_by(as_sets, as_sets.columns, "n_lines"), prolific, ["person"], "left"),
+        affordable=F.array(*(F.expr(f"{names} <= {MAX_COPIES_PER_ENTRY} * sum(size(friends))") for names in copies)),
+        longest=F.zeroifnull(F.max(F.size("friends"))),
+        n_prolific=F.count("n_lists"),
+    )
+    limit = next((limit for limit, affordable in zip(limits, measured["affordable"]) if affordable), 0)
+    if measured["longest"] <= limit and not measured["n_prolific"]:
+        return stored.drop("n_lists"), None
+    is_heavy = F.expr(f"size(friends) > {limit} or n_lists is not null")
+    list_id = F.sha2(F.to_json(F.struct("person", "friends", "named")), 256).substr(1, 32)
+    heavy = materialize(stored.where(is_heavy).drop("n_lists").withColumn("list_id", list_id))
+    return stored.where(~is_heavy).drop("n_lists"), heavy
 
 
-def intersect_light_lists(light: DataFrame) -> DataFrame:
-    """``(a, b, n_lines, mutual)`` as far as the light lists tell."""
-    copies = light.withColumn("friend", _named_friend()).withColumnRenamed("friends", "mutual")
-    return intersect_pairs(copies.select(*ordered_pair("person", "friend"), "n_lines", "mutual"))
+def copy_to_pairs(light: DataFrame) -> DataFrame:
+    """``(a, b, n_lines, mutual)``: each list as the ``mutual`` of every pair that it names."""
+    entries = explode_anchors(light.withColumn("items", F.col("friends")), ["person", "n_lines"], _named_friends())
+    return entries.select(*ordered_pair("person", "u"), "n_lines", F.col("items").alias("mutual"))
 
 
 def intersect_pairs(pairs: DataFrame) -> DataFrame:
@@ -69,52 +89,72 @@ def intersect_pairs(pairs: DataFrame) -> DataFrame:
     return grouped.select("a", "b", "n_lines", F.expr(mutual).alias("mutual"))
 
 
-def apply_heavy_lists(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Narrow the pairs from light lists by the heavy lists, and add the pairs that only those name."""
-    heavy = materialize(heavy.withColumn("list_id", F.monotonically_increasing_id()))
-    sized = heavy.withColumn("length", F.size("friends")).withColumn("friend", _named_friend())
-    namings = sized.select(*ordered_pair("person", "friend"), "list_id", "length", "n_lines")
+def namings_of(heavy: DataFrame) -> DataFrame:
+    """``(a, b, list_id, length, n_lines)`` for each pair that a heavy list names."""
+    entries = heavy.withColumn("length", F.size("friends")).withColumn("friend", F.explode(_named_friends()))
+    return entries.select(*ordered_pair("person", "friend"), "list_id", "length", "n_lines")
+
+
+def apply_heavy_lists(pairs: DataFrame, namings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Narrow ``pairs`` by the heavy lists that name them, and add the pairs that only those name.
+
+    The result has ``(a, b, n_lines, mutual, list_id, length)``. A pair that one heavy list names and nothing else
+    points to that list with the last two, in place of ``mutual``; for all others they are null.
+    """
+    by_length = F.struct("length", "list_id")
     per_pair = namings.groupBy("a", "b").agg(
         F.count("*").alias("n_heavy"),
         F.sum("n_lines").alias("heavy_lines"),
-        F.min(F.struct("length", "list_id"))["list_id"].alias("shortest_id"),
+        F.min(by_length).alias("shortest"),
+        F.max(by_length).alias("longest"),
+    )
+    # A pair's candidates are what its light lists share, or else its shortest heavy list.
+    started = materialize(
+        pairs.join(per_pair, ["a", "b"], "full").selectExpr(
+            "a",
+            "b",
+            "zeroifnull(n_lines) + zeroifnull(heavy_lines) as n_lines",
+            "mutual",
+            "nvl2(mutual, null, shortest.list_id) as list_id",
+            "nvl2(mutual, null, shortest.length) as length",
+            "zeroifnull(n_heavy) - int(mutual is null) as n_unchecked",
+            "longest",
+        )
     )
-    pairs = materialize(pairs.join(per_pair, ["a", "b"], "full"))
-    started = materialize(_with_candidates(pairs.where("n_heavy is not null"), heavy))
-    unchecked = started.where("n_unchecked > 0")
-    checked = unchecked.drop("mutual").join(_on_all_lists(unchecked, namings, heavy), ["a", "b"], "left")
+    one_similar_list = F.expr(f"n_unchecked = 1 and longest.length <= {MAX_SCAN_RATIO}L * nvl(length, size(mutual))")
     finished = [
-        pairs.where("n_heavy is null"),
-        started.where("n_unchecked = 0"),
-        checked.withColumn("mutual", F.coalesce("mutual", F.array())),
+        started.where("n_unchecked = 0").drop("n_unchecked", "longest"),
+        _scan_longest(started.where(one_similar_list), heavy),
+        _probe_all(started.where("n_unchecked > 0").where(~one_similar_list), namings, heavy),
     ]
-    return reduce(DataFrame.union, (part.select("a", "b", "n_lines", "mutual") for part in finished))
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), finished)
 
 
-def _with_candidates(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Give each pair candidates as ``mutual``: what its light lists share, or else its shortest heavy list.
+def with_whole_lists(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Give the pairs that have a ``list_id`` that list as ``mutual``. Many tasks share the copying of a hub's."""
+    pointing = pairs.where("list_id is not null").drop("mutual")
+    filled = spread_join(pointing, heavy.selectExpr("list_id", "friends as mutual"), ["list_id"], salt_by=["a", "b"])
+    return pairs.where("list_id is null").unionByName(filled)
 
-    ``start_id`` is that heavy list, if one was taken, and ``n_unchecked`` the number of the others.
-    """
-    from_light = pairs.where("n_lines is not null").selectExpr(
-        "a", "b", "n_lines + heavy_lines as n_lines", "n_heavy as n_unchecked", "bigint(null) as start_id", "mutual"
-    )
-    only_heavy = pairs.where("n_lines is null").selectExpr(
-        "a", "b", "heavy_lines as n_lines", "n_heavy - 1 as n_unchecked", "shortest_id as start_id"
-    )
-    starts = heavy.selectExpr("list_id as start_id", "friends as mutual")
-    return from_light.unionByName(spread_join(only_heavy, starts, ["start_id"], salt_by=["a", "b"]))
 
+def _scan_longest(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Send each pair's candidates to its one unchecked list, which stays where it is."""
+    candidates = with_whole_lists(pairs, heavy).select(*PAIR_COLUMNS, "longest.list_id")
+    met = lookup(candidates, heavy.select("list_id", "friends"), ["list_id"])
+    return met.withColumn("mutual", F.array_intersect("friends", "mutual")).select(*PAIR_COLUMNS)
 
-def _on_all_lists(pairs: DataFrame, namings: DataFrame, heavy: DataFrame) -> DataFrame:
-    """``(a, b, mutual)`` with the candidates that every unchecked list holds, if there are any."""
-    entries = heavy.select("list_id", F.explode("friends").alias("name"))
-    to_check = lookup(namings.select("a", "b", "list_id"), pairs, ["a", "b"]).where("not list_id <=> start_id")
+
+def _probe_all(pairs: DataFrame, namings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Keep the candidates that every unchecked list holds, by joining them to those lists' entries."""
+    candidates = with_whole_lists(pairs, heavy).selectExpr("a", "b", "n_unchecked", "mutual", "list_id as start_id")
+    to_check = lookup(namings.select("a", "b", "list_id"), candidates, ["a", "b"]).where("not list_id <=> start_id")
     probes = to_check.select("a", "b", "n_unchecked", "list_id", F.explode("mutual").alias("name"))
+    entries = heavy.select("list_id", F.explode("friends").alias("name"))
     found = count_by(probes.join(entries, ["list_id", "name"], "left_semi"), ["a", "b", "n_unchecked", "name"])
-    everywhere = found.where("n = n_unchecked")
-    return everywhere.groupBy("a", "b").agg(F.sort_array(F.collect_list("name")).alias("mutual"))
+    shared = found.where("n = n_unchecked").groupBy("a", "b").agg(F.sort_array(F.collect_list("name")).alias("mutual"))
+    checked = pairs.select("a", "b", "n_lines").join(shared, ["a", "b"], "left")
+    return checked.withColumn("mutual", F.coalesce("mutual", F.array()))
 
 
-def _named_friend() -> Column:
-    return F.explode(F.coalesce("named", "friends"))
+def _named_friends() -> Column:
+    return F.coalesce("named", "friends")

@@ -74,6 +74,27 @@ SELECT person, line_id, timezone('UTC', received_at) AS received_at, len(list_di
 FROM lists QUALIFY row_number() OVER (PARTITION BY person ORDER BY received_at DESC, line_id DESC) = 1"""
 
 
+def friend_list_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The stored periods in which each person listed each friend, after loads of which the oldest comes last."""
+    store, loads = open_store(spark, output), daily_loads(read_table(spark, tables, "friend_lists"))
+    for load in loads[1:] + loads[:1]:
+        friend_loads.load_list_history(store, load)
+    return store.read(friend_loads.LISTING_PERIODS)
+
+
+FRIEND_LIST_HISTORY_SQL = f"""WITH {LISTS},
+versions AS (
+    SELECT person, friends, timezone('UTC', received_at) AS since, row_number() OVER in_order AS version_no,
+           timezone('UTC', lead(received_at) OVER in_order) AS until
+    FROM (FROM lists QUALIFY row_number() OVER (PARTITION BY person, received_at ORDER BY line_id DESC) = 1)
+    WINDOW in_order AS (PARTITION BY person ORDER BY received_at)),
+runs AS (
+    SELECT *, version_no - row_number() OVER (PARTITION BY person, friend ORDER BY version_no) AS run
+    FROM (SELECT *, unnest(list_distinct(friends)) AS friend FROM versions))
+SELECT person, friend, min(since) AS valid_from, last(until ORDER BY version_no) AS valid_to
+FROM runs GROUP BY person, friend, run"""
+
+
 def mutual_friends_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The pairs that the latest day's lists add to, remove from or change in the stored mutual friends."""
     store = open_store(spark, output)

@@ -1,32 +1,71 @@
 """Mutual friends from a stream of friend lists, where every further list only narrows a pair's set."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyweave.operators.friend_lists import parse_adjacency
-from tallyweave.operators.intersections import apply_heavy_lists, intersect_light_lists, intersect_pairs, split_lists
+from tallyweave.operators import intersections
+from tallyweave.operators.friend_lists import friend_edges, parse_adjacency
+from tallyweave.operators.grouping import sum_by
+from tallyweave.operators.intersections import MAX_LIGHT_LENGTH, PAIR_COLUMNS, split_lists, with_whole_lists
+from tallyweave.sources.scratch import materialize, materialize_measured
 from tallyweave.sources.store import Store, Table
 from tallyweave.streaming.runner import StreamJob
 
-PAIRS = Table("pairs", "a string, b string, n_lines bigint, mutual array<string>", combine=intersect_pairs)
-HEAVY_LISTS = Table("heavy_lists", "person string, friends array<string>, named array<string>, n_lines bigint")
+PAIRS = Table(
+    "pairs",
+    "a string, b string, n_lines bigint, mutual array<string>, list_id string, length int",
+    bucket_by=("a", "b"),
+)
+HUB_LISTS = Table(
+    "hub_lists",
+    "list_id string, friends array<string>",
+    bucket_by=("list_id",),
+    combine=lambda lists: lists.dropDuplicates(["list_id"]),
+)
 
 
 def update_mutual_friends(store: Store, lines: DataFrame) -> None:
-    """Keep the intersection of the lists that name each pair.
+    """Keep one row per named pair, with the intersection of all lists that have named it so far.
 
-    A hub's list is stored once and applied on reading. Copying it to every pair whose other list has not
-    arrived yet would take the square of its length.
+    While a pair is named by nothing but a hub's list of over 1,024 names, that whole list is its set. Its row then
+    points to the list in ``HUB_LISTS`` by ``list_id``, since copies would take the square of the list's length.
     """
-    light, heavy = split_lists(parse_adjacency(lines))
-    store.merge(PAIRS, intersect_light_lists(light))
-    if heavy is not None:
-        store.merge(HEAVY_LISTS, heavy)
+    lists = parse_adjacency(lines)
+    named = materialize(friend_edges(lists).select("a", "b").distinct())
+    slots = store.slots_of(PAIRS, named)
+    stored = store.read(PAIRS, slots)
+    known, found = materialize_measured(stored.join(named, ["a", "b"], "left_semi"), pointers=F.count("list_id"))
+
+    light, heavy = split_lists(lists)
+    sets_so_far = known.where("list_id is null").select(*PAIR_COLUMNS)
+    updated = intersections.intersect_pairs(intersections.copy_to_pairs(light).union(sets_so_far))
+    if heavy is not None or found["pointers"]:
+        updated = _with_heavy_lists(store, updated, known.where("list_id is not null"), heavy)
+    others = stored.join(named, ["a", "b"], "left_anti")
+    store.replace(PAIRS, others.unionByName(updated, allowMissingColumns=True), slots)
 
 
 def current_mutual_friends(store: Store) -> DataFrame:
-    """``(a, b, n_lines, mutual)`` over all lists taken in so far."""
-    pairs, heavy = store.read(PAIRS), store.read(HEAVY_LISTS)
-    return pairs if heavy.isEmpty() else apply_heavy_lists(pairs, heavy)
+    """``(a, b, n_lines, mutual)``: the stored pairs, with the lists that some of them point to filled in."""
+    return with_whole_lists(store.read(PAIRS), store.read(HUB_LISTS)).select(*PAIR_COLUMNS)
+
+
+def _with_heavy_lists(store: Store, pairs: DataFrame, pointing: DataFrame, arrived: DataFrame | None) -> DataFrame:
+    """Apply the heavy lists of the batch, and the stored lists that its pairs have pointed to until now."""
+    namings = pointing.drop("mutual")
+    lists = store.read(HUB_LISTS, store.slots_of(HUB_LISTS, pointing))
+    lists = lists.join(pointing.select("list_id").distinct(), "list_id", "left_semi")
+    if arrived is not None:
+        namings = namings.unionByName(intersections.namings_of(arrived))
+        lists = HUB_LISTS.combine(lists.union(arrived.select("list_id", "friends")))
+        store.merge(HUB_LISTS, arrived.where(F.size("friends") > MAX_LIGHT_LENGTH))
+
+    lists = materialize(lists)
+    namings = sum_by(namings, ["a", "b", "list_id", "length"], ["n_lines"])
+    applied = materialize(intersections.apply_heavy_lists(pairs, namings, lists))
+    to_hub = F.zeroifnull("length") > MAX_LIGHT_LENGTH
+    filled = with_whole_lists(applied.where(~to_hub), lists).select(*PAIR_COLUMNS)
+    return applied.where(to_hub).unionByName(filled, allowMissingColumns=True)
 
 
 MUTUAL_FRIENDS = StreamJob("friend_lists", update_mutual_friends, current_mutual_friends)

@@ -3,22 +3,42 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyweave.functions.days import utc_day
 from tallyweave.operators.followers import pair_counts, parse_sequences, relative_frequencies
 from tallyweave.operators.grouping import lookup, sum_by
-from tallyweave.operators.histories import history_pairs
+from tallyweave.operators.histories import pairs_in_ranges
 from tallyweave.operators.purchases import PURCHASE_COLUMNS, PURCHASE_ORDER, clean_purchases
-from tallyweave.sources.scratch import materialize
+from tallyweave.sources.scratch import materialize, materialize_measured
 from tallyweave.sources.store import Store, Table
 from tallyweave.streaming.runner import StreamJob
 
-PAIR_COUNTS = Table("pair_counts", "u string, v string, n bigint", combine=partial(sum_by, keys=["u", "v"]))
+
+def _first_of_each_item(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("customer_id", "item").agg(F.min("position").alias("position"))
+
+
+PAIR_COUNTS = Table(
+    "pair_counts", "u string, v string, n bigint", bucket_by=("v",), combine=partial(sum_by, keys=["u", "v"])
+)
 PAIR_SHARES = Table(
     "pair_shares",
     "u string, v string, n bigint, rel_freq double",
+    bucket_by=("u",),
     combine=lambda rows: relative_frequencies(sum_by(rows, ["u", "v"])),
 )
-PURCHASES = Table("purchases", "customer_id bigint, bought_at timestamp, event_id bigint, item string")
+PURCHASES = Table(
+    "purchases",
+    "customer_id bigint, bought_at timestamp, event_id bigint, item string, bought_day date",
+    day_column="bought_day",
+)
+FIRST_PURCHASES = Table(
+    "first_purchases",
+    "customer_id bigint, item string, position struct<bought_at: timestamp, event_id: bigint, item: string>",
+    bucket_by=("customer_id",),
+    combine=_first_of_each_item,
+)
 
 
 def update_pair_shares(store: Store, lines: DataFrame) -> None:
@@ -30,20 +50,39 @@ def update_pair_shares(store: Store, lines: DataFrame) -> None:
 def update_customer_pair_counts(store: Store, events: DataFrame) -> None:
     """Keep follower counts over customers' whole histories, from purchases that come late or twice.
 
-    A late purchase can land anywhere in a history. So the histories that a batch touches are counted as
-    they were and as they are now, and the difference is added. They are kept as a table of purchases,
-    because per-key stream state would hold a shared account's whole history in one task.
+    An item is followed by all that comes after its first purchase, so counts only ever grow, in two ways. A new
+    purchase follows every item that was first bought before it. And where a late one moves an item's first
+    purchase, the item gains the known purchases in between. No history is counted again.
     """
-    arrived = clean_purchases(events)
-    customers = arrived.select("customer_id").distinct()
-    known = lookup(store.read(PURCHASES), customers, ["customer_id"], "left_semi")
-    either = known.selectExpr("*", "1 as times_known").unionByName(arrived.selectExpr("*", "0 as times_known"))
-    histories = materialize(sum_by(either, PURCHASE_COLUMNS, ["times_known"]))
-
-    versions = histories.selectExpr("*", "explode(if(times_known = 0, array(1), array(1, -1))) as sign")
-    pairs = history_pairs(versions, history=["customer_id", "sign"], order=PURCHASE_ORDER)
-    store.merge(PAIR_COUNTS, sum_by(pairs.selectExpr("u", "v", "sign * n as n"), ["u", "v"]).where("n <> 0"))
-    store.merge(PURCHASES, histories.where("times_known = 0"))
+    arrived = clean_purchases(events).withColumn("bought_day", utc_day("bought_at"))
+    days = store.slots_of(PURCHASES, arrived)
+    fresh = _positioned(materialize(arrived.join(store.read(PURCHASES, days), list(PURCHASE_COLUMNS), "left_anti")))
+
+    known = store.read(FIRST_PURCHASES, store.slots_of(FIRST_PURCHASES, fresh))
+    known = lookup(known, fresh.select("customer_id").distinct(), ["customer_id"], "left_semi")
+    either = known.withColumn("former", F.col("position")).unionByName(fresh, allowMissingColumns=True)
+    has_moved = F.expr("not position <=> former")
+    firsts, measured = materialize_measured(
+        either.groupBy("customer_id", "item").agg(F.min("position").alias("position"), F.min("former").alias("former")),
+        since=F.min(F.when(has_moved, utc_day("position.bought_at"))).cast("string"),
+    )
+
+    from_first_on = firsts.selectExpr("customer_id", "item", "position as after", "null as before")
+    gained = pairs_in_ranges(from_first_on, fresh, history=["customer_id"])
+    if later_days := [day for day in store.stored_slots(PURCHASES) if measured["since"] and day >= measured["since"]]:
+        gaps = firsts.where(has_moved).selectExpr("customer_id", "item", "position as after", "former as before")
+        earliest = gaps.groupBy("customer_id").agg(F.min("after").alias("earliest"))
+        overtaken = lookup(_positioned(store.read(PURCHASES, later_days)), earliest, ["customer_id"])
+        overtaken = materialize(overtaken.where("position > earliest"))
+        gained = gained.union(pairs_in_ranges(gaps, overtaken, history=["customer_id"]))
+
+    store.merge(PAIR_COUNTS, sum_by(gained, ["u", "v"]))
+    store.merge(FIRST_PURCHASES, firsts.where(has_moved))
+    store.merge(PURCHASES, fresh, days)
+
+
+def _positioned(purchases: DataFrame) -> DataFrame:
+    return purchases.withColumn("position", F.struct(*PURCHASE_ORDER))
 
 
 RELATIVE_FREQ = StreamJob("purchase_sequences", update_pair_shares, lambda store: store.read(PAIR_SHARES))

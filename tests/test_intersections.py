@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallyweave.operators.friend_lists import parse_adjacency
-from tallyweave.operators.intersections import mutual_friends
+from tallyweave.operators.intersections import mutual_friends, split_lists
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.tables import ODD_FRIENDS, frame, lines_frame
@@ -38,6 +38,16 @@ def test_irregular_lists(spark, lines, expected):
     assert_rows(mutual_friends(parse_adjacency(lines_frame(spark, lines))), expected)
 
 
+def test_many_long_lists_are_looked_up_not_copied(spark):
+    leaves = [f"leaf{n}" for n in range(1_500)]
+    heads = {f"head{n}": [*(f"head{m}" for m in range(40)), *random.Random(n).sample(leaves, 960)] for n in range(40)}
+    listing = {leaf: [head for head, names in heads.items() if leaf in names] for leaf in leaves}
+    lines = [" ".join([person, *names]) for person, names in (heads | listing).items()]
+    lists = parse_adjacency(lines_frame(spark, lines))
+    assert split_lists(lists)[1].count() == 40
+    assert_rows(mutual_friends(lists), brute_force.mutual_friends(lines))
+
+
 def test_nulls_name_no_pair(spark):
     lists = frame(spark, [(None, ["A"]), ("A", None), ("A", [None, "B"])], "person string, friends array<string>")
     assert_rows(mutual_friends(lists), [("A", "B", 1, ["B"])])

@@ -96,6 +96,35 @@ def test_a_refresh_reports_added_removed_and_changed_pairs(spark, tmp_path):
     assert_rows(changes, [("AB", "changed"), ("AC", "removed"), ("AD", "added"), ("XY", "removed")])
 
 
+def test_a_refresh_leaves_other_buckets_alone_and_a_day_without_changes_reports_none(spark, tmp_path):
+    store = Store(spark, str(tmp_path), folder_bytes=20_000)
+
+    def refresh(day: int, *lines: str | None) -> set[str]:
+        load = frame(spark, [(n, at(day), line) for n, line in enumerate(lines)], SCHEMAS["friend_lists"])
+        friend_loads.refresh_mutual_friends(store, load)
+        return set(store.current_folders()["mutual_friends"])
+
+    before, after = refresh(0, *(f"p{n} q{n}" for n in range(4_000))), refresh(1, "A B")
+    assert len(before) > 4 and len(after - before) == 1
+    assert store.read(friend_loads.LATEST_CHANGES).count() == 1
+    assert refresh(2, None) == after
+    assert store.read(friend_loads.LATEST_CHANGES).isEmpty()
+
+
+def test_list_history(load_roughly, odd_tables):
+    periods = load_roughly(friend_loads.load_list_history, "friend_lists").read(friend_loads.LISTING_PERIODS)
+    assert_matches_sql(periods, friends.FRIEND_LIST_HISTORY_SQL, odd_tables)
+
+
+def test_a_late_list_splits_a_period_and_a_tie_goes_to_the_greater_id(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for load in ([(1, at(0), "A B C"), (2, at(2), "A C B A")], [(4, at(1), "A C")], [(3, at(1), "A B")]):
+        friend_loads.load_list_history(store, frame(spark, load, SCHEMAS["friend_lists"]))
+    days = [at(day).replace(tzinfo=None) for day in range(3)]
+    expected = [("B", days[0], days[1]), ("B", days[2], None), ("C", days[0], None), ("A", days[2], None)]
+    assert_rows(store.read(friend_loads.LISTING_PERIODS).drop("person"), expected)
+
+
 def test_two_jobs_cannot_share_a_store(spark, tmp_path):
     log = frame(spark, [(1, None, at(0), request("h"))], SCHEMAS["access_log"])
     log_loads.load_requests(Store(spark, str(tmp_path)), log)

@@ -7,20 +7,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.cli import STREAM_JOBS
+from tallyweave.operators.histories import pairs_in_ranges
 from tallyweave.operators.intersections import split_lists
 from tallyweave.plans.catalog import sql_definition
 from tallyweave.plans.feeds import stream_table
 from tallyweave.plans.logs import REJECTED_LOG_LINES_SQL
 from tallyweave.sources.store import Store
 from tallyweave.sources.tables import SCHEMAS
-from tallyweave.streaming import friends, logs, words
+from tallyweave.streaming import friends, logs, purchases, words
 from tallyweave.streaming.runner import catch_up, start_stream
 from tests.support import brute_force
-from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.tables import at, column, frame, request
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.tables import at, column, frame, lines_frame, request
 
 
 def deal_into_files(tables: str, name: str, folder: Path, files: int) -> str:
@@ -105,6 +107,56 @@ def test_a_line_is_late_after_two_hours(spark, tmp_path):
 
 def test_lists_of_hubs_narrow_pairs_from_other_batches(spark, odd_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(friends, "split_lists", partial(split_lists, max_length=12))
+    monkeypatch.setattr(friends, "MAX_LIGHT_LENGTH", 15)
     arrivals = deal_into_files(odd_tables, "friend_lists", tmp_path / "in", 2)
     result = catch_up(spark, friends.MUTUAL_FRIENDS, arrivals, str(tmp_path / "out"), files_per_batch=1)
     assert_rows(result, brute_force.mutual_friends(column(odd_tables, "friend_lists")))
+
+
+def test_stored_pairs_are_right_after_each_batch_with_a_hub_and_a_prolific_person(spark, tmp_path):
+    hub = " ".join(["hub", *(f"f{n}" for n in range(1_025))])
+    batches = [["f0 hub f1 x", hub], [f"busy f2 hub f{n}" for n in range(33)], ["f3 hub f4 y"], [hub, "f2 busy f2 hub"]]
+    store, lines = Store(spark, str(tmp_path), folder_bytes=10_000), []
+    for batch in batches:
+        friends.update_mutual_friends(store, lines_frame(spark, batch))
+        lines += batch
+        pairs, lists = (rows_of(spark.read.parquet(*store.current_folders()[name])) for name in ("pairs", "hub_lists"))
+        stored = [(a, b, n_lines, dict(lists).get(list_id, mutual)) for a, b, n_lines, mutual, list_id, _ in pairs]
+        assert sorted(stored) == sorted(brute_force.mutual_friends(lines))
+        assert len(lists) == 1
+
+
+def test_stored_shares_are_final_in_a_table_of_many_buckets(spark, tmp_path):
+    store = Store(spark, str(tmp_path), folder_bytes=10_000)
+    for batch in (["A B", *(f"u{n} v{n}" for n in range(3_000))], ["A C"]):
+        purchases.update_pair_shares(store, lines_frame(spark, batch))
+    folders = store.current_folders()["pair_shares"]
+    assert len(folders) > 2
+    assert_rows(spark.read.parquet(*folders).where("u = 'A'"), [("A", "B", 1, 0.5), ("A", "C", 1, 0.5)])
+
+
+def test_one_more_purchase_does_not_recount_a_long_history(spark, tmp_path, monkeypatch):
+    def bought(seconds: DataFrame, item: str) -> DataFrame:
+        return seconds.selectExpr("id as event_id", "7L as customer_id", item, "timestamp_seconds(id) as bought_at")
+
+    def counting(ranges: DataFrame, events: DataFrame, **options) -> DataFrame:
+        looked_at.append(events.count())
+        return pairs_in_ranges(ranges, events, **options)
+
+    store, looked_at = Store(spark, str(tmp_path)), []
+    purchases.update_customer_pair_counts(store, bought(spark.range(100_000), "if(id % 2 = 0, 'A', 'B') as item"))
+    monkeypatch.setattr(purchases, "pairs_in_ranges", counting)
+    purchases.update_customer_pair_counts(store, bought(spark.range(100_000, 100_001), "'C' as item"))
+    purchases.update_customer_pair_counts(store, bought(spark.range(99_996, 99_997), "'C' as item"))
+    assert looked_at == [1, 0, 1, 4]
+    expected = [("A", "B", 50_000), ("B", "A", 49_999), ("A", "C", 2), ("B", "C", 2), ("C", "A", 1), ("C", "B", 2)]
+    assert_rows(store.read(purchases.PAIR_COUNTS), expected)
+
+
+def test_a_late_line_joins_two_visits(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for line_id, clock in enumerate(["10:00:00", "11:00:00", "11:30:01", "10:30:00"]):
+        line = (line_id, None, at(line_id), request("h", f"12/Feb/2024:{clock} +0000"))
+        logs.update_sessions(store, frame(spark, [line, line], SCHEMAS["access_log"]))
+    visits = store.read(logs.SESSIONS).selectExpr("bigint(ended_at) - bigint(started_at)", "n_lines", "total")
+    assert_rows(visits, [(3_600, 3, 300), (0, 1, 100)])
