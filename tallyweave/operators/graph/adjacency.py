@@ -1,13 +1,12 @@
-"""What the iterative graph jobs share: arcs laid out for repeated joins, and a checkpointed loop."""
+"""Arcs laid out for the repeated joins of the iterative graph jobs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.grouping import lookup, tasks_for
-from tallyweave.sources.scratch import materialize_measured
 
 # A node's arcs are packed into lanes of about this many, so a hub's lanes spread over the cluster.
 ARCS_PER_LANE = 2_048
@@ -39,28 +38,26 @@ def cached_adjacency(nodes: DataFrame, arcs: DataFrame, n_arcs: int) -> Iterator
         lanes.unpersist()
 
 
-def send(state: DataFrame, adjacency: DataFrame, active: str = "true") -> DataFrame:
-    """Copy the state of each ``active`` node along its arcs, adding ``target``, ``weight`` and ``own``.
+def send(state: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Copy the state of every node along its arcs, adding ``target``, ``weight`` and ``own``.
 
     Every node also gets one ``own`` row that targets itself. Grouping by target thus sees a node's old
     state with its messages, and a step reads the state only once. The state needs ``node`` and ``degree``.
     """
-    last_lane = f"if({active}, degree div {ARCS_PER_LANE}, 0)"
     to_itself = "if(lane = 0, array(struct(node as target, 0D as weight)), array())"
-    to_others = f"if(({active}) and arcs is not null, arcs, array())"
     return (
-        state.selectExpr("*", f"explode(sequence(0, {last_lane})) as lane")
-        .join(adjacency.hint("merge"), ["node", "lane"], "left")
-        .selectExpr("* except (lane, arcs)", f"inline(concat({to_itself}, {to_others}))")
+        _with_lanes(state, adjacency, "left")
+        .selectExpr("* except (lane, arcs)", f"inline(concat({to_itself}, coalesce(arcs, array())))")
         .selectExpr("*", "target = node as own")
     )
 
 
-def run_until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame], active: str) -> DataFrame:
-    """Repeat ``step`` until no row is ``active``. A step must leave a settled state as it is."""
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = step(state)
-        state, measured = materialize_measured(state, active=F.count_if(F.expr(active)))
-        if not measured["active"]:
-            return state
+def send_from(frontier: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Copy the rows of some nodes along their arcs, adding ``target``. Only those rows are shuffled."""
+    with_arcs = _with_lanes(frontier, adjacency, "inner")
+    return with_arcs.selectExpr("* except (lane, arcs)", "explode(arcs.target) as target")
+
+
+def _with_lanes(state: DataFrame, adjacency: DataFrame, how: str) -> DataFrame:
+    per_lane = state.selectExpr("*", f"explode(sequence(0, degree div {ARCS_PER_LANE})) as lane")
+    return per_lane.join(adjacency.hint("merge"), ["node", "lane"], how)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.pairs import ordered_pair
 from tallyweave.operators.graph.friendships import FriendGraph
+from tallyweave.operators.graph.triangles import list_triangles, triangle_sides
 from tallyweave.operators.grouping import lookup
-from tallyweave.sources.scratch import materialize, materialize_counted
+from tallyweave.sources.scratch import LoopScratch, materialize, materialize_counted
 
 
 def connected_components(graph: FriendGraph) -> DataFrame:
@@ -20,6 +21,22 @@ def connected_components(graph: FriendGraph) -> DataFrame:
     return lookup(members, components, ["root"]).drop("root")
 
 
+def personal_circles(graph: FriendGraph) -> DataFrame:
+    """``(person, friend, circle, circle_size)``: the components among each person's friends, named by their least.
+
+    A triangle links two of its corners in the eyes of the third. These links make one graph of ``(person, friend)``
+    nodes, whose components are found all at once, so that a hub's friends are spread like anyone else's.
+    """
+    sides = triangle_sides(list_triangles(graph))
+    links, n_links = materialize_counted(sides.selectExpr("array(opposite, a) as a", "array(opposite, b) as b"))
+    contractions, _ = contract_graph(links, n_links)
+    alone = graph.arcs.selectExpr("array(person, friend) as node", "array(person, friend) as leader")
+    followed = follow_leaders([alone, *contractions])
+    members = materialize(followed.selectExpr("node[0] as person", "node[1] as friend", "leader[1] as root"))
+    circles = members.groupBy("person", "root").agg(F.min("friend").alias("circle"), F.count("*").alias("circle_size"))
+    return lookup(members, circles, ["person", "root"]).drop("root")
+
+
 def contract_graph(edges: DataFrame, n_edges: int, until: int = 0) -> tuple[list[DataFrame], DataFrame]:
     """Contract the edges ``(a, b)`` until at most ``until`` are left.
 
@@ -27,11 +44,12 @@ def contract_graph(edges: DataFrame, n_edges: int, until: int = 0) -> tuple[list
     (Bögeholz et al., "In-database connected component analysis"), so even a long chain takes few steps, whereas
     spreading the least name would take one step per link.
     """
-    contractions = []
+    contractions, scratch = [], LoopScratch()
     while n_edges > until:
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges, n_edges = materialize_counted(_contract(edges, leaders))
+        edges, measured = scratch.materialize(_contract(edges, leaders), n=F.count("*"))
+        n_edges = measured["n"]
     return contractions, edges
 
 

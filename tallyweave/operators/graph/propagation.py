@@ -1,46 +1,46 @@
 """Distances, core numbers and communities, found by passing values between friends."""
 
 from contextlib import AbstractContextManager
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graph.adjacency import STEPS_PER_CHECKPOINT, cached_adjacency, run_until_settled, send
+from tallyweave.operators.graph.adjacency import STEPS_PER_CHECKPOINT, cached_adjacency, send, send_from
 from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.grouping import count_by, lookup
-from tallyweave.sources.scratch import materialize
-
-OWN_DEGREE = "max(degree) filter (where own) as degree"
+from tallyweave.operators.graph.waves import Wave, run_until_settled
+from tallyweave.operators.grouping import count_by, lookup, small_side
+from tallyweave.sources.scratch import LoopScratch, materialize_measured, scratch_path
 
 
 def degrees_of_separation(graph: FriendGraph, origin: str | None = None) -> DataFrame:
     """``(person, hops, via)``: the distance from ``origin``, and the least friend who is one hop nearer.
 
     The origin is by default the person with the most friends. Both values are null for the unreachable.
+
+    A friend of the people at one distance is new unless they are at that distance or the one before. So a step
+    needs those two levels only, and each level is written once.
     """
     if origin is None:
         best_connected = graph.people.orderBy(F.desc("n_friends"), "person").first()
         origin = best_connected and best_connected["person"]
-    is_origin = F.col("node").eqNullSafe(F.lit(origin))
-    start = _nodes(graph).withColumns(
-        {"hops": F.when(is_origin, 0).cast("bigint"), "via": F.lit(None).cast("string"), "frontier": is_origin}
-    )
-    received = [
-        F.expr(OWN_DEGREE),
-        F.expr("min(if(own, hops, hops + 1)) as hops"),
-        F.expr("count_if(own and hops is not null) = 0 and count(*) > 1 as frontier"),
-        F.expr("max(via) filter (where own) as via"),
-        F.expr("min(node) filter (where not own) as sender"),
-    ]
+    spark, nodes = graph.people.sparkSession, _nodes(graph)
+    levels = scratch_path(spark, "levels")
+    reached = nodes.where(F.col("node") == F.lit(origin)).selectExpr("node", "string(null) as via", "degree")
+    previous = reached.limit(0)
 
     with _adjacency(graph) as adjacency:
-
-        def widen(state: DataFrame) -> DataFrame:
-            reached = send(state, adjacency, active="frontier").groupBy("target").agg(*received)
-            via = "if(frontier, sender, via) as via"
-            return reached.selectExpr("target as node", "degree", "hops", via, "frontier")
-
-        return run_until_settled(start, widen, active="frontier").selectExpr("node as person", "hops", "via")
+        for hops in count():
+            frontier, measured = materialize_measured(reached, f"{levels}/hops={hops}", reach=F.sum("degree"))
+            if not measured["reach"]:
+                break
+            offers = send_from(frontier, adjacency).selectExpr("target as node", "node as via")
+            seen = frontier.union(previous).selectExpr("node", "string(null) as via")
+            least = offers.union(seen).groupBy("node").agg(F.expr("if(every(via is not null), min(via), null) as via"))
+            new = small_side(least.where("via is not null"), measured["reach"])
+            previous, reached = frontier, new.join(nodes, "node")
+    found = spark.read.schema("node string, via string, hops bigint").parquet(levels)
+    return nodes.join(found, "node", "left").selectExpr("node as person", "hops", "via")
 
 
 def core_numbers(graph: FriendGraph) -> DataFrame:
@@ -50,36 +50,32 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     which k friends have a bound of at least k (Montresor et al., "Distributed k-core decomposition").
     A person keeps only a tally of their friends per bound, and hears only from those whose bound fell.
     """
-    fell = "not core <=> previous"
     start = _nodes(graph).selectExpr(
         "*", "degree as core", "bigint(null) as previous", "array(struct(0L as bound, 0L as n)) as tally"
     )
-    entries = """
-        inline(case
-            when own then tally
-            when previous is null then array(struct(core as bound, 1L as n))
-            else array(struct(core as bound, 1L as n), struct(previous as bound, -1L as n))
-        end)
-    """
-    # Bounds above a person's own are all the same to them.
-    capped_bound = F.expr("if(own, least(bound, core), bound) as bound")
-    per_bound = [F.sum("n").alias("n"), F.expr(OWN_DEGREE), F.expr("max(core) filter (where own) as previous")]
-    at_least = F.sum("n").over(Window.partitionBy("target").orderBy(F.desc("bound")))
+    moves = "stack(2, core, 1L, previous, -1L) as (bound, n)"
+    per_bound = [F.sum("n").alias("n"), F.max("degree").alias("degree"), F.max("core").alias("previous")]
+    at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("bound")))
     per_person = [
         F.max("degree").alias("degree"),
         F.expr("max(least(bound, at_least)) as core"),
         F.max("previous").alias("previous"),
-        F.expr("collect_list(struct(bound, n)) filter (where n <> 0 or degree = 0) as tally"),
+        F.expr("collect_list(struct(bound, n)) filter (where n <> 0) as tally"),
     ]
 
     with _adjacency(graph) as adjacency:
 
-        def tighten(state: DataFrame) -> DataFrame:
-            news = send(state, adjacency, active=fell).selectExpr("target", "own", "degree", "core", entries)
-            tallies = news.groupBy("target", capped_bound).agg(*per_bound).withColumn("at_least", at_least)
-            return tallies.groupBy(F.col("target").alias("node")).agg(*per_person)
-
-        settled = run_until_settled(start, tighten, active=fell)
+        def tighten(wave: Wave) -> DataFrame:
+            heard = send_from(wave.active.drop("tally"), adjacency).selectExpr("target as node", "core", "previous")
+            news = heard.selectExpr("node", moves).where("bound is not null")
+            known = wave.current(heard).selectExpr("node", "degree", "core", "inline(tally)")
+            # Bounds above a person's own are all the same to them.
+            entries = known.withColumn("bound", F.least("bound", "core")).unionByName(news, allowMissingColumns=True)
+            tallies = entries.groupBy("node", "bound").agg(*per_bound).withColumn("at_least", at_least)
+            return tallies.groupBy("node").agg(*per_person)
+
+        fell = F.expr("not core <=> previous")
+        settled = run_until_settled(start, ["node"], tighten, active=fell, reach=F.col("degree"))
     return settled.selectExpr("node as person", "degree as n_friends", "core")
 
 
@@ -89,15 +85,15 @@ def label_communities(graph: FriendGraph, steps: int = 10) -> DataFrame:
     All people at once take the most frequent label among themselves and their friends, the least on a
     tie. Votes are counted per label first, so a hub's are never gathered in one place.
     """
-    state = _nodes(graph).withColumn("label", F.col("node"))
-    per_label = [F.count("*").alias("votes"), F.expr(OWN_DEGREE)]
+    state, scratch = _nodes(graph).withColumn("label", F.col("node")), LoopScratch()
+    per_label = [F.count("*").alias("votes"), F.expr("max(degree) filter (where own) as degree")]
     per_person = [F.max("degree").alias("degree"), F.expr("min(struct(-votes, label)).label as label")]
     with _adjacency(graph) as adjacency:
         for step in range(1, steps + 1):
             votes = send(state, adjacency).groupBy("target", "label").agg(*per_label)
             state = votes.groupBy(F.col("target").alias("node")).agg(*per_person)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                state = materialize(state)
+                state, _ = scratch.materialize(state)
     members = state.selectExpr("node as person", "label as community")
     return lookup(members, count_by(members, ["community"], "community_size"), ["community"])
 

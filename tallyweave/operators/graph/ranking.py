@@ -10,7 +10,7 @@ from tallyweave.operators.followers import pair_counts, relative_frequencies
 from tallyweave.operators.graph.adjacency import STEPS_PER_CHECKPOINT, cached_adjacency, send
 from tallyweave.operators.graph.friendships import FriendGraph
 from tallyweave.operators.grouping import count_by
-from tallyweave.sources.scratch import materialize, materialize_counted, materialize_measured
+from tallyweave.sources.scratch import LoopScratch, materialize, materialize_counted
 
 DAMPING = 0.85
 TOLERANCE = 0.001
@@ -61,13 +61,14 @@ def pagerank(
         F.expr("sum(push) filter (where own) as push"),
     ]
 
+    scratch = LoopScratch()
     with cached_adjacency(nodes, arcs, n_arcs) as adjacency:
         for step in itertools.count(1):
             pushed = send(state, adjacency).groupBy(F.col("target").alias("node")).agg(*received)
             state = pushed.withColumn("push", F.expr(f"pending + {momentum}D * (pending + push)"))
             if step % STEPS_PER_CHECKPOINT:
                 continue
-            state, measured = materialize_measured(
+            state, measured = scratch.materialize(
                 state,
                 unsettled=F.count_if(F.abs("pending") > most_pending),
                 mean_pending=F.avg(F.abs("pending")),

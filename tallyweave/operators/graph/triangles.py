@@ -1,13 +1,12 @@
 """Triangles of friends, and the measures built on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.friendships import FriendGraph
+from tallyweave.operators.graph.waves import Wave, run_until_settled
 from tallyweave.operators.grouping import count_by, lookup
-from tallyweave.sources.scratch import materialize, materialize_measured
-
-SIDES = (("x", "y"), ("x", "z"), ("y", "z"))
+from tallyweave.sources.scratch import materialize
 
 
 def upward_lists(graph: FriendGraph) -> DataFrame:
@@ -35,7 +34,7 @@ def list_triangles(graph: FriendGraph) -> DataFrame:
 
 def common_neighbours(graph: FriendGraph) -> DataFrame:
     """``(a, b, mutual)`` for every friendship, with the friends of both ascending."""
-    sides = _sides(list_triangles(graph))
+    sides = triangle_sides(list_triangles(graph))
     shared = sides.groupBy("a", "b").agg(F.sort_array(F.collect_list("opposite")).alias("mutual"))
     return graph.friendships.join(shared, ["a", "b"], "left").withColumn("mutual", F.coalesce("mutual", F.array()))
 
@@ -58,25 +57,34 @@ def person_triangles(graph: FriendGraph) -> DataFrame:
 def truss(graph: FriendGraph, min_mutual: int = 2) -> DataFrame:
     """``(a, b, n_mutual)``: the largest set of friendships that each have ``min_mutual`` triangles in it.
 
-    Triangles are listed once. Each pass then removes those with a side that has too few left.
+    Triangles are listed once. Each wave then removes the friendships that have too few, and lowers the counts of
+    the other sides of their triangles only.
     """
     if min_mutual < 1:
         raise ValueError("min_mutual must be at least 1")
-    triangles = list_triangles(graph)
+    triangles = materialize(list_triangles(graph))
     is_weak = F.col("n_mutual") < min_mutual
-    while True:
-        triangles = materialize(triangles)
-        support, measured = materialize_measured(_support(triangles), weak=F.count_if(is_weak))
-        if not measured["weak"]:
-            return support
-        weak = support.where(is_weak).select("a", "b")
-        for side in SIDES:
-            triangles = triangles.join(weak.toDF(*side), list(side), "left_anti")
+
+    def remove_weak(wave: Wave) -> DataFrame:
+        corners = F.sort_array(F.array("a", "b", "opposite")).alias("corners")
+        hit = wave.matching(triangle_sides(triangles), wave.active).select(corners).distinct()
+        hit = hit.selectExpr("corners", "corners[0] as x", "corners[1] as y", "corners[2] as z")
+        sides = hit.selectExpr("corners", "stack(3, x, y, x, z, y, z) as (a, b)")
+        sides = lookup(sides, wave.current(sides), ["a", "b"])
+        standing = sides.withColumn("fallen", F.max("removed").over(Window.partitionBy("corners"))).where("not fallen")
+        lost = count_by(standing, ["a", "b", "n_triangles", "n_mutual"])
+        return lost.withColumns({"removed": is_weak, "n_mutual": F.expr("n_mutual - n")}).drop("n")
+
+    start = _support(triangles).selectExpr("*", "n_mutual as n_triangles", "false as removed")
+    to_remove = is_weak & (F.col("n_mutual") > 0)
+    settled = run_until_settled(start, ["a", "b"], remove_weak, active=to_remove, reach=3 * F.col("n_triangles"))
+    return settled.where(~is_weak).select("a", "b", "n_mutual")
 
 
-def _sides(triangles: DataFrame) -> DataFrame:
+def triangle_sides(triangles: DataFrame) -> DataFrame:
+    """``(a, b, opposite)``: each triangle's three sides, with the corner across from each."""
     return triangles.selectExpr("stack(3, x, y, z, x, z, y, y, z, x) as (a, b, opposite)")
 
 
 def _support(triangles: DataFrame) -> DataFrame:
-    return count_by(_sides(triangles), ["a", "b"], "n_mutual")
+    return count_by(triangle_sides(triangles), ["a", "b"], "n_mutual")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 256
+MAX_BROADCAST_ROWS = 250_000
 
 
 def tasks_for(rows: DataFrame, wanted: int | None = None) -> int:
@@ -31,6 +32,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def small_side(rows: DataFrame, at_most: int) -> DataFrame:
+    """Have narrow ``rows`` broadcast if they are known to be few, so that the other side of a join stays put.
+
+    Adaptive execution would find their size too, but only after it has begun to shuffle both sides.
+    """
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """An inner join for keys that yield far more output than they have input.
 

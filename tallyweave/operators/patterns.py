@@ -37,34 +37,41 @@ def frequent_subsequences(
     """
     if max_items < 2:
         raise ValueError("max_items must be at least 2")
-    lines, measured = materialize_measured(
-        count_by(sequences, ["items"], "n_lines"), n=F.expr("coalesce(sum(if(size(items) > 0, n_lines, 0)), 0)")
-    )
+    lines = count_by(sequences, ["items"], "n_lines").withColumn("line", F.monotonically_increasing_id())
+    lines, measured = materialize_measured(lines, n=F.expr("coalesce(sum(if(size(items) > 0, n_lines, 0)), 0)"))
     is_frequent = (F.col("n_lines") >= min_lines) & (F.col("n_lines") * one_in >= measured["n"])
 
     item_lines = lines.select("n_lines", F.explode(F.array_distinct("items")).alias("item"))
     frequent = materialize(sum_by(item_lines, ["item"], ["n_lines"]).where(is_frequent))
-    matches = explode_anchors(lines, ["n_lines"]).withColumnRenamed("u", "item_1")
+    matches = explode_anchors(_without_rare_items(lines, frequent), ["n_lines"], trim=True)
+    matches = matches.select("n_lines", F.col("u").alias("item_1"), after_first("items", "u").alias("items"))
     pattern, levels = ["item_1"], []
     for length in range(2, max_items + 1):
-        matches = _extend(matches, pattern, f"item_{length}", frequent.drop("n_lines"))
         pattern = [*pattern, f"item_{length}"]
-        frequent = materialize(sum_by(matches, pattern, ["n_lines"]).where(is_frequent))
+        extended = _extend(matches, pattern, frequent.drop("n_lines"))
+        frequent = materialize(sum_by(extended, pattern, ["n_lines"]).where(is_frequent))
         as_text = F.concat_ws(" ", *pattern).alias("pattern")
         levels.append(frequent.select(as_text, F.lit(length).alias("n_items"), "n_lines"))
+        if length < max_items:
+            with_rest = extended.withColumn("items", after_first("items", pattern[-1])).where("size(items) > 0")
+            matches = materialize(lookup(with_rest, frequent, pattern, "left_semi"))
     return reduce(DataFrame.unionByName, levels).withColumn("support", F.col("n_lines") / measured["n"])
 
 
-def _extend(matches: DataFrame, pattern: list[str], added: str, frequent: DataFrame) -> DataFrame:
+def _without_rare_items(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``(items, n_lines)`` with only the frequent items, which makes many more lines equal or too short to matter."""
+    placed = lines.select("line", "n_lines", F.posexplode("items").alias("pos", "item"))
+    kept = lookup(placed, frequent.select("item"), ["item"], "left_semi").groupBy("line", "n_lines")
+    stripped = kept.agg(F.sort_array(F.collect_list(F.struct("pos", "item")))["item"].alias("items"))
+    return materialize(sum_by(stripped.where("size(items) > 1"), ["items"], ["n_lines"]))
+
+
+def _extend(matches: DataFrame, pattern: list[str], frequent: DataFrame) -> DataFrame:
     """Extend the earliest match of each frequent pattern in each line by every distinct item after it.
 
-    ``items`` is the part of the line in which the pattern's last item was found. A longer pattern can be
-    frequent only if it is so without its first item too, which removes most rows before they are counted.
+    ``items`` is the rest of the line after the match. A longer pattern can be frequent only if it is so without
+    its first item too, which removes most rows before they are counted. Single items are all frequent by now.
     """
-    extended = (
-        lookup(matches, frequent.toDF(*pattern), pattern, "left_semi")
-        .withColumn("items", after_first("items", pattern[-1]))
-        .withColumn(added, F.explode(F.array_distinct("items")))
-    )
-    ending = [*pattern[1:], added]
-    return lookup(extended, frequent.toDF(*ending), ending, "left_semi")
+    extended = matches.withColumn(pattern[-1], F.explode(F.array_distinct("items")))
+    ending = pattern[1:]
+    return lookup(extended, frequent.toDF(*ending), ending, "left_semi") if len(ending) > 1 else extended

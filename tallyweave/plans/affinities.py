@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.functions.days import utc_week
 from tallyweave.operators import followers, pair_scores, patterns, recommendations
-from tallyweave.operators.graph import ranking
+from tallyweave.operators.graph import modularity, ranking
 from tallyweave.operators.holdout import split_latest_days
 from tallyweave.plans.inputs import read_sequences
 from tallyweave.plans.sequences import pair_counts
 from tallyweave.plans.sql_views import FOLLOWERS, ITEMS
 from tallyweave.sources.store import Table, open_store
 
-TOP_FOLLOWERS = Table("top_followers", "u string, place bigint, v string, n bigint, rel_freq double")
+TOP_FOLLOWERS = Table("top_followers", "u string, place bigint, v string, n bigint, rel_freq double", at_top=True)
 
 
 def top_followers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -151,3 +151,8 @@ FROM matches WHERE n_items > 1 GROUP BY pattern, n_items"""
 def item_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Where purchases lead in the long run when follower shares are followed again and again, to within 0.1%."""
     return ranking.item_rank(read_sequences(spark, tables))
+
+
+def item_families(spark: SparkSession, tables: str) -> DataFrame:
+    """Items grouped into families that are bought after one another, from the follower counts alone."""
+    return modularity.item_families(pair_counts(spark, tables))

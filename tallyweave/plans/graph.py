@@ -10,7 +10,7 @@ from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Table, open_store
 from tallyweave.sources.text_files import LINE_SCHEMA
 
-REPAIRED_LISTS = Table("friend_lists", LINE_SCHEMA, file_format="text")
+REPAIRED_LISTS = Table("friend_lists", LINE_SCHEMA, file_format="text", at_top=True)
 
 
 def symmetric_friend_lists(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -87,3 +87,8 @@ def close_friend_truss(spark: SparkSession, tables: str) -> DataFrame:
 def friend_communities(spark: SparkSession, tables: str) -> DataFrame:
     """Everyone's circle and its size, after labels have spread among friends ten times."""
     return propagation.label_communities(read_graph(spark, tables), 10)
+
+
+def personal_circles(spark: SparkSession, tables: str) -> DataFrame:
+    """Each person's friends, sorted into the separate circles that their friendships among themselves make."""
+    return components.personal_circles(read_graph(spark, tables))
