@@ -65,7 +65,7 @@ def top_words(lines: DataFrame, group: str = "source", k: int = 50) -> DataFrame
 
 
 def distinctive_words(lines: DataFrame, group: str = "source", k: int = 20) -> DataFrame:
-    """``(group, place, word, n, z_score)`` for the ``k`` words that each group most surely favours.
+    """``(group, place, word, n, z_score)`` for up to ``k`` words that each group most surely favours.
 
     The score is the log odds ratio of the word in the group against all others, divided by its standard
     error. So neither common words nor rare accidents win. Half an occurrence is added to every count.
@@ -84,7 +84,7 @@ def distinctive_words(lines: DataFrame, group: str = "source", k: int = 20) -> D
     )
     log_odds_ratio = F.expr("ln(here * others_elsewhere / (others_here * elsewhere))")
     standard_error = F.expr("sqrt(1 / here + 1 / others_here + 1 / elsewhere + 1 / others_elsewhere)")
-    scored = cells.withColumn("z_score", log_odds_ratio / standard_error)
+    scored = cells.withColumn("z_score", log_odds_ratio / standard_error).where(F.round("z_score", 9) > 0)
     best = top_per_group(scored, [group], [F.round("z_score", 9).desc(), "word"], k)
     return best.select(group, "place", "word", "n", "z_score")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.jobs import log_loads
-from tallyweave.operators import access_log, hosts, visits
+from tallyweave.operators import access_log, hosts, incidents, visits
 from tallyweave.operators.followers import relative_frequencies
 from tallyweave.plans.feeds import daily_loads
 from tallyweave.plans.inputs import read_responses
@@ -170,6 +170,22 @@ SELECT page, count(*) FILTER (is_entry) AS n_entries, count(*) FILTER (is_exit)
 FROM ends WHERE is_entry OR is_exit GROUP BY page"""
 
 
+def site_error_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """The runs of ten-minute slots in which a tenth or more of a site's answers were server errors."""
+    return incidents.error_incidents(_log(spark, tables))
+
+
+SITE_ERROR_INCIDENTS_SQL = f"""WITH {LOG},
+slots AS (
+    SELECT site, time_bucket(INTERVAL 10 MINUTES, requested_at) AS slot, count(*) AS n,
+           list(host) FILTER (f[9] LIKE '5%') AS failed
+    FROM timed_once WHERE regexp_full_match(f[9], '[0-9]{{3}}') GROUP BY site, slot HAVING 10 * len(failed) >= n),
+runs AS (SELECT *, epoch(slot) - 600 * row_number() OVER (PARTITION BY site ORDER BY slot) AS run FROM slots)
+SELECT site, min(slot) AS started_at, max(slot) + INTERVAL 10 MINUTES AS ended_at, CAST(sum(n) AS BIGINT) AS n_lines,
+       len(flatten(list(failed))) AS n_errors, len(list_distinct(flatten(list(failed)))) AS n_hosts
+FROM runs GROUP BY site, run"""
+
+
 def host_day_states_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored sum, count and mean per host and request day after several loads, each line counted once."""
     store = open_store(spark, output)

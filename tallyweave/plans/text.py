@@ -14,7 +14,7 @@ from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Table, open_store
 from tallyweave.sources.tables import read_table
 
-INVERTED_INDEX = Table("inverted_index", "word string, block_no bigint, n_files bigint, postings string")
+INVERTED_INDEX = Table("inverted_index", "word string, block_no bigint, n_files bigint, postings string", at_top=True)
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +60,7 @@ FROM words GROUP BY source, word QUALIFY place <= 50"""
 
 
 def distinctive_words_by_source(spark: SparkSession, tables: str) -> DataFrame:
-    """The 20 words that each source most surely uses more than the other sources do."""
+    """Up to 20 words that each source most surely uses more than the other sources do."""
     return words.distinctive_words(_lines(spark, tables), "source", 20)
 
 
@@ -74,7 +74,7 @@ scored AS (
     FROM cells)
 SELECT source, row_number() OVER (PARTITION BY source ORDER BY round(z_score, 9) DESC, word) AS place,
        word, n, z_score
-FROM scored QUALIFY place <= 20"""
+FROM scored WHERE round(z_score, 9) > 0 QUALIFY place <= 20"""
 
 
 def folded_word_count(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,14 +3,22 @@
 import pytest
 
 from tallyweave.plans.catalog import QUERIES, sql_definition
-from tests.support.compare import assert_matches_sql
+from tallyweave.sources.scratch import materialize
+from tests.support.compare import assert_matches_sql, recorded_plans
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(name)])
 def test_query_matches_its_sql(spark, odd_tables, name):
-    result = QUERIES[name](spark, odd_tables)
+    with recorded_plans() as plans:
+        result = QUERIES[name](spark, odd_tables)
     assert_matches_sql(result, sql_definition(name), odd_tables)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert not [operator for operator in UNSCALABLE_OPERATORS for plan in plans if operator in plan]
+
+
+def test_the_plans_behind_a_stored_result_are_seen(spark):
+    with recorded_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans[0]]
