@@ -39,4 +39,4 @@ def centred_unit_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     centred = F.zip_with("vector", F.lit(list(measured["mean"])), lambda value, mean: value - mean)
     length = F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))")
     measured_vectors = stored.withColumn("vector", centred).withColumn("length", once_per_row(length))
-    return measured_vectors.selectExpr("node", "transform(vector, value -> value / length) as vector")
+    return measured_vectors.selectExpr("node", "transform(vector, x -> if(length > 0, x / length, 0)) as vector")

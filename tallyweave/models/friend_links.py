@@ -1,19 +1,20 @@
 """A logistic model of which strangers become friends.
 
 It learns from the lists' own past: the graph without its latest week gives the features, and the
-friendships that the week added give the labels. Candidates are the strangers with most mutual friends.
+friendships that the week added give the labels. Every stranger with two mutual friends is a candidate.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.graph.suggestions import people_you_may_know
-from tallyweave.operators.grouping import count_by, lookup, top_per_group
+from tallyweave.operators.graph.suggestions import Scoring, best_strangers, people_you_may_know
+from tallyweave.operators.grouping import count_by, lookup
 from tallyweave.operators.holdout import split_latest_days
-from tallyweave.sources.scratch import materialize_measured
+from tallyweave.sources.scratch import materialize, materialize_measured
 from tallyweave.sources.store import Store, Table
 from tallyweave.sources.tables import literal_table
 
@@ -22,52 +23,68 @@ COEFFICIENTS = Table("link_coefficients", "feature string, coefficient double")
 # Someone who has not exported a list yet is the likeliest to turn out to have more friends.
 FEATURES = {
     "log_mutual": "ln(n_mutual)",
-    "overlap": "n_mutual / (person_friends + candidate_friends - n_mutual)",
-    "log_fewer_friends": "ln(least(person_friends, candidate_friends))",
-    "log_more_friends": "ln(greatest(person_friends, candidate_friends))",
-    "one_unlisted": "double(person_listed <> candidate_listed)",
-    "both_unlisted": "double(not person_listed and not candidate_listed)",
+    "overlap": "n_mutual / (person_traits.n_friends + candidate_traits.n_friends - n_mutual)",
+    "log_fewer_friends": "ln(least(person_traits.n_friends, candidate_traits.n_friends))",
+    "log_more_friends": "ln(greatest(person_traits.n_friends, candidate_traits.n_friends))",
+    "one_unlisted": "double(person_traits.listed <> candidate_traits.listed)",
+    "both_unlisted": "double(not person_traits.listed and not candidate_traits.listed)",
 }
+# A further mutual friend must never count against a pair, so these get no negative coefficient.
+RISING_FEATURES = ("log_mutual", "overlap")
 INTERCEPT = "intercept"
-# Used while there are too few examples of either outcome: rank by mutual friends alone.
-DEFAULT_COEFFICIENTS = {INTERCEPT: -4.0, "log_mutual": 1.0}
-MIN_EXAMPLES = 20
-CANDIDATES_PER_PERSON = 30
+# Stored when the past shows only one outcome, so that nothing can be fitted: rank by mutual friends alone.
+UNFITTED_COEFFICIENTS = {INTERCEPT: -4.0, "log_mutual": 1.0}
+EXAMPLES_PER_PERSON = 100
 
 
-def fit(store: Store, lists: DataFrame, graph: FriendGraph) -> None:
-    """Store the coefficients learned from lists with a ``received_at``, and the graph of all of them."""
+def fit(
+    store: Store,
+    lists: DataFrame,
+    graph: FriendGraph,
+    examples_per_person: int = EXAMPLES_PER_PERSON,
+    penalty: float = 1e-3,
+) -> None:
+    """Store the coefficients learned from lists with a ``received_at``, and the graph of all of them.
+
+    The labelled examples are each person's ``examples_per_person`` strangers with the most mutual friends. The
+    store's progress says whether a model could be ``fitted``, which takes one example of either outcome.
+    """
     before, _ = split_latest_days(lists, "received_at")
+    earlier = FriendGraph.from_lists(before)
+    pairs, traits = people_you_may_know(earlier, examples_per_person), _traits(before, earlier)
+    for role in ("person", "candidate"):
+        pairs = lookup(pairs, traits.toDF(role, f"{role}_traits"), [role])
     became_friends = graph.arcs.selectExpr("person", "friend as candidate", "1D as label")
-    labelled = _candidates(before, FriendGraph.from_lists(before)).join(became_friends, ["person", "candidate"], "left")
-    examples, outcomes = materialize_measured(
-        count_by(labelled.fillna({"label": 0.0}), [*FEATURES, "label"]),
-        positive=F.expr("coalesce(sum(n * label), 0)"),
-        negative=F.expr("coalesce(sum(n * (1 - label)), 0)"),
+    labelled = pairs.join(became_friends, ["person", "candidate"], "left").fillna({"label": 0.0})
+    examples, measured = materialize_measured(
+        count_by(labelled, [*(F.expr(sql).alias(name) for name, sql in FEATURES.items()), "label"]),
+        both_outcomes=F.expr("coalesce(min(label) < max(label), false)"),
     )
-    coefficients = DEFAULT_COEFFICIENTS
-    if min(outcomes.values()) >= MIN_EXAMPLES:
-        assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-        model = LogisticRegression(weightCol="n", regParam=1e-3, maxIter=30, tol=1e-4).fit(assembled)
-        coefficients = {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
-    store.publish(COEFFICIENTS, literal_table(store.spark, list(coefficients.items()), COEFFICIENTS.schema))
+
+    coefficients = _regress(examples, penalty) if measured["both_outcomes"] else UNFITTED_COEFFICIENTS
+    store.replace(COEFFICIENTS, literal_table(store.spark, list(coefficients.items()), COEFFICIENTS.schema))
+    store.commit(fitted=measured["both_outcomes"])
 
 
 def suggest(store: Store, lists: DataFrame, graph: FriendGraph, k: int = 10) -> DataFrame:
     """``(person, place, candidate, probability)``: the ``k`` likeliest new friends under the stored model."""
     coefficients = dict(store.read(COEFFICIENTS).collect())
     intercept = F.lit(coefficients.pop(INTERCEPT))
-    log_odds = sum((F.col(feature) * weight for feature, weight in coefficients.items()), intercept)
-    scored = _candidates(lists, graph).select("person", "candidate", (1 / (1 + F.exp(-log_odds))).alias("probability"))
-    best = top_per_group(scored, ["person"], [F.desc("probability"), "candidate"], k)
-    return best.select("person", "place", "candidate", "probability")
+    log_odds = sum((F.expr(FEATURES[feature]) * weight for feature, weight in coefficients.items()), intercept)
+    best = best_strangers(graph, Scoring(log_odds, _traits(lists, graph)), k)
+    return best.selectExpr("person", "place", "candidate", "1 / (1 + exp(-score)) as probability")
 
 
-def _candidates(lists: DataFrame, graph: FriendGraph) -> DataFrame:
-    """``(person, candidate, *FEATURES)``."""
+def _traits(lists: DataFrame, graph: FriendGraph) -> DataFrame:
     listed = lists.select("person", F.lit(True).alias("listed")).distinct()
     people = graph.people.join(listed, "person", "left").fillna(False)
-    pairs = people_you_may_know(graph, CANDIDATES_PER_PERSON)
-    for role in ("person", "candidate"):
-        pairs = lookup(pairs, people.toDF(role, f"{role}_friends", f"{role}_listed"), [role])
-    return pairs.selectExpr("person", "candidate", *(f"{sql} as {name}" for name, sql in FEATURES.items()))
+    return materialize(people.select("person", F.struct("n_friends", "listed").alias("traits")))
+
+
+def _regress(examples: DataFrame, penalty: float) -> dict[str, float]:
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    # Bounds are scaled by each feature's deviation, so an infinite one would become NaN for a constant feature.
+    lowest = Matrices.dense(1, len(FEATURES), [0.0 if name in RISING_FEATURES else -1e6 for name in FEATURES])
+    regression = LogisticRegression(weightCol="n", regParam=penalty, tol=1e-5, lowerBoundsOnCoefficients=lowest)
+    model = regression.fit(assembled)
+    return {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}

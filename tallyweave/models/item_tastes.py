@@ -31,20 +31,29 @@ def first_purchases(purchases: DataFrame) -> DataFrame:
     return materialize(numbered.drop("bought_at"))
 
 
-def fit(store: Store, owned: DataFrame) -> None:
-    """Store each item's neighbours, weighted by the share of its buyers who bought them, and its popularity."""
+def fit(
+    store: Store,
+    owned: DataFrame,
+    context: int = CONTEXT,
+    neighbours: int = NEIGHBOURS_PER_ITEM,
+    shrinkage: float = SHRINKAGE,
+) -> None:
+    """Store each item's popularity and its closest ``neighbours``, weighted by the share of its buyers who bought them.
+
+    Every purchase takes part, and is related to the ``context`` new items that its customer bought next.
+    """
     buyers = count_by(owned, ["item"], "buyers")
     ranked = number_rows(buyers, keys=[], order=[F.desc("buyers"), "item"], name="sales_rank")
     popularity = store.replace(POPULARITY, ranked.withColumn("share", F.col("buyers") / grand_total(owned, F.lit(1))))
 
     ahead = owned.selectExpr(
-        "customer_id", "item as earlier", f"explode(sequence(purchase_no + 1, purchase_no + {CONTEXT})) as purchase_no"
+        "customer_id", "item as earlier", f"explode(sequence(purchase_no + 1, purchase_no + {context})) as purchase_no"
     )
     near = ahead.join(owned, ["customer_id", "purchase_no"])
     together = count_by(near.selectExpr("stack(2, earlier, item, item, earlier) as (u, v)"), ["u", "v"])
-    closest = top_per_group(together, ["u"], [F.desc("n"), F.xxhash64("u", "v")], NEIGHBOURS_PER_ITEM)
+    closest = top_per_group(together, ["u"], [F.desc("n"), F.xxhash64("u", "v")], neighbours)
     with_buyers = lookup(closest, popularity.selectExpr("item as u", "buyers"), ["u"])
-    store.publish(NEIGHBOURS, with_buyers.withColumn("weight", F.col("n") / (F.col("buyers") + SHRINKAGE)))
+    store.publish(NEIGHBOURS, with_buyers.withColumn("weight", F.col("n") / (F.col("buyers") + shrinkage)))
 
 
 def recommend(store: Store, owned: DataFrame, k: int = 10) -> DataFrame:

@@ -21,18 +21,21 @@ CONTEXT = 2
 STEPS = 3
 
 
-def learn_item_vectors(sequences: DataFrame, min_count: int = 5, dimensions: int = DIMENSIONS) -> DataFrame:
+def learn_item_vectors(
+    sequences: DataFrame, min_count: int = 5, dimensions: int = DIMENSIONS, context: int = CONTEXT, steps: int = STEPS
+) -> DataFrame:
     """``(item, n, vector)`` of length 1 for each item that occurs at least ``min_count`` times.
 
     Rarer items get no row, but still pass on what their neighbours have in common.
     """
     items = materialize(count_by(sequences.select(F.explode("items").alias("node")), ["node"]))
     to_themselves = items.selectExpr("node", "node as neighbour", "1D as weight")
-    weighted = with_group_total(materialize(_associations(sequences).union(to_themselves)), ["node"], "weight")
+    associations = materialize(_associations(sequences, context).union(to_themselves))
+    weighted = with_group_total(associations, ["node"], "weight")
     links = weighted.selectExpr("node", "neighbour", "weight / total as weight")
 
     vectors = random_vectors(items.select("node"), dimensions)
-    for _ in range(STEPS):
+    for _ in range(steps):
         vectors = sum_over_neighbours(vectors, links, dimensions)
 
     frequent = items.where(F.col("n") >= min_count)
@@ -40,10 +43,10 @@ def learn_item_vectors(sequences: DataFrame, min_count: int = 5, dimensions: int
     return frequent.join(unit, "node").selectExpr("node as item", "n", "cast(vector as array<float>) as vector")
 
 
-def _associations(sequences: DataFrame) -> DataFrame:
+def _associations(sequences: DataFrame, context: int) -> DataFrame:
     """Links both ways between items that are near each other more often than by chance."""
     placed = sequences.select("items", F.posexplode_outer("items").alias("pos", "u"))
-    near = placed.selectExpr("u", f"explode(slice(items, pos + 2, {CONTEXT})) as v").where("u <> v")
+    near = placed.selectExpr("u", f"explode(slice(items, pos + 2, {context})) as v").where("u <> v")
     counts = count_by(near.selectExpr("stack(2, u, v, v, u) as (u, v)"), ["u", "v"])
     associated = with_lift(counts, min_count=1).where("lift > 1")
     return associated.selectExpr("u as node", "v as neighbour", "n * ln(lift) as weight")

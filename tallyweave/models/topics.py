@@ -3,8 +3,14 @@
 A topic is a distribution over words, and a file is a mixture of topics. Both are tables that are fitted in
 turn by expectation maximisation, so the vocabulary may be of any size. From a random start such a model
 tends to merge subjects and leave topics empty, so it starts from clusters of files with words in common.
+
+Every word takes part. Its occurrences are weighted by its inverse document frequency, so that the words which all
+files use do not decide the topics.
 """
 
+import math
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.evaluation import once_per_row
 from tallyweave.models.embedding import centred_unit_vectors, per_axis, random_vectors, sum_over_neighbours
 from tallyweave.operators.grouping import count_by, lookup, top_per_group
-from tallyweave.sources.scratch import materialize, materialize_measured
+from tallyweave.sources.scratch import LoopScratch, materialize
 from tallyweave.sources.store import Store, Table
 
 WORD_TOPICS = Table("word_topics", "word string, probabilities array<double>")
@@ -21,61 +27,83 @@ FILE_MIXTURES = Table("file_mixtures", "file_id bigint, mixture array<double>")
 TOPIC_WORDS = Table("topic_words", "topic int, place bigint, word string, probability double")
 
 TOPICS = 8
-# A word is grammar, not a topic, if it is in more files than both this share and this number.
-MAX_FILE_SHARE = 0.1
-MAX_FILES = 20
+# Fitting ends when a step raises the mean log-likelihood of an occurrence by less than this.
+TOLERANCE = 0.005
 DIMENSIONS = 32
 EMBEDDING_STEPS = 2
-FITTING_STEPS = 2
 # Added to each expected count of a word in a topic.
 SMOOTHING = 0.1
 
 
-def fit(store: Store, counts: DataFrame, topics: int = TOPICS, seed: int = 1) -> None:
-    """Store the topics and the files' mixtures learned from ``(file_id, word, n)``, and each topic's top words."""
-    counts = materialize(_topical_words(materialize(counts)))
+def fit(
+    store: Store,
+    counts: DataFrame,
+    topics: int = TOPICS,
+    seed: int = 1,
+    *,
+    tolerance: float = TOLERANCE,
+    smoothing: float = SMOOTHING,
+    dimensions: int = DIMENSIONS,
+    embedding_steps: int = EMBEDDING_STEPS,
+) -> None:
+    """Store the topics and the files' mixtures learned from ``(file_id, word, n)``, and each topic's top words.
+
+    The store's progress tells how many ``steps`` it took to reach the ``tolerance``. The last two settings shape
+    only the start: files are clustered by vectors of that many dimensions, averaged that often over shared words.
+    """
+    counts = materialize(_weighted(materialize(counts)))
     store.clear()
+    steps = 0
     if not counts.isEmpty():
-        mixtures = _clustered_files(counts, topics, seed)
+        mixtures, likelihood = _clustered_files(counts, topics, seed, dimensions, embedding_steps), -math.inf
         shared_out = lookup(counts, mixtures, ["file_id"]).withColumnRenamed("mixture", "shares")
-        for _ in range(FITTING_STEPS):
-            word_topics = _word_topics(shared_out, topics)
+        word_scratch, file_scratch = LoopScratch(), LoopScratch()
+        for steps in count(1):
+            word_topics = _word_topics(shared_out, topics, smoothing, word_scratch)
             with_topics = lookup(counts, word_topics, ["word"])
-            mixtures = materialize(_mixtures(_share_out(with_topics, mixtures, topics), topics))
-            shared_out = _share_out(with_topics, mixtures, topics)
+            mixtures, measured = file_scratch.materialize(
+                _mixtures(_share_out(with_topics, mixtures, topics), topics),
+                likelihood=F.sum("likelihood") / F.sum("length"),
+            )
+            if measured["likelihood"] < likelihood + tolerance:
+                break
+            shared_out, likelihood = _share_out(with_topics, mixtures, topics), measured["likelihood"]
         store.replace(FILE_MIXTURES, mixtures)
         store.replace(TOPIC_WORDS, _typical_words(store.replace(WORD_TOPICS, word_topics)))
-    store.commit(topics=topics)
+    store.commit(topics=topics, steps=steps)
 
 
 def file_shares(store: Store, files: DataFrame) -> DataFrame:
-    """``(file_id, topic, share)`` for every file and topic. A file without topical words has equal shares."""
+    """``(file_id, topic, share)`` for every file and topic. A file without words has equal shares."""
     topics = store.progress["topics"]
     mixture = F.coalesce("mixture", F.array_repeat(F.lit(1 / topics), topics))
     learned = files.join(store.read(FILE_MIXTURES), "file_id", "left")
     return learned.select("file_id", F.posexplode(mixture).alias("topic", "share"))
 
 
-def _topical_words(counts: DataFrame) -> DataFrame:
-    """The counts whose word is in several files but not in too many, with that number as ``n_files``."""
-    most_files = F.greatest(counts.agg(F.count_distinct("file_id")).scalar() * MAX_FILE_SHARE, F.lit(MAX_FILES))
-    spread = count_by(counts, ["word"], "n_files").where(F.col("n_files").between(2, most_files))
-    return lookup(counts, spread, ["word"])
+def _weighted(counts: DataFrame) -> DataFrame:
+    """Scale ``n`` by the word's ``rarity``, which falls from 1 for a word of one file to almost 0 for one of all."""
+    all_files = counts.agg(F.count_distinct("file_id")).scalar()
+    rarity = F.ln((all_files + 1) / F.col("n_files")) / F.ln(all_files + 1)
+    spread = count_by(counts, ["word"], "n_files").withColumn("rarity", rarity)
+    return lookup(counts, spread, ["word"]).withColumn("n", F.expr("n * rarity"))
 
 
-def _clustered_files(counts: DataFrame, topics: int, seed: int) -> DataFrame:
+def _clustered_files(counts: DataFrame, topics: int, seed: int, dimensions: int, steps: int) -> DataFrame:
     """``(file_id, mixture)`` with nearly all weight on the file's cluster."""
-    to_words = counts.selectExpr("word as node", "file_id as neighbour", "1 / (n_files - 1) as weight")
-    to_files = counts.selectExpr("file_id as node", "word as neighbour", "1D as weight")
+    counts = counts.withColumn("passed_on", F.expr("if(n_files > 1, 1 / (n_files - 1), 0)"))
+    to_words = counts.selectExpr("word as node", "file_id as neighbour", "passed_on as weight")
+    to_files = counts.selectExpr("file_id as node", "word as neighbour", "rarity as weight")
     # What comes back to a file from its own words is taken off again, or rare words would drown the rest.
-    per_file = to_words.groupBy(F.col("neighbour").alias("node"))
-    echoes = materialize(per_file.agg(F.sum("weight").alias("echo"), F.count("*").alias("n_words")))
-    vectors = random_vectors(echoes.select("node"), DIMENSIONS)
-    for _ in range(EMBEDDING_STEPS):
-        heard = sum_over_neighbours(sum_over_neighbours(vectors, to_words, DIMENSIONS), to_files, DIMENSIONS)
-        from_others = per_axis("(heard[{axis}] - echo * vector[{axis}]) / n_words", DIMENSIONS).alias("vector")
+    shared_words = F.expr("1 + sum(if(n_files > 1, rarity, 0)) as n_words")
+    per_file = counts.groupBy(F.col("file_id").alias("node"))
+    echoes = materialize(per_file.agg(F.expr("sum(rarity * passed_on) as echo"), shared_words))
+    vectors = random_vectors(echoes.select("node"), dimensions)
+    for _ in range(steps):
+        heard = sum_over_neighbours(sum_over_neighbours(vectors, to_words, dimensions), to_files, dimensions)
+        from_others = per_axis("(heard[{axis}] - echo * vector[{axis}]) / n_words", dimensions).alias("vector")
         joined = heard.toDF("node", "heard").join(vectors, "node").join(echoes, "node")
-        vectors = centred_unit_vectors(joined.select("node", from_others), DIMENSIONS)
+        vectors = centred_unit_vectors(joined.select("node", from_others), dimensions)
 
     points = vectors.select(F.col("node").alias("file_id"), array_to_vector("vector").alias("features"))
     # The default solver fails when there are fewer points than clusters.
@@ -92,9 +120,9 @@ def _share_out(with_topics: DataFrame, mixtures: DataFrame, topics: int) -> Data
     return weighed.withColumn("shares", per_axis(f"{joint} / total", topics))
 
 
-def _word_topics(shared_out: DataFrame, topics: int) -> DataFrame:
-    expected = per_axis(f"sum(n * shares[{{axis}}]) + {SMOOTHING}D", topics).alias("expected")
-    stored, measured = materialize_measured(
+def _word_topics(shared_out: DataFrame, topics: int, smoothing: float, scratch: LoopScratch) -> DataFrame:
+    expected = per_axis(f"sum(n * shares[{{axis}}]) + {smoothing}D", topics).alias("expected")
+    stored, measured = scratch.materialize(
         shared_out.groupBy("word").agg(expected), sizes=per_axis("sum(expected[{axis}])", topics)
     )
     probabilities = F.array(*(F.get("expected", topic) / size for topic, size in enumerate(measured["sizes"])))
@@ -102,7 +130,12 @@ def _word_topics(shared_out: DataFrame, topics: int) -> DataFrame:
 
 
 def _mixtures(shared_out: DataFrame, topics: int) -> DataFrame:
-    return shared_out.groupBy("file_id").agg(per_axis("sum(n * shares[{axis}]) / sum(n)", topics).alias("mixture"))
+    """Each file's new ``mixture``, its weighted ``length``, and its log ``likelihood`` under the old mixture."""
+    return shared_out.groupBy("file_id").agg(
+        per_axis("sum(n * shares[{axis}]) / sum(n)", topics).alias("mixture"),
+        F.sum("n").alias("length"),
+        F.expr("sum(n * ln(total)) as likelihood"),
+    )
 
 
 def _typical_words(word_topics: DataFrame, k: int = 10) -> DataFrame:

@@ -36,7 +36,7 @@ def item_families(counts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             break
         levels.append(leaders)
         (nodes, arcs), quality = _contract(nodes, arcs, leaders), reached
-    while leaders := _join_best_pairs(nodes, arcs, total, tolerance):
+    while (leaders := _join_best_pairs(nodes, arcs, total, tolerance)) is not None:
         levels.append(leaders)
         nodes, arcs = _contract(nodes, arcs, leaders)
 
@@ -54,7 +54,8 @@ def _move_nodes(nodes: DataFrame, arcs: DataFrame, total: int, tolerance: float)
     for step in count():
         reaching = lookup(arcs, state.selectExpr("node as other", "leader as joined"), ["other"])
         offers = reaching.selectExpr("node", "joined", "n as ties", "if(node = other, n, 0) as loop")
-        offers = sum_by(offers.union(state.selectExpr("node", "leader", "0", "0")), ["node", "joined"], ["ties", "loop"])
+        staying = state.selectExpr("node", "leader as joined", "0 as ties", "0 as loop")
+        offers = sum_by(offers.union(staying), ["node", "joined"], ["ties", "loop"])
         group_weights = sum_by(state, ["leader"], ["weight"]).toDF("joined", "group_weight")
         weighed = lookup(lookup(offers, group_weights, ["joined"]), state, ["node"])
         decided = weighed.groupBy("node", "weight", "leader").agg(
@@ -64,8 +65,8 @@ def _move_nodes(nodes: DataFrame, arcs: DataFrame, total: int, tolerance: float)
         decided, measured = scratch.materialize(decided, quality=F.zeroifnull(F.sum("share")))
         if measured["quality"] < quality + tolerance:
             return decided.select("node", "leader"), measured["quality"]
-        moves = f"pmod(xxhash64(node, {step}), 100) < {MOVING_PERCENT}"
-        state, quality = decided.selectExpr("node", "weight", f"if({moves}, best, leader) as leader"), measured["quality"]
+        moved = f"if(pmod(xxhash64(node, {step}), 100) < {MOVING_PERCENT}, best, leader) as leader"
+        state, quality = decided.selectExpr("node", "weight", moved), measured["quality"]
 
 
 def _join_best_pairs(nodes: DataFrame, arcs: DataFrame, total: int, tolerance: float) -> DataFrame | None:

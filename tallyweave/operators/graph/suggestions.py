@@ -5,7 +5,9 @@ exact all the same. Two people who share an ordinary friend get their shared hub
 nothing but hubs are ranked once per *set* of hubs, not once per person.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.friendships import FriendGraph
@@ -16,8 +18,31 @@ from tallyweave.sources.scratch import materialize_measured
 MAX_ORDINARY_FRIENDS = 256
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """How strangers are ranked: by a ``score`` over ``n_mutual``, ``person_traits`` and ``candidate_traits``.
+
+    The last two come from ``traits``, which is ``(person, traits)`` for everyone and should have few distinct values.
+    With equal traits, more mutual friends must not score less.
+    """
+
+    score: Column
+    traits: DataFrame | None = None
+
+    def with_traits(self, rows: DataFrame, role: str) -> DataFrame:
+        """Add the traits of the people in the column ``role``."""
+        if self.traits is None:
+            return rows.withColumn(f"{role}_traits", F.lit(0))
+        return lookup(rows, self.traits.toDF(role, f"{role}_traits"), [role])
+
+
 def people_you_may_know(graph: FriendGraph, k: int = 10, max_ordinary: int = MAX_ORDINARY_FRIENDS) -> DataFrame:
-    """``(person, place, candidate, n_mutual)``: the ``k`` best strangers with at least two shared friends."""
+    """``(person, place, candidate, n_mutual)``: the ``k`` strangers with the most shared friends, at least two."""
+    return best_strangers(graph, Scoring(F.col("n_mutual")), k, max_ordinary).drop("score")
+
+
+def best_strangers(graph: FriendGraph, scoring: Scoring, k: int, max_ordinary: int = MAX_ORDINARY_FRIENDS) -> DataFrame:
+    """``(person, place, candidate, n_mutual, score)``: the ``k`` best of all strangers with two shared friends."""
     hubs = graph.people.where(F.col("n_friends") > max_ordinary).toDF("friend", "hub_size")
     smallest_first = F.sort_array(F.collect_list(F.struct("hub_size", "friend")))["friend"]
     hub_sets, measured = materialize_measured(
@@ -27,13 +52,14 @@ def people_you_may_know(graph: FriendGraph, k: int = 10, max_ordinary: int = MAX
 
     candidates = _through_ordinary_friends(lookup(graph.arcs, hubs, ["friend"], "left_anti"), hub_sets)
     if measured["with_several"]:
-        through_hubs = _through_hubs_alone(graph, hub_sets.where(F.size("hubs") > 1), k, max_ordinary)
+        through_hubs = _through_hubs_alone(graph, hub_sets.where(F.size("hubs") > 1), scoring, k, max_ordinary)
         either = candidates.unionByName(through_hubs)
         candidates = either.groupBy("person", "candidate").agg(F.max("n_mutual").alias("n_mutual"))
 
     strangers = candidates.join(graph.arcs.toDF("person", "candidate"), ["person", "candidate"], "left_anti")
-    best = top_per_group(strangers, ["person"], [F.desc("n_mutual"), "candidate"], k)
-    return best.select("person", "place", "candidate", "n_mutual")
+    described = scoring.with_traits(scoring.with_traits(strangers, "candidate"), "person")
+    best = top_per_group(described.withColumn("score", scoring.score), ["person"], [F.desc("score"), "candidate"], k)
+    return best.select("person", "place", "candidate", "n_mutual", "score")
 
 
 def _through_ordinary_friends(ordinary_arcs: DataFrame, hub_sets: DataFrame) -> DataFrame:
@@ -53,32 +79,40 @@ def _through_ordinary_friends(ordinary_arcs: DataFrame, hub_sets: DataFrame) ->
     return pairs.where("n_mutual > 1").selectExpr("stack(2, a, b, b, a) as (person, candidate)", "n_mutual")
 
 
-def _through_hubs_alone(graph: FriendGraph, hub_sets: DataFrame, k: int, max_ordinary: int) -> DataFrame:
+def _through_hubs_alone(
+    graph: FriendGraph, hub_sets: DataFrame, scoring: Scoring, k: int, max_ordinary: int
+) -> DataFrame:
     """``(person, candidate, n_mutual)`` counting shared hubs only, for all who could so be in the top ``k``.
 
-    People with the same hubs share one ranking. Each takes as many places from it as leave ``k`` after
-    removing themselves and their friends. A hub has too many friends for that, and is the ``owner`` of a
-    ranking from which they are removed beforehand.
+    People with the same hubs and traits share one ranking. Each takes as many places from it as leave ``k`` after
+    removing themselves and their friends, so of candidates who are alike only the first few are offered to it.
+    A hub has too many friends for that, and is the ``owner`` of a ranking from which they are removed beforehand.
     """
+    places = k + 1 + max_ordinary
     members = (
-        hub_sets.join(graph.people, "person")
+        scoring.with_traits(hub_sets.join(graph.people, "person"), "person")
         .withColumn("owner", F.when(F.col("n_friends") > max_ordinary, F.col("person")))
-        .withColumn("ranking", F.sha2(F.to_json(F.struct("hubs", "owner")), 256))
+        .withColumn("ranking", F.sha2(F.to_json(F.struct("hubs", "owner", "person_traits")), 256))
     )
+    everyone = scoring.with_traits(hub_sets.toDF("candidate", "their_hubs"), "candidate")
+    first_few = top_per_group(everyone, ["their_hubs", "candidate_traits"], ["candidate"], places).drop("place")
+    offers = first_few.withColumn("owned", F.lit(False)).union(everyone.withColumn("owned", F.lit(True)))
+
     # Sets that share two hubs meet at the smallest shared one, which is the largest in neither.
-    meeting_hub = F.expr("explode(slice(hubs, 1, size(hubs) - 1)) as hub")
-    rankings = members.select("ranking", "owner", "hubs").distinct().select("*", meeting_hub)
-    offers = hub_sets.select(F.col("person").alias("candidate"), F.col("hubs").alias("their_hubs"), meeting_hub)
+    meeting_hub = "explode(slice({0}, 1, size({0}) - 1)) as hub"
+    offers = offers.selectExpr("*", meeting_hub.format("their_hubs"))
+    rankings = members.selectExpr("ranking", "owner is not null as owned", "hubs", "person_traits").distinct()
     matches = (
-        spread_join(offers, rankings, ["hub"], salt_by=["candidate"])
+        spread_join(offers, rankings.selectExpr("*", meeting_hub.format("hubs")), ["hub", "owned"], ["candidate"])
         .withColumn("shared", F.array_intersect("hubs", "their_hubs"))
         .where("size(shared) > 1 and get(shared, 0) = hub")
-        .selectExpr("ranking", "candidate", "bigint(size(shared)) as n_mutual")
+        .withColumn("n_mutual", F.size("shared").cast("bigint"))
+        .select("ranking", "candidate", "n_mutual", scoring.score.alias("score"))
     )
     owners = members.where("owner is not null").select("person", "ranking")
     owners_friends = lookup(graph.arcs, owners, ["person"]).selectExpr("ranking", "friend as candidate")
     eligible = matches.join(owners_friends, ["ranking", "candidate"], "left_anti")
-    ranked = top_per_group(eligible, ["ranking"], [F.desc("n_mutual"), "candidate"], k + 1 + max_ordinary)
+    ranked = top_per_group(eligible, ["ranking"], [F.desc("score"), "candidate"], places)
 
     last_place = f"{k} + 1 + if(owner is null, n_friends, 0)"
     wanted = members.selectExpr("person", "ranking", f"explode(sequence(1, {last_place})) as place")

@@ -2,23 +2,27 @@
 
 Candidates come from locality-sensitive hashing. Each item draws followers in proportion to their squared
 counts, with random numbers that all items share (Moulton and Jiang, "Maximally consistent sampling"). Items
-at a cosine of 0.8 agree on about 40% of their draws or more, and then meet in at least one of the bands of
-two draws 99 times in 100. Candidates that pass a cheap upper bound get their true cosine.
+at a cosine of 0.8 agree on about half of their draws, and are candidates if they agree on a whole band of three.
+
+Best sellers follow everything, and would bring nearly all items together. So an item skips the bands that it fills
+with its most widespread followers alone, unless those weigh enough to make a match by themselves. Candidates
+that pass a cheap upper bound get their true cosine. Buckets of all sizes are treated alike.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.pairs import ordered_pair
-from tallyweave.operators.grouping import count_by, lookup, spread_join, tasks_for
-from tallyweave.sources.scratch import materialize, materialize_counted
-
-BANDS = 32
-BUCKET = ("band", "first", "second")
-# The members of a larger bucket are not paired up, but searched by the followers that crowd it.
-MAX_BUCKET = 512
-# That search finds the matches to which all other followers add less than this. The rest meet elsewhere.
-CROWD_MARGIN = 0.12
+from tallyweave.operators.grouping import count_by, lookup, spread_join, sum_by, tasks_for
+from tallyweave.sources.scratch import materialize
+
+BANDS = 48
+DRAWS = ("first", "second", "third")
+# An item's widespread followers are those that together stay this far below the least cosine.
+WIDESPREAD_MARGIN = 0.05
+# A follower's code ends in this many bits that tell, on a log scale, how many items it follows.
+SPREAD_BITS = 10
+FOLLOWERS_PER_PART = 10_000
 OUTLINE_SIZE = 128
 # Outlines are multiplied this many terms at a time: few enough for the JVM to compile the expression.
 OUTLINE_STEP = 16
@@ -26,60 +30,48 @@ OUTLINE_SLACK = 1e-4
 COSINE_SLACK = 1e-12
 
 
-def similar_items(
-    counts: DataFrame, min_cosine: float = 0.8, min_total: int = 50, max_bucket: int = MAX_BUCKET
-) -> DataFrame:
+def similar_items(counts: DataFrame, min_cosine: float = 0.8, min_total: int = 50, bands: int = BANDS) -> DataFrame:
     """``(a, b, cosine)`` with ``a < b``, among the items whose pair counts sum to at least ``min_total``.
 
-    The number of bands suits a ``min_cosine`` of 0.8 or more; below that, more matches are missed.
+    The default number of bands suits a ``min_cosine`` of 0.8 or more; below that, more matches are missed.
     """
     lengths = counts.groupBy("u").agg(F.sum("n").alias("total"), F.expr("sqrt(sum(double(n) * n)) as length"))
     taking_part = lookup(counts, lengths.where(F.col("total") >= min_total), ["u"])
     vectors = materialize(taking_part.selectExpr("u", "v", "n / length as weight"))
 
-    draws = materialize(_draw_followers(vectors))
-    crowded, n_crowded = materialize_counted(count_by(draws, BUCKET).where(F.col("n") > max_bucket))
-    candidates = _pairs_in_buckets(lookup(draws, crowded, BUCKET, "left_anti"))
-    if n_crowded:
-        crowding = crowded.selectExpr("stack(2, first, second) as follower").distinct()
-        entries = lookup(vectors.withColumn("follower", F.xxhash64("v")), crowding, ["follower"], "left_semi")
-        candidates = candidates.union(_pairs_that_may_reach(entries, min_cosine - CROWD_MARGIN))
-
-    promising = materialize(_within_bound(candidates.distinct(), vectors, min_cosine))
+    buckets = materialize(_buckets(vectors, bands, min_cosine - WIDESPREAD_MARGIN))
+    met = spread_join(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), ["bucket"], salt_by=["a"])
+    promising = materialize(_within_bound(met.where("a < b").select("a", "b").distinct(), vectors, min_cosine))
     return _with_cosine(promising, vectors).where(F.col("cosine") >= min_cosine - COSINE_SLACK)
 
 
-def _draw_followers(vectors: DataFrame) -> DataFrame:
-    """``(u, band, first, second)``. A draw is a race of exponential clocks that run at the squared weights."""
-    entries = vectors.repartition(tasks_for(vectors), "u").selectExpr(
-        "u", "xxhash64(v) as follower", "weight * weight as rate", f"explode(sequence(1, {BANDS})) as band"
-    )
-    draws = []
-    for draw in ("first", "second"):
-        uniform = (F.shiftrightunsigned(F.xxhash64("follower", "band", F.lit(draw)), 11) + 1) / float(2**53)
-        draws.append(F.min_by("follower", -F.ln(uniform) / F.col("rate")).alias(draw))
-    return entries.groupBy("u", "band").agg(*draws)
+def _buckets(vectors: DataFrame, bands: int, widespread_length: float) -> DataFrame:
+    """``(u, bucket)`` for each band with a draw beyond the most widespread followers that have the given length."""
+    spreads = vectors.groupBy("v").agg(F.expr("floor(16 * log2(count(*))) as spread"))
+    code = f"shiftleft(xxhash64(v), {SPREAD_BITS}) + spread as follower"
+    entries = materialize(lookup(vectors, spreads, ["v"]).selectExpr("u", "spread", code, "weight * weight as rate"))
 
+    length = F.sqrt(F.sum("rate").over(Window.partitionBy("u").orderBy(F.desc("spread"))))
+    by_spread = sum_by(entries, ["u", "spread"], ["rate"]).withColumn("length", length)
+    telling = by_spread.where(F.col("length") > widespread_length).groupBy("u").agg(F.max("spread").alias("telling"))
 
-def _pairs_in_buckets(draws: DataFrame) -> DataFrame:
-    buckets = draws.groupBy(*BUCKET).agg(F.collect_list("u").alias("members"))
-    pairs = buckets.selectExpr("members", "explode(members) as a").selectExpr("a", "explode(members) as b")
-    return pairs.where("a < b")
+    rarest = F.least(*(F.pmod(draw, F.lit(1 << SPREAD_BITS)) for draw in DRAWS))
+    kept = lookup(_draw_followers(entries, bands), telling, ["u"]).where(rarest <= F.col("telling"))
+    return kept.select("u", F.xxhash64("band", *DRAWS).alias("bucket"))
 
 
-def _pairs_that_may_reach(entries: DataFrame, min_product: float) -> DataFrame:
-    """``(a, b)`` for all pairs whose entries have a dot product of ``min_product``, and few others.
+def _draw_followers(entries: DataFrame, bands: int) -> DataFrame:
+    """``(u, band, *DRAWS)``. A draw is a race of exponential clocks that run at the squared weights.
 
-    Take followers from the most widespread to the rarest, and let ``reach`` be a vector's length so far.
-    A dot product is at most the product of the reaches at the rarest shared follower (Anastasiu and Karypis,
-    "L2AP"). So a best seller that follows everything pairs up only the items that it dominates.
+    A long vector is raced in parts by several tasks, whose winners then meet.
     """
-    so_far = Window.partitionBy("u").orderBy(F.desc("n_items"), "v")
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(so_far))
-    spread = lookup(entries, count_by(entries, ["v"], "n_items"), ["v"])
-    reaching = materialize(spread.select("v", "u", reach.alias("reach")).where(F.col("reach") >= min_product))
-    met = spread_join(reaching.toDF("v", "a", "a_reach"), reaching.toDF("v", "b", "b_reach"), ["v"], salt_by=["a"])
-    return met.where(f"a < b and a_reach * b_reach >= {min_product}").select("a", "b")
+    parts = count_by(entries, ["u"]).selectExpr("u", f"n div {FOLLOWERS_PER_PART} + 1 as parts")
+    dealt = lookup(entries, parts, ["u"]).repartition(tasks_for(entries), "u", F.pmod(F.xxhash64("follower"), "parts"))
+    draws = []
+    for draw in DRAWS:
+        uniform = (F.shiftrightunsigned(F.xxhash64("follower", "band", F.lit(draw)), 11) + 1) / float(2**53)
+        draws.append(F.min_by("follower", -F.ln(uniform) / F.col("rate")).alias(draw))
+    return dealt.withColumn("band", F.expr(f"explode(sequence(1, {bands}))")).groupBy("u", "band").agg(*draws)
 
 
 def _within_bound(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Estimates stay within their stated error of the exact answers."""
 
+import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -113,9 +114,24 @@ def test_similar_items(spark, medium_tables):
     assert len(found) >= 0.98 * len(matches) > 0
 
 
-def test_crowded_buckets_are_searched_exactly(spark, odd_tables):
+def test_similar_items_among_odd_rows(spark, odd_tables):
     stripes = brute_force.stripes(map(brute_force.fields, column(odd_tables, "purchase_sequences")))
+    assert_recall(spark, stripes, 0.98)
+
+
+def test_similar_items_when_a_best_seller_fills_the_buckets(spark):
+    generator = random.Random(8)
+    stripes = {
+        f"item{n}": {"best": generator.randint(1, 30), **{f"{n % 60}-{m}": generator.randint(2, 6) for m in range(5)}}
+        for n in range(1_100)
+    }
+    assert sum(row["best"] > 0.8 * math.hypot(*row.values()) for row in stripes.values()) > 512
+    assert_recall(spark, stripes, 0.95)
+
+
+def assert_recall(spark, stripes: dict[str, dict[str, int]], recall: float) -> None:
     entries = [(u, *entry) for u, row in stripes.items() for entry in row.items()]
-    counts = frame(spark, entries, "u string, v string, n bigint")
-    expected = [(a, b, cosine) for (a, b), cosine in brute_force.similar_items(stripes, 0.8).items()]
-    assert_rows(similar_items(counts, min_total=1, max_bucket=0), expected)
+    matches = brute_force.similar_items(stripes, 0.8)
+    found = rows_of(similar_items(frame(spark, entries, "u string, v string, n bigint"), min_total=1))
+    assert all(math.isclose(cosine, matches[a, b]) for a, b, cosine in found)
+    assert len(found) == len({row[:2] for row in found}) >= recall * len(matches) > 0

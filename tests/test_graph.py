@@ -1,17 +1,20 @@
 """The graph jobs against brute force, on a graph with hubs, circles, a chain, islands and loners."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweave.operators.followers import parse_sequences
 from tallyweave.operators.friend_lists import parse_adjacency
 from tallyweave.operators.graph import adjacency, components, propagation, ranking, suggestions, triangles
 from tallyweave.operators.graph.friendships import FriendGraph, symmetric_lists
+from tallyweave.plans import affinities
+from tallyweave.sources import scratch
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import ODD_FRIENDS, ODD_SEQUENCES, lines_frame
+from tests.support.tables import ODD_FRIENDS, ODD_SEQUENCES, column, lines_frame
 
 RANDOM = random.Random(5)
 PEOPLE = [str(number) for number in range(90)]
@@ -79,6 +82,62 @@ def test_suggestions_are_exact_whoever_counts_as_a_hub(graph, max_ordinary):
     assert_rows(suggestions.people_you_may_know(graph, 4, max_ordinary), brute_force.suggestions(FRIENDS, 4))
 
 
+@pytest.mark.parametrize("max_ordinary", [7, 256])
+def test_scored_suggestions_are_exact_whoever_counts_as_a_hub(graph, max_ordinary):
+    scoring = suggestions.Scoring(F.expr("2 * n_mutual - abs(person_traits - candidate_traits)"), graph.people)
+    scored = defaultdict(list)
+    for person, _, other, n in brute_force.suggestions(FRIENDS, len(FRIENDS)):
+        scored[person].append((abs(len(FRIENDS[person]) - len(FRIENDS[other])) - 2 * n, other))
+    expected = [(p, place, row[1]) for p, rows in scored.items() for place, row in enumerate(sorted(rows)[:4], 1)]
+    assert_rows(suggestions.best_strangers(graph, scoring, 4, max_ordinary).drop("n_mutual", "score"), expected)
+
+
+def test_personal_circles(graph):
+    expected = []
+    for person, friends in FRIENDS.items():
+        among_friends = {friend: FRIENDS[friend] & friends for friend in friends}
+        circles = {friend: brute_force.distances(among_friends, friend) for friend in friends}
+        expected += [(person, friend, min(circle), len(circle)) for friend, circle in circles.items()]
+    assert_rows(components.personal_circles(graph), expected)
+
+
+@pytest.mark.parametrize("job", [propagation.core_numbers, propagation.degrees_of_separation])
+def test_the_steps_along_a_chain_do_not_rewrite_the_graph(spark, monkeypatch, job):
+    ring = [f"p{n} hub p{(n + 1) % 2_000}" for n in range(2_000)]
+    chain = ["hub c0", *(f"c{n} c{n + 1}" for n in range(12))]
+    long_tailed = FriendGraph.from_lists(parse_adjacency(lines_frame(spark, ring + chain)))
+    written, materialize = [], scratch.materialize
+
+    def counting(rows, path=None):
+        stored = materialize(rows, path)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "materialize", counting)
+    assert job(long_tailed).count() == 2_014
+    assert len(written) > 12 and sum(written) < 6 * 2_014
+
+
+@pytest.mark.parametrize("tables, least_quality", [("odd_tables", 0.3), ("medium_tables", 0.45)])
+def test_item_families_are_modular_and_no_two_are_worth_joining(spark, request, tables, least_quality):
+    tables = request.getfixturevalue(tables)
+    counts = brute_force.pair_counts(map(brute_force.fields, column(tables, "purchase_sequences")))
+    rows = rows_of(affinities.item_families(spark, tables))
+    family, total = {item: name for item, _, name, _ in rows}, 2 * counts.total()
+    weights, shares, ties, members = Counter(), Counter(), Counter(), defaultdict(list)
+    for (u, v), n in counts.items():
+        for one, other in ((u, v), (v, u)):
+            weights[one] += n
+            shares[family[one]] += n / total
+            ties[family[one], family[other]] += n / total
+    for item, name in family.items():
+        members[name].append(item)
+
+    assert sorted(rows) == sorted((i, n, min(members[family[i]]), len(members[family[i]])) for i, n in weights.items())
+    assert sum(ties[name, name] - share**2 for name, share in shares.items()) >= least_quality
+    assert all(2 * (tie - shares[a] * shares[b]) <= 0.001 for (a, b), tie in ties.items() if a != b)
+
+
 def test_friend_pagerank(graph):
     exact = brute_force.pagerank({person: dict.fromkeys(friends, 1) for person, friends in FRIENDS.items()})
     assert_rows(ranking.friend_pagerank(graph), exact.items(), tolerance=1e-3)

@@ -9,10 +9,13 @@ from itertools import islice, pairwise
 import numpy as np
 import pytest
 
-from tallyweave.models import host_clusters, source_classifier, topics
+from tallyweave.models import friend_links, host_clusters, source_classifier, topics
+from tallyweave.operators.friend_lists import parse_adjacency
+from tallyweave.operators.graph.friendships import FriendGraph
 from tallyweave.operators.words import word_count
 from tallyweave.plans import learned
 from tallyweave.sources.store import Store
+from tallyweave.sources.tables import SCHEMAS
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import ODD_FRIENDS, at, column, frame, lines_frame, records, write_tables
@@ -94,7 +97,24 @@ def test_friend_suggestions_without_a_past_rank_by_mutual_friends(spark, small_t
     lists = [{"line_id": n, "received_at": at(0), "line": line} for n, line in enumerate(ODD_FRIENDS)]
     tables = write_tables(small_tables, tmp_path, {"friend_lists": [*lists, {"line_id": -1, "received_at": at(9)}]})
     expected = [row[:3] for row in brute_force.suggestions(brute_force.graph_of(ODD_FRIENDS), 10)]
-    assert_rows(learned.learned_friend_suggestions(spark, tables).drop("probability"), expected)
+    assert_rows(learned.learned_friend_suggestions(spark, tables, f"{tmp_path}/model").drop("probability"), expected)
+    assert Store(spark, f"{tmp_path}/model").progress["fitted"] is False
+
+
+def test_one_example_of_either_outcome_is_enough_to_fit(spark, tmp_path):
+    lines = [(0, at(0), "a m n"), (1, at(0), "b m n"), (2, at(0), "c m n"), (3, at(9), "a b")]
+    lists, store = parse_adjacency(frame(spark, lines, SCHEMAS["friend_lists"])), Store(spark, str(tmp_path))
+    friend_links.fit(store, lists, FriendGraph.from_lists(lists))
+    assert store.progress["fitted"]
+
+
+def test_the_best_suggestion_may_have_fewer_mutual_friends_than_forty_others(spark, tmp_path):
+    lines = ["me m1 m2 m3", "m1 unlisted", "m2 unlisted", "m3", *(f"other{n} m1 m2 m3" for n in range(40))]
+    lists, store = parse_adjacency(lines_frame(spark, lines)), Store(spark, str(tmp_path))
+    model = [(friend_links.INTERCEPT, -3.0), ("log_mutual", 1.0), ("one_unlisted", 2.0)]
+    store.publish(friend_links.COEFFICIENTS, frame(spark, model, friend_links.COEFFICIENTS.schema))
+    suggested = friend_links.suggest(store, lists, FriendGraph.from_lists(lists))
+    assert suggested.where("person = 'me' and place = 1").first()["candidate"] == "unlisted"
 
 
 def test_host_segments_are_tight(spark, odd_tables):
@@ -144,22 +164,24 @@ def test_source_classifier_ties_and_sources_that_no_word_speaks_for(spark, tmp_p
     assert_rows(predicted, [(n, *brute_force.naive_bayes(tokenized, line.split())) for n, line in enumerate(lines)])
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_topics_recover_planted_subjects(spark, tmp_path, seed):
+@pytest.mark.parametrize("files, subjects, seed", [(45, 3, 1), (45, 3, 2), (90, 3, 1), (900, 3, 1), (400, 8, 1)])
+def test_topics_recover_planted_subjects(spark, tmp_path, files, subjects, seed):
     generator = random.Random(6)
-    texts = [(n, " ".join(f"subject{n % 3}-{generator.randrange(20)}" for _ in range(60))) for n in range(45)]
-    lines = frame(spark, [*texts, (100, None), (101, " ")], "file_id bigint, line string")
-    topics.fit(Store(spark, str(tmp_path)), word_count(lines, ["file_id"]), topics=3, seed=seed)
+    texts = [(n, " ".join(f"subject{n % subjects}-{generator.randrange(20)}" for _ in range(60))) for n in range(files)]
+    everywhere_and_once = [(n, "the " * 20 + f"only{n}") for n in range(files)]
+    lines = frame(spark, [*texts, *everywhere_and_once, (-1, None), (-2, " ")], "file_id bigint, line string")
+    topics.fit(Store(spark, str(tmp_path)), word_count(lines, ["file_id"]), topics=subjects, seed=seed)
     store = Store(spark, str(tmp_path))
-    mixtures = topics.file_shares(store, lines.select("file_id"))
+    mixtures = topics.file_shares(store, lines.select("file_id").distinct())
     shares = defaultdict(list)
     for file_id, _, share in sorted(rows_of(mixtures)):
         shares[file_id].append(share)
 
     assert all(sum(mixture) == pytest.approx(1) for mixture in shares.values())
-    assert shares[100] == shares[101] == [1 / 3] * 3
-    subject_of = {int(np.argmax(shares[n])): n % 3 for n in range(3)}
-    assert all(subject_of[int(np.argmax(shares[n]))] == n % 3 for n in range(45))
+    assert shares[-1] == shares[-2] == [1 / subjects] * subjects
+    subject_of = {int(np.argmax(shares[n])): n for n in range(subjects)}
+    assert all(subject_of[int(np.argmax(shares[n]))] == n % subjects for n in range(files))
+    assert store.read(topics.WORD_TOPICS).count() == 20 * subjects + 1 + files
     described = rows_of(store.read(topics.TOPIC_WORDS).select("topic", "word"))
     assert all(word.startswith(f"subject{subject_of[topic]}") for topic, word in described)
 
