@@ -6,6 +6,7 @@ Spark commits when all tasks have succeeded, says where every record is.
 """
 
 import datetime
+import io
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweave.llm.columns import or_empty
 from tallyweave.llm.warc_format import ArchiveReader, ArchiveWriter, Record, labelled_digest
-from tallyweave.llm.workers import ship_library
+from tallyweave.llm.workers import record_batches, ship_library
 from tallyweave.operators.grouping import lookup
 from tallyweave.sources.files import FileSystem
 from tallyweave.sources.scratch import materialize
@@ -87,7 +88,7 @@ def write_archives(
             if not (first_records := _take_bytes(records, settings.training_bytes)):
                 return
             name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}{EXTENSION}"
-            yield _write_file(location, name, first_records, records, settings)
+            yield from record_batches(_write_file(location, name, first_records, records, settings), _INDEX)
 
     ship_library(spark)
     index_schema = from_arrow_schema(_INDEX)
@@ -106,7 +107,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _rows(batches):
             store, path = _resolve(file["path"])
-            with store.open_input_file(path) as stream:
+            with io.BufferedReader(store.open_input_file(path), _BYTES_PER_BATCH) as stream:
                 records = ((record, record.payload) for record in ArchiveReader(stream))
                 while some := _take_bytes(records, _BYTES_PER_BATCH):
                     yield pa.RecordBatch.from_pylist([_describe(record) for record, _ in some], _RECORDS)
@@ -125,7 +126,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     hashed = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     hashed = hashed.withColumn("sha256", F.unhex(F.sha2("payload", 256)))
     eligible = hashed.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    groups = eligible.groupBy("sha256").agg(F.max(F.struct("page_id", "url")).alias("original"), F.expr("count(*) as n"))
+    groups = eligible.groupBy("sha256").agg(F.expr("max(struct(page_id, url)) as original"), F.count("*").alias("n"))
     originals = materialize(groups.where("n > 1").drop("n"))
     return lookup(hashed, originals, ["sha256"], "left").selectExpr(
         "page_id",
@@ -181,21 +182,19 @@ def _describe(record: Record) -> dict:
 
 def _write_file(
     location: str, name: str, first_records: list[tuple], more_records: Iterator[tuple], settings: ArchiveSettings
-) -> pa.RecordBatch:
-    """Write ``first_records`` and as many more as fit, and return their index rows."""
+) -> Iterator[tuple]:
+    """Write ``first_records`` and as many more as fit, and yield their index rows."""
     store, folder = _resolve(location)
     store.create_dir(folder)
     draft = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
     samples = [record[:_SAMPLE_BYTES_PER_RECORD] for _, record in first_records]
-    index = []
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         writer = ArchiveWriter(stream, samples, settings.dictionary_bytes, settings.level)
-        for page_id, record in chain(first_records, more_records):
-            index.append((page_id, name, *writer.append(record)))
-            if writer.size >= settings.file_bytes and len(index) >= len(first_records):
+        for written, (page_id, record) in enumerate(chain(first_records, more_records), 1):
+            yield page_id, name, *writer.append(record)
+            if writer.size >= settings.file_bytes and written >= len(first_records):
                 break
     store.move(draft, f"{folder}/{name}")
-    return pa.record_batch(list(zip(*index)), schema=_INDEX)
 
 
 def _take_bytes(items: Iterator[tuple], limit: int) -> list[tuple]:

@@ -18,6 +18,7 @@ DICTIONARY_FRAME_MAGIC = 0x184D2A5D
 _FRAME_HEADER = struct.Struct("<II")
 _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
+_READ_BYTES = 64 << 10
 # Zstandard refuses to train on fewer samples or towards a smaller dictionary than about this.
 _MIN_SAMPLES = 16
 _MIN_DICTIONARY_BYTES = 1024
@@ -77,14 +78,42 @@ class ArchiveReader:
 
     def __iter__(self) -> Iterator[Record]:
         self._stream.seek(self._first_frame)
-        frames = self._decompressor.stream_reader(self._stream, read_across_frames=True, closefd=False)
-        return _parse(io.BufferedReader(frames))
+        return _parse(io.BufferedReader(_Frames(self._stream, self._decompressor)))
 
     def record_at(self, offset: int, length: int) -> Record:
         self._stream.seek(offset)
         return next(_parse(io.BytesIO(self._decompressor.decompress(self._stream.read(length)))))
 
 
+class _Frames(io.RawIOBase):
+    """The content of consecutive frames. Zstandard's own reader would pass over a last one that is incomplete."""
+
+    def __init__(self, stream: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> None:
+        self._chunks = filter(None, self._decompress(stream, decompressor))
+        self._pending = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        pending = self._pending or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(pending))
+        buffer[:size], self._pending = pending[:size], pending[size:]
+        return size
+
+    @staticmethod
+    def _decompress(stream: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+        unused = b""
+        while data := unused or stream.read(_READ_BYTES):
+            frame = decompressor.decompressobj()
+            yield frame.decompress(data)
+            while not frame.eof:
+                if not (data := stream.read(_READ_BYTES)):
+                    raise ValueError("the last frame is cut short")
+                yield frame.decompress(data)
+            unused = frame.unused_data
+
+
 def _head(first_line: str, fields: Mapping[str, str]) -> bytes:
     return "\r\n".join([first_line, *(f"{name}: {value}" for name, value in fields.items())]).encode() + _BLANK_LINE
 

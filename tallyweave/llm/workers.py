@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,13 @@ def text_slices(texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 4096)
         start += length
 
 
+def record_batches(rows: Iterable[tuple], schema: pa.Schema, max_rows: int = 2048) -> Iterator[pa.RecordBatch]:
+    """Hand rows back to Spark as they come, a batch at a time."""
+    rows = iter(rows)
+    while some := list(islice(rows, max_rows)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]

@@ -44,11 +44,11 @@ def test_odd_pages_and_revisits(spark, tmp_path):
     folder = str(tmp_path / "odd %20 name")
     write_archives(with_clashes(frame(spark, [page[:3] for page in pages], PAGES_SCHEMA), "payload", "sha1"), folder)
     found = read_archives(spark, folder)
-    expected = [
-        (n, "revisit" if original else "response", original, f"sha1:{digest(html)}", len(data), None if original else data)
-        for n, _, html, original in pages
-        for data in [(html or "").encode()]
-    ]
+    expected = []
+    for page_id, _, html, original in pages:
+        payload = (html or "").encode()
+        kind, stored = ("revisit", None) if original else ("response", payload)
+        expected.append((page_id, kind, original, f"sha1:{digest(html)}", len(payload), stored))
     assert_rows(found.drop("url"), expected)
     urls = found.where("page_id in (4, 5)").select("url")
     assert_rows(urls, [("http://a.example/%C3%A9%0D%0AWARC-Type:%20x",), ("about:blank",)])
@@ -83,11 +83,15 @@ def test_damage_is_reported():
     fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:x>", "Content-Type": "application/http"}
     record = Record({**fields, "WARC-Payload-Digest": labelled_digest(hashlib.sha1(b"page").digest())}, {}, b"page")
     whole = record.to_bytes()
-    assert [found.payload for found in ArchiveReader(io.BytesIO(zstandard.compress(whole)))] == [b"page"]
+    in_two_frames = zstandard.compress(whole[:50]) + zstandard.compress(whole[50:])
+    assert [found.payload for found in ArchiveReader(io.BytesIO(in_two_frames))] == [b"page"]
     # Deliberately corrupted records.
-    for damaged, message in ((whole[:-6], "cut short"), (whole.replace(b"page", b"rage"), "digest"), (b"junk", "start")):
+    corrupted = {"cut short": whole[:-6], "digest": whole.replace(b"page", b"rage"), "start": b"junk"}
+    for message, damaged in corrupted.items():
         with pytest.raises(ValueError, match=message):
             list(ArchiveReader(io.BytesIO(zstandard.compress(damaged))))
+    with pytest.raises(ValueError, match="last frame"):
+        list(ArchiveReader(io.BytesIO((zstandard.compress(whole) * 2)[:-9])))
 
 
 def test_drafts_of_lost_tasks_are_not_read_and_a_used_folder_is_refused(spark, tmp_path):
