@@ -11,18 +11,17 @@ as the whole corpus would, and so no token is ever shuffled.
 import random
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweave.llm.tokens import ID_TYPE, Encoder, encoder_for
-from tallyweave.llm.workers import ship_library, text_slices
+from tallyweave.llm.workers import record_batches, ship_library, text_slices
 
 WINDOW = 1024
 # The tokens that a task gathers before it packs them, which take 32 MB.
@@ -30,7 +29,6 @@ POOL_TOKENS = 1 << 23
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "padding")
 _SCHEMA = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_PIECES_PER_BATCH = 2048
 # What a piece in a pool takes beside its ids, counted in tokens.
 _PIECE_OVERHEAD = 48
 
@@ -60,13 +58,12 @@ def pack_documents(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = chain.from_iterable(_cut(batch, encoder_for(definition.value), window, end_id) for batch in batches)
-        rows = _placed(_sequences(pieces, window, pool_tokens), window, TaskContext.get().partitionId() << 32)
-        while some := list(islice(rows, _PIECES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=_SCHEMA)
+        return record_batches(_placed(_sequences(pieces, window, pool_tokens), window), _SCHEMA)
 
     ship_library(spark)
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
+    texts = docs.selectExpr("doc_id", "make_valid_utf8(text) as text")
+    packed = texts.mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
+    return packed.withColumn("sequence_id", F.expr("shiftleft(bigint(spark_partition_id()), 32) + sequence_id"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -158,8 +155,8 @@ def _sequences(pieces: Iterable[Piece], window: int, pool_tokens: int) -> Iterat
     yield from best_fit_decreasing(pool, window)
 
 
-def _placed(sequences: Iterable[list[Piece]], window: int, first_id: int) -> Iterator[tuple]:
-    for sequence_id, pieces in enumerate(sequences, first_id):
+def _placed(sequences: Iterable[list[Piece]], window: int) -> Iterator[tuple]:
+    for sequence_id, pieces in enumerate(sequences):
         filled = sum(piece.length for piece in pieces)
         padding = 0 if filled.bit_count() == 1 else window - filled
         offset = 0

@@ -90,6 +90,11 @@ def test_given_documents_pack_with_little_padding(spark, medium_tables, plain_id
     assert 1024 * len({piece.sequence_id for piece in pieces}) < 1.01 * total
 
 
+def test_sequence_ids_stay_apart_when_partitions_are_coalesced(spark, path):
+    docs = spark.range(3, numPartitions=3).selectExpr("id as doc_id", "'text' as text")
+    assert len({piece.sequence_id for piece in pack_documents(docs, path).coalesce(1).collect()}) == 3
+
+
 def test_null_ids_repeated_rows_clashing_names_and_no_rows(spark, path):
     rows = [(None, None), (5, "a b"), (5, "a b")]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string"), "ids", "start", "length").coalesce(1)
