@@ -1,30 +1,30 @@
 """URL filters: a few hand-written rules, and a learned classifier for the URLs that no rule fits.
 
 The classifier is logistic regression on hashed character n-grams, so it also knows hosts that it never saw by the
-words inside their names.
+words inside their names. Host and path have separate features, each scaled to length 1, so that a long path
+neither hides a bad host nor adds up to a block by chance.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyweave.llm.columns import or_empty, other_columns
-from tallyweave.sources.scratch import materialize_measured, scratch_path
+from tallyweave.llm.columns import let, or_empty, with_fields
+from tallyweave.sources.scratch import materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
-N_FEATURES = 1 << 17
+FEATURES_PER_PART = 1 << 17
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_PARTS = ("host", "path")
 
 
 class Rule(NamedTuple):
@@ -37,27 +37,38 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """A fitted model. If the examples did not have both outcomes there is none, and every URL gets ``base_rate``."""
+    """The weight of each hashed feature that has one, and the intercept, on the scale of the log odds of a block."""
 
-    model: PipelineModel | None
-    base_rate: float
+    weights: Mapping[int, float]
+    intercept: float
+
+    def block_probability(self, host: Column, path: Column) -> Column:
+        log_odds = F.lit(self.intercept)
+        if self.weights:
+            log_odds += sum(let(features, self._weighted_sum) for features in _features(host, path))
+        return 1 / (1 + F.exp(-log_odds))
+
+    def _weighted_sum(self, features: Column) -> Column:
+        table = F.expr("map(" + ", ".join(f"{feature}, {weight!r}d" for feature, weight in self.weights.items()) + ")")
+        weighted = F.filter(features, lambda feature: feature.isin(list(self.weights)))
+        return F.aggregate(weighted, F.lit(0.0), lambda total, feature: total + table[feature]) * _value(features)
 
 
 def fit_url_classifier(labelled: DataFrame, penalty: float = 0.01) -> UrlClassifier:
     """Learn from all rows of ``(url, blocked)``. Rows with a null in either are ignored.
 
     Half of the ``penalty`` is L1, which leaves most n-grams no weight, so unfamiliar URLs do not add up noise.
+    If all examples have one outcome, every URL gets it; without examples, every URL is allowed.
     """
-    examples = labelled.dropna(subset=["url", "blocked"]).select(*_parts("url"), F.expr("double(blocked) as label"))
-    examples, measured = materialize_measured(examples.hint("rebalance"), base_rate=F.zeroifnull(F.avg("label")))
-    if measured["base_rate"] in (0, 1):
-        return UrlClassifier(None, measured["base_rate"])
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    regression = LogisticRegression(regParam=penalty, elasticNetParam=0.5, tol=1e-3, family="binomial")
-    # A model fresh from fitting holds on to its session, which tasks cannot be sent. A stored one does not.
-    path = scratch_path(labelled.sparkSession, "url-model")
-    regression.fit(hashing.transform(_with_grams(examples))).save(path)
-    return UrlClassifier(PipelineModel([hashing, LogisticRegressionModel.load(path)]), measured["base_rate"])
+    complete = labelled.dropna(subset=["url", "blocked"])
+    features = _sparse_vector(*_host_and_path("url"))
+    examples = complete.select(features.alias("features"), F.col("blocked").cast("double").alias("label"))
+    examples, measured = materialize_measured(examples.hint("rebalance"), blocked=F.zeroifnull(F.avg("label")))
+    if measured["blocked"] in (0, 1):
+        return UrlClassifier({}, math.inf if measured["blocked"] else -math.inf)
+    model = LogisticRegression(regParam=penalty, elasticNetParam=0.5, tol=1e-3, family="binomial").fit(examples)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return UrlClassifier({feature: weight for feature, weight in weights if weight}, model.intercept)
 
 
 def judge_urls(
@@ -69,20 +80,20 @@ def judge_urls(
     to ``?`` or ``#``. Both are empty if the url is null or has no ``://``. The longest rule that fits decides, and
     of equally long ones the first. Where none fits, a probability above ``threshold`` blocks.
     """
-    scored = pages.select(F.struct(*other_columns(pages)).alias("row"), *_parts("url"))
-    probability = F.lit(classifier.base_rate)
-    if classifier.model:
-        scored, probability = classifier.model.transform(_with_grams(scored)), vector_to_array("probability")[1]
-
+    host, path = _host_and_path("url")
+    parsed = with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
     rule = _longest_fitting(rules)
-    verdict = F.coalesce(rule["verdict"], F.when(probability > threshold, BLOCK).otherwise(ALLOW))
-    added = {"rule": rule["name"], "block_probability": probability, "verdict": verdict}
-    return scored.withColumns(added).select(*other_columns(pages, *_PARTS, *added, within="row"), *_PARTS, *added)
 
+    def judged(probability: Column) -> Column:
+        verdict = F.coalesce(rule["verdict"], F.when(probability > threshold, BLOCK).otherwise(ALLOW))
+        return F.struct(rule["name"].alias("rule"), probability.alias("block_probability"), verdict.alias("verdict"))
 
-def _parts(url: str) -> tuple[Column, Column]:
+    return with_fields(parsed, let(classifier.block_probability(F.col("host"), F.col("path")), judged))
+
+
+def _host_and_path(url: str) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
@@ -95,8 +106,30 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_fitting, longest_first), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _with_grams(urls: DataFrame) -> DataFrame:
-    """Add ``grams``. Those of the host are in lower case and those of the path in upper, which keeps them apart."""
-    marked = F.concat(F.lit("^"), "host", F.lit("$")), F.concat(F.upper("path"), F.lit("$"))
-    grams = (F.regexp_extract_all(part, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for part in marked for n in GRAM_LENGTHS)
-    return urls.withColumn("grams", F.concat(*grams))
+def _features(*parts: Column) -> list[Column]:
+    """For each part of a URL, the distinct features of its n-grams, from a range of numbers that is the part's own."""
+
+    def of_part(number: int, part: Column) -> Column:
+        marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
+        grams = F.concat(*(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in GRAM_LENGTHS))
+        first = number * FEATURES_PER_PART
+        return F.array_distinct(F.transform(grams, lambda gram: first + F.pmod(F.hash(gram), FEATURES_PER_PART)))
+
+    return [of_part(number, part) for number, part in enumerate(parts)]
+
+
+def _value(features: Column) -> Column:
+    """The value of each feature of a part, which gives the part length 1."""
+    return 1 / F.sqrt(F.greatest(F.size(features), F.lit(1)))
+
+
+def _sparse_vector(*parts: Column) -> Column:
+    """All features as an MLlib vector. SQL has no constructor for one, but can read one from JSON."""
+    features = _features(*parts)
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(parts) * FEATURES_PER_PART).alias("size"),
+        F.sort_array(F.concat(*features)).alias("indices"),
+        F.concat(*(F.array_repeat(_value(some), F.size(some)) for some in features)).alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

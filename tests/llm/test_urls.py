@@ -36,7 +36,7 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
         ("x://É.test:80/a\nb", "É.test:80", "/a\nb", None, ALLOW),
     ]
     pages = frame(spark, [row[:1] for row in expected], "url string")
-    assert_rows(judge_urls(pages, UrlClassifier(None, 0.0), RULES).drop("block_probability"), expected)
+    assert_rows(judge_urls(pages, UrlClassifier({}, -1.0), RULES).drop("block_probability"), expected)
 
 
 def test_held_out_urls_are_judged_by_their_words(spark, classifier):
@@ -45,10 +45,12 @@ def test_held_out_urls_are_judged_by_their_words(spark, classifier):
 
 
 def test_a_rule_overrides_the_classifier_and_other_columns_stay(spark, classifier):
-    urls = ["http://casino.a.test/en/", *["http://casino.example/"] * 2, None, f"http://c.example/{prose(1, 20_000)}"]
-    pages = with_clashes(frame(spark, enumerate(urls), "id int, url string"), "host", "verdict", "features", "probability")
+    very_long = [f"http://{name}.example/{prose(1, 20_000)}" for name in ("plain", "casino")]
+    urls = ["http://casino.a.test/en/", *["http://casino.example/"] * 2, None, *very_long]
+    pages = frame(spark, enumerate(urls), "id int, url string")
+    pages = with_clashes(pages, "host", "verdict", "features", "probability")
     judged = judge_urls(pages, classifier, RULES).select("id", "verdict", "features", "probability", "`a.b c`")
-    verdicts = [ALLOW, BLOCK, BLOCK, ALLOW, ALLOW]
+    verdicts = [ALLOW, BLOCK, BLOCK, ALLOW, ALLOW, BLOCK]
     assert_rows(judged, [(n, verdict, "extra", "extra", "extra") for n, verdict in enumerate(verdicts)])
     assert judge_urls(pages.limit(0), classifier, RULES).isEmpty()
 
