@@ -26,7 +26,7 @@ from tallyweave.llm.workers import decoded, scramble, ship_library, text_slices
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
-# Prototypes go to the driver and to every task: at most 16 MB with the default dimensions.
+# Prototypes are collected and sent to every task: at most 16 MB with the default dimensions.
 MAX_LANGUAGES = 1000
 
 _GRAM_LENGTH = 3

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.columns import let, or_empty
 from tallyweave.llm.known_licenses import CATEGORIES, LICENSES, wordings
+from tallyweave.operators.grouping import lookup
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
@@ -82,12 +83,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     Spark broadcasts the known digests if they are few; otherwise digests are shuffled, but never texts.
     """
     severity = F.array_position(F.lit(list(CATEGORIES)), F.col("category")).alias("severity")
-    digests = known.select(canonical_digest("text").alias("unit"), "license", severity).distinct()
+    digests = known.select(canonical_digest("text").alias("unit"), "license", severity)
+    digests = digests.where("unit is not null").distinct()
 
     by_document = docs.select("doc_id", F.inline(F.array(let(_canonical_lines("text"), _digests))))
     units = by_document.select("doc_id", "digest", F.posexplode(F.array_prepend("parts", F.col("digest"))))
     units = units.selectExpr("doc_id", "digest", "pos = 0 as is_whole", "col as unit")
-    matched = units.join(digests, "unit", "left").where("is_whole or license is not null")
+    matched = lookup(units, digests, ["unit"], "left").where("is_whole or license is not null")
     return matched.groupBy("doc_id", "digest").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),
         F.get(F.lit(list(CATEGORIES)), (F.max("severity") - 1).cast("int")).alias("category"),

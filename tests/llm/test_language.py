@@ -49,7 +49,8 @@ def test_held_out_documents_are_recognised(spark, medium_tables):
 
 def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, profiles):
     mostly_han = f"{prose(0, 40, ALPHABETS['latin'])} {prose(1, 200_000, ALPHABETS['han'])}"
-    texts = [None, "", "12 \U0001f600 \u0301", prose(9, 20, ALPHABETS["greek"]).upper(), mostly_han, prose(2, 99, "xyzq")]
+    shouted_greek, unknown = prose(9, 20, ALPHABETS["greek"]).upper(), prose(2, 99, "xyzq")
+    texts = [None, "", "12 \U0001f600 \u0301", shouted_greek, mostly_han, unknown]
     rows = rows_of(identify_languages(documents(spark, texts), profiles).select("lang_pred", "score"))
     assert profiles.languages == ("greek", "han", "latin")
     assert rows[:3] == [("und", 0.0)] * 3

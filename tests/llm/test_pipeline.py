@@ -38,7 +38,8 @@ def test_all_but_the_last_stage_return_documents(results):
 
 
 def test_texts_in_no_known_language_go(results):
-    assert Counter(rows_of(results["language_id"])) == Counter([*CLEAN, *PLANTED[3:6], (45, PLANTED[6][1], "en", "a", 1)])
+    labelled = (45, PLANTED[6][1], "en", "a", 1)
+    assert Counter(rows_of(results["language_id"])) == Counter([*CLEAN, *PLANTED[3:6], labelled])
 
 
 def test_one_document_of_each_group_stays(results):

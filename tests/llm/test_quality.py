@@ -28,8 +28,8 @@ def test_odd_documents_match_the_sql_without_python(spark, tmp_path):
 
 
 def test_measures_by_hand(spark):
-    eight = "a b c d e f g h"
-    texts = [None, "é\U0001f600 <b>\n\n\né\U0001f600 <b>", f"{eight} x {eight} i", "a " * 9, f"{LONG_TEXT} z {LONG_TEXT}"]
+    line, eight = "é\U0001f600 <b>", "a b c d e f g h"
+    texts = [None, f"{line}\n\n\n{line}", f"{eight} x {eight} i", "a " * 9, f"{LONG_TEXT} z {LONG_TEXT}"]
     judged = judge_documents(documents(spark, texts))
     measures = judged.select("doc_id", "n_words", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     expected = [(0, 0, 0, 0), (4, 4, 1, 0), (18, 0, 0, 16), (9, 0, 0, 9), (120_001, 0, 118, 120_000)]
