@@ -4,6 +4,8 @@ A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it
 columns of ``documents`` and drop any others. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from tallyweave.llm.near_duplicates import drop_near_duplicates
 from tallyweave.llm.personal_data import find_personal_data
 from tallyweave.llm.queries import pack_with_checksums, standard_mix
 from tallyweave.llm.tables import read_documents
-from tallyweave.sources.scratch import materialize
+from tallyweave.session import build_session
+from tallyweave.sources.scratch import materialize, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# The cosine of unrelated vectors has a standard deviation of 0.022, so chance hardly ever reaches this.
-MIN_LANGUAGE_SCORE = 0.1
+# A sentence in a learned language scores about 0.4. Other scripts, gibberish and stubs of a word or two stay below.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +66,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written to the shared checkpoint folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``, and return the last one's stored result.
+
+    Each result is written as Parquet to the shared checkpoint folder, or the last one to the new folder ``output``.
+    """
+    *preparing, last = (stage for _, stage in STAGES)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(last(spark, docs, sf_dir), output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments, spark = parser.parse_args(), build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
