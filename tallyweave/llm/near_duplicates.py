@@ -119,8 +119,9 @@ def _add_missed_links(clusters: DataFrame, unsettled: DataFrame, sets: DataFrame
     rare = materialize(rare.drop("a").join(clusters.toDF("node", "a"), "node"))
     bounds = rare.groupBy("shingle", "a").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     offering = bounds.where("reach >= size").toDF("shingle", "b", "partner_size", "partner_reach")
-    meetings = lookup(bounds, offering, ["shingle"]).where(_MAY_LINK).select("shingle", "a", "b")
-    pairs = lookup(lookup(meetings, _offers(rare), ["shingle", "b"]), rare, ["shingle", "a"])
+    meetings = lookup(bounds, offering, ["shingle"]).where(_MAY_LINK).drop("partner_size", "partner_reach")
+    within_reach = lookup(meetings, _offers(rare), ["shingle", "b"]).where(_MAY_LINK).drop("size", "reach")
+    pairs = lookup(within_reach, rare, ["shingle", "a"])
     pairs = pairs.where(f"{_MAY_LINK} and (partner_size, partner) < (size, node)")
     return merge_clusters(clusters, _confirmed(pairs, sets, percent))
 
