@@ -7,16 +7,20 @@ to size"). Unlike independent draws, this fixes the size of the sample beforehan
 
 The size is fixed in the unit that the targets have, usually words. With a size of 1 for every document, the
 sample is the classical one of a fixed number of documents.
+
+A plan comes down to one row per source. So while Spark finds those few enough to broadcast, mixing shuffles no text.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.columns import other_columns, word_count
-from tallyweave.operators.grouping import lookup, tasks_for
-from tallyweave.operators.ordering import number_rows, running_totals
+from tallyweave.functions.evaluation import once_per_row
+from tallyweave.llm.columns import let, other_columns, word_count
+from tallyweave.operators.grouping import lookup, sum_by, tasks_for
+from tallyweave.operators.ordering import number_rows
 from tallyweave.sources.scratch import materialize
 
 # Expected copies this close below a whole number count as that number, to undo rounding.
@@ -31,6 +35,15 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
 
+@dataclass(frozen=True)
+class MixPlan:
+    """All that it takes to tell any document's copies: a row per source, and how documents are measured."""
+
+    sources: DataFrame
+    measures: Column
+    max_copies: int
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -40,8 +53,8 @@ def plan_mix(
     size: Column | None = None,
     importance: Column | None = None,
     seed: int = 0,
-) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, expected_copies, copies)`` for every row of ``docs``.
+) -> MixPlan:
+    """Find each source's target, and the rank up to which its documents are drawn.
 
     Sources share ``volume`` times the corpus's size by their ``weights``, a table of ``(source, weight)``. No
     target exceeds ``max_copies`` times its source's size; the excess is shared out again by weight. A source's
@@ -52,16 +65,12 @@ def plan_mix(
     which gives stubs a lesser chance.
 
     Null is a source like any other, and a source without a weight gets no copies. Neither does a document of
-    size 0. A null or negative size or importance counts as 0. Each of several equal rows is a document.
+    size 0. A null or negative size or importance counts as 0. Rows that tie in rank, as those with the same id
+    and measures do, are drawn together like one document.
     """
-    size = F.greatest((word_count("text") if size is None else size).cast("bigint"), F.lit(0))
-    given = F.lit(None) if importance is None else F.greatest(importance.cast("double"), F.lit(0.0))
-    sized = docs.select("doc_id", "source", size.alias("size"), given.alias("given"))
-    # As a decimal, importance adds up to the same in any order.
-    exact_importance = F.coalesce("given", F.log1p("size")).cast("decimal(16, 6)").alias("importance")
-    sized = materialize(sized.select("doc_id", "source", "size", exact_importance))
-
-    sources = sized.groupBy("source").agg(
+    measures = _measures(word_count("text") if size is None else size, importance, seed)
+    measured = materialize(docs.select("source", F.inline(F.array(measures))))
+    sources = measured.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.expr("double(sum(size * importance)) / nullif(sum(size), 0) as mean_importance"),
         F.expr("double(max(importance) filter (where size > 0)) as top_importance"),
@@ -70,23 +79,30 @@ def plan_mix(
     sources = lookup(sources, weights, ["source"], "left").withColumn("weight", F.expr("greatest(weight, 0d)"))
     sources = _with_targets(materialize(sources), volume, max_copies)
 
-    expected = lookup(sized, sources, ["source"]).withColumn("expected_copies", _expected_copies(max_copies))
-    drawn = _draw_copies(expected, seed)
-    return drawn.select("doc_id", "source", "size", "source_size", "target", "expected_copies", "copies")
+    cutoffs = _cutoffs(_ranked(lookup(measured, sources, ["source"]), max_copies))
+    return MixPlan(materialize(lookup(sources, cutoffs, ["source"], "left").hint("rebalance")), measures, max_copies)
+
+
+def with_copies(docs: DataFrame, plan: MixPlan) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target``, ``expected_copies`` and ``copies`` to the documents of a plan."""
+    added = ("size", "source_size", "target", "expected_copies", "copies")
+    return _drawn(docs, plan).select(*other_columns(docs, *added, within="row"), *added)
+
 
+def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
+    """The rows of ``docs``, each as often as the plan takes it."""
+    return _drawn(docs, plan).select("row", F.expr("explode(array_repeat(0, int(copies)))")).select("row.*")
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan`` says. Rows with the same id and source share their copies."""
-    keys = ["doc_id", "source"]
-    wanted = materialize(plan.groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows")))
-    packed = docs.select(*keys, F.struct(*other_columns(docs)).alias("row"))
 
-    rows = lookup(packed, wanted.where("n_rows = 1 and copies > 0").hint("shuffle_hash"), keys).select("row", "copies")
-    if not (repeated := wanted.where("n_rows > 1")).isEmpty():
-        sharing = lookup(packed, repeated, keys).withColumn("document", F.struct(*keys))
-        sharing = number_rows(sharing, keys=["document"], order=[F.xxhash64(F.to_json("row"))], name="place")
-        rows = rows.union(sharing.selectExpr("row", "(copies + n_rows - place) div n_rows"))
-    return rows.select("row", F.expr("explode(array_repeat(0, int(copies)))")).select("row.*")
+def _measures(size: Column, importance: Column | None, seed: int) -> Column:
+    """A struct of ``size``, ``importance`` and the uniform ``draw``. A decimal adds up to the same in any order."""
+
+    def of_size(size: Column) -> Column:
+        weight = F.log1p(size) if importance is None else F.greatest(importance.cast("double"), F.lit(0.0))
+        draw = (F.shiftrightunsigned(F.xxhash64("doc_id", size, F.lit(seed)), 12) + 0.5) / 2.0**52
+        return F.struct(size.alias("size"), weight.cast("decimal(16, 6)").alias("importance"), draw.alias("draw"))
+
+    return let(F.greatest(size.cast("bigint"), F.lit(0)), of_size)
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
@@ -112,21 +128,40 @@ def _expected_copies(max_copies: int) -> Column:
     return F.when(F.col("size") > 0, F.greatest(F.least(expected, F.lit(max_copies)), F.lit(0))).otherwise(0.0)
 
 
-def _draw_copies(docs: DataFrame, seed: int) -> DataFrame:
-    """Add ``copies``. A source is ranked in blocks of neighbouring ranks, so that many tasks share a large one."""
-    whole = F.floor(F.col("expected_copies") + _ROUNDING)
-    chance = F.col("expected_copies") - whole
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 12) + 0.5) / 2.0**52
-    in_draw = chance > _ROUNDING
+def _ranked(docs: DataFrame, max_copies: int) -> DataFrame:
+    """Add ``expected_copies``, the ``certain`` ones among them, and a ``rank`` if there is a chance of one more."""
+    certain, draw = F.floor(F.col("expected_copies") + _ROUNDING), F.col("draw")
+    chance = F.col("expected_copies") - certain
     # With q = odds(draw) / odds(chance) this is q / (1 + q), which orders alike and lies between 0 and 1.
-    rank = F.when(in_draw, draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance)).otherwise(draw)
-    at_stake = F.when(in_draw, F.col("size")).otherwise(0)
-    docs = docs.withColumns({"whole": whole, "rank": rank, "at_stake": at_stake, "stratum": F.struct("source")})
-
-    sample_sizes = docs.groupBy("source").agg(F.expr("max(target) - sum(whole * size) as sample_size"))
-    block = F.floor(F.col("rank") * 16 * tasks_for(docs))
-    ranked = running_totals(
-        docs, {"so_far": F.col("at_stake")}, keys=["stratum"], block=block, order=["rank", "doc_id"]
+    rank = F.when(chance > _ROUNDING, draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance))
+    expected = docs.withColumn("expected_copies", once_per_row(_expected_copies(max_copies)))
+    return expected.withColumns({"certain": certain, "rank": rank})
+
+
+def _cutoffs(ranked: DataFrame) -> DataFrame:
+    """``(source, cutoff)``: the ranks below it make up what the certain copies leave of the source's target.
+
+    No source is sorted. Sizes are added up in blocks of ranks, at least one per task, and only the block in which a
+    source's sample ends is put in order.
+    """
+    n_blocks = 1 << tasks_for(ranked).bit_length()
+    ranked = ranked.withColumn("block", F.floor(F.col("rank") * n_blocks))
+    blocks = ranked.groupBy("source", "target", "block").agg(
+        F.expr("sum(certain * size) as certain_size"), F.expr("sum(nvl2(rank, size, 0)) as at_stake")
     )
-    sampled = F.expr("at_stake > 0 and so_far - at_stake / 2 < sample_size")
-    return lookup(ranked, sample_sizes, ["source"]).withColumn("copies", F.col("whole") + sampled.cast("bigint"))
+    of_source = Window.partitionBy("source")
+    drawn_before = F.sum("at_stake").over(of_source.orderBy("block")) - F.col("at_stake")
+    blocks = blocks.withColumn("missing", F.col("target") - F.sum("certain_size").over(of_source) - drawn_before)
+    last_blocks = materialize(blocks.where("missing > 0 and missing <= at_stake").select("source", "block", "missing"))
+
+    ties = sum_by(lookup(ranked, last_blocks, ["source", "block"]), ["source", "block", "missing", "rank"], ["size"])
+    overshoots = F.sum("size").over(of_source.orderBy("rank")) - F.col("size") / 2 >= F.col("missing")
+    cutoff = F.when(overshoots, F.col("rank")).otherwise((F.col("block") + 1) / n_blocks)
+    return ties.select("source", cutoff.alias("cutoff")).groupBy("source").agg(F.min("cutoff").alias("cutoff"))
+
+
+def _drawn(docs: DataFrame, plan: MixPlan) -> DataFrame:
+    """Each document as a struct ``row``, with its measures, its source's figures and its ``copies``."""
+    measured = docs.select(F.struct(*other_columns(docs)).alias("row"), "source", F.inline(F.array(plan.measures)))
+    ranked = _ranked(lookup(measured, plan.sources, ["source"]), plan.max_copies)
+    return ranked.withColumn("copies", F.expr("certain + if(rank < cutoff, 1, 0)"))

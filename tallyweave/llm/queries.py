@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.llm.language import fit_profiles, identify_languages
 from tallyweave.llm.licenses import builtin_licenses, scan_licenses
 from tallyweave.llm.minhash import MinHash
-from tallyweave.llm.mixing import cyclic_weights, plan_mix
+from tallyweave.llm.mixing import MixPlan, cyclic_weights, plan_mix, with_copies
 from tallyweave.llm.near_duplicates import near_duplicate_groups
 from tallyweave.llm.packing import pack_documents
 from tallyweave.llm.personal_data import CERTAIN_RECOGNIZERS, find_personal_data
@@ -24,7 +24,9 @@ MIX_VOLUME = 1.5
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's measures, how much boilerplate it has, and whether it is worth keeping."""
     judged = judge_documents(read_documents(spark, tables))
-    return judged.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint")).drop("removed_lines", "row_key")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    boilerplate = ("bigint(size(removed_lines)) as n_removed_lines", "removed_words", "depleted")
+    return judged.selectExpr("doc_id", *measures, "base_failed", "kept", *boilerplate)
 
 
 DOCUMENT_QUALITY_SQL = r"""
@@ -58,11 +60,14 @@ measured as (
         len(regexp_extract_all(text, '[#*$%&|<>]')) as n_symbols, coalesce(n_dup_lines, 0) as n_dup_lines,
         coalesce(n_repeat_words, 0) as n_repeat_words, coalesce(removed_words, 0)::bigint as removed_words,
         coalesce(n_removed_lines, 0) as n_removed_lines
-    from docs left join by_line using (doc_id) left join repeats using (doc_id))
-select * exclude (n_removed_lines), n_words < 20 or 100 * n_repeat_words > 30 * n_words as base_failed,
-    removed_words > 0 and (n_words - removed_words < 20 or 100 * removed_words > 50 * n_words) as depleted,
-    not base_failed and not depleted as kept, n_removed_lines
-from measured
+    from docs left join by_line using (doc_id) left join repeats using (doc_id)),
+judged as (
+    select *, n_words < 20 or 100 * n_repeat_words > 30 * n_words as base_failed,
+        removed_words > 0 and (n_words - removed_words < 20 or 100 * removed_words > 50 * n_words) as depleted
+    from measured)
+select doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    not base_failed and not depleted as kept, n_removed_lines, removed_words, depleted
+from judged
 """
 
 
@@ -140,14 +145,19 @@ def archived_pages(spark: SparkSession, tables: str, output: str | None = None)
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many copies of each document, and so how many words, the standard mix takes."""
-    return standard_mix(read_documents(spark, tables)).withColumn("taken", F.col("copies") * F.col("size"))
+    docs = read_documents(spark, tables)
+    return with_copies(docs, standard_mix(docs)).selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size as taken", "source", "expected_copies", "copies"
+    )
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
+def standard_mix(docs: DataFrame) -> MixPlan:
     """The plan in which sources weigh 5, 2 and 1 in turn, and share one and a half times the corpus."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), volume=MIX_VOLUME)
 
 
 def pack_with_checksums(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The packed pieces under the standard tokenizer, each with the CRC-32 of its ids."""
-    return pack_documents(docs, tokenizer_path(TOKENIZER, tokenizer_folder)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs, tokenizer_path(TOKENIZER, tokenizer_folder)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset", "padding", "ids"
+    )

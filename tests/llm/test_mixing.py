@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.llm import queries
-from tallyweave.llm.mixing import apply_mix, cyclic_weights, plan_mix
+from tallyweave.llm.mixing import apply_mix, cyclic_weights, plan_mix, with_copies
 from tests.llm.corpus import LONG_TEXT, documents, with_clashes, words
 from tests.support.compare import assert_rows, rows_of, settings
 from tests.support.tables import frame, records
@@ -24,11 +24,13 @@ def test_sources_take_the_weights_in_code_point_order(spark):
     assert_rows(cyclic_weights(docs, (5, 2, 1)), zip(sources, [5.0, 2.0, 1.0, 5.0, 2.0, 1.0, 5.0]))
 
 
-@pytest.mark.parametrize("volume, targets", [(1.0, [20, 200, 800, 0]), (0.01, [5.1, 4.08, 1.02, 0]), (9, [20, 200, 1780, 0])])
+@pytest.mark.parametrize(
+    "volume, targets", [(1.0, [20, 200, 800, 0]), (0.01, [5.1, 4.08, 1.02, 0]), (9, [20, 200, 1780, 0])]
+)
 def test_the_excess_of_full_sources_is_shared_again(spark, volume, targets):
     docs = frame(spark, [(1, "a", 10), (2, "b", 100), (3, "c", 890), (4, "unweighted", 20)], SIZED)
     plan = plan_mix(docs, weights(spark, a=5, b=4, c=1, absent=3), volume=volume, size=F.col("tokens"))
-    assert_rows(plan.select("doc_id", "target"), enumerate(map(float, targets), 1))
+    assert_rows(with_copies(docs, plan).select("doc_id", "target"), enumerate(map(float, targets), 1))
 
 
 def test_given_documents_come_within_half_a_document_of_their_targets(spark, medium_tables):
@@ -43,20 +45,28 @@ def test_given_documents_come_within_half_a_document_of_their_targets(spark, med
 def test_the_sample_has_a_fixed_size_and_unequal_probabilities(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "'a' as source", "1 + id % 4 as merit")
     plan = plan_mix(docs, weights(spark, a=1), volume=0.875, size=F.lit(1), importance=F.col("merit"))
-    by_merit = plan.groupBy("expected_copies").agg(F.avg("copies"), F.min("copies"), F.max("copies"), F.sum("copies"))
+    by_merit = with_copies(docs, plan).groupBy("expected_copies")
+    by_merit = by_merit.agg(F.avg("copies"), F.min("copies"), F.max("copies"), F.sum("copies"))
     expected, mean, least, most, taken = zip(*sorted(rows_of(by_merit)))
     assert expected == pytest.approx((0.35, 0.7, 1.05, 1.4))
     assert mean == pytest.approx(expected, abs=0.02)
     assert (least, most, sum(taken)) == ((0, 0, 1, 1), (1, 1, 2, 2), 17_500)
 
 
+def test_the_lowest_ratios_of_odds_are_drawn(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "'a' as source", "1 + id % 7 as merit")
+    plan = plan_mix(docs, weights(spark, a=1), volume=0.3, size=F.lit(1), importance=F.col("merit"))
+    drawn = with_copies(docs.withColumn("u", plan.measures["draw"]), plan).withColumnRenamed("expected_copies", "p")
+    assert rows_of(drawn.orderBy(F.expr("u / (1 - u) / (p / (1 - p))")).select("copies")) == [(1,)] * 90 + [(0,)] * 210
+
+
 def test_only_the_seed_changes_the_draw(spark):
     generator = random.Random(1)
     docs = frame(spark, [(n, "ab"[n % 3 == 0], generator.randrange(50)) for n in range(600)], SIZED)
 
     def draw(rows, seed: int) -> list[tuple]:
         plan = plan_mix(rows, weights(spark, a=1, b=1), size=F.col("tokens"), seed=seed)
-        return sorted(rows_of(plan.select("doc_id", "copies")))
+        return sorted(rows_of(with_copies(rows, plan).select("doc_id", "copies")))
 
     with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
         spread_otherwise = draw(docs.repartition(7), seed=0)
@@ -66,10 +76,10 @@ def test_only_the_seed_changes_the_draw(spark):
 def test_nulls_repeated_rows_and_clashing_names(spark):
     rows = [(1, None, None), (2, "blank", " "), (None, None, LONG_TEXT), *[(3, "twins", "a b")] * 4]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, source string, text string"), "size", "copies", "weight")
-    shares = frame(spark, [(None, 60_002), ("twins", 6), ("blank", None)], "source string, weight double")
+    shares = frame(spark, [(None, 60_001), ("twins", 7), ("blank", None)], "source string, weight double")
     mixed = apply_mix(docs, plan_mix(docs, shares))
     assert mixed.columns == docs.columns
-    assert_rows(mixed.select("doc_id", "copies"), [(None, "extra"), *[(3, "extra")] * 3])
+    assert_rows(mixed.select("doc_id", "copies"), [(None, "extra"), *[(3, "extra")] * 4])
 
 
 def test_empty_table(spark):
