@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyweave.llm.workers import ship_library
+from tallyweave.llm.workers import prepare_workers
 from tallyweave.operators.graph.components import contract_graph, follow_leaders
 from tallyweave.sources.scratch import materialize, materialize_counted
 
@@ -23,7 +23,7 @@ def merge_clusters(clusters: DataFrame, links: DataFrame, links_per_task: int =
     if not n_links:
         return clusters
     contractions, rest = contract_graph(links, n_links, until=links_per_task)
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     roots = rest.coalesce(1).mapInArrow(_union_find, "node bigint, leader bigint")
     return materialize(follow_leaders([clusters.toDF("node", "leader"), *contractions, roots]).toDF("node", "cluster"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.columns import with_fields
-from tallyweave.llm.workers import decoded, scramble, ship_library, text_slices
+from tallyweave.llm.workers import decoded, prepare_workers, scramble, text_slices
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -66,7 +66,7 @@ def fit_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS) -> LanguageP
             if vector.any():
                 yield pa.record_batch({"lang": [language], "vector": [vector]})
 
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     examples = labelled.where("lang is not null").select("lang", "text")
     partial = examples.mapInArrow(bundle_by_language, "lang string, vector array<bigint>")
     totals = partial.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
@@ -99,7 +99,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def nearest_prototype(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([judge(part) for part in text_slices(texts, max_rows=_TEXTS_AT_ONCE)])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return with_fields(docs, nearest_prototype("text"))
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallyweave.llm.workers import scramble, ship_library, text_slices
+from tallyweave.llm.workers import prepare_workers, scramble, text_slices
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class MinHash:
                     yield pa.record_batch({"doc_id": ids, **describe(shingle_sets(texts, self.width))})
                     done += len(texts)
 
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.selectExpr("bigint(doc_id) as doc_id", "text").mapInArrow(map_batches, f"doc_id bigint, {columns}")
 
     def _buckets(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweave.llm.tokens import ID_TYPE, Encoder, encoder_for
-from tallyweave.llm.workers import record_batches, ship_library, text_slices
+from tallyweave.llm.workers import prepare_workers, record_batches, text_slices
 
 WINDOW = 1024
-# The tokens that a task gathers before it packs them, which take 32 MB.
-POOL_TOKENS = 1 << 23
+# The tokens that a task gathers before it packs them, which take 16 MB.
+POOL_TOKENS = 1 << 22
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "padding")
 _SCHEMA = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -60,7 +60,7 @@ def pack_documents(
         pieces = chain.from_iterable(_cut(batch, encoder_for(definition.value), window, end_id) for batch in batches)
         return record_batches(_placed(_sequences(pieces, window, pool_tokens), window), _SCHEMA)
 
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.selectExpr("doc_id", "make_valid_utf8(text) as text")
     packed = texts.mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
     return packed.withColumn("sequence_id", F.expr("shiftleft(bigint(spark_partition_id()), 32) + sequence_id"))
@@ -133,7 +133,7 @@ def best_fit_decreasing(pieces: Sequence[Piece], window: int) -> list[list[Piece
 
 def _cut(batch: pa.RecordBatch, encoder: Encoder, window: int, end_id: int) -> Iterator[Piece]:
     width = ID_TYPE.itemsize
-    encoded = chain.from_iterable(map(encoder.encode, text_slices(batch["text"], max_bytes=4 << 20)))
+    encoded = chain.from_iterable(map(encoder.encode, text_slices(batch["text"], max_bytes=2 << 20)))
     for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
         ids += end_id.to_bytes(width, "little")
         total = len(ids) // width

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyweave.llm.columns import with_fields
-from tallyweave.llm.workers import decoded, ship_library, text_slices
+from tallyweave.llm.workers import decoded, prepare_workers, text_slices
 
 MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 48
@@ -239,7 +239,7 @@ def find_personal_data(
     def personal_data(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([search(part) for part in text_slices(texts, max_bytes=4 << 20)])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Only the texts that changed come back from Python.
     return with_fields(docs, personal_data("text")).withColumn("masked_text", F.coalesce("masked_text", "text"))
 

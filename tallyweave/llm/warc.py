@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweave.llm.columns import or_empty
 from tallyweave.llm.warc_format import ArchiveReader, ArchiveWriter, Record, labelled_digest
-from tallyweave.llm.workers import record_batches, ship_library
+from tallyweave.llm.workers import prepare_workers, record_batches
 from tallyweave.operators.grouping import lookup
 from tallyweave.sources.files import FileSystem
 from tallyweave.sources.scratch import materialize
@@ -90,7 +90,7 @@ def write_archives(
             name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}{EXTENSION}"
             yield from record_batches(_write_file(location, name, first_records, records, settings), _INDEX)
 
-    ship_library(spark)
+    prepare_workers(spark)
     index_schema = from_arrow_schema(_INDEX)
     ordered = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id", "sha1", "url")
     ordered.mapInArrow(write_partition, index_schema).write.parquet(f"{folder}/index")
@@ -112,7 +112,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 while some := _take_bytes(records, _BYTES_PER_BATCH):
                     yield pa.RecordBatch.from_pylist([_describe(record) for record, _ in some], _RECORDS)
 
-    ship_library(spark)
+    prepare_workers(spark)
     paths = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{EXTENSION}").select("path")
     return paths.mapInArrow(read_files, from_arrow_schema(_RECORDS))
 

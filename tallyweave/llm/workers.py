@@ -14,10 +14,24 @@ from pyspark.sql import SparkSession
 from tallyweave.sources.files import FileSystem
 from tallyweave.sources.scratch import application_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6_000_000
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this package's code in Python workers.
+
+    Unless the session says otherwise, Arrow batches are kept small. Several copies of a batch lie outside the heap
+    at once, and with long texts Spark's default would fill an executor's spare memory with them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there.
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
