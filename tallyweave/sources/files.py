@@ -20,6 +20,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def matches(self, pattern: str) -> list[str]:
         """The qualified paths that a path or glob pattern names."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]

@@ -120,7 +120,10 @@ class Store:
         return self._write(table, rows, replaced=[])
 
     def replace(self, table: Table, rows: DataFrame, slots: Collection[str] | None = None) -> DataFrame:
-        """Put rows in place of those in the given slots, and return them as stored."""
+        """Put rows in place of those in the given slots, and return them as stored.
+
+        The files of a main result move when it is committed, so read it anew after that.
+        """
         return self._write(table, rows, replaced=self._parts_of(table, slots))
 
     def retire(self, table: Table, slots: Collection[str]) -> None:

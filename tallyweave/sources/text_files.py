@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.sources.files import FileSystem
 from tallyweave.sources.store import Store
 
 LINE_SCHEMA = "line string"
@@ -16,7 +17,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     LF, CRLF and a lone CR each end a line. Compressed files are recognised by their extension. Of a job's output
     folder, exactly the text that it last committed is read.
     """
-    return spark.read.schema(LINE_SCHEMA).text(Store(spark, path).top_paths() or path, recursiveFileLookup=True)
+    committed = Store(spark, path).top_paths() if FileSystem(spark, path).is_folder(path) else []
+    return spark.read.schema(LINE_SCHEMA).text(committed or path, recursiveFileLookup=True)
 
 
 def read_batched_lines(spark: SparkSession, path: str) -> DataFrame:
