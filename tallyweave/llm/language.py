@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     names = np.array([*profiles.languages, UNDETERMINED], object)
     directions = profiles.prototypes / np.linalg.norm(profiles.prototypes, axis=1, keepdims=True)
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def classify(texts: pa.Array) -> pa.Array:
         vectors = bundle(decoded(texts), directions.shape[1])
         lengths = np.linalg.norm(vectors, axis=1)
         cosines = np.round(vectors @ directions.T / np.maximum(lengths, 1)[:, None], 9)
@@ -97,7 +97,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     @F.arrow_udf("lang_pred string, score double")
     def nearest_prototype(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge(part) for part in text_slices(texts, max_rows=_TEXTS_AT_ONCE)])
+        return pa.concat_arrays([classify(part) for part in text_slices(texts, max_rows=_TEXTS_AT_ONCE)])
 
     prepare_workers(docs.sparkSession)
     return with_fields(docs, nearest_prototype("text"))

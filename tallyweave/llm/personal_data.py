@@ -35,6 +35,10 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 _FINDINGS = pa.struct([("spans", pa.list_(_SPAN)), ("masked_text", pa.string())])
 _CONTEXT_WORD = regex.compile(r"\p{L}+")
 _NOT_DIGIT = regex.compile(r"[^0-9]+")
+_SIXTEEN_DIGITS = r"[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}"
+_CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
+_EMAIL_WORDS = "contact correo courriel email mail mailto"
+_PHONE_WORDS = "call fax mobile phone tel telefon teléfono téléphone telephone"
 
 
 class Span(NamedTuple):
@@ -129,7 +133,7 @@ CERTAIN_RECOGNIZERS = (
         clue="@",
         confirms=bool,
         score=0.9,
-        context="contact correo courriel email mail mailto",
+        context=_EMAIL_WORDS,
     ),
     Recognizer(
         "ip",
@@ -145,7 +149,7 @@ CERTAIN_RECOGNIZERS = (
         clue=r"[0-9](?:[ -]?[0-9]){11}",
         confirms=_is_card,
         score=0.75,
-        context="amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
+        context=_CARD_WORDS,
     ),
     Recognizer(
         "phone",
@@ -153,11 +157,36 @@ CERTAIN_RECOGNIZERS = (
         clue=r"\+[0-9]",
         confirms=_is_phone,
         score=0.7,
-        context="call fax mobile phone tel telefon teléfono téléphone telephone",
+        context=_PHONE_WORDS,
     ),
 )
 RECOGNIZERS = (
     *CERTAIN_RECOGNIZERS,
+    # Next to another number, such as an expiry date, the patterns above take in too many digits and are rejected.
+    Recognizer(
+        "embedded_card",
+        pattern=rf"(?<=[0-9][ -]){_SIXTEEN_DIGITS}(?![0-9])|(?<![0-9]){_SIXTEEN_DIGITS}(?=[ -][0-9])",
+        clue=r"[0-9](?:[ -]?[0-9]){16}",
+        confirms=_is_card,
+        score=0.55,
+        context=_CARD_WORDS,
+    ),
+    Recognizer(
+        "embedded_phone",
+        pattern=r"\+[0-9]{1,3} \(?[0-9]{2,4}\)?[ -][0-9]{3}-[0-9]{4}(?=[ ().-]{1,4}[0-9])",
+        clue=r"\+[0-9]",
+        confirms=_is_phone,
+        score=0.6,
+        context=_PHONE_WORDS,
+    ),
+    Recognizer(
+        "accented_email",
+        pattern=r"(?<![\p{Latin}0-9._%+-])[\p{Latin}0-9._%+-]++@[\p{Latin}0-9-]++(?:\.[\p{Latin}0-9-]++)++",
+        clue="@",
+        confirms=lambda span: not span.isascii(),
+        score=0.8,
+        context=_EMAIL_WORDS,
+    ),
     Recognizer(
         "iban",
         pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: (?![A-Z]{3})[A-Z0-9]{1,3})?)\b",
@@ -180,7 +209,7 @@ RECOGNIZERS = (
         clue=r"[0-9]{3}[ .-][0-9]{4}",
         confirms=_is_phone,
         score=0.3,
-        context="call fax mobile phone tel telephone",
+        context=_PHONE_WORDS,
     ),
     Recognizer(
         "ssn",

@@ -55,6 +55,9 @@ MASKED = {
     "\U0001f600 ann@mail.example, 192.0.2.7.": "\U0001f600 [EMAIL], [IP].",
     "4111 1111 1111 1111 or 4111 1111 1111 1112": "[CARD] or 4111 1111 1111 1112",
     "DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432": "[IBAN] or [IBAN]",
+    "4111 1111 1111 1111 12/29": "[EMBEDDED_CARD] 12/29",
+    "+1 (202) 555-0143 4111111111111111": "[EMBEDDED_PHONE] [EMBEDDED_CARD]",
+    "to rené.müller@mail.example": "to [ACCENTED_EMAIL]",
     "GB83WEST12345698765432": "GB83WEST12345698765432",
     "from 2001:db8::17, not 1234:56:78": "from [IPV6], not 1234:56:78",
     "Call (202) 555-0143": "Call [LOCAL_PHONE]",
