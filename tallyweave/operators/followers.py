@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tallyweave.functions.text import fields
 from tallyweave.operators.grouping import count_by, lookup, tasks_for, top_per_group, with_group_total
 
-# A sequence of more items than this is worked on in pieces, each with at least this many of its distinct items.
+# A longer sequence has so many more pairs than items that it is worth a shuffle to spread them.
+MAX_SHORT_LENGTH = 10
+# It is worked on in pieces, each with at least this many of its distinct items.
 ANCHORS_PER_PIECE = 64
 
 
@@ -36,7 +38,7 @@ def explode_anchors(
     tasks = tasks_for(sequences)
     anchors = F.array_distinct("items") if anchors is None else anchors
     anchored = sequences.select(*carry, "items", anchors.alias("anchors"))
-    is_long = F.size("items") > ANCHORS_PER_PIECE
+    is_long = F.size("items") > MAX_SHORT_LENGTH
     carried = "slice(items, int(nvl(array_position(items, anchors[start - 1]), 1)), size(items))" if trim else "items"
     pieces = (
         anchored.where(is_long & (F.size("anchors") > 0))

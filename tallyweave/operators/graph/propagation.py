@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.adjacency import STEPS_PER_CHECKPOINT, cached_adjacency, send, send_from
 from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.graph.waves import Wave, run_until_settled
-from tallyweave.operators.grouping import count_by, lookup, small_side
+from tallyweave.operators.graph.waves import run_until_settled
+from tallyweave.operators.grouping import count_by, lookup, small_side, sum_by
 from tallyweave.sources.scratch import LoopScratch, materialize_measured, scratch_path
 
 
@@ -63,19 +63,21 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
         F.expr("collect_list(struct(bound, n)) filter (where n <> 0) as tally"),
     ]
 
+    def tighten(news: DataFrame, people: DataFrame) -> DataFrame:
+        known = people.selectExpr("node", "degree", "core", "inline(tally)")
+        # Bounds above a person's own are all the same to them.
+        entries = known.withColumn("bound", F.least("bound", "core")).unionByName(news, allowMissingColumns=True)
+        tallies = entries.repartition("node").groupBy("node", "bound").agg(*per_bound).withColumn("at_least", at_least)
+        return tallies.groupBy("node").agg(*per_person)
+
     with _adjacency(graph) as adjacency:
 
-        def tighten(wave: Wave) -> DataFrame:
-            heard = send_from(wave.active.drop("tally"), adjacency).selectExpr("target as node", "core", "previous")
-            news = heard.selectExpr("node", moves).where("bound is not null")
-            known = wave.current(heard).selectExpr("node", "degree", "core", "inline(tally)")
-            # Bounds above a person's own are all the same to them.
-            entries = known.withColumn("bound", F.least("bound", "core")).unionByName(news, allowMissingColumns=True)
-            tallies = entries.groupBy("node", "bound").agg(*per_bound).withColumn("at_least", at_least)
-            return tallies.groupBy("node").agg(*per_person)
+        def tell_friends(fallen: DataFrame, _: int) -> DataFrame:
+            heard = send_from(fallen.drop("tally"), adjacency).selectExpr("target as node", moves)
+            return sum_by(heard.where("bound is not null"), ["node", "bound"])
 
         fell = F.expr("not core <=> previous")
-        settled = run_until_settled(start, ["node"], tighten, active=fell, reach=F.col("degree"))
+        settled = run_until_settled(start, ["node"], active=fell, send=tell_friends, receive=tighten)
     return settled.selectExpr("node as person", "degree as n_friends", "core")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.graph.waves import Wave, run_until_settled
-from tallyweave.operators.grouping import count_by, lookup
+from tallyweave.operators.graph.waves import run_until_settled
+from tallyweave.operators.grouping import count_by, lookup, small_side
 from tallyweave.sources.scratch import materialize
 
 
@@ -65,20 +65,22 @@ def truss(graph: FriendGraph, min_mutual: int = 2) -> DataFrame:
     triangles = materialize(list_triangles(graph))
     is_weak = F.col("n_mutual") < min_mutual
 
-    def remove_weak(wave: Wave) -> DataFrame:
-        corners = F.sort_array(F.array("a", "b", "opposite")).alias("corners")
-        hit = wave.matching(triangle_sides(triangles), wave.active).select(corners).distinct()
+    def sides_of_their_triangles(weak: DataFrame, n_weak: int) -> DataFrame:
+        hit = lookup(triangle_sides(triangles), small_side(weak.select("a", "b"), n_weak), ["a", "b"], "left_semi")
+        hit = hit.select(F.sort_array(F.array("a", "b", "opposite")).alias("corners")).distinct()
         hit = hit.selectExpr("corners", "corners[0] as x", "corners[1] as y", "corners[2] as z")
-        sides = hit.selectExpr("corners", "stack(3, x, y, x, z, y, z) as (a, b)")
-        sides = lookup(sides, wave.current(sides), ["a", "b"])
-        standing = sides.withColumn("fallen", F.max("removed").over(Window.partitionBy("corners"))).where("not fallen")
-        lost = count_by(standing, ["a", "b", "n_triangles", "n_mutual"])
+        return hit.selectExpr("corners", "stack(3, x, y, x, z, y, z) as (a, b)")
+
+    def lose_triangles(sides: DataFrame, friendships: DataFrame) -> DataFrame:
+        fell_earlier = F.max("removed").over(Window.partitionBy("corners"))
+        falling = lookup(sides, friendships, ["a", "b"]).withColumn("fallen", fell_earlier).where("not fallen")
+        lost = count_by(falling, ["a", "b", "n_mutual"])
         return lost.withColumns({"removed": is_weak, "n_mutual": F.expr("n_mutual - n")}).drop("n")
 
-    start = _support(triangles).selectExpr("*", "n_mutual as n_triangles", "false as removed")
-    to_remove = is_weak & (F.col("n_mutual") > 0)
-    settled = run_until_settled(start, ["a", "b"], remove_weak, active=to_remove, reach=3 * F.col("n_triangles"))
-    return settled.where(~is_weak).select("a", "b", "n_mutual")
+    start = _support(triangles).withColumn("removed", F.lit(False))
+    active = is_weak & (F.col("n_mutual") > 0)
+    settled = run_until_settled(start, ["a", "b"], active=active, send=sides_of_their_triangles, receive=lose_triangles)
+    return settled.where(~is_weak).drop("removed")
 
 
 def triangle_sides(triangles: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ touches and rewrites only the patch. The two are folded together once the patche
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,55 +13,48 @@ from tallyweave.operators.grouping import lookup, small_side, top_per_group
 from tallyweave.sources.scratch import LoopScratch
 
 
-@dataclass(frozen=True)
-class Wave:
-    """The ``active`` rows, whose change is yet to be passed on, and a way to read the rows that it reaches."""
-
-    active: DataFrame
-    _versions: DataFrame
-    _keys: Sequence[str]
-    _reach: int
-
-    def matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The ``rows`` with a key in ``wanted``. In a small wave they are filtered where they lie."""
-        return lookup(rows, small_side(wanted.select(*self._keys).distinct(), self._reach), self._keys, "left_semi")
-
-    def current(self, wanted: DataFrame) -> DataFrame:
-        """The present state of the keys in ``wanted``."""
-        return _newest(self.matching(self._versions, wanted), self._keys).drop("wave_no")
-
-
 def run_until_settled(
-    state: DataFrame, keys: Sequence[str], step: Callable[[Wave], DataFrame], *, active: Column, reach: Column
+    state: DataFrame,
+    keys: Sequence[str],
+    *,
+    active: Column,
+    send: Callable[[DataFrame, int], DataFrame],
+    receive: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Put the rows that ``step`` returns in place of those with their keys, until none of them is ``active``.
+    """Pass changes on until none is left, and return the final state.
 
-    ``reach`` must bound the number of keys that a step asks for on account of one active row.
+    ``send`` turns the newly changed rows that are ``active``, and their number, into messages addressed by ``keys``.
+    ``receive`` turns those messages and the rows that they address into the rows that take their place.
     """
-    wave_no, bases, patches = 0, LoopScratch(), LoopScratch()
+    bases, patches, mail = LoopScratch(), LoopScratch(), LoopScratch()
+    to_pass_on = active & F.col("is_new")
 
     def store(scratch: LoopScratch, rows: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
-        to_pass_on = active & (F.col("wave_no") == wave_no)
-        stored, measured = scratch.materialize(rows, n=F.count("*"), reach=F.sum(F.when(to_pass_on, reach)))
-        return stored, stored.where(to_pass_on).drop("wave_no"), measured
+        stored, measured = scratch.materialize(rows, n=F.count("*"), active=F.count_if(to_pass_on))
+        return stored.drop("is_new"), stored.where(to_pass_on).drop("is_new"), measured
 
-    base, frontier, measured = store(bases, state.withColumn("wave_no", F.lit(0)))
+    base, frontier, measured = store(bases, state.withColumn("is_new", F.lit(True)))
     n_rows, patch, patched_rows = measured["n"], base.limit(0), 0
-    while measured["reach"] is not None:
+    while measured["active"]:
         if patched_rows > n_rows:
             base, _ = bases.materialize(_patched(base, patch, keys))
             patch, patched_rows = base.limit(0), 0
-        wave_no += 1
-        changed = step(Wave(frontier, base.unionByName(patch), keys, measured["reach"]))
-        versions = patch.unionByName(changed.withColumn("wave_no", F.lit(wave_no)))
-        patch, frontier, measured = store(patches, _newest(versions, keys))
+        messages, sent = mail.materialize(send(frontier, measured["active"]), n=F.count("*"))
+        addresses = small_side(messages.select(*keys).distinct(), sent["n"])
+        addressed = _newest(lookup(_versions(base, patch), addresses, keys, "left_semi"), keys).drop("is_new")
+        patch, frontier, measured = store(patches, _newest(_versions(patch, receive(messages, addressed)), keys))
         patched_rows += measured["n"]
-    return _patched(base, patch, keys).drop("wave_no")
+    return _patched(base, patch, keys)
+
+
+def _versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return top_per_group(versions, keys, [F.desc("wave_no")], 1).drop("place")
+    return top_per_group(versions, keys, [F.desc("is_new")], 1).drop("place")
 
 
 def _patched(base: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole state. While Spark finds the patch small, the base is not shuffled."""
     return base.join(patch, list(keys), "left_anti").unionByName(patch)

@@ -115,7 +115,7 @@ def test_the_steps_along_a_chain_do_not_rewrite_the_graph(spark, monkeypatch, jo
 
     monkeypatch.setattr(scratch, "materialize", counting)
     assert job(long_tailed).count() == 2_014
-    assert len(written) > 12 and sum(written) < 6 * 2_014
+    assert len(written) > 12 and max(written[-12:]) <= len(chain) + 1
 
 
 @pytest.mark.parametrize("tables, least_quality", [("odd_tables", 0.3), ("medium_tables", 0.45)])
