@@ -109,9 +109,11 @@ def _add_missed_links(clusters: DataFrame, unsettled: DataFrame, sets: DataFrame
     Each rare shingle first proposes a star around its most promising holder. Clusters that are still apart after
     that meet as one row each, and only where a link is still possible are their nodes compared.
     """
-    rare, n_rare = materialize_counted(_rare_shingles(unsettled, sets, percent).withColumnRenamed("cluster", "a"))
+    searched = materialize(sets.toDF("node", "shingles").join(unsettled, "node"))
+    rare, n_rare = materialize_counted(_rare_shingles(searched, percent).withColumnRenamed("cluster", "a"))
     if not n_rare:
         return clusters
+    sets = searched.drop("cluster")
     best = F.max(F.struct("partner_reach", "partner", "partner_size", "b")).alias("best")
     centres = _offers(rare).groupBy("shingle").agg(best).select("shingle", "best.*")
     clusters = merge_clusters(clusters, _confirmed(lookup(rare, centres, ["shingle"]).where(_MAY_LINK), sets, percent))
@@ -133,15 +135,14 @@ def _offers(rare: DataFrame) -> DataFrame:
     )
 
 
-def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shingles(nodes: DataFrame, percent: int) -> DataFrame:
     """``(shingle, node, cluster, size, reach)``: the shingles that can be the rarest one of a link between clusters.
 
     This is prefix and position filtering (Xiao et al., "Efficient similarity joins for near duplicate detection").
     If a shingle is the rarest that two sets share, they share no more than it and the commoner ones, and ``reach``
     is the largest partner for which that is enough. Texts that have only boilerplate in common get no row.
     """
-    held = sets.toDF("node", "shingles").join(nodes, "node")
-    held = held.select(F.explode("shingles").alias("shingle"), "node", "cluster", F.size("shingles").alias("size"))
+    held = nodes.select(F.explode("shingles").alias("shingle"), "node", "cluster", F.size("shingles").alias("size"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("n"), F.expr("min(cluster) < max(cluster) as crosses"))
     crossing = lookup(held, spread.where("crosses"), ["shingle"])
 
