@@ -56,13 +56,16 @@ def pairs_in_ranges(
     if chunks is not None:
         runs = runs.unionByName(chunks.drop("chunk"))
     met = spread_join(ranges.withColumnRenamed("item", "u"), runs.withColumnRenamed("item", "v"), history, ["u"])
+    overlapping = met.where("u <> v and after < items[size(items) - 1] and (before is null or items[0] < before)")
+    # Most arrays lie wholly in the range, and are left behind here.
+    partly_inside = "if(before is null and after < items[0], null, items) as items"
+    to_count = overlapping.selectExpr("u", "v", "after", "before", "size(items) as size", partly_inside)
 
     def count_before(bound: str) -> Column:
-        none_or_all = F.when(F.col(bound) < F.col("items")[0], 0).when(F.isnull(bound), F.size("items"))
-        return none_or_all.otherwise(count_below(F.col("items"), F.col(bound), chunk_size))
+        return F.when(F.isnull(bound), F.col("size")).otherwise(count_below(F.col("items"), F.col(bound), chunk_size))
 
-    in_range = once_per_row(count_before("before") - count_before("after"))
-    return met.where("u <> v").select("u", "v", in_range.alias("n")).where("n > 0")
+    in_range = F.when(F.isnull("items"), F.col("size")).otherwise(count_before("before") - count_before("after"))
+    return to_count.select("u", "v", once_per_row(in_range).alias("n")).where("n > 0")
 
 
 def _mark_debuts(chunks: DataFrame, history: Sequence[str]) -> DataFrame:
