@@ -1,24 +1,18 @@
 """Support for the operators that run NumPy or Arrow code in their tasks."""
 
-import io
-import zipfile
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tallyweave.sources.files import FileSystem
-from tallyweave.sources.scratch import application_folder
+from tallyweave.sources.shipping import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 6_000_000
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make a session ready to run this package's code in Python workers.
@@ -28,26 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there.
-
-    A library that was itself loaded from an archive came with ``--py-files`` and is there already.
-    """
-    if not _PACKAGE.is_dir():
-        return
-    archive = f"{application_folder(spark)}/{_PACKAGE.name}-code.zip"
-    files = FileSystem(spark, archive)
-    if files.exists(archive):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as zipped:
-        for module in _PACKAGE.rglob("*.py"):
-            zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    files.create(archive, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(archive))
+    ship_library(spark)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 4096) -> Iterator[pa.Array]:

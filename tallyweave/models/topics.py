@@ -6,20 +6,27 @@ tends to merge subjects and leave topics empty, so it starts from clusters of fi
 
 Every word takes part. Its occurrences are weighted by its inverse document frequency, so that the words which all
 files use do not decide the topics.
+
+The counts stay in blocks of files. A step sends each word's numbers to the blocks that use it, and sums what they
+send back.
 """
 
 import math
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.evaluation import once_per_row
-from tallyweave.models.embedding import centred_unit_vectors, per_axis, random_vectors, sum_over_neighbours
-from tallyweave.operators.grouping import count_by, lookup, top_per_group
-from tallyweave.sources.scratch import LoopScratch, materialize
+from tallyweave.models.embedding import centred_unit_vectors, per_axis, random_vectors
+from tallyweave.operators.blocks import Block, BlockMatrix, as_lists, block_matrix
+from tallyweave.operators.grouping import tasks_for, top_per_group
+from tallyweave.sources.scratch import LoopScratch, materialize, materialize_counted
 from tallyweave.sources.store import Store, Table
 
 WORD_TOPICS = Table("word_topics", "word string, probabilities array<double>")
@@ -34,6 +41,12 @@ EMBEDDING_STEPS = 2
 # Added to each expected count of a word in a topic.
 SMOOTHING = 0.1
 
+_SAID = "column string, block bigint, rarity double, weight double, said array<float>"
+# What a block tells of a word (its column) or of a file (its row).
+_ESTIMATES = (
+    "column string, block bigint, rarity double, expected array<double>, row bigint, length double, likelihood double"
+)
+
 
 def fit(
     store: Store,
@@ -51,23 +64,17 @@ def fit(
     The store's progress tells how many ``steps`` it took to reach the ``tolerance``. The last two settings shape
     only the start: files are clustered by vectors of that many dimensions, averaged that often over shared words.
     """
-    counts = materialize(_weighted(materialize(counts)))
+    counts, n_counts = materialize_counted(counts.select("file_id", "word", "n").where("file_id is not null"))
     store.clear()
     steps = 0
-    if not counts.isEmpty():
-        mixtures, likelihood = _clustered_files(counts, topics, seed, dimensions, embedding_steps), -math.inf
-        shared_out = lookup(counts, mixtures, ["file_id"]).withColumnRenamed("mixture", "shares")
-        word_scratch, file_scratch = LoopScratch(), LoopScratch()
-        for steps in count(1):
-            word_topics = _word_topics(shared_out, topics, smoothing, word_scratch)
-            with_topics = lookup(counts, word_topics, ["word"])
-            mixtures, measured = file_scratch.materialize(
-                _mixtures(_share_out(with_topics, mixtures, topics), topics),
-                likelihood=F.sum("likelihood") / F.sum("length"),
-            )
-            if measured["likelihood"] < likelihood + tolerance:
-                break
-            shared_out, likelihood = _share_out(with_topics, mixtures, topics), measured["likelihood"]
+    if n_counts:
+        files, n_files = materialize_counted(counts.select("file_id").distinct())
+        with block_matrix(counts.withColumn("file_id", F.col("file_id").cast("bigint")), n_counts) as matrix:
+            # Rarity falls from 1 for a word of one file to almost 0 for one of all.
+            rarity = F.ln((n_files + 1) / F.col("n_rows")) / F.ln(F.lit(n_files + 1))
+            words = materialize(matrix.routes().withColumn("rarity", rarity))
+            start = _clustered_files(_file_vectors(matrix, files, words, dimensions, embedding_steps), topics, seed)
+            mixtures, word_topics, steps = _maximise(matrix, start, words, topics, smoothing, tolerance)
         store.replace(FILE_MIXTURES, mixtures)
         store.replace(TOPIC_WORDS, _typical_words(store.replace(WORD_TOPICS, word_topics)))
     store.commit(topics=topics, steps=steps)
@@ -81,61 +88,124 @@ def file_shares(store: Store, files: DataFrame) -> DataFrame:
     return learned.select("file_id", F.posexplode(mixture).alias("topic", "share"))
 
 
-def _weighted(counts: DataFrame) -> DataFrame:
-    """Scale ``n`` by the word's ``rarity``, which falls from 1 for a word of one file to almost 0 for one of all."""
-    all_files = counts.agg(F.count_distinct("file_id")).scalar()
-    rarity = F.ln((all_files + 1) / F.col("n_files")) / F.ln(all_files + 1)
-    spread = count_by(counts, ["word"], "n_files").withColumn("rarity", rarity)
-    return lookup(counts, spread, ["word"]).withColumn("n", F.expr("n * rarity"))
-
-
-def _clustered_files(counts: DataFrame, topics: int, seed: int, dimensions: int, steps: int) -> DataFrame:
-    """``(file_id, mixture)`` with nearly all weight on the file's cluster."""
-    counts = counts.withColumn("passed_on", F.expr("if(n_files > 1, 1 / (n_files - 1), 0)"))
-    to_words = counts.selectExpr("word as node", "file_id as neighbour", "passed_on as weight")
-    to_files = counts.selectExpr("file_id as node", "word as neighbour", "rarity as weight")
-    # What comes back to a file from its own words is taken off again, or rare words would drown the rest.
-    shared_words = F.expr("1 + sum(if(n_files > 1, rarity, 0)) as n_words")
-    per_file = counts.groupBy(F.col("file_id").alias("node"))
-    echoes = materialize(per_file.agg(F.expr("sum(rarity * passed_on) as echo"), shared_words))
-    vectors = random_vectors(echoes.select("node"), dimensions)
+def _file_vectors(matrix: BlockMatrix, files: DataFrame, words: DataFrame, dimensions: int, steps: int) -> DataFrame:
+    """``(node, vector)``: random vectors, averaged over the files with which each file shares words."""
+    shared = words.where("n_rows > 1").selectExpr("column", "blocks", "rarity", "rarity / (n_rows - 1) as weight")
+    per_word = [
+        F.collect_list("block").alias("blocks"),
+        *(F.max(name).alias(name) for name in ("rarity", "weight")),
+        per_axis("float(sum(said[{axis}]))", dimensions).alias("said"),
+    ]
+    vectors = random_vectors(files, dimensions)
     for _ in range(steps):
-        heard = sum_over_neighbours(sum_over_neighbours(vectors, to_words, dimensions), to_files, dimensions)
-        from_others = per_axis("(heard[{axis}] - echo * vector[{axis}]) / n_words", dimensions).alias("vector")
-        joined = heard.toDF("node", "heard").join(vectors, "node").join(echoes, "node")
-        vectors = centred_unit_vectors(joined.select("node", from_others), dimensions)
+        per_file = vectors.selectExpr("bigint(node) as row", "vector")
+        said = matrix.apply(_tell_words, _SAID, per_file, shared)
+        said = materialize(_spread(said, matrix, "column").groupBy("column").agg(*per_word))
+        heard = matrix.apply(_hear_words, "node bigint, vector array<double>", per_file, said)
+        vectors = centred_unit_vectors(files.toDF("node").join(heard, "node", "left"), dimensions)
+    return vectors
+
+
+def _tell_words(block: Block) -> pa.Table:
+    """The sum of the vectors of each shared word's files."""
+    said = np.array([block.column_sums(axis[block.row_at]) for axis in _axes(block.rows["vector"])], np.float32)
+    words = block.columns
+    told = {"column": words["column"], "block": np.full(len(words), block.number), "rarity": words["rarity"]}
+    return pa.table(told | {"weight": words["weight"], "said": _vectors(said)}).filter(pc.is_valid(words["weight"]))
+
+
+def _hear_words(block: Block) -> pa.Table:
+    """The weighted mean of what other files have told each file's words."""
+    own = _axes(block.rows["vector"])
+    weights = block.columns["weight"].fill_null(0).to_numpy()[block.column_at]
+    said = _axes(block.columns["said"], len(own))
+    heard = np.array([block.row_sums(weights * axis[block.column_at]) for axis in said])
+    n_words = 1 + block.row_sums(block.columns["rarity"].fill_null(0).to_numpy()[block.column_at])
+    # What comes back to a file from its own words is taken off again, or rare words would drown the rest.
+    return pa.table({"node": block.rows["row"], "vector": _vectors((heard - block.row_sums(weights) * own) / n_words)})
 
-    points = vectors.select(F.col("node").alias("file_id"), array_to_vector("vector").alias("features"))
+
+def _clustered_files(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
+    """``(row, mixture)`` with nearly all weight on the file's cluster."""
+    points = vectors.select(F.expr("bigint(node) as row"), array_to_vector("vector").alias("features"))
     # The default solver fails when there are fewer points than clusters.
     clustered = KMeans(k=topics, seed=seed, tol=0.01, solver="row").fit(points).transform(points)
     mixture = per_axis(f"if(prediction = {{axis}}, 0.9D, 0) + 0.1D / {topics}", topics)
-    return materialize(clustered.select("file_id", mixture.alias("mixture")))
-
-
-def _share_out(with_topics: DataFrame, mixtures: DataFrame, topics: int) -> DataFrame:
-    """Add ``shares``: how much of a word's count in a file each topic accounts for."""
-    joint = "mixture[{axis}] * probabilities[{axis}]"
-    total = F.expr(" + ".join(joint.format(axis=axis) for axis in range(topics)))
-    weighed = lookup(with_topics, mixtures, ["file_id"]).withColumn("total", once_per_row(total))
-    return weighed.withColumn("shares", per_axis(f"{joint} / total", topics))
-
+    return materialize(clustered.select("row", mixture.alias("mixture")))
+
+
+def _maximise(
+    matrix: BlockMatrix, mixtures: DataFrame, words: DataFrame, topics: int, smoothing: float, tolerance: float
+) -> tuple[DataFrame, DataFrame, int]:
+    """``(file_id, mixture)``, ``(word, probabilities)`` and the number of steps that it took to fit them."""
+    merged = [
+        F.collect_list("block").alias("blocks"),
+        per_axis("sum(expected[{axis}])", topics).alias("expected"),
+        *(F.max(name).alias(name) for name in ("rarity", "length", "likelihood")),
+    ]
+    # The last mixtures belong to the topics of the step before, so two steps are kept.
+    words, likelihood, scratches = words.drop("n_rows"), -math.inf, (LoopScratch(), LoopScratch())
+    for step in count():
+        estimates = _spread(matrix.apply(_estimate, _ESTIMATES, mixtures, words), matrix, "column", "row")
+        stored, measured = scratches[step % 2].materialize(
+            estimates.groupBy("column", "row").agg(*merged),
+            sizes=per_axis(f"sum(if(length is null, expected[{{axis}}] + {smoothing}D, 0))", topics),
+            likelihood=F.sum("likelihood") / F.sum("length"),
+        )
+        mixtures = stored.where("length is not null").selectExpr("row", "expected as mixture")
+        if step:
+            if measured["likelihood"] < likelihood + tolerance:
+                return mixtures.toDF("file_id", "mixture"), words.selectExpr("column as word", "probabilities"), step
+            likelihood = measured["likelihood"]
+        shares = ((F.get("expected", topic) + smoothing) / size for topic, size in enumerate(measured["sizes"]))
+        probabilities = F.array(*shares).alias("probabilities")
+        words = stored.where("length is null").select("column", "blocks", "rarity", probabilities)
 
-def _word_topics(shared_out: DataFrame, topics: int, smoothing: float, scratch: LoopScratch) -> DataFrame:
-    expected = per_axis(f"sum(n * shares[{{axis}}]) + {smoothing}D", topics).alias("expected")
-    stored, measured = scratch.materialize(
-        shared_out.groupBy("word").agg(expected), sizes=per_axis("sum(expected[{axis}])", topics)
-    )
-    probabilities = F.array(*(F.get("expected", topic) / size for topic, size in enumerate(measured["sizes"])))
-    return stored.select("word", probabilities.alias("probabilities"))
 
+def _estimate(block: Block) -> pa.Table:
+    """Each file's new mixture, and under those the block's ``expected`` count of each word in each topic.
 
-def _mixtures(shared_out: DataFrame, topics: int) -> DataFrame:
-    """Each file's new ``mixture``, its weighted ``length``, and its log ``likelihood`` under the old mixture."""
-    return shared_out.groupBy("file_id").agg(
-        per_axis("sum(n * shares[{axis}]) / sum(n)", topics).alias("mixture"),
-        F.sum("n").alias("length"),
-        F.expr("sum(n * ln(total)) as likelihood"),
-    )
+    A file also gets its weighted ``length``, and its log ``likelihood`` under the old mixture. While there are no
+    topics yet, mixtures stay as they are and all words of a file are shared out alike.
+    """
+    files, words, mixtures = block.rows, block.columns, _axes(block.rows["mixture"])
+    n = block.values * words["rarity"].to_numpy()[block.column_at]
+    length, likelihood = block.row_sums(n), np.zeros(len(files))
+    if "probabilities" in words.column_names:
+        probabilities = _axes(words["probabilities"])
+        total = _totals(block, mixtures, probabilities)
+        likelihood, scaled = block.row_sums(n * np.log(total)), n / total
+        mixtures = mixtures * [block.row_sums(scaled * topic[block.column_at]) for topic in probabilities] / length
+        scaled = n / _totals(block, mixtures, probabilities)
+    else:
+        probabilities, scaled = 1.0, n
+    expected = probabilities * np.array([block.column_sums(scaled * topic[block.row_at]) for topic in mixtures])
+    of_words = {"column": words["column"], "block": np.full(len(words), block.number), "rarity": words["rarity"]}
+    of_files = {"row": files["row"], "length": length, "likelihood": likelihood}
+    tables = [of_words | {"expected": _vectors(expected)}, of_files | {"expected": _vectors(mixtures)}]
+    return pa.concat_tables(map(pa.table, tables), promote_options="default")
+
+
+def _totals(block: Block, mixtures: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """The probability of each entry's word in its file."""
+    return sum(share[block.row_at] * topic[block.column_at] for share, topic in zip(mixtures, probabilities))
+
+
+def _spread(rows: DataFrame, matrix: BlockMatrix, *keys: str) -> DataFrame:
+    """Shuffle what the blocks have summed already, over at least as many tasks as there are blocks."""
+    return rows.repartition(max(matrix.n_blocks, tasks_for(rows, 4 * matrix.n_blocks)), *keys)
+
+
+def _axes(vectors: pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
+    """A column of vectors as one row per axis. Given the ``dimensions``, a vector may be null and counts as zeros."""
+    values, dimensions = pc.list_flatten(vectors).to_numpy(), dimensions or len(vectors[0])
+    axes = np.zeros((dimensions, len(vectors)), values.dtype)
+    axes[:, pc.is_valid(vectors).to_numpy()] = values.reshape(-1, dimensions).T
+    return axes
+
+
+def _vectors(axes: np.ndarray) -> pa.Array:
+    return as_lists(axes.T.ravel(), len(axes))
 
 
 def _typical_words(word_topics: DataFrame, k: int = 10) -> DataFrame:
