@@ -5,16 +5,23 @@ counts, with random numbers that all items share (Moulton and Jiang, "Maximally
 at a cosine of 0.8 agree on about half of their draws, and are candidates if they agree on a whole band of three.
 
 Best sellers follow everything, and would bring nearly all items together. So an item skips the bands that it fills
-with its most widespread followers alone, unless those weigh enough to make a match by themselves. Candidates
-that pass a cheap upper bound get their true cosine. Buckets of all sizes are treated alike.
+with its most widespread followers alone, unless those weigh enough to make a match by themselves. Every candidate
+gets its true cosine. Buckets of all sizes are treated alike.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.pairs import ordered_pair
-from tallyweave.operators.grouping import count_by, lookup, spread_join, sum_by, tasks_for
-from tallyweave.sources.scratch import materialize
+from tallyweave.operators.blocks import block_of, blocks_for, by_block
+from tallyweave.operators.grouping import lookup, small_side, spread_join, sum_by, tasks_for
+from tallyweave.sources.scratch import materialize, materialize_counted
 
 BANDS = 48
 DRAWS = ("first", "second", "third")
@@ -23,10 +30,8 @@ WIDESPREAD_MARGIN = 0.05
 # A follower's code ends in this many bits that tell, on a log scale, how many items it follows.
 SPREAD_BITS = 10
 FOLLOWERS_PER_PART = 10_000
-OUTLINE_SIZE = 128
-# Outlines are multiplied this many terms at a time: few enough for the JVM to compile the expression.
-OUTLINE_STEP = 16
-OUTLINE_SLACK = 1e-4
+# A task looks up about this many entries at a time.
+LOOKUPS_AT_ONCE = 500_000
 COSINE_SLACK = 1e-12
 
 
@@ -35,74 +40,124 @@ def similar_items(counts: DataFrame, min_cosine: float = 0.8, min_total: int = 5
 
     The default number of bands suits a ``min_cosine`` of 0.8 or more; below that, more matches are missed.
     """
-    lengths = counts.groupBy("u").agg(F.sum("n").alias("total"), F.expr("sqrt(sum(double(n) * n)) as length"))
-    taking_part = lookup(counts, lengths.where(F.col("total") >= min_total), ["u"])
-    vectors = materialize(taking_part.selectExpr("u", "v", "n / length as weight"))
-
-    buckets = materialize(_buckets(vectors, bands, min_cosine - WIDESPREAD_MARGIN))
-    met = spread_join(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), ["bucket"], salt_by=["a"])
-    promising = materialize(_within_bound(met.where("a < b").select("a", "b").distinct(), vectors, min_cosine))
-    return _with_cosine(promising, vectors).where(F.col("cosine") >= min_cosine - COSINE_SLACK)
-
-
-def _buckets(vectors: DataFrame, bands: int, widespread_length: float) -> DataFrame:
-    """``(u, bucket)`` for each band with a draw beyond the most widespread followers that have the given length."""
-    spreads = vectors.groupBy("v").agg(F.expr("floor(16 * log2(count(*))) as spread"))
-    code = f"shiftleft(xxhash64(v), {SPREAD_BITS}) + spread as follower"
-    entries = materialize(lookup(vectors, spreads, ["v"]).selectExpr("u", "spread", code, "weight * weight as rate"))
-
+    counts = materialize(counts)
+    lengths = counts.groupBy("u").agg(
+        F.sum("n").alias("total"), F.expr("sqrt(sum(double(n) * n)) as length"), F.count("*").alias("size")
+    )
+    items = _numbered(lengths.where(F.col("total") >= min_total), "item")
+    vectors = lookup(counts, items, ["u"]).selectExpr("item as u", "v", "n / length as weight", "size")
+    followers = _numbered(vectors.groupBy("v").agg(F.expr("floor(16 * log2(count(*))) as spread")), "axis")
+    code = F.expr(f"shiftleft(xxhash64(v), {SPREAD_BITS}) + spread")
+    entries, n_entries = materialize_counted(lookup(vectors, followers, ["v"]).withColumn("follower", code).drop("v"))
+
+    n_blocks = max(blocks_for(n_entries), tasks_for(entries, n_entries // LOOKUPS_AT_ONCE))
+    parts = materialize(_in_parts(entries, max(tasks_for(entries), n_blocks)))
+    buckets = materialize(_buckets(entries, parts, bands, min_cosine - WIDESPREAD_MARGIN))
+    sides = buckets.toDF("shorter", "size", "bucket"), buckets.toDF("longer", "other_size", "bucket")
+    met = spread_join(*sides, ["bucket"], salt_by=["shorter"])
+    pairs = met.where("size < other_size or size = other_size and shorter < longer")
+    matches = _with_cosine(pairs, parts, n_blocks).where(F.col("cosine") >= min_cosine - COSINE_SLACK)
+    for end in ("shorter", "longer"):
+        matches = lookup(matches, items.selectExpr(f"item as {end}", f"u as {end}_name"), [end])
+    return matches.select(*ordered_pair("shorter_name", "longer_name"), "cosine")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows with a unique number each, which is cheaper to move than a name."""
+    return small_side(*materialize_counted(rows.withColumn(name, F.monotonically_increasing_id())))
+
+
+def _in_parts(entries: DataFrame, tasks: int) -> DataFrame:
+    """``(u, size, axes, followers, weights)``: the vectors as arrays, a long one in several rows."""
+    dealt = entries.withColumn("part", F.expr(f"pmod(xxhash64(follower), size div {FOLLOWERS_PER_PART} + 1)"))
+    packed = F.sort_array(F.collect_list(F.struct("axis", "follower", "weight"))).alias("packed")
+    parts = dealt.repartition(tasks, "u", "part").groupBy("u", "part", "size").agg(packed)
+    arrays = "packed.axis as axes", "packed.follower as followers", "packed.weight as weights"
+    return parts.selectExpr("u", "size", *arrays)
+
+
+def _buckets(entries: DataFrame, parts: DataFrame, bands: int, widespread_length: float) -> DataFrame:
+    """``(u, size, bucket)`` for each band with a draw beyond the most widespread followers of the given length."""
+    entries = entries.withColumn("rate", F.expr("weight * weight"))
     length = F.sqrt(F.sum("rate").over(Window.partitionBy("u").orderBy(F.desc("spread"))))
     by_spread = sum_by(entries, ["u", "spread"], ["rate"]).withColumn("length", length)
     telling = by_spread.where(F.col("length") > widespread_length).groupBy("u").agg(F.max("spread").alias("telling"))
 
     rarest = F.least(*(F.pmod(draw, F.lit(1 << SPREAD_BITS)) for draw in DRAWS))
-    kept = lookup(_draw_followers(entries, bands), telling, ["u"]).where(rarest <= F.col("telling"))
-    return kept.select("u", F.xxhash64("band", *DRAWS).alias("bucket"))
+    kept = lookup(_draw_followers(parts, bands), materialize(telling), ["u"]).where(rarest <= F.col("telling"))
+    return kept.select("u", "size", F.xxhash64("band", *DRAWS).alias("bucket"))
 
 
-def _draw_followers(entries: DataFrame, bands: int) -> DataFrame:
-    """``(u, band, *DRAWS)``. A draw is a race of exponential clocks that run at the squared weights.
+def _draw_followers(parts: DataFrame, bands: int) -> DataFrame:
+    """``(u, size, band, *DRAWS)``. A draw is a race of exponential clocks that run at the squared weights.
 
     A long vector is raced in parts by several tasks, whose winners then meet.
     """
-    parts = count_by(entries, ["u"]).selectExpr("u", f"n div {FOLLOWERS_PER_PART} + 1 as parts")
-    dealt = lookup(entries, parts, ["u"]).repartition(tasks_for(entries), "u", F.pmod(F.xxhash64("follower"), "parts"))
+    entry = "inline(arrays_zip(followers, weights)) as (follower, weight)"
+    dealt = parts.drop("axes").repartition(tasks_for(parts), "u", F.get("followers", 0)).selectExpr("u", "size", entry)
+    dealt = dealt.withColumn("rate", F.expr("weight * weight"))
     draws = []
     for draw in DRAWS:
         uniform = (F.shiftrightunsigned(F.xxhash64("follower", "band", F.lit(draw)), 11) + 1) / float(2**53)
         draws.append(F.min_by("follower", -F.ln(uniform) / F.col("rate")).alias(draw))
-    return dealt.withColumn("band", F.expr(f"explode(sequence(1, {bands}))")).groupBy("u", "band").agg(*draws)
+    return dealt.withColumn("band", F.expr(f"explode(sequence(1, {bands}))")).groupBy("u", "size", "band").agg(*draws)
 
 
-def _within_bound(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """``(shorter, longer)``: the pairs whose outlines allow a match, by their number of followers.
+def _with_cosine(pairs: DataFrame, parts: DataFrame, n_blocks: int) -> DataFrame:
+    """``(shorter, longer, cosine)`` once per pair, by looking up each entry of the shorter vector in the longer one.
 
-    An outline holds a vector's length within each of a few hash classes of followers. By the Cauchy-Schwarz
-    inequality, the dot product of two outlines is at least the cosine.
+    Every vector lives in one block. It visits each block in which it has longer partners once, however many those are.
     """
-    dense = f"transform(sequence(0, {OUTLINE_SIZE - 1}), class -> coalesce(lengths[class], 0F)) as outline"
-    outlines = materialize(
-        vectors.groupBy("u", F.expr(f"int(pmod(xxhash64(v), {OUTLINE_SIZE})) as class"))
-        .agg(F.count("*").alias("n"), F.expr("float(sqrt(sum(weight * weight))) as length"))
-        .groupBy("u")
-        .agg(F.sum("n").alias("n"), F.expr("map_from_entries(collect_list(struct(class, length))) as lengths"))
-        .selectExpr("u", "n", dense)
-    )
-    for end in ("a", "b"):
-        pairs = lookup(pairs, outlines.toDF(end, f"{end}_n", f"{end}_outline"), [end])
-    products = " + ".join(f"a_outline[start + {i}] * b_outline[start + {i}]" for i in range(OUTLINE_STEP))
-    return (
-        pairs.selectExpr("*", f"explode(sequence(0, {OUTLINE_SIZE - 1}, {OUTLINE_STEP})) as start")
-        .groupBy(F.expr("if(a_n <= b_n, a, b) as shorter"), F.expr("if(a_n <= b_n, b, a) as longer"))
-        .agg(F.expr(f"sum({products}) as bound"))
-        .where(F.col("bound") >= min_cosine - OUTLINE_SLACK)
-        .drop("bound")
-    )
-
-
-def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(a, b, cosine)``, by looking up each entry of the shorter vector in the longer one."""
-    entries = spread_join(pairs, vectors.toDF("shorter", "v", "weight"), ["shorter"], salt_by=["longer"])
-    shared = entries.join(vectors.toDF("longer", "v", "other_weight"), ["longer", "v"])
-    cosine = F.expr("least(sum(weight * other_weight), 1) as cosine")
-    return shared.groupBy(*ordered_pair("shorter", "longer")).agg(cosine)
+    visits = pairs.groupBy(F.col("shorter").alias("u"), block_of("longer", n_blocks).alias("block"))
+    parts = parts.select("u", "axes", "weights")
+    guests = visits.agg(F.collect_set("longer").alias("partners")).join(parts.hint("merge"), "u")
+    hosts = parts.withColumn("block", block_of("u", n_blocks))
+    met = by_block(hosts.unionByName(guests, allowMissingColumns=True), n_blocks)
+    hosts_first = met.withColumn("turn", F.expr("2 * block + int(partners is not null)")).sortWithinPartitions("turn")
+    products = hosts_first.mapInArrow(_dot_products, "shorter bigint, longer bigint, product double")
+    return products.groupBy("shorter", "longer").agg(F.expr("least(sum(product), 1) as cosine"))
+
+
+def _dot_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one block's vectors at a time, and let its guests pass by in batches."""
+    runs = (batch.filter(pc.equal(batch["turn"], turn)) for batch in batches for turn in pc.unique(batch["turn"]))
+    for turn, run in groupby(runs, lambda batch: batch["turn"][0].as_py()):
+        if turn % 2 == 0:
+            hosts = _Hosts(pa.Table.from_batches(run))
+        else:
+            for guests in run:
+                yield from hosts.multiply(guests)
+
+
+class _Hosts:
+    """The entries of a block's vectors, sorted by a key that is made of the vector and the axis."""
+
+    def __init__(self, parts: pa.Table) -> None:
+        self.items, item_at = np.unique(parts["u"].to_numpy(), return_inverse=True)
+        self.axes, axis_at = np.unique(pc.list_flatten(parts["axes"]).to_numpy(), return_inverse=True)
+        keys = np.repeat(item_at, pc.list_value_length(parts["axes"]).to_numpy()) * len(self.axes) + axis_at
+        order = np.argsort(keys)
+        self.keys, self.weights = keys[order], pc.list_flatten(parts["weights"]).to_numpy()[order]
+
+    def multiply(self, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        axis_at, known = _find(self.axes, guests["axes"].flatten().to_numpy())
+        weights = guests["weights"].flatten().to_numpy() * known
+        sizes = pc.list_value_length(guests["axes"]).to_numpy().astype(np.int64)
+        starts, partners = np.cumsum(sizes) - sizes, guests["partners"].flatten().to_numpy()
+        order = np.argsort(partners)
+        guest_at = np.repeat(np.arange(len(guests)), pc.list_value_length(guests["partners"]).to_numpy())[order]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[guest_at]) // LOOKUPS_AT_ONCE)) + 1
+        for guest, longer in zip(np.split(guest_at, cuts), np.split(partners[order], cuts)):
+            n = sizes[guest]
+            firsts = np.cumsum(n) - n
+            entry = np.repeat(starts[guest] - firsts, n) + np.arange(n.sum())
+            wanted = np.repeat(np.searchsorted(self.items, longer) * len(self.axes), n) + axis_at[entry]
+            at, found = _find(self.keys, wanted)
+            products = np.add.reduceat(weights[entry] * self.weights[at] * found, firsts)
+            yield pa.record_batch({"shorter": guests["u"].take(guest), "longer": longer, "product": products})
+
+
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position for each wanted value, and whether the value is there."""
+    at = np.searchsorted(ascending[:-1], wanted)
+    return at, ascending[at] == wanted
