@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 256
 MAX_BROADCAST_ROWS = 250_000
+# About 100 MB in the hash table of an aggregation.
+ROWS_PER_TASK = 1_000_000
 
 
 def tasks_for(rows: DataFrame, wanted: int | None = None) -> int:
@@ -20,6 +22,11 @@ def tasks_for(rows: DataFrame, wanted: int | None = None) -> int:
     return width if wanted is None else min(width, max(wanted, 2))
 
 
+def tasks_to_hold(rows: DataFrame, n_rows: int) -> int:
+    """As :func:`tasks_for`, but enough that each task can keep its share of ``n_rows`` narrow rows in memory."""
+    return max(tasks_for(rows), n_rows // ROWS_PER_TASK + 1)
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a frame with one row per key. Null is a key like any other.
 

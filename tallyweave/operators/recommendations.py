@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.followers import pair_counts, step_counts
-from tallyweave.operators.grouping import lookup, tasks_for, top_per_group
+from tallyweave.operators.grouping import count_by, lookup, tasks_to_hold, top_per_group
+from tallyweave.sources.scratch import materialize
 
 
 def with_proposals(owned: DataFrame, proposals: DataFrame) -> DataFrame:
@@ -36,11 +37,17 @@ def recommend_for_sequences(sequences: DataFrame, followers: DataFrame, k: int =
 
     ``followers`` is a top list of ``(u, v, rel_freq)``. Scores are compared to nine decimals, so that the
     order of a floating point sum does not settle ties.
+
+    A task keeps a sum for everything that its lines are proposed, so the number of tasks follows the proposals.
     """
+    followers = materialize(followers)
+    (longest,) = count_by(followers, ["u"]).agg(F.zeroifnull(F.max("n"))).first()
+    (n_owned,) = sequences.agg(F.zeroifnull(F.sum(F.array_size(F.array_distinct("items"))))).first()
+    tasks = tasks_to_hold(sequences, n_owned * (longest + 1))
     owned = sequences.select("line_id", F.explode(F.array_distinct("items")).alias("u"))
     proposing = with_proposals(owned, followers.withColumnRenamed("rel_freq", "weight"))
     # One shuffle of the packed lists serves both the sum and the ranking.
-    scores = score_unowned_items(proposing.repartition(tasks_for(sequences), "line_id"), "line_id")
+    scores = score_unowned_items(proposing.repartition(tasks, "line_id"), "line_id")
     best = top_per_group(scores, ["line_id"], [F.round("score", 9).desc(), "item"], k)
     return best.select("line_id", "place", "item", "score")
 
