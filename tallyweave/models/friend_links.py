@@ -10,9 +10,9 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.graph.suggestions import Scoring, best_strangers, people_you_may_know
-from tallyweave.operators.grouping import count_by, lookup
+from tallyweave.operators.graph.friendships import FriendGraph, translate
+from tallyweave.operators.graph.suggestions import Scoring, best_strangers, rank_strangers
+from tallyweave.operators.grouping import count_by
 from tallyweave.operators.holdout import split_latest_days
 from tallyweave.sources.scratch import materialize, materialize_measured
 from tallyweave.sources.store import Store, Table
@@ -51,10 +51,12 @@ def fit(
     """
     before, _ = split_latest_days(lists, "received_at")
     earlier = FriendGraph.from_lists(before)
-    pairs, traits = people_you_may_know(earlier, examples_per_person), _traits(before, earlier)
-    for role in ("person", "candidate"):
-        pairs = lookup(pairs, traits.toDF(role, f"{role}_traits"), [role])
-    became_friends = graph.arcs.selectExpr("person", "friend as candidate", "1D as label")
+    numbered, names = earlier.numbered()
+    numbers = names.select("name", "number")
+    traits = materialize(translate(_traits(before, earlier), numbers, "person"))
+    pairs = rank_strangers(numbered, Scoring(F.col("n_mutual"), traits), examples_per_person)
+    friendships = translate(graph.friendships, numbers, "a", "b")
+    became_friends = friendships.selectExpr("stack(2, a, b, b, a) as (person, candidate)", "1D as label")
     labelled = pairs.join(became_friends, ["person", "candidate"], "left").fillna({"label": 0.0})
     examples, measured = materialize_measured(
         count_by(labelled, [*(F.expr(sql).alias(name) for name, sql in FEATURES.items()), "label"]),
@@ -78,7 +80,7 @@ def suggest(store: Store, lists: DataFrame, graph: FriendGraph, k: int = 10) ->
 def _traits(lists: DataFrame, graph: FriendGraph) -> DataFrame:
     listed = lists.select("person", F.lit(True).alias("listed")).distinct()
     people = graph.people.join(listed, "person", "left").fillna(False)
-    return materialize(people.select("person", F.struct("n_friends", "listed").alias("traits")))
+    return people.select("person", F.struct("n_friends", "listed").alias("traits"))
 
 
 def _regress(examples: DataFrame, penalty: float) -> dict[str, float]:

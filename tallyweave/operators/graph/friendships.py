@@ -46,6 +46,25 @@ class FriendGraph:
         with_first = lookup(self.friendships, self.people.toDF("a", "a_friends"), ["a"])
         return lookup(with_first, self.people.toDF("b", "b_friends"), ["b"])
 
+    def numbered(self) -> tuple["FriendGraph", DataFrame]:
+        """The same graph with numbers for names, which are cheaper to move, and its ``(number, name)``.
+
+        Numbers are in the order of the names, so comparisons and ties come out the same.
+        """
+        people = materialize(self.people.orderBy("person").withColumn("number", F.monotonically_increasing_id()))
+        friendships = materialize(translate(self.friendships, people.select("person", "number"), "a", "b"))
+        arcs = friendships.selectExpr("stack(2, a, b, b, a) as (person, friend)")
+        graph = FriendGraph(people.selectExpr("number as person", "n_friends"), arcs, self.n_friendships)
+        return graph, people.selectExpr("number", "person as name")
+
+
+def translate(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of ``columns`` by a ``dictionary`` of ``(old, new)``, such as numbers by names."""
+    for column in columns:
+        found = lookup(rows, dictionary.toDF(column, "_translated"), [column])
+        rows = found.withColumn(column, F.col("_translated")).drop("_translated")
+    return rows
+
 
 def symmetric_lists(graph: FriendGraph, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``(person, n_friends, line)``: one repaired export line per person, with their friends ascending."""

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.grouping import lookup, spread_join, top_per_group
-from tallyweave.sources.scratch import materialize_measured
+from tallyweave.operators.graph.friendships import FriendGraph, translate
+from tallyweave.operators.grouping import lookup, small_side, spread_join, tasks_to_hold, top_per_group
+from tallyweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # People with more friends than this are hubs.
 MAX_ORDINARY_FRIENDS = 256
+# Added to a hub's number while pairs are counted, so that it comes after all ordinary people.
+HUB_MARK = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -43,40 +45,92 @@ def people_you_may_know(graph: FriendGraph, k: int = 10, max_ordinary: int = MAX
 
 def best_strangers(graph: FriendGraph, scoring: Scoring, k: int, max_ordinary: int = MAX_ORDINARY_FRIENDS) -> DataFrame:
     """``(person, place, candidate, n_mutual, score)``: the ``k`` best of all strangers with two shared friends."""
+    graph, names = graph.numbered()
+    if scoring.traits is not None:
+        traits = translate(scoring.traits.toDF("person", "traits"), names.select("name", "number"), "person")
+        scoring = Scoring(scoring.score, materialize(traits))
+    best = rank_strangers(graph, scoring, k, max_ordinary).select("person", "place", "candidate", "n_mutual", "score")
+    return translate(best, names, "person", "candidate")
+
+
+def rank_strangers(graph: FriendGraph, scoring: Scoring, k: int, max_ordinary: int = MAX_ORDINARY_FRIENDS) -> DataFrame:
+    """As :func:`best_strangers` in a numbered graph, and with the traits of both people."""
     hubs = graph.people.where(F.col("n_friends") > max_ordinary).toDF("friend", "hub_size")
+    hubs = small_side(*materialize_counted(hubs))
     smallest_first = F.sort_array(F.collect_list(F.struct("hub_size", "friend")))["friend"]
     hub_sets, measured = materialize_measured(
         lookup(graph.arcs, hubs, ["friend"]).groupBy("person").agg(smallest_first.alias("hubs")),
         with_several=F.count_if(F.size("hubs") > 1),
+        entries=F.zeroifnull(F.sum(F.size("hubs"))),
     )
 
-    candidates = _through_ordinary_friends(lookup(graph.arcs, hubs, ["friend"], "left_anti"), hub_sets)
+    ordinary_arcs = lookup(graph.arcs, hubs, ["friend"], "left_anti")
+    members = lookup(ordinary_arcs, small_side(hub_sets, measured["entries"]), ["person"], "left")
+    ties, n_pairs = _through_ordinary_friends(_mark_hubs(members, hubs, "person"), 2 * graph.n_friendships)
+    known = graph.friendships.withColumn("are_friends", F.lit(True))
     if measured["with_several"]:
         through_hubs = _through_hubs_alone(graph, hub_sets.where(F.size("hubs") > 1), scoring, k, max_ordinary)
-        either = candidates.unionByName(through_hubs)
-        candidates = either.groupBy("person", "candidate").agg(F.max("n_mutual").alias("n_mutual"))
+        known = known.unionByName(through_hubs.toDF("a", "b", "n_hubs"), allowMissingColumns=True)
+    lower_first = {"a": F.least("a", "b"), "others": F.array(F.greatest("a", "b"))}
+    known = _mark_hubs(known, hubs, "a", "b").withColumns(lower_first).drop("b")
+
+    pairs = _count_strangers(ties.unionByName(known, allowMissingColumns=True), n_pairs + graph.n_friendships)
+    described = scoring.with_traits(scoring.with_traits(pairs, "person"), "candidate")
+    both_ways = """
+        stack(2, person, person_traits, candidate, candidate_traits, candidate, candidate_traits, person, person_traits)
+        as (person, person_traits, candidate, candidate_traits)
+    """
+    scored = described.selectExpr(both_ways, "n_mutual").withColumn("score", scoring.score)
+    return top_per_group(scored, ["person"], [F.desc("score"), "candidate"], k)
 
-    strangers = candidates.join(graph.arcs.toDF("person", "candidate"), ["person", "candidate"], "left_anti")
-    described = scoring.with_traits(scoring.with_traits(strangers, "candidate"), "person")
-    best = top_per_group(described.withColumn("score", scoring.score), ["person"], [F.desc("score"), "candidate"], k)
-    return best.select("person", "place", "candidate", "n_mutual", "score")
 
+def _mark_hubs(rows: DataFrame, hubs: DataFrame, *columns: str) -> DataFrame:
+    for column in columns:
+        marked = F.expr(f"{column} + nvl2(hub_size, {HUB_MARK}, 0)")
+        rows = lookup(rows, hubs.toDF(column, "hub_size"), [column], "left").withColumn(column, marked).drop("hub_size")
+    return rows
 
-def _through_ordinary_friends(ordinary_arcs: DataFrame, hub_sets: DataFrame) -> DataFrame:
-    """``(person, candidate, n_mutual)`` in both directions, for pairs with a shared friend who is no hub."""
-    circles = (
-        lookup(ordinary_arcs, hub_sets, ["person"], "left")
-        .groupBy("friend")
-        .agg(F.collect_list(F.struct("person", "hubs")).alias("circle"))
+
+def _through_ordinary_friends(members: DataFrame, n_members: int) -> tuple[DataFrame, int]:
+    """``(a, others, n_ordinary, n_hubs)`` for the pairs with a shared friend who is no hub, and how many those are.
+
+    ``a`` shares that friend with all ``others``, who come later. A pair that shares hubs too has a further row.
+    """
+    circles = members.repartition(tasks_to_hold(members, n_members), "friend").groupBy("friend")
+    circles, measured = materialize_measured(
+        circles.agg(
+            F.sort_array(F.collect_list("person")).alias("circle"),
+            F.expr("collect_list(struct(person, hubs)) filter (where hubs is not null) as with_hubs"),
+        ).drop("friend"),
+        n_pairs=F.expr("zeroifnull(sum(bigint(size(circle)) * (size(circle) - 1) div 2))"),
     )
-    pairs = (
-        circles.select("circle", F.inline("circle").alias("a", "a_hubs"))
-        .select("a", "a_hubs", F.inline("circle").alias("b", "b_hubs"))
-        .where("a < b")
+    ordinary = (
+        circles.select("circle", F.posexplode("circle").alias("pos", "a"))
+        .where("pos + 1 < size(circle)")
+        .selectExpr("a", "slice(circle, pos + 2, size(circle)) as others", "1 as n_ordinary")
+    )
+    shared_hubs = (
+        circles.select("with_hubs", F.inline("with_hubs").alias("a", "a_hubs"))
+        .select("a", "a_hubs", F.inline("with_hubs").alias("b", "b_hubs"))
+        .where("a < b and arrays_overlap(a_hubs, b_hubs)")
+        .selectExpr("a", "array(b) as others", "size(array_intersect(a_hubs, b_hubs)) as n_hubs")
+    )
+    return ordinary.unionByName(shared_hubs, allowMissingColumns=True), measured["n_pairs"]
+
+
+def _count_strangers(ties: DataFrame, n_pairs: int) -> DataFrame:
+    """``(person, candidate, n_mutual)`` once per pair of strangers with two mutual friends.
+
+    Pairs travel in arrays, and are taken apart in the task of ``a``. That is a hub only if the other is one too.
+    """
+    return (
+        ties.repartition(tasks_to_hold(ties, n_pairs), "a")
+        .withColumn("b", F.explode("others"))
         .groupBy("a", "b")
-        .agg(F.expr("count(*) + coalesce(max(array_size(array_intersect(a_hubs, b_hubs))), 0) as n_mutual"))
+        .agg(F.expr("count(n_ordinary) + zeroifnull(max(n_hubs)) as n_mutual"), F.max("are_friends").alias("friends"))
+        .where("n_mutual > 1 and friends is null")
+        .selectExpr(f"a % {HUB_MARK} as person", f"b % {HUB_MARK} as candidate", "n_mutual")
     )
-    return pairs.where("n_mutual > 1").selectExpr("stack(2, a, b, b, a) as (person, candidate)", "n_mutual")
 
 
 def _through_hubs_alone(
