@@ -2,14 +2,17 @@
 
 import itertools
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyweave.operators.blocks import blocks_for, by_block, cached_blocks
 from tallyweave.operators.followers import pair_counts, relative_frequencies
-from tallyweave.operators.graph.adjacency import STEPS_PER_CHECKPOINT, cached_adjacency, send
 from tallyweave.operators.graph.friendships import FriendGraph
-from tallyweave.operators.grouping import count_by
+from tallyweave.operators.grouping import count_by, lookup, tasks_for
 from tallyweave.sources.scratch import LoopScratch, materialize, materialize_counted
 
 DAMPING = 0.85
@@ -17,6 +20,19 @@ TOLERANCE = 0.001
 # The best momentum when all eigenvalues are real, as they are for an undirected graph, and a milder one.
 UNDIRECTED_MOMENTUM = 2 / (1 + math.sqrt(1 - DAMPING**2)) - 1
 DIRECTED_MOMENTUM = 0.25
+GRANT = 1 - DAMPING
+# With momentum the error swings from one step to the next, so it is judged at every other.
+STEPS_PER_CHECK = 2
+MIN_ARCS_PER_BLOCK = 150_000
+# A node's id is its block, followed by this many bits of its position there, as monotonically_increasing_id gives it.
+POSITION_BITS = 33
+
+# The binary columns are NumPy arrays.
+_ARCS = "block bigint, sources binary, weights binary, target_at binary, targets binary"
+_MAIL = "block bigint, gaps binary, amounts binary"
+_STATE = (
+    "block bigint, score binary, pending binary, push binary, most_pending double, sum_pending double, total double"
+)
 
 
 def friend_pagerank(graph: FriendGraph, tolerance: float = TOLERANCE) -> DataFrame:
@@ -43,39 +59,107 @@ def pagerank(
     ``nodes`` is ``(node, degree)``. ``arcs`` is ``(node, target, weight)``, where a node's weights sum to 1
     or are null for equal shares.
 
-    Every node starts with the same ``grant`` pending. It *pushes* an amount by adding it to its score and
+    Every node starts with the same ``GRANT`` pending. It *pushes* an amount by adding it to its score and
     passing a damped copy on. Dead ends need no handling, as sharing out their score would only scale the
-    result. Once no node has more than ``e * grant`` pending, no score is off by more than a fraction ``e``.
+    result. Once no node has more than ``e * GRANT`` pending, no score is off by more than a fraction ``e``.
 
     A push repeats a ``momentum`` share of the one before, which saves up to half the steps. Directed cycles
     can make that diverge, so it is given up if the error falls more slowly than plain pushing guarantees.
+
+    Nodes and their arcs stay in blocks. In a step, a block sends each other block one array of summed amounts.
     """
-    grant = 1 - DAMPING
-    most_pending = grant * tolerance / (2 + tolerance)
-    # Pushing 1 at once starts from the uniform distribution, not from zero.
-    state = nodes.selectExpr("node", "degree", "0D as score", f"{grant}D as pending", "1D as push")
-    received = [
-        F.expr("max(degree) filter (where own) as degree"),
-        F.expr("sum(score + push) filter (where own) as score"),
-        F.expr(f"sum(if(own, pending - push, {DAMPING}D * push * coalesce(weight, 1 / degree))) as pending"),
-        F.expr("sum(push) filter (where own) as push"),
-    ]
+    most_pending = GRANT * tolerance / (2 + tolerance)
+    n_nodes = nodes.count()
+    if not n_nodes:
+        return nodes.selectExpr("node", "0D as score")
+    n_blocks = max(blocks_for(n_arcs + n_nodes), tasks_for(arcs, n_arcs // MIN_ARCS_PER_BLOCK))
+    ids = materialize(nodes.repartition(n_blocks, "node").select("node", F.monotonically_increasing_id().alias("id")))
+    block = F.shiftright("id", POSITION_BITS).alias("block")
+    numbered = lookup(lookup(arcs, ids.toDF("target", "target_id"), ["target"]), ids, ["node"])
+    packed = _per_block(numbered.select(block, "id", "target_id", "weight"), n_blocks).applyInArrow(_pack_arcs, _ARCS)
 
     scratch = LoopScratch()
-    with cached_adjacency(nodes, arcs, n_arcs) as adjacency:
+    state, _ = scratch.materialize(_per_block(count_by(ids, [block]), n_blocks).applyInArrow(_start, _STATE))
+    with cached_blocks(packed, n_blocks) as adjacency:
         for step in itertools.count(1):
-            pushed = send(state, adjacency).groupBy(F.col("target").alias("node")).agg(*received)
-            state = pushed.withColumn("push", F.expr(f"pending + {momentum}D * (pending + push)"))
-            if step % STEPS_PER_CHECKPOINT:
-                continue
+            pushes = _per_block(state.select("block", "push"), n_blocks)
+            mail = adjacency.groupBy("block").cogroup(pushes).applyInArrow(_send, _MAIL)
+            delivered = _per_block(state.unionByName(mail, allowMissingColumns=True), n_blocks)
             state, measured = scratch.materialize(
-                state,
-                unsettled=F.count_if(F.abs("pending") > most_pending),
-                mean_pending=F.avg(F.abs("pending")),
-                total=F.sum("score"),
+                delivered.applyInArrow(_receiver(momentum), _STATE),
+                most_pending=F.max("most_pending"),
+                mean_pending=F.sum("sum_pending") / n_nodes,
+                total=F.sum("total"),
             )
-            if not measured["unsettled"]:
+            if step % STEPS_PER_CHECK:
+                continue
+            if measured["most_pending"] <= most_pending:
                 break
             if measured["mean_pending"] > 2 * DAMPING**step:
                 momentum = 0.0
-    return state.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
+    scores = _per_block(state.select("block", "score"), n_blocks).applyInArrow(_scores, "id bigint, score double")
+    return ids.join(scores, "id").select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
+
+
+def _per_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    return by_block(rows, n_blocks).groupBy("block")
+
+
+def _pack_arcs(arcs: pa.Table) -> pa.Table:
+    sources = _positions(arcs["id"].to_numpy())
+    targets, target_at = np.unique(arcs["target_id"].to_numpy(), return_inverse=True)
+    weights = arcs["weight"].to_numpy()
+    weights = np.where(np.isnan(weights), 1 / np.bincount(sources)[sources], weights)
+    order = np.argsort(sources)
+    per_arc = {"sources": sources, "weights": weights, "target_at": target_at.astype(np.int32)}
+    buffers = {name: [values[order].tobytes()] for name, values in per_arc.items()}
+    return pa.table({"block": arcs["block"][:1], **buffers, "targets": [targets.tobytes()]})
+
+
+def _start(size: pa.Table) -> pa.Table:
+    # Pushing 1 at once starts from the uniform distribution, not from zero.
+    n = size["n"][0].as_py()
+    return _state(size["block"], score=np.zeros(n), pending=np.full(n, GRANT), push=np.ones(n))
+
+
+def _send(arcs: pa.Table, state: pa.Table) -> pa.Table:
+    """For each block that the arcs lead to: the gaps between the positions of its targets, and what those get."""
+    passed_on = DAMPING * _array(state["push"])[_array(arcs["sources"], np.int32)] * _array(arcs["weights"])
+    targets = _array(arcs["targets"], np.int64)
+    amounts = np.bincount(_array(arcs["target_at"], np.int32), passed_on)
+    blocks, starts = np.unique(targets >> POSITION_BITS, return_index=True)
+    runs = [slice(*ends) for ends in itertools.pairwise([*starts, len(targets)])]
+    gaps = [np.diff(_positions(targets[run]), prepend=np.int32(0)).tobytes() for run in runs]
+    amounts = [amounts[run].tobytes() for run in runs]
+    return pa.table({"block": blocks, "gaps": pa.array(gaps, pa.binary()), "amounts": pa.array(amounts, pa.binary())})
+
+
+def _receiver(momentum: float) -> Callable[[pa.Table], pa.Table]:
+    def receive(rows: pa.Table) -> pa.Table:
+        score, pending, push = (_array(rows[name]) for name in ("score", "pending", "push"))
+        pending = pending - push
+        for gaps, amounts in zip(rows["gaps"].drop_null(), rows["amounts"].drop_null()):
+            pending[np.frombuffer(gaps.as_buffer(), np.int32).cumsum()] += np.frombuffer(amounts.as_buffer())
+        return _state(rows["block"], score + push, pending, pending + momentum * (pending + push))
+
+    return receive
+
+
+def _state(block: pa.ChunkedArray, score: np.ndarray, pending: np.ndarray, push: np.ndarray) -> pa.Table:
+    arrays = {"score": [score.tobytes()], "pending": [pending.tobytes()], "push": [push.tobytes()]}
+    measures = {"most_pending": [abs(pending).max()], "sum_pending": [abs(pending).sum()], "total": [score.sum()]}
+    return pa.table({"block": block[:1], **arrays, **measures})
+
+
+def _scores(state: pa.Table) -> pa.Table:
+    score = _array(state["score"])
+    return pa.table({"id": (state["block"][0].as_py() << POSITION_BITS) + np.arange(len(score)), "score": score})
+
+
+def _positions(ids: np.ndarray) -> np.ndarray:
+    return (ids % (1 << POSITION_BITS)).astype(np.int32)
+
+
+def _array(buffers: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """The array in a column of at most one buffer."""
+    return np.frombuffer(b"".join(buffers.drop_null().to_pylist()), dtype)
