@@ -5,11 +5,16 @@ neighbouring group that raises modularity most; then each group becomes one node
 All nodes decide at once, so only a random part of them may move in a step, or neighbours would swap for ever.
 """
 
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.blocks import Block, block_matrix
 from tallyweave.operators.graph.components import follow_leaders
 from tallyweave.operators.grouping import lookup, sum_by, with_group_total
 from tallyweave.sources.scratch import LoopScratch, materialize, materialize_measured
@@ -46,27 +51,57 @@ def item_families(counts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
 
 def _move_nodes(nodes: DataFrame, arcs: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
-    """``(node, leader)`` once a step has gained less than ``tolerance``, and the modularity of those groups."""
+    """``(node, leader)`` once a step has gained less than ``tolerance``, and the modularity of those groups.
+
+    The arcs stay in blocks, to which a step sends only the groups of their ends.
+    """
     state, quality, scratch = nodes.selectExpr("node", "weight", "node as leader"), -1.0, LoopScratch()
+    schema = "node {node}, weight {weight}, leader {node}, best {node}, share double".format(**dict(nodes.dtypes))
+    with block_matrix(arcs, arcs.count()) as matrix:
+        routes = materialize(matrix.routes().drop("n_rows"))
+        for step in count():
+            weighed = with_group_total(state, ["leader"], "weight", "group_weight")
+            per_row = weighed.withColumnRenamed("node", "row")
+            others = weighed.selectExpr("node as column", "leader", "group_weight").join(routes, "column")
+            decided = matrix.apply(partial(_choose_groups, total=total), schema, per_row, others)
+            decided, measured = scratch.materialize(decided, quality=F.zeroifnull(F.sum("share")))
+            if measured["quality"] < quality + tolerance:
+                return decided.select("node", "leader"), measured["quality"]
+            moved = f"if(pmod(xxhash64(node, {step}), 100) < {MOVING_PERCENT}, best, leader) as leader"
+            state, quality = decided.selectExpr("node", "weight", moved), measured["quality"]
+
+
+def _choose_groups(block: Block, total: int) -> pa.Table:
+    """Each node's ``best`` group, and its ``share`` of the modularity where it is now.
+
+    Of equally good groups a node takes its own, or else the one with the greatest leader.
+    """
+    nodes, others = block.rows, block.columns
+    leaders = pc.unique(pa.chunked_array(nodes["leader"].chunks + others["leader"].chunks)).sort()
+    own, theirs = (pc.index_in(side["leader"], leaders).to_numpy() for side in (nodes, others))
+    weights, group_weights = nodes["weight"].to_numpy().astype(float), np.zeros(len(leaders))
+    group_weights[own], group_weights[theirs] = nodes["group_weight"].to_numpy(), others["group_weight"].to_numpy()
+
+    reached = theirs[block.column_at]
+    inside = reached == own[block.row_at]
+    itself = pc.index_in(nodes["row"], others["column"].combine_chunks()).fill_null(-1).to_numpy()
+    own_ties = block.row_sums(block.values * inside)
+    loops = block.row_sums(block.values * (itself[block.row_at] == block.column_at))
+    offers, offer_at = np.unique((block.row_at * len(leaders) + reached)[~inside], return_inverse=True)
+    node, joined = np.divmod(offers, len(leaders))
+
     # What a node adds to a group is its ties to the others there, less what chance would give it.
-    others_weight = "group_weight - if(joined = leader, weight, 0)"
-    choice = f"struct(ties - loop - double(weight) * ({others_weight}) / {total}, joined = leader, joined)"
-    for step in count():
-        reaching = lookup(arcs, state.selectExpr("node as other", "leader as joined"), ["other"])
-        offers = reaching.selectExpr("node", "joined", "n as ties", "if(node = other, n, 0) as loop")
-        staying = state.selectExpr("node", "leader as joined", "0 as ties", "0 as loop")
-        offers = sum_by(offers.union(staying), ["node", "joined"], ["ties", "loop"])
-        group_weights = sum_by(state, ["leader"], ["weight"]).toDF("joined", "group_weight")
-        weighed = lookup(lookup(offers, group_weights, ["joined"]), state, ["node"])
-        decided = weighed.groupBy("node", "weight", "leader").agg(
-            F.expr(f"max({choice}).joined as best"),
-            F.expr(f"sum(if(joined = leader, ties - double(weight) * group_weight / {total}, 0)) / {total} as share"),
-        )
-        decided, measured = scratch.materialize(decided, quality=F.zeroifnull(F.sum("share")))
-        if measured["quality"] < quality + tolerance:
-            return decided.select("node", "leader"), measured["quality"]
-        moved = f"if(pmod(xxhash64(node, {step}), 100) < {MOVING_PERCENT}, best, leader) as leader"
-        state, quality = decided.selectExpr("node", "weight", moved), measured["quality"]
+    staying = own_ties - loops - weights * (group_weights[own] - weights) / total
+    gains = np.bincount(offer_at, block.values[~inside]) - weights[node] * group_weights[joined] / total
+    greatest, better = staying.copy(), np.full(len(nodes), -1)
+    np.maximum.at(greatest, node, gains)
+    winning = (gains == greatest[node]) & (gains > staying[node])
+    np.maximum.at(better, node[winning], joined[winning])
+    decided = {
+        "best": leaders.take(np.where(better < 0, own, better)),
+        "share": (own_ties - weights * group_weights[own] / total) / total,
+    }
+    return pa.table({"node": nodes["row"], "weight": nodes["weight"], "leader": nodes["leader"], **decided})
 
 
 def _join_best_pairs(nodes: DataFrame, arcs: DataFrame, total: int, tolerance: float) -> DataFrame | None:
