@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.pairs import ordered_pair
+from tallyweave.operators.blocks import block_of, by_block
 from tallyweave.operators.graph.friendships import FriendGraph
 from tallyweave.operators.graph.triangles import list_triangles, triangle_sides
-from tallyweave.operators.grouping import lookup
+from tallyweave.operators.grouping import lookup, small_side, tasks_to_hold
 from tallyweave.sources.scratch import LoopScratch, materialize, materialize_counted
 
+# So many friends have at most half a million friendships among them, which one task can hold.
+MAX_FRIENDS_IN_A_TASK = 1_024
+
 
 def connected_components(graph: FriendGraph) -> DataFrame:
     """``(person, component, component_size)``, where a component is named by its least member."""
@@ -21,16 +28,48 @@ def connected_components(graph: FriendGraph) -> DataFrame:
     return lookup(members, components, ["root"]).drop("root")
 
 
-def personal_circles(graph: FriendGraph) -> DataFrame:
+def personal_circles(graph: FriendGraph, max_friends: int = MAX_FRIENDS_IN_A_TASK) -> DataFrame:
     """``(person, friend, circle, circle_size)``: the components among each person's friends, named by their least.
 
-    A triangle links two of its corners in the eyes of the third. These links make one graph of ``(person, friend)``
-    nodes, whose components are found all at once, so that a hub's friends are spread like anyone else's.
+    A triangle links two of its corners in the eyes of the third. The links of someone with up to ``max_friends``
+    friends are shuffled once, to one task. Those of a hub are contracted by many tasks together.
     """
-    sides = triangle_sides(list_triangles(graph))
-    links, n_links = materialize_counted(sides.selectExpr("array(opposite, a) as a", "array(opposite, b) as b"))
+    sides = triangle_sides(materialize(list_triangles(graph))).withColumnRenamed("opposite", "person")
+    hubs, n_hubs = materialize_counted(graph.people.where(F.col("n_friends") > max_friends).select("person"))
+    hubs = small_side(hubs, n_hubs)
+
+    links = sides.unionByName(graph.arcs.selectExpr("person", "friend as a", "friend as b"))
+    n_blocks = tasks_to_hold(links, links.count())
+    ordinary = lookup(links, hubs, ["person"], "left_anti").withColumn("block", block_of("person", n_blocks))
+    schema = "person {person}, friend {person}, circle {person}, circle_size bigint".format(**dict(links.dtypes))
+    circles = by_block(ordinary, n_blocks).groupBy("block").applyInArrow(_circles_in_block, schema)
+    if not n_hubs:
+        return circles
+    of_hubs = (lookup(rows, hubs, ["person"], "left_semi") for rows in (graph.arcs, sides))
+    return circles.unionByName(_circles_of_hubs(*of_hubs))
+
+
+def _circles_in_block(links: pa.Table) -> pa.Table:
+    """The circles from all links ``(person, a, b)`` of some people. Each friend must be linked to themselves."""
+    names = pc.unique(pa.chunked_array(links["person"].chunks + links["a"].chunks)).sort()
+    person, a, b = (pc.index_in(links[end], names).to_numpy().astype(np.int64) for end in ("person", "a", "b"))
+    nodes, ends = np.unique(np.concatenate([person * len(names) + a, person * len(names) + b]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        ends = roots[ends]
+    person, friend = np.divmod(nodes, len(names))
+    named = {"person": names.take(person), "friend": names.take(friend), "circle": names.take(friend[roots])}
+    return pa.table(named | {"circle_size": np.bincount(roots)[roots]})
+
+
+def _circles_of_hubs(arcs: DataFrame, sides: DataFrame) -> DataFrame:
+    """The circles as the components of one graph of ``(person, friend)`` nodes, which spreads over all tasks."""
+    links, n_links = materialize_counted(sides.selectExpr("array(person, a) as a", "array(person, b) as b"))
     contractions, _ = contract_graph(links, n_links)
-    alone = graph.arcs.selectExpr("array(person, friend) as node", "array(person, friend) as leader")
+    alone = arcs.selectExpr("array(person, friend) as node", "array(person, friend) as leader")
     followed = follow_leaders([alone, *contractions])
     members = materialize(followed.selectExpr("node[0] as person", "node[1] as friend", "leader[1] as root"))
     circles = members.groupBy("person", "root").agg(F.min("friend").alias("circle"), F.count("*").alias("circle_size"))
