@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.pairs import ordered_pair
 from tallyweave.operators.followers import explode_anchors
-from tallyweave.operators.grouping import count_by, lookup, spread_join
+from tallyweave.operators.grouping import count_by, lookup, spread_join, tasks_to_hold
 from tallyweave.sources.scratch import materialize, materialize_measured
 
 # Together these bound what one pair collects: two people's light lists.
@@ -26,6 +26,8 @@ MAX_LIGHT_LISTS = 32
 MAX_COPIES_PER_ENTRY = 64
 # A list is scanned for a pair's candidates if it is at most this many times as long, and else probed name by name.
 MAX_SCAN_RATIO = 16
+# So many names in an array take about the memory of one narrow row.
+NAMES_PER_ROW = 4
 
 PAIR_COLUMNS = ("a", "b", "n_lines", "mutual")
 
@@ -38,7 +40,7 @@ def mutual_friends(
     ``named`` may name an array column with some of each list's entries; only their pairs are computed.
     """
     light, heavy = split_lists(lists, named=named, max_length=max_length, max_lists=max_lists)
-    pairs = intersect_pairs(copy_to_pairs(light))
+    pairs = intersect_pairs(copy_to_pairs(light), count_copied_names(light))
     if heavy is None:
         return pairs
     return with_whole_lists(apply_heavy_lists(pairs, namings_of(heavy), heavy), heavy).select(*PAIR_COLUMNS)
@@ -82,8 +84,18 @@ def copy_to_pairs(light: DataFrame) -> DataFrame:
     return entries.select(*ordered_pair("person", "u"), "n_lines", F.col("items").alias("mutual"))
 
 
-def intersect_pairs(pairs: DataFrame) -> DataFrame:
-    """Merge a few ``(a, b, n_lines, mutual)`` rows per pair into one. Intersecting keeps the order."""
+def count_copied_names(light: DataFrame) -> int:
+    """How many names the rows of :func:`copy_to_pairs` hold together."""
+    return light.agg(F.zeroifnull(F.sum(F.size("friends").cast("bigint") * F.size(_named_friends())))).first()[0]
+
+
+def intersect_pairs(pairs: DataFrame, n_names: int = 0) -> DataFrame:
+    """Merge a few ``(a, b, n_lines, mutual)`` rows per pair into one. Intersecting keeps the order.
+
+    A pair's rows seldom start in the same task, so they are not sorted and merged before the shuffle. After it,
+    there are enough tasks to sort sets of ``n_names`` names in all without spilling them.
+    """
+    pairs = pairs.repartition(tasks_to_hold(pairs, n_names // NAMES_PER_ROW), "a", "b")
     grouped = pairs.groupBy("a", "b").agg(F.sum("n_lines").alias("n_lines"), F.collect_list("mutual").alias("sets"))
     mutual = "aggregate(slice(sets, 2, size(sets)), sets[0], (common, other) -> array_intersect(common, other))"
     return grouped.select("a", "b", "n_lines", F.expr(mutual).alias("mutual"))
