@@ -7,7 +7,7 @@ from tallyweave.operators import intersections
 from tallyweave.operators.friend_lists import friend_edges, parse_adjacency
 from tallyweave.operators.grouping import sum_by
 from tallyweave.operators.intersections import MAX_LIGHT_LENGTH, PAIR_COLUMNS, split_lists, with_whole_lists
-from tallyweave.sources.scratch import materialize, materialize_measured
+from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Store, Table
 from tallyweave.streaming.runner import StreamJob
 
@@ -31,18 +31,18 @@ def update_mutual_friends(store: Store, lines: DataFrame) -> None:
     points to the list in ``HUB_LISTS`` by ``list_id``, since copies would take the square of the list's length.
     """
     lists = parse_adjacency(lines)
-    named = materialize(friend_edges(lists).select("a", "b").distinct())
-    slots = store.slots_of(PAIRS, named)
+    slots = store.slots_of(PAIRS, friend_edges(lists))
     stored = store.read(PAIRS, slots)
-    known, found = materialize_measured(stored.join(named, ["a", "b"], "left_semi"), pointers=F.count("list_id"))
+    n_pointers, n_stored = stored.agg(F.count("list_id"), F.zeroifnull(F.sum(F.array_size("mutual") + 2))).first()
 
+    # The touched buckets are rewritten anyway, so their sets join the batch's one shuffle. Most come out as they were.
     light, heavy = split_lists(lists)
-    sets_so_far = known.where("list_id is null").select(*PAIR_COLUMNS)
-    updated = intersections.intersect_pairs(intersections.copy_to_pairs(light).union(sets_so_far))
-    if heavy is not None or found["pointers"]:
-        updated = _with_heavy_lists(store, updated, known.where("list_id is not null"), heavy)
-    others = stored.join(named, ["a", "b"], "left_anti")
-    store.replace(PAIRS, others.unionByName(updated, allowMissingColumns=True), slots)
+    sets = intersections.copy_to_pairs(light).union(stored.where("list_id is null").select(*PAIR_COLUMNS))
+    updated = intersections.intersect_pairs(sets, intersections.count_copied_names(light) + n_stored)
+    pointing = stored.where("list_id is not null")
+    if heavy is not None or n_pointers:
+        updated = _with_heavy_lists(store, updated, pointing, heavy)
+    store.replace(PAIRS, updated.unionByName(pointing.limit(0), allowMissingColumns=True), slots)
 
 
 def current_mutual_friends(store: Store) -> DataFrame:
@@ -51,7 +51,7 @@ def current_mutual_friends(store: Store) -> DataFrame:
 
 
 def _with_heavy_lists(store: Store, pairs: DataFrame, pointing: DataFrame, arrived: DataFrame | None) -> DataFrame:
-    """Apply the heavy lists of the batch, and the stored lists that its pairs have pointed to until now."""
+    """Apply the heavy lists of the batch, and the stored lists that pairs have pointed to until now."""
     namings = pointing.drop("mutual")
     lists = store.read(HUB_LISTS, store.slots_of(HUB_LISTS, pointing))
     lists = lists.join(pointing.select("list_id").distinct(), "list_id", "left_semi")
@@ -62,7 +62,7 @@ def _with_heavy_lists(store: Store, pairs: DataFrame, pointing: DataFrame, arriv
 
     lists = materialize(lists)
     namings = sum_by(namings, ["a", "b", "list_id", "length"], ["n_lines"])
-    applied = materialize(intersections.apply_heavy_lists(pairs, namings, lists))
+    applied = intersections.apply_heavy_lists(pairs, namings, lists)
     to_hub = F.zeroifnull("length") > MAX_LIGHT_LENGTH
     filled = with_whole_lists(applied.where(~to_hub), lists).select(*PAIR_COLUMNS)
     return applied.where(to_hub).unionByName(filled, allowMissingColumns=True)
