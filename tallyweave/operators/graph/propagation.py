@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.adjacency import STEPS_PER_CHECKPOINT, cached_adjacency, send, send_from
-from tallyweave.operators.graph.friendships import FriendGraph
+from tallyweave.operators.graph.friendships import FriendGraph, translate
 from tallyweave.operators.graph.waves import run_until_settled
 from tallyweave.operators.grouping import count_by, lookup, small_side, sum_by
 from tallyweave.sources.scratch import LoopScratch, materialize_measured, scratch_path
@@ -48,27 +48,35 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
 
     Everyone starts with their number of friends as an upper bound, and lowers it to the greatest k for
     which k friends have a bound of at least k (Montresor et al., "Distributed k-core decomposition").
-    A person keeps only a tally of their friends per bound, and hears only from those whose bound fell.
+    A person keeps only a tally of their friends per bound, and hears only from those whose bound fell. The tally is
+    stored anew only if one of them fell below the person's own bound.
     """
+    graph, names = graph.numbered()
     start = _nodes(graph).selectExpr(
         "*", "degree as core", "bigint(null) as previous", "array(struct(0L as bound, 0L as n)) as tally"
     )
     moves = "stack(2, core, 1L, previous, -1L) as (bound, n)"
-    per_bound = [F.sum("n").alias("n"), F.max("degree").alias("degree"), F.max("core").alias("previous")]
+    per_bound = [
+        F.sum("n").alias("n"),
+        F.max("degree").alias("degree"),
+        F.max("core").alias("previous"),
+        F.expr("bool_or(core is null or previous is null) as is_news"),
+    ]
     at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("bound")))
     per_person = [
         F.max("degree").alias("degree"),
         F.expr("max(least(bound, at_least)) as core"),
         F.max("previous").alias("previous"),
         F.expr("collect_list(struct(bound, n)) filter (where n <> 0) as tally"),
+        F.expr("min(bound) filter (where is_news) as lowest_news"),
     ]
 
     def tighten(news: DataFrame, people: DataFrame) -> DataFrame:
-        known = people.selectExpr("node", "degree", "core", "inline(tally)")
+        known = people.selectExpr("node", "degree", "core", "previous", "inline(tally)")
         # Bounds above a person's own are all the same to them.
         entries = known.withColumn("bound", F.least("bound", "core")).unionByName(news, allowMissingColumns=True)
         tallies = entries.repartition("node").groupBy("node", "bound").agg(*per_bound).withColumn("at_least", at_least)
-        return tallies.groupBy("node").agg(*per_person)
+        return tallies.groupBy("node").agg(*per_person).where("lowest_news < previous").drop("lowest_news")
 
     with _adjacency(graph) as adjacency:
 
@@ -78,7 +86,7 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
 
         fell = F.expr("not core <=> previous")
         settled = run_until_settled(start, ["node"], active=fell, send=tell_friends, receive=tighten)
-    return settled.selectExpr("node as person", "degree as n_friends", "core")
+    return translate(settled.selectExpr("node as person", "degree as n_friends", "core"), names, "person")
 
 
 def label_communities(graph: FriendGraph, steps: int = 10) -> DataFrame:
