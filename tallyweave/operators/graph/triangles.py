@@ -1,12 +1,13 @@
 """Triangles of friends, and the measures built on them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graph.friendships import FriendGraph
+from tallyweave.functions.pairs import ordered_pair
+from tallyweave.operators.graph.friendships import FriendGraph, translate
 from tallyweave.operators.graph.waves import run_until_settled
-from tallyweave.operators.grouping import count_by, lookup, small_side
-from tallyweave.sources.scratch import materialize
+from tallyweave.operators.grouping import count_by, lookup, tasks_to_hold
+from tallyweave.sources.scratch import materialize, materialize_counted
 
 
 def upward_lists(graph: FriendGraph) -> DataFrame:
@@ -57,30 +58,30 @@ def person_triangles(graph: FriendGraph) -> DataFrame:
 def truss(graph: FriendGraph, min_mutual: int = 2) -> DataFrame:
     """``(a, b, n_mutual)``: the largest set of friendships that each have ``min_mutual`` triangles in it.
 
-    Triangles are listed once. Each wave then removes the friendships that have too few, and lowers the counts of
-    the other sides of their triangles only.
+    Triangles are listed once, and each friendship keeps its mutual friends. One that is left with too few tells the
+    other sides of those few triangles, so no wave has to search all triangles for them.
     """
     if min_mutual < 1:
         raise ValueError("min_mutual must be at least 1")
-    triangles = materialize(list_triangles(graph))
-    is_weak = F.col("n_mutual") < min_mutual
-
-    def sides_of_their_triangles(weak: DataFrame, n_weak: int) -> DataFrame:
-        hit = lookup(triangle_sides(triangles), small_side(weak.select("a", "b"), n_weak), ["a", "b"], "left_semi")
-        hit = hit.select(F.sort_array(F.array("a", "b", "opposite")).alias("corners")).distinct()
-        hit = hit.selectExpr("corners", "corners[0] as x", "corners[1] as y", "corners[2] as z")
-        return hit.selectExpr("corners", "stack(3, x, y, x, z, y, z) as (a, b)")
-
-    def lose_triangles(sides: DataFrame, friendships: DataFrame) -> DataFrame:
-        fell_earlier = F.max("removed").over(Window.partitionBy("corners"))
-        falling = lookup(sides, friendships, ["a", "b"]).withColumn("fallen", fell_earlier).where("not fallen")
-        lost = count_by(falling, ["a", "b", "n_mutual"])
-        return lost.withColumns({"removed": is_weak, "n_mutual": F.expr("n_mutual - n")}).drop("n")
-
-    start = _support(triangles).withColumn("removed", F.lit(False))
-    active = is_weak & (F.col("n_mutual") > 0)
-    settled = run_until_settled(start, ["a", "b"], active=active, send=sides_of_their_triangles, receive=lose_triangles)
-    return settled.where(~is_weak).drop("removed")
+    graph, names = graph.numbered()
+    triangles, n_triangles = materialize_counted(list_triangles(graph))
+    is_weak = F.size("mutual") < min_mutual
+
+    def tell_other_sides(weak: DataFrame, _: int) -> DataFrame:
+        fallen = weak.select("a", "b", F.explode("mutual").alias("opposite"))
+        sides = fallen.selectExpr("opposite", "stack(2, a, b, b, a) as (kept, lost)")
+        return sides.select(*ordered_pair("kept", "opposite"), "lost")
+
+    def lose_triangles(losses: DataFrame, friendships: DataFrame) -> DataFrame:
+        lost = losses.groupBy("a", "b").agg(F.collect_list("lost").alias("lost"))
+        hit = friendships.where(~is_weak).join(lost, ["a", "b"])
+        return hit.select("a", "b", F.array_except("mutual", "lost").alias("mutual"))
+
+    sides = triangle_sides(triangles).repartition(tasks_to_hold(triangles, 3 * n_triangles), "a", "b")
+    start = sides.groupBy("a", "b").agg(F.collect_list("opposite").alias("mutual"))
+    active = is_weak & (F.size("mutual") > 0)
+    settled = run_until_settled(start, ["a", "b"], active=active, send=tell_other_sides, receive=lose_triangles)
+    return translate(settled.where(~is_weak).selectExpr("a", "b", "bigint(size(mutual)) as n_mutual"), names, "a", "b")
 
 
 def triangle_sides(triangles: DataFrame) -> DataFrame:
