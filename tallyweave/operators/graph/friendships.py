@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.grouping import lookup
+from tallyweave.operators.grouping import hashed_side, lookup
 from tallyweave.operators.ordering import CHUNK_SIZE, join_in_order
-from tallyweave.sources.scratch import materialize, materialize_measured
+from tallyweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,9 @@ class FriendGraph:
     @classmethod
     def from_pairs(cls, pairs: DataFrame) -> "FriendGraph":
         """From ``(a, b)`` in any direction. A ``b`` that is null or ``a`` itself only says that ``a`` exists."""
-        both_ways = pairs.selectExpr("stack(2, a, nullif(b, a), nullif(b, a), a) as (person, friend)")
-        entries = materialize(both_ways.where("person is not null").distinct())
+        one_way = pairs.selectExpr("least(a, b) as low", "if(a <> b, greatest(a, b), null) as high").distinct()
+        both_ways = one_way.selectExpr("stack(2, low, high, high, low) as (person, friend)")
+        entries = materialize(both_ways.where("person is not null"))
         degrees = entries.groupBy("person").agg(F.count("friend").alias("n_friends"))
         people, measured = materialize_measured(degrees, arcs=F.zeroifnull(F.sum("n_friends")))
         return cls(people, entries.where("friend is not null"), measured["arcs"] // 2)
@@ -51,11 +52,13 @@ class FriendGraph:
 
         Numbers are in the order of the names, so comparisons and ties come out the same.
         """
-        people = materialize(self.people.orderBy("person").withColumn("number", F.monotonically_increasing_id()))
-        friendships = materialize(translate(self.friendships, people.select("person", "number"), "a", "b"))
+        in_order = self.people.orderBy("person").withColumn("number", F.monotonically_increasing_id())
+        people, n_people = materialize_counted(in_order)
+        names = hashed_side(people.selectExpr("number", "person as name"), n_people)
+        friendships = materialize(translate(self.friendships, names.select("name", "number"), "a", "b"))
         arcs = friendships.selectExpr("stack(2, a, b, b, a) as (person, friend)")
         graph = FriendGraph(people.selectExpr("number as person", "n_friends"), arcs, self.n_friendships)
-        return graph, people.selectExpr("number", "person as name")
+        return graph, names
 
 
 def translate(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:

@@ -49,8 +49,9 @@ def best_strangers(graph: FriendGraph, scoring: Scoring, k: int, max_ordinary: i
     if scoring.traits is not None:
         traits = translate(scoring.traits.toDF("person", "traits"), names.select("name", "number"), "person")
         scoring = Scoring(scoring.score, materialize(traits))
-    best = rank_strangers(graph, scoring, k, max_ordinary).select("person", "place", "candidate", "n_mutual", "score")
-    return translate(best, names, "person", "candidate")
+    # A person's few rows are together after ranking, and a plain join leaves them where they are.
+    best = rank_strangers(graph, scoring, k, max_ordinary).join(names.toDF("person", "name"), "person")
+    return translate(best.selectExpr("name as person", "place", "candidate", "n_mutual", "score"), names, "candidate")
 
 
 def rank_strangers(graph: FriendGraph, scoring: Scoring, k: int, max_ordinary: int = MAX_ORDINARY_FRIENDS) -> DataFrame:
@@ -67,7 +68,8 @@ def rank_strangers(graph: FriendGraph, scoring: Scoring, k: int, max_ordinary: i
     ordinary_arcs = lookup(graph.arcs, hubs, ["friend"], "left_anti")
     members = lookup(ordinary_arcs, small_side(hub_sets, measured["entries"]), ["person"], "left")
     ties, n_pairs = _through_ordinary_friends(_mark_hubs(members, hubs, "person"), 2 * graph.n_friendships)
-    known = graph.friendships.withColumn("are_friends", F.lit(True))
+    of_hubs = lookup(hub_sets, hubs.toDF("person", "hub_size"), ["person"], "left_semi")
+    known = of_hubs.selectExpr("person as a", "explode(hubs) as b", "true as are_friends").where("a < b")
     if measured["with_several"]:
         through_hubs = _through_hubs_alone(graph, hub_sets.where(F.size("hubs") > 1), scoring, k, max_ordinary)
         known = known.unionByName(through_hubs.toDF("a", "b", "n_hubs"), allowMissingColumns=True)
@@ -92,16 +94,17 @@ def _mark_hubs(rows: DataFrame, hubs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _through_ordinary_friends(members: DataFrame, n_members: int) -> tuple[DataFrame, int]:
-    """``(a, others, n_ordinary, n_hubs)`` for the pairs with a shared friend who is no hub, and how many those are.
+    """``(a, others, n_ordinary, n_hubs, are_friends)`` for pairs that share an ordinary friend, and their number.
 
     ``a`` shares that friend with all ``others``, who come later. A pair that shares hubs too has a further row.
+    An ordinary ``a`` also has one row, marked ``are_friends``, with all of their own friends who come later.
     """
     circles = members.repartition(tasks_to_hold(members, n_members), "friend").groupBy("friend")
     circles, measured = materialize_measured(
         circles.agg(
             F.sort_array(F.collect_list("person")).alias("circle"),
             F.expr("collect_list(struct(person, hubs)) filter (where hubs is not null) as with_hubs"),
-        ).drop("friend"),
+        ),
         n_pairs=F.expr("zeroifnull(sum(bigint(size(circle)) * (size(circle) - 1) div 2))"),
     )
     ordinary = (
@@ -115,7 +118,9 @@ def _through_ordinary_friends(members: DataFrame, n_members: int) -> tuple[DataF
         .where("a < b and arrays_overlap(a_hubs, b_hubs)")
         .selectExpr("a", "array(b) as others", "size(array_intersect(a_hubs, b_hubs)) as n_hubs")
     )
-    return ordinary.unionByName(shared_hubs, allowMissingColumns=True), measured["n_pairs"]
+    friends = circles.selectExpr("friend as a", "filter(circle, b -> b > friend) as others", "true as are_friends")
+    ties = ordinary.unionByName(shared_hubs, allowMissingColumns=True)
+    return ties.unionByName(friends.where("size(others) > 0"), allowMissingColumns=True), measured["n_pairs"]
 
 
 def _count_strangers(ties: DataFrame, n_pairs: int) -> DataFrame:
@@ -155,18 +160,16 @@ def _through_hubs_alone(
     # Sets that share two hubs meet at the smallest shared one, which is the largest in neither.
     meeting_hub = "explode(slice({0}, 1, size({0}) - 1)) as hub"
     offers = offers.selectExpr("*", meeting_hub.format("their_hubs"))
-    rankings = members.selectExpr("ranking", "owner is not null as owned", "hubs", "person_traits").distinct()
+    rankings = members.selectExpr("ranking", "owner", "owner is not null as owned", "hubs", "person_traits").distinct()
     matches = (
         spread_join(offers, rankings.selectExpr("*", meeting_hub.format("hubs")), ["hub", "owned"], ["candidate"])
         .withColumn("shared", F.array_intersect("hubs", "their_hubs"))
         .where("size(shared) > 1 and get(shared, 0) = hub")
+        .where("not (owned and array_contains(their_hubs, owner))")
         .withColumn("n_mutual", F.size("shared").cast("bigint"))
         .select("ranking", "candidate", "n_mutual", scoring.score.alias("score"))
     )
-    owners = members.where("owner is not null").select("person", "ranking")
-    owners_friends = lookup(graph.arcs, owners, ["person"]).selectExpr("ranking", "friend as candidate")
-    eligible = matches.join(owners_friends, ["ranking", "candidate"], "left_anti")
-    ranked = top_per_group(eligible, ["ranking"], [F.desc("score"), "candidate"], places)
+    ranked = top_per_group(matches, ["ranking"], [F.desc("score"), "candidate"], places)
 
     last_place = f"{k} + 1 + if(owner is null, n_friends, 0)"
     wanted = members.selectExpr("person", "ranking", f"explode(sequence(1, {last_place})) as place")

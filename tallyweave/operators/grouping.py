@@ -47,6 +47,15 @@ def small_side(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def hashed_side(rows: DataFrame, at_most: int) -> DataFrame:
+    """Have each task of a join hold its share of narrow ``rows`` in a hash table, if that share is known to fit.
+
+    The other side then streams past without being sorted, so it never spills, however long it is.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash") if at_most <= width * ROWS_PER_TASK else rows
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """An inner join for keys that yield far more output than they have input.
 

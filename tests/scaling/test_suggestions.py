@@ -1,13 +1,37 @@
 """Pairs of friends' friends are shuffled in arrays of numbers."""
 
 import re
+from itertools import combinations
 
+import pytest
+
+from tallyweave.operators import grouping
 from tallyweave.operators.friend_lists import parse_adjacency
 from tallyweave.operators.graph import suggestions
 from tallyweave.operators.graph.friendships import FriendGraph
 from tests.support import brute_force
-from tests.support.compare import assert_rows, executed_plan
-from tests.support.tables import lines_frame
+from tests.support.compare import assert_rows, executed_plan, recorded_plans, settings
+from tests.support.tables import frame, lines_frame
+
+MAX_ORDINARY = 40
+# Two circles in which all are friends, and three hubs across them, of whom two are friends too.
+LINES = [
+    *(f"{circle}{m} {circle}{n}" for circle in "pq" for m, n in combinations(range(30), 2)),
+    *(f"hub{hub} p{n} q{n}" for hub in range(3) for n in range(hub, 22 + hub)),
+    "hub0 hub1",
+]
+FRIENDS = brute_force.graph_of(LINES)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(scope="module")
+def graph(spark):
+    return FriendGraph.from_lists(parse_adjacency(lines_frame(spark, LINES)))
 
 
 def test_no_row_is_shuffled_per_pair(spark):
@@ -15,3 +39,30 @@ def test_no_row_is_shuffled_per_pair(spark):
     suggested = suggestions.people_you_may_know(FriendGraph.from_lists(parse_adjacency(lines_frame(spark, lines))), 3)
     assert not re.search(r"hashpartitioning\((a|person)#\w+, (b|candidate)#", executed_plan(suggested))
     assert_rows(suggested, brute_force.suggestions(brute_force.graph_of(lines), 3))
+
+
+def test_repeats_are_removed_before_friendships_are_doubled(spark):
+    pairs = [("x", "y"), ("y", "x"), ("x", "y"), ("x", "x"), ("z", "z"), ("w", None)]
+    with recorded_plans() as plans:
+        graph = FriendGraph.from_pairs(frame(spark, pairs, "a string, b string"))
+    assert plans[0].index("Generate stack") < plans[0].index("Aggregate")
+    assert_rows(graph.arcs, [("x", "y"), ("y", "x")])
+    assert_rows(graph.people, [("w", 0), ("x", 1), ("y", 1), ("z", 0)])
+
+
+def test_friendships_are_sorted_for_numbering_only_if_the_names_do_not_fit(graph, no_broadcasts, monkeypatch):
+    for rows_per_task, join in [(len(FRIENDS), "ShuffledHashJoin"), (1, "SortMergeJoin")]:
+        monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
+        with recorded_plans() as plans:
+            numbered, names = graph.numbered()
+        assert plans[-1].count(join) == 2
+        numbers = {name: number for number, name in names.collect()}
+        assert_rows(numbered.arcs, [(numbers[p], numbers[f]) for p, friends in FRIENDS.items() for f in friends])
+
+
+def test_ranking_neither_rereads_friendships_nor_moves_its_result_twice(graph, no_broadcasts):
+    suggested = suggestions.people_you_may_know(graph, 3, MAX_ORDINARY)
+    plan = executed_plan(suggested)
+    assert "ReadSchema: struct<a:bigint,b:bigint>" not in plan
+    assert plan[: plan.index("Window")].count("Exchange") == 1
+    assert_rows(suggested, brute_force.suggestions(FRIENDS, 3))
