stream_mutual_friends: set aside the pairs that wait for a long list

Symptom: A batch that involved one very long friend list read the whole table of pairs again and again.
Evidence: On 200,000 lines, each such batch scanned all pairs 11 times to find a few thousand. The run read 32,205,695 rows.
Fix: Store the pairs that still need a long list apart, once per batch, and join only those to the lists. Finished pairs pass straight through.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1412 -> 1173 s, shuffle 10.08 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 14.86 -> 6.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4033 -> 3942 s, shuffle 54.97 -> 54.33 GB, spill 0.00 -> 0.00 GB, read 63.61 -> 28.51 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 219 -> 201 MB; with hot keys, at 1 GB of input CPU 1301 -> 1442 s, shuffle 10.41 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 15.10 -> 6.21 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -133,11 +133,15 @@ def apply_heavy_lists(pairs: DataFrame, namings: DataFrame, heavy: DataFrame) ->
             "longest",
         )
     )
+    # Most pairs are done now. The others are read many times, by joins with the lists, so they are stored apart.
+    is_done = F.expr("list_id is null and n_unchecked = 0")
+    pending = materialize(started.where(~is_done))
     one_similar_list = F.expr(f"n_unchecked = 1 and longest.length <= {MAX_SCAN_RATIO}L * nvl(length, size(mutual))")
     finished = [
-        started.where("n_unchecked = 0").drop("n_unchecked", "longest"),
-        _scan_longest(started.where(one_similar_list), heavy),
-        _probe_all(started.where("n_unchecked > 0").where(~one_similar_list), namings, heavy),
+        started.where(is_done).select(*PAIR_COLUMNS),
+        pending.where("n_unchecked = 0").drop("n_unchecked", "longest"),
+        _scan_longest(pending.where(one_similar_list), heavy),
+        _probe_all(pending.where("n_unchecked > 0").where(~one_similar_list), namings, heavy),
     ]
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), finished)
 

@@ -39,7 +39,7 @@ def update_mutual_friends(store: Store, lines: DataFrame) -> None:
     light, heavy = split_lists(lists)
     sets = intersections.copy_to_pairs(light).union(stored.where("list_id is null").select(*PAIR_COLUMNS))
     updated = intersections.intersect_pairs(sets, intersections.count_copied_names(light) + n_stored)
-    pointing = stored.where("list_id is not null")
+    pointing = materialize(stored.where("list_id is not null")) if n_pointers else stored.limit(0)
     if heavy is not None or n_pointers:
         updated = _with_heavy_lists(store, updated, pointing, heavy)
     store.replace(PAIRS, updated.unionByName(pointing.limit(0), allowMissingColumns=True), slots)

@@ -1,11 +1,14 @@
-"""A batch of friend lists meets the stored pairs in one shuffle."""
+"""A batch of friend lists meets the stored pairs in one shuffle, and only a hub's pairs are read again and again."""
 
 import re
+from functools import partial
 
+from tallyweave.operators import intersections
+from tallyweave.sources.scratch import materialize
 from tallyweave.sources.store import Store
 from tallyweave.streaming import friends
 from tests.support import brute_force
-from tests.support.compare import assert_rows, recorded_plans
+from tests.support.compare import assert_rows, recorded_plans, settings
 from tests.support.tables import lines_frame
 
 
@@ -16,3 +19,23 @@ def test_stored_sets_are_not_joined_to_the_batch(spark, tmp_path):
         friends.update_mutual_friends(store, lines_frame(spark, second))
     assert_rows(friends.current_mutual_friends(store), brute_force.mutual_friends(first + second))
     assert not any(re.search(r"Join \[a#", plan) for plan in plans)
+
+
+def test_pairs_that_no_hub_names_are_read_back_twice_at_most(spark, tmp_path, monkeypatch):
+    def storing(rows):
+        path = str(tmp_path / f"step{len(steps)}.parquet")
+        steps[path] = materialize(rows, path)
+        return steps[path]
+
+    monkeypatch.setattr(friends, "split_lists", partial(intersections.split_lists, max_length=4))
+    monkeypatch.setattr(friends, "MAX_LIGHT_LENGTH", 5)
+    monkeypatch.setattr(intersections, "materialize", storing)
+    first = ["hub a b c d e f", "x y z", None, "", "alone"]
+    second = ["a hub b q", "a hub b q", "y x z", "star a b c d hub", "self self", None]
+    store, steps = Store(spark, str(tmp_path / "out")), {}
+    friends.update_mutual_friends(store, lines_frame(spark, first))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans() as plans:
+        friends.update_mutual_friends(store, lines_frame(spark, second))
+    assert_rows(friends.current_mutual_friends(store), brute_force.mutual_friends(first + second))
+    whole = [path for path, rows in steps.items() if "a" in rows.columns and rows.where("a = 'x'").count()]
+    assert 0 < sum(plan.count(path) for plan in plans for path in whole) <= 2
