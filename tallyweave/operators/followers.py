word_relative_freq: count each word's followers in tasks sized to the text

Symptom: A task's memory grew with the text, so a large input had to spill to disk.
Evidence: On 400,000 lines, 24.8 million partial counts went to a fixed 12 tasks and were summed twice, for the top ten and for the totals. The largest task held 336 MB.
Fix: Find each word's total from its positions, and give a task about a million pairs. Send a word's windows to one task and count them once there. Common words are cut into parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1708 -> 1117 s, shuffle 6.81 -> 6.59 GB, spill 2.64 -> 0.00 GB, read 0.28 -> 0.64 GB, longest task 73 -> 8 s, peak JVM execution memory of a task 885 -> 185 MB; at 6 GB of input CPU 8028 -> 6407 s, shuffle 30.77 -> 43.84 GB, spill 18.02 -> 0.00 GB, read 1.68 -> 3.68 GB, longest task 380 -> 12 s, peak JVM execution memory of a task 1208 -> 436 MB; with hot keys, at 1 GB of input CPU 1574 -> 1210 s, shuffle 6.80 -> 6.59 GB, spill 2.64 -> 0.00 GB, read 0.28 -> 0.64 GB, longest task 66 -> 7 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -7,18 +7,32 @@ The windows of ``u`` cover everything after the first ``u`` exactly once, apart
 therefore needs one pass per distinct item of a sequence, not one per occurrence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import fields
-from tallyweave.operators.grouping import count_by, lookup, tasks_for, top_per_group, with_group_total
+from tallyweave.operators.grouping import (
+    count_by,
+    lookup,
+    small_side,
+    sum_by,
+    tasks_for,
+    tasks_to_hold,
+    top_per_group,
+    with_group_total,
+)
+from tallyweave.sources.scratch import materialize
 
 # A longer sequence has so many more pairs than items that it is worth a shuffle to spread them.
 MAX_SHORT_LENGTH = 10
 # It is worked on in pieces, each with at least this many of its distinct items.
 ANCHORS_PER_PIECE = 64
+# Where pairs are counted by their first item, an item is cut into parts so small that a task gets this many.
+PARTS_PER_TASK = 4
+
+Route = Callable[[DataFrame], DataFrame]
 
 
 def parse_sequences(lines: DataFrame, *, line: str = "line") -> DataFrame:
@@ -27,7 +41,12 @@ def parse_sequences(lines: DataFrame, *, line: str = "line") -> DataFrame:
 
 
 def explode_anchors(
-    sequences: DataFrame, carry: Sequence[str], anchors: Column | None = None, *, trim: bool = False
+    sequences: DataFrame,
+    carry: Sequence[str],
+    anchors: Column | None = None,
+    *,
+    trim: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``(*carry, items, u)`` for each ``u`` of ``anchors``, by default the sequence's distinct items.
 
@@ -35,7 +54,7 @@ def explode_anchors(
     that many tasks share its pairs. With ``trim``, a piece leaves behind the items before its first anchor, for
     which the anchors must be in the order of their first occurrence.
     """
-    tasks = tasks_for(sequences)
+    tasks = tasks or tasks_for(sequences)
     anchors = F.array_distinct("items") if anchors is None else anchors
     anchored = sequences.select(*carry, "items", anchors.alias("anchors"))
     is_long = F.size("items") > MAX_SHORT_LENGTH
@@ -55,19 +74,47 @@ def after_first(items: str, u: str) -> Column:
     return F.expr(f"slice({items}, array_position({items}, {u}) + 1, size({items}))")
 
 
-def later_items(sequences: DataFrame, by: Sequence[str] = (), anchors: Column | None = None) -> DataFrame:
-    """``(*by, u, v)`` for every item ``v`` after the first ``u`` of a sequence, further ``u`` included."""
-    anchored = explode_anchors(sequences, by, anchors, trim=anchors is None)
-    return anchored.select(*by, "u", F.explode(after_first("items", "u")).alias("v"))
-
+def later_items(
+    sequences: DataFrame,
+    by: Sequence[str] = (),
+    anchors: Column | None = None,
+    *,
+    tasks: int | None = None,
+    route: Route | None = None,
+) -> DataFrame:
+    """``(*by, u, v)`` for every item ``v`` after the first ``u`` of a sequence, further ``u`` included.
 
-def follower_pairs(sequences: DataFrame, by: Sequence[str] = (), anchors: Column | None = None) -> DataFrame:
+    ``route`` may filter and shuffle the rows ``(*by, u, later)`` while all their ``v`` are still one array. Columns
+    that it adds pass through.
+    """
+    anchored = explode_anchors(sequences, by, anchors, trim=anchors is None, tasks=tasks)
+    later = after_first("items", "u")
+    if route is None:
+        return anchored.select(*by, "u", F.explode(later).alias("v"))
+    routed = route(anchored.select(*by, "u", later.alias("later")))
+    return routed.withColumn("v", F.explode_outer("later")).drop("later").where("v is not null")
+
+
+def follower_pairs(
+    sequences: DataFrame,
+    by: Sequence[str] = (),
+    anchors: Column | None = None,
+    *,
+    tasks: int | None = None,
+    route: Route | None = None,
+) -> DataFrame:
     """``(*by, u, v)`` once for every ``v`` in a window of ``u``."""
-    return later_items(sequences, by, anchors).where("u <> v")
+    return later_items(sequences, by, anchors, tasks=tasks, route=route).where("u <> v")
 
 
-def pair_counts(sequences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, u, v, n)`` for every pair with a count above 0."""
+def pair_counts(sequences: DataFrame, by: Sequence[str] = (), *, totals: DataFrame | None = None) -> DataFrame:
+    """``(*by, u, v, n)`` for every pair with a count above 0.
+
+    Give the sequences' :func:`window_totals` where few pairs repeat, as in text. Counting those before the shuffle
+    fills the tasks' memory and saves little, so they are then counted after it, in as many tasks as they need.
+    """
+    if totals is not None:
+        return _count_by_first_item(sequences, by, totals)
     return count_by(follower_pairs(sequences, by), [*by, "u", "v"])
 
 
@@ -101,13 +148,50 @@ def item_marginals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, "u").agg(F.sum("n").alias("total"), F.count("*").alias("n_followers"))
 
 
+def window_totals(sequences: DataFrame) -> DataFrame:
+    """``(u, total, n_occurrences)``, materialized: the sum of each item's pair counts, found without listing pairs.
+
+    The first ``u`` of a sequence adds all later items to its total, and each further ``u`` takes itself off again.
+    """
+    compact = sequences.select(F.array_compact("items").alias("items"))
+    occurrences = compact.select("items", F.posexplode_outer("items").alias("pos", "u")).where("u is not null")
+    added = occurrences.selectExpr("u", "if(array_position(items, u) = pos + 1, size(items) - pos - 1, -1) as n")
+    return materialize(item_marginals(added).withColumnRenamed("n_followers", "n_occurrences"))
+
+
 def relative_frequencies(counts: DataFrame) -> DataFrame:
     """``(u, v, n, rel_freq)`` from pair counts."""
     return with_group_total(counts, ["u"]).selectExpr("u", "v", "n", "n / total as rel_freq")
 
 
-def top_followers(counts: DataFrame, k: int = 10) -> DataFrame:
-    """``(u, place, v, n, rel_freq)`` for each item's ``k`` greatest counts, as shares of all its counts."""
+def top_followers(counts: DataFrame, k: int = 10, *, totals: DataFrame | None = None) -> DataFrame:
+    """``(u, place, v, n, rel_freq)`` for each item's ``k`` greatest counts, as shares of all its counts.
+
+    ``totals`` may give those sums as ``(u, total)``, so that the counts are computed only once.
+    """
     best = top_per_group(counts, ["u"], [F.desc("n"), "v"], k)
-    with_totals = lookup(best, item_marginals(counts), ["u"])
+    with_totals = lookup(best, item_marginals(counts) if totals is None else totals, ["u"])
     return with_totals.selectExpr("u", "place", "v", "n", "n / total as rel_freq")
+
+
+def _count_by_first_item(sequences: DataFrame, by: Sequence[str], totals: DataFrame) -> DataFrame:
+    """Send all that follows ``u`` to one task and count it there. A common ``u`` is counted in parts, then summed."""
+    loads = totals.selectExpr("u", "total + n_occurrences as load")
+    (whole_load,) = loads.agg(F.zeroifnull(F.sum("load"))).first()
+    tasks = tasks_to_hold(sequences, whole_load)
+    part_load = whole_load // (PARTS_PER_TASK * tasks) + 1
+    common = loads.where(F.col("load") > part_load).selectExpr("u", f"load div {part_load} + 1 as n_parts")
+    common = small_side(common, PARTS_PER_TASK * tasks)
+
+    def rare_items(rows: DataFrame) -> DataFrame:
+        return lookup(rows, common, ["u"], "left_anti").repartition(tasks, "u")
+
+    def parts_of_common_items(rows: DataFrame) -> DataFrame:
+        # With the task's number in the hash, the copies of a common sequence are spread too.
+        part = F.pmod(F.xxhash64("later", F.spark_partition_id()), "n_parts")
+        return lookup(rows, common, ["u"]).withColumn("_part", part).drop("n_parts").repartition(tasks, "u", "_part")
+
+    keys = [*by, "u", "v"]
+    whole = count_by(follower_pairs(sequences, by, tasks=tasks, route=rare_items), keys)
+    parts = count_by(follower_pairs(sequences, by, tasks=tasks, route=parts_of_common_items), [*keys, "_part"])
+    return whole.union(sum_by(parts.repartition(tasks, *keys), keys))

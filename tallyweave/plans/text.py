@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweave.jobs.daily_loads import WORD_SPANS, load_word_counts
 from tallyweave.jobs.reports import REPORT, WORD_LAYOUT
 from tallyweave.operators import words
-from tallyweave.operators.followers import pair_counts, top_followers
+from tallyweave.operators.followers import pair_counts, top_followers, window_totals
 from tallyweave.operators.grouping import tasks_for
 from tallyweave.operators.reports import sort_by_key, with_report_line
 from tallyweave.plans.feeds import daily_loads
@@ -104,7 +104,9 @@ FROM spectrum s JOIN spectrum t ON t.n >= s.n GROUP BY s.n, s.n_words"""
 
 def word_relative_freq(spark: SparkSession, tables: str) -> DataFrame:
     """The ten words that most often follow each word on a line, with their share of all that do."""
-    return top_followers(pair_counts(words.word_sequences(_lines(spark, tables))), 10)
+    sequences = words.word_sequences(_lines(spark, tables))
+    totals = window_totals(sequences)
+    return top_followers(pair_counts(sequences, totals=totals), 10, totals=totals)
 
 
 WORD_RELATIVE_FREQ_SQL = f"""
