@@ -56,17 +56,30 @@ def hashed_side(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.hint("shuffle_hash") if at_most <= width * ROWS_PER_TASK else rows
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: Sequence[str], crowded: DataFrame | None = None
+) -> DataFrame:
     """An inner join for keys that yield far more output than they have input.
 
     Adaptive execution sizes tasks by their input and would leave such a key to one task. Here a key's left
     rows are dealt out by ``salt_by`` over as many salts as their number calls for, its right rows are
     copied to each salt, and the number of tasks is fixed.
+
+    A caller that has counted the left rows can give ``crowded``, ``(*keys, n)`` for the keys with ``ROWS_PER_SALT``
+    or more. That saves a pass over ``left``, and a shuffle of both sides as long as those keys are few.
     """
     tasks = tasks_for(left)
-    salts = left.groupBy(*keys).agg(F.expr(f"least(count(*) div {ROWS_PER_SALT} + 1, {4 * tasks}) as _salts"))
-    dealt = lookup(left, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_salts"))
-    copied = lookup(right, salts, keys).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+
+    def salts_for(n: str) -> Column:
+        return F.expr(f"least({n} div {ROWS_PER_SALT} + 1, {4 * tasks}) as _salts")
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        if crowded is None:
+            return lookup(rows, left.groupBy(*keys).agg(salts_for("count(*)")), keys)
+        return lookup(rows, crowded.select(*keys, salts_for("n")), keys, "left").fillna(1, "_salts")
+
+    dealt = with_salts(left).withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_salts"))
+    copied = with_salts(right).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     salted_keys = [*keys, "_salt", "_salts"]
     joined = dealt.repartition(tasks, *salted_keys).join(copied.hint("merge"), salted_keys)
     return joined.drop("_salt", "_salts")

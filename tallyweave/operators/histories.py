@@ -43,19 +43,25 @@ def history_pairs(
 
 
 def pairs_in_ranges(
-    ranges: DataFrame, events: DataFrame, *, history: Sequence[str], chunk_size: int = CHUNK_SIZE
+    ranges: DataFrame,
+    events: DataFrame,
+    *,
+    history: Sequence[str],
+    chunk_size: int = CHUNK_SIZE,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """``(u, v, n)``: partial counts of the events of other items ``v`` that lie in the range of each item ``u``.
 
     ``events`` is ``(*history, item, position)`` and should be materialized. ``ranges`` is ``(*history, item, after,
     before)``, where a null ``before`` leaves the range open. A range meets each item's positions as sorted arrays,
-    not one by one.
+    not one by one. ``crowded`` may name the histories with many ranges, as for :func:`spread_join`.
     """
     keys = [*history, "item"]
     runs, chunks = collect_in_order(events, "position", keys=keys, order=["position"], chunk_size=chunk_size)
     if chunks is not None:
         runs = runs.unionByName(chunks.drop("chunk"))
-    met = spread_join(ranges.withColumnRenamed("item", "u"), runs.withColumnRenamed("item", "v"), history, ["u"])
+    ranges, runs = ranges.withColumnRenamed("item", "u"), runs.withColumnRenamed("item", "v")
+    met = spread_join(ranges, runs, history, ["u"], crowded)
     overlapping = met.where("u <> v and after < items[size(items) - 1] and (before is null or items[0] < before)")
     # Most arrays lie wholly in the range, and are left behind here.
     partly_inside = "if(before is null and after < items[0], null, items) as items"

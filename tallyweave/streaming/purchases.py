@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.days import utc_day
 from tallyweave.operators.followers import pair_counts, parse_sequences, relative_frequencies
-from tallyweave.operators.grouping import lookup, sum_by
+from tallyweave.operators.grouping import ROWS_PER_SALT, lookup, sum_by
 from tallyweave.operators.histories import pairs_in_ranges
 from tallyweave.operators.purchases import PURCHASE_COLUMNS, PURCHASE_ORDER, clean_purchases
 from tallyweave.sources.scratch import materialize, materialize_measured
@@ -66,21 +66,44 @@ def update_customer_pair_counts(store: Store, events: DataFrame) -> None:
         either.groupBy("customer_id", "item").agg(F.min("position").alias("position"), F.min("former").alias("former")),
         since=F.min(F.when(has_moved, utc_day("position.bought_at"))).cast("string"),
     )
+    earliest, crowded = _summarize_customers(firsts, has_moved)
 
     from_first_on = firsts.selectExpr("customer_id", "item", "position as after", "null as before")
-    gained = pairs_in_ranges(from_first_on, fresh, history=["customer_id"])
+    many_items = crowded.withColumnRenamed("n_items", "n")
+    gained = pairs_in_ranges(from_first_on, fresh, history=["customer_id"], crowded=many_items)
+    following = fresh.select("item")
     if later_days := [day for day in store.stored_slots(PURCHASES) if measured["since"] and day >= measured["since"]]:
         gaps = firsts.where(has_moved).selectExpr("customer_id", "item", "position as after", "former as before")
-        earliest = gaps.groupBy("customer_id").agg(F.min("after").alias("earliest"))
         overtaken = lookup(_positioned(store.read(PURCHASES, later_days)), earliest, ["customer_id"])
         overtaken = materialize(overtaken.where("position > earliest"))
-        gained = gained.union(pairs_in_ranges(gaps, overtaken, history=["customer_id"]))
+        many_gaps = crowded.withColumnRenamed("n_moved", "n")
+        gained = gained.union(pairs_in_ranges(gaps, overtaken, history=["customer_id"], crowded=many_gaps))
+        following = following.union(overtaken.select("item"))
 
-    store.merge(PAIR_COUNTS, sum_by(gained, ["u", "v"]))
+    # The following items tell the buckets, so the gains are summed only once, together with the stored counts.
+    store.merge(PAIR_COUNTS, gained, store.slots_of(PAIR_COUNTS, following.toDF("v")))
     store.merge(FIRST_PURCHASES, firsts.where(has_moved))
     store.merge(PURCHASES, fresh, days)
 
 
+def _summarize_customers(firsts: DataFrame, has_moved: Column) -> tuple[DataFrame, DataFrame]:
+    """What the joins of a batch need to know about its customers, from one pass over their first purchases.
+
+    Returns ``(customer_id, earliest)`` with the earliest first purchase that has moved, and ``(customer_id, n_items,
+    n_moved)`` for those who have too many items for one task.
+    """
+    customers = firsts.groupBy("customer_id").agg(
+        F.count("*").alias("n_items"),
+        F.count_if(has_moved).alias("n_moved"),
+        F.min(F.when(has_moved, F.col("position"))).alias("earliest"),
+    )
+    is_crowded, any_moved = F.col("n_items") >= ROWS_PER_SALT, F.col("n_moved") > 0
+    customers, measured = materialize_measured(customers.where(is_crowded | any_moved), crowded=F.count_if(is_crowded))
+    crowded = customers.where(is_crowded).drop("earliest")
+    crowded = materialize(crowded) if measured["crowded"] else crowded.limit(0)
+    return customers.where(any_moved).select("customer_id", "earliest"), crowded
+
+
 def _positioned(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("position", F.struct(*PURCHASE_ORDER))
 
